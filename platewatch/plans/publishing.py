@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewatch.operators.changes import differences, upsert
 from platewatch.plans.cleaning import clean, cleaning_lookups, publishable
-from platewatch.plans.load import handoff_fields, judge_handoff
+from platewatch.plans.load import judge_handoff, read_handoff
 from platewatch.schemas import KEY, PUBLISHED_COLUMNS
 from platewatch.sources.stored import StoredTable, YearlyTable
 from platewatch.sources.tables import read_published, read_raw
@@ -64,7 +64,7 @@ def upsert_cleaned_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_handoff_against_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections that loading the hand-off records would add, remove or change, and in which columns."""
-    incoming = publishable(judge_handoff(handoff_fields(spark, data_dir)))
+    incoming = publishable(judge_handoff(read_handoff(spark, data_dir)))
     return differences(read_published(spark, data_dir), incoming, KEY).select(
         KEY, "change", "changed_columns", F.col("old.results").alias("old_results"), F.col("new.results").alias("new_results")
     )
@@ -74,7 +74,7 @@ def maintain_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report counts, apply the hand-off records to them as upserts, and show each group before and after."""
     published, counts = read_published(spark, data_dir), StoredTable(spark, work_folder(spark, "report-counts"))
     before = counts.replace(report_counts(published))
-    batch = publishable(judge_handoff(handoff_fields(spark, data_dir)))
+    batch = publishable(judge_handoff(read_handoff(spark, data_dir)))
     after = update_report_counts(counts, published, batch, "handoff")
     return (
         before.withColumnRenamed("inspections", "before_count")

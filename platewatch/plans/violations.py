@@ -58,15 +58,16 @@ def code_titles(inspections: DataFrame) -> DataFrame:
 
 def code_ranking(inspections: DataFrame) -> DataFrame:
     """The codes ranked by the number of inspections that cite them, with those inspections' fail rate."""
-    cited = inspections.select("license_", is_failure().alias("failed"), *_occurrences("violation_num_list", "code"))
+    lists = inspections.select("license_", is_failure().alias("failed"), "violation_num_list")
     codes = checkpoint(
-        cited.where(F.isnotnull("code"))
+        _occurrences(lists, "violation_num_list", "code")
+        .where(F.isnotnull("code"))
         .groupBy("code")
         .agg(
-            F.count_if(~_is_mention()).alias("citations"),
-            F.count_if(_is_mention()).alias("inspections"),
+            F.count("*").alias("citations"),
+            F.count_if("is_first").alias("inspections"),
             F.count_distinct("license_").alias("licenses"),
-            F.count_if(_is_mention() & F.col("failed")).alias("failures"),
+            F.count_if(F.col("is_first") & F.col("failed")).alias("failures"),
         )
     )
     return join_summary(codes, score_ranks(codes, "inspections"), ["inspections"]).select(
@@ -80,17 +81,15 @@ def code_ranking(inspections: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(values: str, name: str) -> list[Column]:
-    """Explode a list into one mention of each different value, followed by all of its values.
+def _occurrences(rows: DataFrame, values: str, name: str) -> DataFrame:
+    """Replace a list column by one row per value, with ``is_first`` true once per different value of a list.
 
-    Counting mentions counts the rows that have a value, without the shuffle that a distinct count would need.
+    Counting those counts the lists that have a value, without the shuffle that a distinct count would need.
     """
-    different = F.array_distinct(values)
-    return [F.size(different).alias("_mentions"), F.posexplode(F.concat(different, values)).alias("_index", name)]
-
-
-def _is_mention() -> Column:
-    return F.col("_index") < F.col("_mentions")
+    others = [column for column in rows.columns if column != values]
+    exploded = rows.withColumn(values, F.sort_array(values)).select("*", F.posexplode(values).alias("_index", name))
+    is_first = ~F.col(name).eqNullSafe(F.get(values, F.col("_index") - 1))
+    return exploded.select(*others, name, is_first.alias("is_first"))
 
 
 def top_codes_by_facility(inspections: DataFrame, count: int = 5) -> DataFrame:
@@ -162,12 +161,12 @@ def comment_terms(inspections: DataFrame, min_inspections: int = 5) -> DataFrame
     """The words used in the comments of enough inspections, with the fail rate of those inspections."""
     worded = inspections.select(is_failure().alias("failed"), comment_words().alias("words"))
     return (
-        worded.select("failed", *_occurrences("words", "term"))
+        _occurrences(worded, "words", "term")
         .groupBy("term")
         .agg(
-            F.count_if(~_is_mention()).alias("occurrences"),
-            F.count_if(_is_mention()).alias("inspections"),
-            F.count_if(_is_mention() & F.col("failed")).alias("failures"),
+            F.count("*").alias("occurrences"),
+            F.count_if("is_first").alias("inspections"),
+            F.count_if(F.col("is_first") & F.col("failed")).alias("failures"),
         )
         .where(F.col("inspections") >= min_inspections)
         .withColumn("fail_rate", F.col("failures") / F.col("inspections"))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -104,20 +103,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in rows.select(*(columns or ["*"])).collect())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session on the same Spark, with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
 
 
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
