@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platewatch.functions.text import match_key
+from platewatch.functions.text import as_column, match_key
 
 # The results of a visit that found the business, as the source spells them.
 OUTCOMES = ("Pass", "Fail", "Pass w/ Conditions", "Not Ready", "No Entry")
 
 
+def result_key(results: Column | str = "results") -> Column:
+    """The result stripped and lower-cased. Nearly all are spelt the usual way, and skip the costly stripping."""
+    return F.when(as_column(results).isin(*OUTCOMES), F.lower(results)).otherwise(match_key(results))
+
+
 def is_failure(results: Column | str = "results") -> Column:
     """Whether the result is a failure, ignoring case and outer white space. Never null."""
-    return match_key(results).eqNullSafe("fail")
+    return result_key(results).eqNullSafe("fail")
 
 
 def is_pass(results: Column | str = "results") -> Column:
     """Whether the result is a pass, with or without conditions, ignoring case and outer white space. Never null."""
-    return F.coalesce(match_key(results).isin("pass", "pass w/ conditions"), F.lit(False))
+    return F.coalesce(result_key(results).isin("pass", "pass w/ conditions"), F.lit(False))
 
 
 def round_half_even(value: Column, digits: int) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.operators.lookups import join_summary
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Every task drops its own later copies before the shuffle."""
@@ -19,3 +21,14 @@ def keep_first_with(rows: DataFrame, keys: Sequence[str], order: str, totals: Ma
     payload = F.struct(*(name for name in rows.columns if name not in keys and name not in totals))
     aggregates = [total.alias(name) for name, total in totals.items()]
     return rows.groupBy(*keys).agg(F.min_by(payload, order).alias("_first"), *aggregates).select(*keys, "_first.*", *totals)
+
+
+def mark_later_copies(rows: DataFrame, key: Column, order: str) -> DataFrame:
+    """Add ``is_later_copy``: whether a row with a lower ``order`` has the same non-null key.
+
+    Most keys occur once. The others are found from the two columns alone, and no group is sent to one task.
+    """
+    keyed = rows.withColumn("_key", key)
+    groups = keyed.groupBy("_key").agg(F.min(order).alias("_first"), F.count("_key").alias("copies"))
+    marked = join_summary(keyed, groups.where(F.col("copies") > 1).drop("copies"), ["_key"], "left", spread=[order])
+    return marked.select(*rows.columns, F.coalesce(F.col(order) > F.col("_first"), F.lit(False)).alias("is_later_copy"))

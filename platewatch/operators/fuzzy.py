@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.similarity import fingerprint, grams, may_reach, probe_length, similarity
 from platewatch.operators.dedupe import keep_first
 from platewatch.operators.lookups import join_lookup, join_summary
+from platewatch.session import shuffle_partitions
 from platewatch.sources.workspace import checkpoint
 
 DEFAULT_THRESHOLD = 80
 
 # Texts that share a gram are compared in tiles of about this many by this many.
 _TILE_TEXTS = 500
+# Gram frequencies are counted in this many hash buckets, so that their table has a fixed size.
+_GRAM_BUCKETS = 2**13
 
 
-def best_matches(texts: DataFrame, vocabulary: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The closest vocabulary row and its ``score`` for each different text that reaches the threshold.
+def with_best_match(texts: DataFrame, vocabulary: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Add the closest vocabulary row and its ``score`` to each row; all null if none reaches the threshold.
 
-    ``texts`` has a case-folded column ``text``. ``vocabulary`` is a stored or checkpointed table with a case-folded
-    ``entry``, a ``preference`` of which the lowest wins a tie, and any further columns to return.
+    ``texts`` has distinct rows with a case-folded ``text``. ``vocabulary`` is a stored or checkpointed table with a
+    case-folded ``entry``, a ``preference`` of which the lowest wins a tie, and any further columns to return.
     """
-    probed = F.slice(grams("text", threshold), 1, probe_length("text", threshold))
-    probes = (
-        texts.select("text")
-        .where(F.col("text") != "")
-        .distinct()
-        .withColumn("_text_print", fingerprint("text"))
-        .withColumn("_gram", F.explode(F.array_distinct(probed)))
+    probed = F.when(F.col("text") != "", F.slice(grams("text", threshold), 1, probe_length("text", threshold)))
+    probes = texts.withColumn("_text_print", fingerprint("text")).withColumn(
+        "_gram", F.explode_outer(F.array_distinct(probed))
     )
-    index = vocabulary.withColumn("_entry_print", fingerprint("entry")).withColumn(
-        "_gram", F.explode(F.array_distinct(grams("entry", threshold)))
+    index = vocabulary.select(F.struct("*").alias("_match"), fingerprint("entry").alias("_entry_print")).withColumn(
+        "_gram", F.explode(F.array_distinct(grams("_match.entry", threshold)))
     )
-    candidates = (
-        join_lookup(probes, index, ["_gram"], "inner", spread=["text"])
-        .where(may_reach("_text_print", "_entry_print", threshold))
-        .select("text", *vocabulary.columns)
+    candidate = F.when(may_reach("_text_print", "_entry_print", threshold), F.col("_match"))
+    scored = (
+        join_lookup(probes, index, ["_gram"], spread=texts.columns)
+        .select(*texts.columns, candidate.alias("_match"))
         .distinct()
+        .withColumn("score", similarity("text", "_match.entry"))
     )
-    scored = candidates.withColumn("score", similarity("text", "entry"))
-    return keep_first(scored, ["text"], [F.desc("score"), "preference"]).where(F.col("score") >= threshold)
+    closeness = F.when(F.col("score") >= threshold, F.struct(-F.col("score"), "_match.preference"))
+    best = scored.groupBy(*texts.columns).agg(F.min_by(F.struct("_match.*", "score"), closeness).alias("_best"))
+    return best.select(*texts.columns, "_best.*")
 
 
 def similar_pairs(
@@ -57,18 +59,26 @@ def similar_pairs(
     common, two similar texts must share one of their first few. A pair is scored only at the first gram it shares,
     so no task repeats another's work. Texts that share a gram are cut into tiles, which spreads a hot group.
     """
+    # These steps cost far more than their bytes suggest, so the number of tasks is not left to adapt to those.
+    tasks = shuffle_partitions(texts.sparkSession)
+    texts = checkpoint(texts)
+    rivalled = texts.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    probes = checkpoint(_rarest_grams(join_summary(texts, rivalled, keys).repartition(tasks, *keys, "text"), threshold))
+    holders = probes.groupBy(*keys, "_gram").count()
+    crowded = holders.where(F.col("count") > tile_texts).withColumn("_tiles", F.ceil(F.col("count") / tile_texts))
+    tiled = join_summary(probes, crowded.drop("count"), [*keys, "_gram"], "left", spread=["text"]).fillna(1, ["_tiles"])
+
     carried = [name for name in texts.columns if name not in keys]
-    probes = checkpoint(_rarest_grams(texts, keys, threshold))
-    tiles = F.ceil(F.col("_holders") / tile_texts)
-    own_tile, every_tile = F.pmod(F.xxhash64("text"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     meeting = [*keys, "_gram", "_tile_a", "_tile_b"]
-    # The work of a tile is far more than its bytes suggest, so the number of tasks is not left to adapt to them.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(this: str, other: str) -> DataFrame:
-        renamed = [F.col(name).alias(f"{name}_{this}") for name in [*carried, "_print", "_earlier"]]
-        placed = [own_tile.alias(f"_tile_{this}"), every_tile.alias(f"_tile_{other}")]
-        return probes.select(*keys, "_gram", *renamed, *placed).repartition(tasks, *meeting)
+        return tiled.select(
+            *keys,
+            "_gram",
+            *(F.col(name).alias(f"{name}_{this}") for name in [*carried, "_print", "_earlier"]),
+            F.pmod(F.xxhash64("text"), "_tiles").alias(f"_tile_{this}"),
+            F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias(f"_tile_{other}"),
+        ).repartition(tasks, *meeting)
 
     candidates = (
         side("a", "b")
@@ -82,18 +92,17 @@ def similar_pairs(
     return scored.where(F.col("score") >= threshold)
 
 
-def _rarest_grams(texts: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    """One row per text and gram to look up, with the gram's ``_holders`` and the text's ``_earlier`` grams."""
-    occurrences = checkpoint(texts).withColumn("_gram", F.explode(grams("text", threshold)))
-    holders = occurrences.groupBy(*keys, "_gram").agg(F.count("*").alias("_holders"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("_holders", "_gram")))
-    rarest = F.array_distinct(F.slice(by_rarity, 1, probe_length("text", threshold)))
-    prefixes = (
-        join_summary(occurrences, holders, [*keys, "_gram"], spread=["text"])
-        .groupBy(*texts.columns)
-        .agg(F.filter(rarest, lambda gram: gram["_holders"] > 1).alias("_prefix"))
-        .withColumn("_print", fingerprint("text"))
-    )
-    probes = prefixes.select("*", F.posexplode("_prefix").alias("_index", "_probe"))
-    earlier = F.slice("_prefix._gram", 1, F.col("_index"))
-    return probes.select(*texts.columns, "_print", "_probe.*", earlier.alias("_earlier"))
+def _rarest_grams(texts: DataFrame, threshold: float) -> DataFrame:
+    """One row per text and ``_gram`` to look up, with the text's fingerprint and its ``_earlier`` such grams."""
+    bucket = F.pmod("_gram", F.lit(_GRAM_BUCKETS))
+    uses = dict(texts.select(F.explode(grams("text", threshold)).alias("_gram")).groupBy(bucket).count().collect())
+    frequencies = F.from_json(F.lit(json.dumps([uses.get(number, 0) for number in range(_GRAM_BUCKETS)])), "array<bigint>")
+
+    def with_frequency(gram: Column) -> Column:
+        return F.struct(F.get(frequencies, F.pmod(gram, F.lit(_GRAM_BUCKETS))), gram.alias("gram"))
+
+    by_rarity = F.sort_array(F.transform(grams("text", threshold), with_frequency))["gram"]
+    prefix = F.array_distinct(F.slice(by_rarity, 1, probe_length("text", threshold)))
+    prefixes = texts.withColumns({"_prefix": prefix, "_print": fingerprint("text")})
+    probes = prefixes.select("*", F.posexplode_outer("_prefix").alias("_index", "_gram"))
+    return probes.select(*texts.columns, "_print", "_gram", F.slice("_prefix", 1, F.col("_index")).alias("_earlier"))

@@ -74,3 +74,15 @@ def join_summary(
     This takes the place of a window over the whole group, which would send a hot group to a single task.
     """
     return join_lookup(rows, checkpoint(summary), keys, how, spread)
+
+
+def join_lookup_in_place(rows: DataFrame, lookup: DataFrame, key: str, row_key: Sequence[str]) -> DataFrame:
+    """Left-join wide rows to a stored or checkpointed lookup without shuffling them by its unique ``key``.
+
+    If the lookup is too large to broadcast, only that key and the unique ``row_key`` travel to it. The answers
+    come back by row key, which has no skew and by which the rows are often partitioned already.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    asking = checkpoint(rows.select(*row_key, key).where(F.isnotnull(key)))
+    return rows.join(salted_join(asking, lookup, [key], "inner").drop(key), list(row_key), "left")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.places import EARTH_RADIUS_M, cartesian_m, great_circle_m, grid_cell, point
 from platewatch.operators.lookups import join_lookup, join_summary
+from platewatch.session import shuffle_partitions
 from platewatch.sources.workspace import checkpoint
 
-_SHORTLIST_CELLS_PER_DEGREE = 64
+_SHORTLIST_CELLS_PER_DEGREE = 128
 _PLACES_PER_PACK = 2_000
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
@@ -28,8 +29,8 @@ def with_nearest(points: DataFrame, places: DataFrame, label: str, pack_size: in
     the short list of places that can be closest to some point in it; the points then measure only those.
     """
     per_degree, cell = _SHORTLIST_CELLS_PER_DEGREE, ["_row", "_column"]
-    # No point of a cell is further from its centre than half a cell north plus half a cell east.
-    cell_reach_m = math.radians(1 / per_degree) * EARTH_RADIUS_M
+    # No point of a cell is further from its centre than half the diagonal of a cell at the equator.
+    cell_reach_m = 0.71 * math.radians(1 / per_degree) * EARTH_RADIUS_M
     centre = point((F.col("_row") + 0.5) / per_degree, (F.col("_column") + 0.5) / per_degree)
     in_cells = points.withColumns(
         {"_row": grid_cell("latitude", per_degree), "_column": grid_cell("longitude", per_degree)}
@@ -46,8 +47,9 @@ def with_nearest(points: DataFrame, places: DataFrame, label: str, pack_size: in
     packs = places.groupBy(F.pmod(F.hash(label), F.lit(pack_count)).alias("_pack")).agg(
         F.collect_list(F.struct(F.col(label).alias("label"), "latitude", "longitude")).alias("_places")
     )
-    cells = in_cells.select(*cell).distinct().withColumn("_pack", F.explode(F.sequence(F.lit(0), F.lit(pack_count - 1))))
-    shortlists = shortlisted(join_lookup(cells, packs, ["_pack"], "inner"))
+    cells = in_cells.select(*cell).distinct().repartition(shuffle_partitions(points.sparkSession), *cell)
+    asking = cells.withColumn("_pack", F.explode(F.sequence(F.lit(0), F.lit(pack_count - 1))))
+    shortlists = shortlisted(join_lookup(asking, packs, ["_pack"], "inner"))
     if pack_count > 1:
         shortlists = shortlisted(shortlists.groupBy(*cell).agg(F.flatten(F.collect_list("_places")).alias("_places")))
 
@@ -93,7 +95,7 @@ def totals_within(spots: DataFrame, weights: Sequence[str], radius_m: float) ->
     covers = in_reach([F.least(low, high) for low, high in zip(below, above)])
 
     meeting = [*_CELL, "piece"]
-    tasks = int(spots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spots.sparkSession)
     met = asking.repartition(tasks, *meeting).join(copies.repartition(tasks, *meeting).hint("merge"), meeting)
     opened = met.where(touches).withColumn("other", F.explode(F.when(covers, F.col("whole")).otherwise(F.col("members"))))
     near = opened.where(in_reach([F.col("other")[axis] - F.col(axis) for axis in _AXES]))

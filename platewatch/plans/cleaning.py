@@ -12,10 +12,9 @@ from platewatch.functions.facilities import facility_label
 from platewatch.functions.labels import first_label
 from platewatch.functions.parsing import parse_integer
 from platewatch.functions.text import business_name, null_if_empty
-from platewatch.operators.dedupe import keep_first, keep_first_with
+from platewatch.operators.dedupe import keep_first, keep_first_with, mark_later_copies
 from platewatch.operators.enrichment import fill_coordinates
 from platewatch.operators.fuzzy import DEFAULT_THRESHOLD
-from platewatch.operators.lookups import join_summary
 from platewatch.operators.profiling import column_profile, value_counts
 from platewatch.plans.standardize import (
     city_counts,
@@ -126,23 +125,18 @@ def run_cleaning(
 
 def with_drop_reason(raw: DataFrame, vocabulary: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Add to each raw record the first ``reason`` for which cleaning drops it, or null."""
-    repeated = (
-        deliveries(raw)
-        .groupBy(F.col(KEY).alias("_id"))
-        .agg(F.min("source_seq").alias("_first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-    marked = join_summary(raw.withColumn("_id", parse_integer(KEY)), repeated, ["_id"], "left", spread=SOURCE_ORDER)
+    delivered_id = F.when(F.isnotnull("inspection_type"), parse_integer(KEY))
+    marked = mark_later_copies(raw.withColumn("_id", delivered_id), F.col("_id"), "source_seq")
     matched = with_standard_city(marked, match_cities(raw, vocabulary, rules.city_threshold), SOURCE_ORDER)
-    return matched.select(*raw.columns, first_label(_all_drop_conditions(rules)).alias("reason"))
+    # As a generated column the reason is worked out once, and not again inside each filter on it.
+    return matched.select(*raw.columns, F.explode(F.array(first_label(_all_drop_conditions(rules)))).alias("reason"))
 
 
 def _all_drop_conditions(rules: CleaningRules) -> dict[str, Column]:
     return {
         "no_type": F.isnull("inspection_type"),
         "bad_id": F.isnull("_id"),
-        "duplicate": F.col("source_seq") > F.col("_first_seq"),
+        "duplicate": F.col("is_later_copy"),
         **rules.drop_conditions(),
     }
 
@@ -150,14 +144,17 @@ def _all_drop_conditions(rules: CleaningRules) -> dict[str, Column]:
 def rule_funnel(reasons: DataFrame, total_records: int) -> DataFrame:
     """The records ``entering``, ``dropped`` by and ``leaving`` each rule, from the ``reason`` of each dropped one."""
     names = list(_all_drop_conditions(CleaningRules()))
-    steps, entering = [], F.lit(total_records).cast("bigint")
-    for step, rule in enumerate(names, start=1):
-        leaving = entering - F.col(rule)
-        values = {"step": F.lit(step), "rule": F.lit(rule), "entering": entering, "dropped": F.col(rule), "leaving": leaving}
-        steps.append(F.struct(*(value.alias(name) for name, value in values.items())))
-        entering = leaving
-    dropped = reasons.agg(*(F.count_if(F.col("reason") == rule).alias(rule) for rule in names))
-    return dropped.select(F.inline(F.array(*steps)))
+    counts = reasons.agg(F.array(*(F.count_if(F.col("reason") == rule) for rule in names)).alias("counts"))
+    steps = counts.select("counts", F.posexplode("counts").alias("index", "dropped"))
+    earlier = F.slice("counts", 1, F.col("index"))
+    entering = F.aggregate(earlier, F.lit(total_records).cast("bigint"), lambda left, dropped: left - dropped)
+    return steps.select(
+        (F.col("index") + 1).alias("step"),
+        F.get(F.lit(names), "index").alias("rule"),
+        entering.alias("entering"),
+        "dropped",
+        (entering - F.col("dropped")).alias("leaving"),
+    )
 
 
 def run_quarantine(raw: DataFrame, vocabulary: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> DataFrame:

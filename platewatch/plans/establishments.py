@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.outcomes import is_failure
-from platewatch.functions.text import is_blank, loose_name_key, name_key
+from platewatch.functions.text import is_blank, loose_name_key, name_key, null_if_empty
 from platewatch.operators.components import connected_components
 from platewatch.operators.fuzzy import DEFAULT_THRESHOLD, similar_pairs
 from platewatch.operators.lookups import join_lookup, join_summary
@@ -52,30 +52,32 @@ def establishments(inspections: DataFrame) -> DataFrame:
     """Each inspection with the id and size of its establishment.
 
     Inspections belong together if they share a license, or a name, address and ZIP, directly or through any chain
-    of others. The graph is built over the different combinations of license and place, each known by its lowest
-    inspection id, and links each to the first of its license and of its place, so it has no large cliques.
+    of others. The graph has one node per license, or per spelling of a place without one, known by its lowest
+    inspection id. A shared place links its nodes to the lowest of them, so the graph has no large cliques.
     """
-    has_place = ~(is_blank("dba_name") | is_blank("address") | is_blank("zip"))
-    # The normalised name and address hold no tab, so the joined text is unambiguous.
-    place = F.when(has_place, F.concat_ws("\t", loose_name_key("dba_name"), loose_name_key("address"), "zip"))
-    keyed = inspections.select(
-        KEY, F.coalesce("license_", F.lit(0)).alias("license_"), F.coalesce(place, F.lit("")).alias("place")
-    )
-    licensed, placed = F.col("license_") != 0, F.col("place") != ""
-    nodes = checkpoint(keyed.groupBy("license_", "place").agg(F.min(KEY).alias("node"), F.count("*").alias("rows")))
-    nodes = nodes.where(licensed | placed)
-
-    links = _links_to_first(nodes.where(licensed), "license_").unionByName(_links_to_first(nodes.where(placed), "place"))
+    # Structs are equal where their null fields are, which makes the spelling a join key.
+    spelt = inspections.select(KEY, F.struct("license_", "dba_name", "address", "zip").alias("spelling"))
+    spellings = checkpoint(
+        spelt.groupBy("spelling")
+        .agg(F.min(KEY).alias("first_id"), F.count("*").alias("rows"))
+        .withColumns({"license_": F.nullif("spelling.license_", F.lit(0)), "place": _place_key(F.col("spelling"))})
+    ).where(F.isnotnull("license_") | F.isnotnull("place"))
+    licenses = spellings.groupBy("license_").agg(F.min("first_id").alias("node"))
+    nodes = join_summary(spellings, licenses, LICENSE, "left").withColumn("node", F.coalesce("node", "first_id"))
+
+    places = nodes.groupBy("place").agg(F.min("node").alias("b"), F.max("node").alias("highest"))
+    shared = places.where(F.col("b") < F.col("highest")).drop("highest")
+    components = connected_components(join_summary(nodes.select("place", F.col("node").alias("a")), shared, ["place"]))
     labelled = checkpoint(
-        nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        join_lookup(nodes.drop("place"), components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     )
     totals = labelled.groupBy("component").agg(
         F.min("node").alias("establishment_id"),
         F.sum("rows").alias("inspections"),
-        F.count_distinct(F.when(licensed, F.col("license_"))).alias("licenses"),
+        F.count_if(F.isnotnull("license_") & (F.col("first_id") == F.col("node"))).alias("licenses"),
     )
-    membership = join_summary(labelled.select("license_", "place", "component"), totals, ["component"]).drop("component")
-    return join_lookup(keyed, membership, ["license_", "place"], spread=[KEY]).select(
+    membership = join_summary(labelled.select("spelling", "component"), totals, ["component"]).drop("component")
+    return join_lookup(spelt, membership, ["spelling"], spread=[KEY]).select(
         KEY,
         F.coalesce("establishment_id", KEY).alias("establishment_id"),
         F.coalesce("inspections", F.lit(1)).alias("inspections"),
@@ -83,11 +85,10 @@ def establishments(inspections: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_first(nodes: DataFrame, shared: str) -> DataFrame:
-    """A link from each node to the lowest one with the same value in the column ``shared``."""
-    groups = nodes.groupBy(shared).agg(F.min("node").alias("b"), F.count("*").alias("nodes"))
-    firsts = groups.where(F.col("nodes") > 1).drop("nodes")
-    return join_summary(nodes.select(shared, F.col("node").alias("a")), firsts, [shared]).select("a", "b")
+def _place_key(spelling: Column) -> Column:
+    """Name, address and ZIP as one text; null if any is blank. The first two hold no tab once normalised."""
+    name, address = (null_if_empty(loose_name_key(spelling[field])) for field in ("dba_name", "address"))
+    return F.concat(name, F.lit("\t"), address, F.lit("\t"), F.when(~is_blank(spelling["zip"]), spelling["zip"]))
 
 
 def business_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.functions.outcomes import is_failure, is_pass
-from platewatch.functions.text import match_key, name_key
+from platewatch.functions.outcomes import is_failure, is_pass, result_key
+from platewatch.functions.text import name_key
 from platewatch.operators.lookups import join_summary
 from platewatch.operators.sequences import along_sequence
 from platewatch.schemas import KEY
@@ -66,7 +66,7 @@ def streaks(inspections: DataFrame, min_length: int = 2) -> DataFrame:
 
 def transitions(inspections: DataFrame) -> DataFrame:
     """How often each normalised result is followed by each other at the same license, and after how many days."""
-    results = visits(inspections.where(F.isnotnull("results")), match_key("results").alias("to_result"))
+    results = visits(inspections.where(F.isnotnull("results")), result_key().alias("to_result"))
     earlier = {"from_result": F.col("to_result"), "from_date": F.col("inspection_date")}
     pairs = checkpoint(
         along_sequence(results, LICENSE, VISIT_ORDER, before=earlier)

@@ -14,8 +14,8 @@ from platewatch.functions.parsing import parse_double, parse_integer, parse_time
 from platewatch.functions.text import business_name, match_key
 from platewatch.functions.violations import violation_codes, violation_items
 from platewatch.operators.enrichment import fill_zips
-from platewatch.operators.fuzzy import DEFAULT_THRESHOLD, best_matches
-from platewatch.operators.lookups import join_lookup
+from platewatch.operators.fuzzy import DEFAULT_THRESHOLD, with_best_match
+from platewatch.operators.lookups import join_lookup_in_place
 from platewatch.sources.stored import StoredTable
 from platewatch.sources.tables import read_raw, read_table
 from platewatch.sources.workspace import checkpoint, work_folder
@@ -55,22 +55,20 @@ def match_cities(records: DataFrame, vocabulary: DataFrame, threshold: float = D
     ``vocabulary`` has the ``canonical`` names, and an ``ordinal`` of which the lowest wins a tie. Each spelling is
     scored once, however many records have it.
     """
-    spellings = checkpoint(
-        records.groupBy("city").agg(F.count("*").alias("records")).withColumn("text", match_key("city"))
-    )
+    spellings = records.groupBy("city").agg(F.count("*").alias("records")).withColumn("text", match_key("city"))
     entries = vocabulary.select(
         match_key("canonical").alias("entry"),
         F.col("ordinal").alias("preference"),
         F.col("canonical").alias("standard_city"),
     )
-    matched = spellings.join(best_matches(spellings, entries, threshold), "text", "left")
+    matched = with_best_match(spellings, entries, threshold)
     return checkpoint(matched.select("city", "records", "standard_city", "score"))
 
 
 def with_standard_city(records: DataFrame, city_matches: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Add ``standard_city`` and ``score`` from the result of ``match_cities``; null for an unknown city."""
     known = city_matches.where(F.isnotnull("standard_city")).drop("records")
-    return join_lookup(records, known, ["city"], spread=row_key)
+    return join_lookup_in_place(records, known, "city", row_key)
 
 
 def city_counts(city_matches: DataFrame) -> DataFrame:
@@ -99,8 +97,7 @@ def fold_rare_spellings(
         .where(F.col("uses") * min_share.denominator >= total * min_share.numerator)
         .select("entry", F.struct(-F.col("uses"), "entry").alias("preference"))
     )
-    matches = best_matches(spellings, checkpoint(common), threshold)
-    return spellings.join(matches, "text", "left").select(column, "records", "entry", "score")
+    return with_best_match(spellings, checkpoint(common), threshold).select(column, "records", "entry", "score")
 
 
 def type_and_normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:

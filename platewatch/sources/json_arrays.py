@@ -22,15 +22,15 @@ class CorruptFileError(ValueError):
 def write_json_arrays(records: DataFrame, folder: str, file_column: str, order: str, indent: int = 2) -> None:
     """Write one array file per value of ``file_column`` into a new folder, sorted by the unique column ``order``.
 
-    Those two columns and null fields are left out of the records. A file has a single writer, but records stream
-    through it and are never gathered in memory; choose ``file_column`` to keep the files of a workable size.
+    Each record gets an indented line, without those two columns and without null fields. A file has a single
+    writer, but records stream through it and are never gathered in memory; choose ``file_column`` to keep the
+    files of a workable size.
     """
     fields = [F.col(f"`{name}`") for name in records.columns if name not in (file_column, order)]
     margin = " " * indent
-    indented = F.replace(F.to_json(F.struct(*fields), {"pretty": "true"}), F.lit("\n"), F.lit(f"\n{margin}"))
     text = F.concat(
         F.when(F.col(order) == F.col("_first"), f"[\n{margin}").otherwise(margin),
-        indented,
+        F.to_json(F.struct(*fields)),
         F.when(F.col(order) == F.col("_last"), "\n]").otherwise(","),
     )
     ends = records.groupBy(file_column).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
@@ -73,7 +73,7 @@ def read_json_arrays(
 
 def _records_of(pieces: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Complete each piece to an array and parse it. ``serial`` counts up within a split of a file."""
-    text = F.regexp_replace("value", r"(?<!\s)\s++\z", "")
+    text = F.rtrim("value", F.lit(" \t\r\n"))
     opens, closes = F.col("text").rlike(r"^\s*+\["), F.col("text").endswith("]")
     ending = F.when(closes, "").when(F.col("text").endswith(",") | F.col("text").endswith("["), "{}]")
     array = parse_records(F.concat(F.when(opens, "").otherwise("[{"), "text", ending), f"struct<{ddl(columns)}>")

@@ -22,6 +22,15 @@ def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "published_inspections")
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, ahead of work that costs far more per row than reading.
+
+    A large table has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int = 1 << 30) -> DataFrame:
     """Read an input table as a stream of its files, in batches sized to the cluster."""
     reader = spark.readStream.schema(ddl(TABLE_COLUMNS[name]))

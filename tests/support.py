@@ -111,6 +111,22 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def textbook_lcs(a: str, b: str) -> int:
+    """The length of the longest common subsequence, by dynamic programming."""
+    above = [0] * (len(b) + 1)
+    for letter in a:
+        row = [0]
+        for place, other in enumerate(b):
+            row.append(above[place] + 1 if letter == other else max(above[place + 1], row[-1]))
+        above = row
+    return above[-1]
+
+
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

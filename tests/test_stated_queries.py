@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.stated_queries import STATED_QUERIES
-from tests.support import AS_IF_LARGE, assert_same_rows, run_duckdb, session_with
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_duckdb, session_with
 
 _UNUSUAL_SESSION = {"spark.sql.session.timeZone": "Pacific/Kiritimati"}
 
@@ -26,7 +27,9 @@ def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     """Starts all selected comparisons side by side, because one small query leaves most cores idle."""
 
     def compare(query: Callable, data_dir: str, settings: dict[str, str]) -> None:
-        assert_same_rows(query(session_with(spark, settings), data_dir), run_duckdb(data_dir, STATED_QUERIES[query]))
+        rows = query(session_with(spark, settings), data_dir)
+        assert_same_rows(rows, run_duckdb(data_dir, STATED_QUERIES[query]))
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool, started = ThreadPoolExecutor(6), {}
