@@ -2,170 +2,130 @@
 
 from __future__ import annotations
 
-import argparse
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from platewatch import models, plans, streaming
-from platewatch.plans.cleaning import SOURCE_ORDER, CleaningRules, cleaning_lookups, run_cleaning
-from platewatch.plans.dashboard import refresh_dashboard
-from platewatch.plans.extract import RECORDED_PAGE_SIZE, download, recorded_feeds
-from platewatch.plans.interchange import run_sql
-from platewatch.plans.load import load
-from platewatch.plans.refresh import FEED_ORDER, refresh
-from platewatch.plans.reports import in_rank_order
+from platewatch import commands
+from platewatch.catalog import ready_made_queries, streaming_queries
+from platewatch.functions.outcomes import OUTCOMES
+from platewatch.plans.cleaning import CleaningRules
+from platewatch.plans.reports import MIN_INSPECTIONS, TOP_TYPES
 from platewatch.plans.scope import Scope
 from platewatch.session import build_session
-from platewatch.sources.csv_files import read_csv_records
-from platewatch.sources.feeds import HttpPages, PageSource
-from platewatch.sources.json_arrays import read_json_arrays
-from platewatch.sources.landing import Landing
+from platewatch.sources.database import DatabaseTable
 from platewatch.sources.remote import RequestPolicy
-from platewatch.sources.stored import StoredTable
-from platewatch.sources.tables import read_published, read_raw, read_table
 
-_LIVE_PAGE_SIZE = 1000
 
+def _job_output(options: ArgumentParser) -> None:
+    options.add_argument("--output", required=True, help="the folder that the job keeps its tables in")
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions that need only a session and a data folder to produce a result, by name."""
-    queries = {}
-    for package in (plans, streaming, models):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                required = [parameter.name for parameter in signature.parameters.values() if parameter.default is parameter.empty]
-                returns_rows = signature.return_annotation == "DataFrame"
-                if required == ["spark", "data_dir"] and returns_rows and not name.startswith("read_"):
-                    queries[name] = function
-    return queries
 
+def _result_output(options: ArgumentParser) -> None:
+    options.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
 
-def _page_source(spark: SparkSession, args: argparse.Namespace) -> tuple[PageSource, int]:
-    if not args.url:
-        return recorded_feeds(spark, args.data), args.page_size or RECORDED_PAGE_SIZE
-    endpoints = spark.createDataFrame(list(enumerate(args.url, start=1)), "feed_id bigint, url string")
-    return HttpPages(endpoints, RequestPolicy(requests_per_second=args.rate)), args.page_size or _LIVE_PAGE_SIZE
 
+def _published_table(options: ArgumentParser) -> None:
+    options.add_argument("--table", help="a table published by load or refresh, instead of the data folder's")
 
-def _rules(args: argparse.Namespace) -> CleaningRules:
-    return CleaningRules(state=args.state, city_threshold=args.city_threshold)
 
+def _feeds(options: ArgumentParser) -> None:
+    options.add_argument("--url", action="append", help="a live endpoint; repeat it in a fixed order for several")
+    options.add_argument("--page-size", type=int, help=f"records per request ({commands.LIVE_PAGE_SIZE} if live)")
+    options.add_argument("--rate", type=float, default=RequestPolicy.requests_per_second, help="requests per second")
+    options.add_argument("--fresh-start", action="store_true", help="set the landed pages aside first")
+    options.add_argument("--reopen", action="store_true", help="ask finished feeds for new records")
 
-def _inspections(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return StoredTable(spark, args.table).read() if args.table else read_published(spark, args.data)
 
+def _cleaning_rules(options: ArgumentParser) -> None:
+    options.add_argument("--state", default=CleaningRules.state, help="the state to keep")
+    options.add_argument("--city-threshold", type=float, default=CleaningRules.city_threshold, help="up to 100")
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=40)
+
+def _extract(options: ArgumentParser) -> None:
+    options.add_argument("--max-records", type=int, help="stop a feed once it has landed this many")
 
 
-def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Download paged feeds into the landing folder OUTPUT, resuming an earlier download."""
-    source, page_size = _page_source(spark, args)
-    landing = Landing(spark, args.output)
-    download(source, landing, page_size, max_records=args.max_records, fresh_start=args.fresh_start, reopen=args.reopen).show()
+def _clean(options: ArgumentParser) -> None:
+    raw_source = options.add_mutually_exclusive_group()
+    raw_source.add_argument("--landing", help="read the raw records from this landing folder")
+    raw_source.add_argument("--json-arrays", help="read the raw records from these JSON array files")
+    options.add_argument("--fill-zips", action="store_true", help="look missing ZIPs up by address first")
 
 
-def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean raw records into a table, a CSV export and reports under OUTPUT."""
-    if args.landing:
-        raw, order = Landing(spark, args.landing).records(), FEED_ORDER
-    elif args.json_arrays:
-        raw, order = read_json_arrays(spark, args.json_arrays), ("file", "position")
-    else:
-        raw, order = read_raw(spark, args.data), SOURCE_ORDER
-    cleaned = run_cleaning(raw, *cleaning_lookups(spark, args.data), args.output, _rules(args), order)
-    print(f"Cleaned {cleaned.count()} inspections")
+def _load(options: ArgumentParser) -> None:
+    options.add_argument("--csv", required=True, help="an export, or CSV files with a header")
+    options.add_argument("--merge", action="store_true", help="keep the inspections that the files do not have")
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load CSV files into the table OUTPUT/inspections, with rejected records in OUTPUT/quarantine."""
-    table, quarantine = (StoredTable(spark, f"{args.output}/{name}") for name in ("inspections", "quarantine"))
-    loaded = load(read_csv_records(spark, args.csv), table, quarantine)
-    print(f"Loaded {loaded.count()} inspections and rejected {quarantine.read().count()}")
+def _refresh(options: ArgumentParser) -> None:
+    options.add_argument("--require-complete", action="store_true", help="fail if a feed breaks off")
+    options.add_argument("--geocode", action="store_true", help=f"ask the service in {commands.GEOCODER_URL_VARIABLE}")
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Download, clean and publish in one run; the table is OUTPUT/inspections."""
-    source, page_size = _page_source(spark, args)
-    switches = {"fresh_start": args.fresh_start, "reopen": args.reopen, "require_complete": args.require_complete}
-    table = refresh(source, *cleaning_lookups(spark, args.data), args.output, page_size, _rules(args), **switches)
-    print(f"Published {table.count()} inspections")
+def _copy(options: ArgumentParser) -> None:
+    options.add_argument("--jdbc-url", required=True, help="a database that every executor can reach")
+    options.add_argument("--into", default=DatabaseTable.name, help="the name of the database table")
+    options.add_argument("--user", help=f"the password is read from {commands.DATABASE_PASSWORD_VARIABLE}")
+    options.add_argument("--connections", type=int, default=DatabaseTable.connections, help="parallel writers")
+    options.add_argument("--native-lists", action="store_true", help="store lists as arrays, not as JSON text")
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the dashboard's reports under OUTPUT, and show the top of the ranking."""
-    centroids = read_table(spark, args.data, "zip_centroids")
-    tables = refresh_dashboard(_inspections(spark, args), centroids, args.output, Scope(args.after, args.zip))
-    in_rank_order(tables["ranking"], args.lowest_first).show(truncate=40)
+def _dashboard(options: ArgumentParser) -> None:
+    options.add_argument("--after", type=date.fromisoformat, default=Scope.after, help="the day before the scope")
+    options.add_argument("--zip", default=Scope.zip, help="one ZIP as it is stored")
+    options.add_argument("--outcomes", nargs="*", default=OUTCOMES, help="the results that the yearly chart counts")
+    options.add_argument("--min-inspections", type=int, default=MIN_INSPECTIONS, help="the fewest to be ranked")
+    options.add_argument("--top-types", type=int, default=TOP_TYPES, help="inspection types to list, from 3 to 20")
+    options.add_argument("--lowest-first", action="store_true", help="show the lowest fail rates")
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL against the published table, which is called inspections."""
-    _deliver(run_sql(_inspections(spark, args), args.text, dict(args.bind)), args)
+def _sql(options: ArgumentParser) -> None:
+    options.add_argument("text", help="the statement, with parameters written as :name")
+    options.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a parameter")
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over the data folder."""
-    _deliver(ready_made_queries()[args.name](spark, args.data), args)
+def _query(options: ArgumentParser) -> None:
+    options.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="platewatch", description="Food inspection data on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
+def _stream(options: ArgumentParser) -> None:
+    options.add_argument("name", choices=streaming_queries(), metavar="NAME", help="one of: %(choices)s")
 
-    def command(name: str, run: Callable, output_required: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+
+# What each command runs, and the groups of options it takes.
+_COMMANDS = {
+    "extract": (commands.extract_feeds, [_job_output, _feeds, _extract]),
+    "clean": (commands.clean_records, [_job_output, _cleaning_rules, _clean]),
+    "load": (commands.load_csv, [_job_output, _load]),
+    "refresh": (commands.refresh_table, [_job_output, _feeds, _cleaning_rules, _refresh]),
+    "copy": (commands.copy_to_database, [_published_table, _copy]),
+    "dashboard": (commands.store_dashboard, [_job_output, _published_table, _dashboard]),
+    "sql": (commands.run_statement, [_result_output, _published_table, _sql]),
+    "query": (commands.run_query, [_result_output, _query]),
+    "stream": (commands.advance_stream, [_job_output, _stream]),
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="platewatch", description="Food inspection data on Apache Spark.")
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    subparsers.add_parser("list", help="List the ready-made queries.")
+    for name, (run, option_groups) in _COMMANDS.items():
+        options = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument("--data", default=".", help="the folder of input tables (default: the current one)")
-        options.add_argument("--output", required=output_required, help="the folder to write to")
-        return options
-
-    extract, clean, load_csv = command("extract", _extract), command("clean", _clean), command("load", _load)
-    refresh_all, dashboard = command("refresh", _refresh), command("dashboard", _dashboard)
-    sql, query = command("sql", _sql, output_required=False), command("query", _query, output_required=False)
-
-    for options in (extract, refresh_all):
-        options.add_argument("--url", action="append", help="a live endpoint; repeat it in a fixed order for several")
-        options.add_argument("--page-size", type=int, help="records per request")
-        options.add_argument("--rate", type=float, default=RequestPolicy.requests_per_second, help="requests per second")
-        options.add_argument("--fresh-start", action="store_true", help="set the landed pages aside first")
-        options.add_argument("--reopen", action="store_true", help="ask finished feeds for new records")
-    for options in (clean, refresh_all):
-        options.add_argument("--state", default=CleaningRules.state, help="the state to keep")
-        options.add_argument("--city-threshold", type=float, default=CleaningRules.city_threshold, help="from 0 to 100")
-    for options in (dashboard, sql):
-        options.add_argument("--table", help="a table published by load or refresh, instead of the data folder's")
-
-    extract.add_argument("--max-records", type=int, help="stop a feed once it has landed this many")
-    raw_source = clean.add_mutually_exclusive_group()
-    raw_source.add_argument("--landing", help="read the raw records from this landing folder")
-    raw_source.add_argument("--json-arrays", help="read the raw records from these JSON array files")
-    load_csv.add_argument("--csv", required=True, help="an export, or CSV files with a header")
-    refresh_all.add_argument("--require-complete", action="store_true", help="fail if a feed breaks off")
-    dashboard.add_argument("--after", type=date.fromisoformat, default=Scope.after, help="the day before the scope")
-    dashboard.add_argument("--zip", default=Scope.zip, help="one ZIP as it is stored")
-    dashboard.add_argument("--lowest-first", action="store_true", help="show the lowest fail rates")
-    sql.add_argument("text", help="the statement, with parameters written as :name")
-    sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a parameter")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="see the list command")
+        for add_to in option_groups:
+            add_to(options)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(ready_made_queries().items()):
+        for name, query in ready_made_queries().items():
             print(f"{name:<33}{inspect.getdoc(query).splitlines()[0]}")
     else:
         args.run(build_session(), args)

@@ -115,7 +115,7 @@ ADDRESS_KEY = "address || ', ' || city || ', ' || state || ' ' || coalesce(zip,
 BUSINESS_NAME = upper("coalesce(aka_name, dba_name)")
 FACILITY_LABEL = f"regexp_replace({match_key('facility_type')}, '[-_/]', ' ', 'g')"
 FACILITY_CATEGORY = "CASE WHEN facility_type IS NULL THEN 'unknown' {} ELSE 'other' END".format(
-    " ".join(f"WHEN regexp_matches(lower(facility_type), '{pattern}') THEN '{name}'" for name, pattern in FACILITY_RULES)
+    " ".join(f"WHEN regexp_matches(lower(facility_type), '{rule}') THEN '{name}'" for name, rule in FACILITY_RULES)
 )
 VIOLATION_ITEMS = "string_split(coalesce(violations, ''), ' | ')"
 CODE_SET = "list_sort(list_distinct(violation_num_list))"

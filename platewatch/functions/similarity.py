@@ -6,6 +6,9 @@ subsequence. Unlike Levenshtein similarity, this charges a swap of neighbouring
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from platewatch.functions.text import as_column
 
 # A title-case letter, which therefore occurs in neither lower-cased nor upper-cased text.
 _FILLER = "\u01c5"
+_REPEATS = ("once", "twice", "thrice")
 
 
 def common_subsequence_length(a: Column | str, b: Column | str) -> Column:
@@ -65,21 +69,42 @@ def probe_length(text: Column | str, threshold: float) -> Column:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The text's length, and 64 bits telling which of 32 character classes it has once and which twice."""
+    """The text's ``length``, and which of 64 character classes it has at least ``once``, ``twice`` and ``thrice``."""
+
+    def count(seen: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 64)
+        return F.struct(
+            (seen["length"] + 1).alias("length"),
+            seen["once"].bitwiseOR(bit).alias("once"),
+            seen["twice"].bitwiseOR(seen["once"].bitwiseAND(bit)).alias("twice"),
+            seen["thrice"].bitwiseOR(seen["twice"].bitwiseAND(bit)).alias("thrice"),
+        )
 
-    def add(seen: Column, character: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 32)
-        return seen.bitwiseOR(bit).bitwiseOR(F.shiftleft(seen.bitwiseAND(bit), 32))
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(F.split(text, ""), F.struct(*(zero.alias(name) for name in ("length", *_REPEATS))), count)
 
-    classes = F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), add)
-    return F.struct(F.length(text).alias("length"), classes.alias("classes"))
 
+def _allowed_edits(summed_lengths: Column, threshold: float) -> Column:
+    """An upper limit on the insertions and deletions between two texts that reach the threshold."""
+    # The margin keeps a rounding error from taking away a whole edit.
+    return summed_lengths * (1 - threshold / 100) + 1e-6
 
-def may_reach(a: Column | str, b: Column | str, threshold: float) -> Column:
+
+def fingerprints_may_reach(a: Column | str, b: Column | str, threshold: float) -> Column:
     """False only if the texts with these two fingerprints are certain to score below the threshold.
 
     Inserting or deleting a character changes the length by one and at most one of the bits.
     """
     a, b = as_column(a), as_column(b)
-    fewest_edits = F.greatest(F.abs(a["length"] - b["length"]), F.bit_count(a["classes"].bitwiseXOR(b["classes"])))
-    return fewest_edits * 100.0 <= (a["length"] + b["length"]) * (100.0 - threshold)
+    allowed = _allowed_edits(a["length"] + b["length"], threshold)
+    changed_bits = reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in _REPEATS))
+    return (changed_bits <= allowed) & (F.abs(a["length"] - b["length"]) <= allowed)
+
+
+def texts_may_reach(a: Column | str, b: Column | str, threshold: float) -> Column:
+    """False only if the texts are certain to score below the threshold; slower than fingerprints, but far stricter.
+
+    The Levenshtein distance may also substitute, so it never exceeds the number of insertions and deletions.
+    """
+    allowed = _allowed_edits(F.length(a) + F.length(b), threshold).cast("int")
+    return F.call_function("levenshtein", as_column(a), as_column(b), allowed) >= 0

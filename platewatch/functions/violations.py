@@ -18,7 +18,10 @@ def violation_items(violations: Column | str = "violations") -> Column:
 
 def item_code(item: Column | str) -> Column:
     """The number made by the item's leading ASCII digits; null if there are none or they overflow an int."""
-    return F.regexp_substr(item, F.lit("^[0-9]+")).try_cast("int")
+    item = as_column(item)
+    starts_with_digit = (item >= "0") & (item < ":")
+    # The digits end before the first full stop, so the long rest of the item need not be decoded for the pattern.
+    return F.when(starts_with_digit, F.regexp_extract(F.substring_index(item, ".", 1), "^[0-9]+", 0).try_cast("int"))
 
 
 def violation_codes(items: Column | str) -> Column:
@@ -31,9 +34,14 @@ def code_set(codes: Column | str = "violation_num_list") -> Column:
     return F.sort_array(F.array_except(codes, F.array(F.lit(None).cast("int"))))
 
 
+def item_heading(item: Column | str) -> Column:
+    """The item without its comment: its code and title as they were written."""
+    return F.substring_index(item, COMMENT_MARKER, 1)
+
+
 def item_title(item: Column | str) -> Column:
     """The stripped text between the item's code and its comment; null if there is none."""
-    heading = F.substring_index(item, COMMENT_MARKER, 1)
+    heading = item_heading(item)
     title = F.when(item_code(item).isNull(), heading).otherwise(F.regexp_replace(heading, r"^[0-9]+\.?", ""))
     return null_if_empty(strip(title))
 

@@ -64,7 +64,8 @@ def _settle(locations: DataFrame, centres: list[Centre], count: int) -> list[Cen
         rows = assigned.groupBy("district").agg(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in _POSITION))
         means = {district: (north, east) for district, north, east in rows.collect()}
         empty = count - len(means)
-        if not empty and all(math.dist(mean, centres[number - 1]) <= _SETTLED_DEGREES for number, mean in means.items()):
+        largest_move = max(math.dist(mean, centres[number - 1]) for number, mean in means.items())
+        if not empty and largest_move <= _SETTLED_DEGREES:
             return centres
         restarts = assigned.orderBy(F.desc("squared_distance"), *_POSITION).select(*_POSITION).take(empty)
         centres = sorted([*means.values(), *map(tuple, restarts)])

@@ -33,7 +33,8 @@ def monthly_forecast(inspections: DataFrame, year: int, half_life_months: float
     decay = 0.5 ** (1 / half_life_months)
     age = 12 * (year - F.year("month")) - F.month("month")
     all_weights = (1 - F.pow(decay, F.max(age) + 1)) / (1 - decay)
-    levels = history.groupBy("zip").agg((F.sum(F.pow(decay, age) * F.col("count") / season) / all_weights).alias("level"))
+    level = F.sum(F.pow(decay, age) * F.col("count") / season) / all_weights
+    levels = history.groupBy("zip").agg(level.alias("level"))
 
     ahead = levels.withColumn("month", F.explode(F.lit([date(year, month, 1) for month in _MONTHS])))
     return ahead.join(months, ["zip", "month"], "left").select(

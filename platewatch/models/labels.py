@@ -23,15 +23,19 @@ TRAINING_CUTOFF = date(2023, 1, 1)
 
 # Unseen counter-examples granted to every cue, so that one seen twice is trusted less than one seen often.
 _DOUBT = 2
+# The cue that every text has once. Its rule, the most frequent label, serves where no other cue is known.
+_ANY_TEXT = "*"
 
 
 def _with_cue(texts: DataFrame) -> DataFrame:
-    """One row per ``cue`` of each ``text``: its words and pairs of adjacent words. A wordless text has blank cues."""
+    """One row per ``cue`` of each ``text``: its words, its pairs of adjacent words and the cue of any text."""
     # Going through upper case gives a sharp s and a double s the same form.
     words = F.regexp_extract_all(F.lower(F.upper("text")), F.lit(r"[\p{L}\p{N}]+"), 0)
     numbered = texts.withColumn("_words", words).select("*", F.posexplode_outer("_words").alias("_index", "_word"))
-    pair = F.concat_ws(" ", "_word", F.coalesce(F.get("_words", F.col("_index") + 1), F.lit("")))
-    return numbered.withColumn("cue", F.explode(F.array("_word", pair))).select(*texts.columns, "cue")
+    pair = F.concat("_word", F.lit(" "), F.coalesce(F.get("_words", F.col("_index") + 1), F.lit("")))
+    any_text = F.when(F.coalesce("_index", F.lit(0)) == 0, _ANY_TEXT)
+    cued = numbered.select(*texts.columns, F.explode(F.array("_word", pair, any_text)).alias("cue"))
+    return cued.where(F.isnotnull("cue"))
 
 
 @dataclass(frozen=True)
@@ -43,23 +47,21 @@ class DecisionList:
     """
 
     rules: DataFrame
-    fallback: str | int | None
 
     @classmethod
     def learn(cls, examples: DataFrame) -> DecisionList:
-        """Learn from rows with a ``text`` and a ``label``. The most frequent label serves where no cue is known."""
-        counts = _with_cue(examples).where(F.trim("cue") != "").groupBy("cue", "label").count()
+        """Learn from rows with a ``text`` and a ``label``, in one pass."""
+        counts = _with_cue(examples).groupBy("cue", "label").count()
         best = F.max(F.struct("count", "label"))
-        confidence = best["count"] / (F.sum("count") + _DOUBT)
+        confidence = F.when(F.col("cue") == _ANY_TEXT, 0.0).otherwise(best["count"] / (F.sum("count") + _DOUBT))
         rules = counts.groupBy("cue").agg(confidence.alias("confidence"), best["label"].alias("suggestion"))
-        commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-        return cls(checkpoint(rules), commonest.label if commonest else None)
+        return cls(checkpoint(rules))
 
     def predict(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``suggestion`` for each ``text``, beside the ``keys``, which identify its row."""
+        """The ``suggestion`` for each ``text``, beside the ``keys`` of its row; null if nothing was learned."""
         matched = join_lookup(_with_cue(texts).select(*keys, "cue"), self.rules, ["cue"], spread=keys)
-        strongest = F.max(F.struct("confidence", "suggestion"))["suggestion"]
-        return matched.groupBy(*keys).agg(F.coalesce(strongest, F.lit(self.fallback)).alias("suggestion"))
+        strongest = F.max(F.struct("confidence", "suggestion"))
+        return matched.groupBy(*keys).agg(strongest["suggestion"].alias("suggestion"))
 
 
 def _suggest(rows: DataFrame, keys: Sequence[str], is_early: Column) -> DataFrame:

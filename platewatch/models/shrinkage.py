@@ -27,7 +27,7 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     tallies = numbers.unpivot([], None, "kind", "number").groupBy("kind", "number").count().collect()
     if not tallies:
         return 1.0, 1.0
-    tally = {kind: np.array(sorted(row[1:] for row in tallies if row.kind == kind), float).T for kind in numbers.columns}
+    tally = {kind: np.array(sorted(row[1:] for row in tallies if row.kind == kind)).T for kind in numbers.columns}
 
     def log_rising(kind: str, bases: np.ndarray) -> np.ndarray:
         number, occurrences = tally[kind]

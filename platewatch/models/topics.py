@@ -51,8 +51,11 @@ def comment_topics(
     model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(vectors)
     by_weight = (-model.topicsMatrix().toArray().T).argsort(kind="stable")
     leading = F.lit([[vocabulary[index] for index in topic[:words_per_topic]] for topic in by_weight])
-    mixes = model.transform(vectors).select(KEY, F.posexplode(vector_to_array("topicDistribution")).alias("index", "weight"))
-    return mixes.select(KEY, (F.col("index") + 1).alias("topic"), "weight", F.get(leading, "index").alias("topic_words"))
+    weights = F.posexplode(vector_to_array("topicDistribution")).alias("index", "weight")
+    mixes = model.transform(vectors).select(KEY, weights)
+    return mixes.select(
+        KEY, (F.col("index") + 1).alias("topic"), "weight", F.get(leading, "index").alias("topic_words")
+    )
 
 
 def violation_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:

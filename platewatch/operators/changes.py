@@ -6,28 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.labels import all_labels
-
-
-def _side_by_side(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """One row per key, with its other columns as the structs ``old`` and ``new``; null where it is absent."""
-    values = F.struct(*(name for name in old.columns if name != key))
-    return old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), key, "full")
+from platewatch.operators.lookups import fits_broadcast
+from platewatch.sources.workspace import checkpoint
 
 
 def upsert(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The table with each batch row added, or put whole in the place of the row with its key.
 
-    ``origin`` tells whether a row was ``inserted``, ``replaced`` or ``kept``.
+    ``origin`` tells whether a row was ``inserted``, ``replaced`` or ``kept``. Each side meets only the other's keys,
+    and if the batch's are few enough to broadcast, no row of the table is shuffled.
     """
-    origin = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
-    merged = _side_by_side(table, batch, key).select(key, F.coalesce("new", "old").alias("row"), origin.alias("origin"))
-    return merged.select(key, "row.*", "origin").select(*table.columns, "origin")
+    batch_keys = checkpoint(batch.select(key))
+    table_keys = table.select(key, F.lit("replaced").alias("origin"))
+    if fits_broadcast(batch_keys):
+        batch_keys = F.broadcast(batch_keys)
+        # The table cannot share more keys with the batch than the batch has.
+        table_keys = F.broadcast(table_keys.join(batch_keys, key, "left_semi"))
+    kept = table.join(batch_keys, key, "left_anti").withColumn("origin", F.lit("kept"))
+    merged = batch.select(*table.columns).join(table_keys, key, "left").fillna("inserted", ["origin"])
+    return kept.unionByName(merged).select(*table.columns, "origin")
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The keys that were ``added``, ``removed`` or ``changed``, with the ``changed_columns`` and both rows."""
-    differs = {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in old.columns if name != key}
+    """The keys that were ``added``, ``removed`` or ``changed``, with the ``changed_columns``.
+
+    The other columns of both versions come as the structs ``old`` and ``new``, which are null where it is absent.
+    """
+    compared = [name for name in old.columns if name != key]
+    values = F.struct(*compared)
+    versions = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), key, "full")
+    differs = {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in compared}
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     changed_columns = F.when(change == "changed", all_labels(differs)).otherwise(F.array().cast("array<string>"))
-    compared = _side_by_side(old, new, key).withColumns({"change": change, "changed_columns": changed_columns})
-    return compared.where(~F.col("old").eqNullSafe(F.col("new")))
+    unequal = versions.where(~F.col("old").eqNullSafe(F.col("new")))
+    return unequal.withColumns({"change": change, "changed_columns": changed_columns})

@@ -20,7 +20,8 @@ def keep_first_with(rows: DataFrame, keys: Sequence[str], order: str, totals: Ma
     """The first row of each key, together with aggregates over all of the key's rows, in one shuffle."""
     payload = F.struct(*(name for name in rows.columns if name not in keys and name not in totals))
     aggregates = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(F.min_by(payload, order).alias("_first"), *aggregates).select(*keys, "_first.*", *totals)
+    groups = rows.groupBy(*keys).agg(F.min_by(payload, order).alias("_first"), *aggregates)
+    return groups.select(*keys, "_first.*", *totals)
 
 
 def mark_later_copies(rows: DataFrame, key: Column, order: str) -> DataFrame:

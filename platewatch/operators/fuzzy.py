@@ -8,8 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.similarity import fingerprint, grams, may_reach, probe_length, similarity
-from platewatch.operators.dedupe import keep_first
+from platewatch.functions.similarity import (
+    fingerprint,
+    fingerprints_may_reach,
+    grams,
+    probe_length,
+    similarity,
+    texts_may_reach,
+)
+from platewatch.operators.evaluation import with_computed_once
 from platewatch.operators.lookups import join_lookup, join_summary
 from platewatch.session import shuffle_partitions
 from platewatch.sources.workspace import checkpoint
@@ -17,7 +24,7 @@ from platewatch.sources.workspace import checkpoint
 DEFAULT_THRESHOLD = 80
 
 # Texts that share a gram are compared in tiles of about this many by this many.
-_TILE_TEXTS = 500
+_TILE_TEXTS = 1_000
 # Gram frequencies are counted in this many hash buckets, so that their table has a fixed size.
 _GRAM_BUCKETS = 2**13
 
@@ -35,7 +42,7 @@ def with_best_match(texts: DataFrame, vocabulary: DataFrame, threshold: float =
     index = vocabulary.select(F.struct("*").alias("_match"), fingerprint("entry").alias("_entry_print")).withColumn(
         "_gram", F.explode(F.array_distinct(grams("_match.entry", threshold)))
     )
-    candidate = F.when(may_reach("_text_print", "_entry_print", threshold), F.col("_match"))
+    candidate = F.when(fingerprints_may_reach("_text_print", "_entry_print", threshold), F.col("_match"))
     scored = (
         join_lookup(probes, index, ["_gram"], spread=texts.columns)
         .select(*texts.columns, candidate.alias("_match"))
@@ -56,53 +63,70 @@ def similar_pairs(
     ending in ``_a`` for the lower text and ``_b`` for the higher.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with each text's grams sorted from rare to
-    common, two similar texts must share one of their first few. A pair is scored only at the first gram it shares,
-    so no task repeats another's work. Texts that share a gram are cut into tiles, which spreads a hot group.
+    common, two similar texts must share one of their first few. Texts that do are then sifted by ever costlier
+    checks, none of which can reject a similar pair.
     """
     # These steps cost far more than their bytes suggest, so the number of tasks is not left to adapt to those.
     tasks = shuffle_partitions(texts.sparkSession)
+    carried = ["text", *(name for name in texts.columns if name not in (*keys, "text"))]
     texts = checkpoint(texts)
     rivalled = texts.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    probes = checkpoint(_rarest_grams(join_summary(texts, rivalled, keys).repartition(tasks, *keys, "text"), threshold))
-    holders = probes.groupBy(*keys, "_gram").count()
-    crowded = holders.where(F.col("count") > tile_texts).withColumn("_tiles", F.ceil(F.col("count") / tile_texts))
-    tiled = join_summary(probes, crowded.drop("count"), [*keys, "_gram"], "left", spread=["text"]).fillna(1, ["_tiles"])
+    rivals = join_summary(texts, rivalled, keys).repartition(tasks, *keys, "text")
+    probes = _rarest_grams(rivals, threshold).withColumn("_row", F.struct(*carried)).drop(*carried)
 
-    carried = [name for name in texts.columns if name not in keys]
-    meeting = [*keys, "_gram", "_tile_a", "_tile_b"]
-
-    def side(this: str, other: str) -> DataFrame:
-        return tiled.select(
-            *keys,
-            "_gram",
-            *(F.col(name).alias(f"{name}_{this}") for name in [*carried, "_print", "_earlier"]),
-            F.pmod(F.xxhash64("text"), "_tiles").alias(f"_tile_{this}"),
-            F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias(f"_tile_{other}"),
-        ).repartition(tasks, *meeting)
-
-    candidates = (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), meeting)
-        .where(may_reach("_print_a", "_print_b", threshold))
-        .where((F.col("text_a") < F.col("text_b")) & ~F.arrays_overlap("_earlier_a", "_earlier_b"))
-    )
-    pair = [f"{name}_{end}" for name in carried for end in "ab"]
-    # As a generated column the score is computed once, not again inside the filter.
-    scored = candidates.select(*keys, *pair, F.explode(F.array(similarity("text_a", "text_b"))).alias("score"))
-    return scored.where(F.col("score") >= threshold)
+    pairs = _candidate_pairs(checkpoint(probes), keys, threshold, tile_texts).repartition(tasks, "_row_a", "_row_b")
+    ends = {"a": F.least("_row_a", "_row_b"), "b": F.greatest("_row_a", "_row_b")}
+    ordered = pairs.select(*keys, *(row[name].alias(f"{name}_{end}") for name in carried for end, row in ends.items()))
+    close = ordered.where(texts_may_reach("text_a", "text_b", threshold))
+    return with_computed_once(close, "score", similarity("text_a", "text_b")).where(F.col("score") >= threshold)
 
 
 def _rarest_grams(texts: DataFrame, threshold: float) -> DataFrame:
     """One row per text and ``_gram`` to look up, with the text's fingerprint and its ``_earlier`` such grams."""
-    bucket = F.pmod("_gram", F.lit(_GRAM_BUCKETS))
-    uses = dict(texts.select(F.explode(grams("text", threshold)).alias("_gram")).groupBy(bucket).count().collect())
-    frequencies = F.from_json(F.lit(json.dumps([uses.get(number, 0) for number in range(_GRAM_BUCKETS)])), "array<bigint>")
+
+    def bucket(gram: Column | str) -> Column:
+        return F.pmod(gram, F.lit(_GRAM_BUCKETS))
+
+    all_grams = texts.select(F.explode(grams("text", threshold)).alias("_gram"))
+    uses = dict(all_grams.groupBy(bucket("_gram")).count().collect())
+    # One JSON literal reaches the JVM in one call, where a list would take a call per number.
+    tally = json.dumps([uses.get(number, 0) for number in range(_GRAM_BUCKETS)])
+    frequencies = F.from_json(F.lit(tally), "array<bigint>")
 
     def with_frequency(gram: Column) -> Column:
-        return F.struct(F.get(frequencies, F.pmod(gram, F.lit(_GRAM_BUCKETS))), gram.alias("gram"))
+        return F.struct(F.get(frequencies, bucket(gram)), gram.alias("gram"))
 
     by_rarity = F.sort_array(F.transform(grams("text", threshold), with_frequency))["gram"]
     prefix = F.array_distinct(F.slice(by_rarity, 1, probe_length("text", threshold)))
     prefixes = texts.withColumns({"_prefix": prefix, "_print": fingerprint("text")})
     probes = prefixes.select("*", F.posexplode_outer("_prefix").alias("_index", "_gram"))
     return probes.select(*texts.columns, "_print", "_gram", F.slice("_prefix", 1, F.col("_index")).alias("_earlier"))
+
+
+def _candidate_pairs(probes: DataFrame, keys: Sequence[str], threshold: float, tile_texts: int) -> DataFrame:
+    """``_row_a`` and ``_row_b`` of the texts that share a probed gram and have close fingerprints, each pair once.
+
+    The texts that share a gram are cut into tiles, and each two tiles meet in one task, which spreads a hot group.
+    """
+    holders = [*keys, "_gram"]
+    crowded = probes.groupBy(*holders).count().where(F.col("count") > tile_texts)
+    tile_counts = crowded.select(*holders, F.ceil(F.col("count") / tile_texts).alias("_tiles"))
+    tiled = join_summary(probes, tile_counts, holders, "left", spread=["_row"]).fillna(1, ["_tiles"])
+    own_tile, meeting = F.pmod(F.xxhash64("_row"), "_tiles"), [*holders, "_tile_a", "_tile_b"]
+
+    def side(this: str, other: str, other_tiles: Column) -> DataFrame:
+        return tiled.select(
+            *holders,
+            *(F.col(name).alias(f"{name}_{this}") for name in ("_row", "_print", "_earlier")),
+            own_tile.alias(f"_tile_{this}"),
+            F.explode(other_tiles).alias(f"_tile_{other}"),
+        ).repartition(shuffle_partitions(probes.sparkSession), *meeting)
+
+    lower = side("a", "b", F.sequence(own_tile, F.col("_tiles") - 1))
+    higher = side("b", "a", F.sequence(F.lit(0), own_tile))
+    close = lower.join(higher.hint("merge"), meeting).where(fingerprints_may_reach("_print_a", "_print_b", threshold))
+    one_way = (F.col("_tile_a") < F.col("_tile_b")) | (F.col("_row_a.text") < F.col("_row_b.text"))
+    at_first_shared_gram = ~F.arrays_overlap("_earlier_a", "_earlier_b")
+    # Kept out of the join, these checks leave its innermost loop nothing to read but the fingerprints.
+    once = with_computed_once(close, "_is_first", one_way & at_first_shared_gram).where("_is_first")
+    return once.select(*keys, "_row_a", "_row_b")

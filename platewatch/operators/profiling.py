@@ -13,7 +13,9 @@ def _column(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], measures: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def per_column(
+    rows: DataFrame, columns: Sequence[str], measures: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
     """One row per ``column_name``, with each named aggregate of that column."""
     profiles = [
         F.struct(

@@ -65,7 +65,8 @@ def along_sequence(
         )
     )
     across = scanned(keys, ["_block"])
-    outside = F.struct(*((value - F.col(name) if name in sums else value).alias(name) for name, value in across.items()))
+    across.update({name: across[name] - F.col(name) for name in sums})
+    outside = F.struct(*(value.alias(name) for name, value in across.items()))
     carried = F.broadcast(summaries.select(*block, outside.alias("_outside")))
     completed = {
         **{name: F.coalesce(name, F.col("_outside")[name]) for name in [*before, *after]},

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.places import EARTH_RADIUS_M, cartesian_m, great_circle_m, grid_cell, point
+from platewatch.operators.evaluation import with_computed_once
 from platewatch.operators.lookups import join_lookup, join_summary
 from platewatch.session import shuffle_partitions
 from platewatch.sources.workspace import checkpoint
@@ -38,8 +39,7 @@ def with_nearest(points: DataFrame, places: DataFrame, label: str, pack_size: in
 
     def shortlisted(cells: DataFrame) -> DataFrame:
         closest = F.array_min(F.transform("_places", lambda place: great_circle_m(centre, place)))
-        # As a generated column the bound is computed once per cell, not once per place.
-        bounded = cells.withColumn("_bound", F.explode(F.array(closest + 2 * cell_reach_m)))
+        bounded = with_computed_once(cells, "_bound", closest + 2 * cell_reach_m)
         near = F.filter("_places", lambda place: great_circle_m(centre, place) <= F.col("_bound"))
         return bounded.select(*cell, near.alias("_places"))
 
@@ -97,7 +97,8 @@ def totals_within(spots: DataFrame, weights: Sequence[str], radius_m: float) ->
     meeting = [*_CELL, "piece"]
     tasks = shuffle_partitions(spots.sparkSession)
     met = asking.repartition(tasks, *meeting).join(copies.repartition(tasks, *meeting).hint("merge"), meeting)
-    opened = met.where(touches).withColumn("other", F.explode(F.when(covers, F.col("whole")).otherwise(F.col("members"))))
+    others = F.when(covers, F.col("whole")).otherwise(F.col("members"))
+    opened = met.where(touches).withColumn("other", F.explode(others))
     near = opened.where(in_reach([F.col("other")[axis] - F.col(axis) for axis in _AXES]))
     return near.groupBy("latitude", "longitude").agg(*(F.sum(F.col("other")[name]).alias(name) for name in weights))
 

@@ -14,6 +14,7 @@ from platewatch.functions.parsing import parse_integer
 from platewatch.functions.text import business_name, null_if_empty
 from platewatch.operators.dedupe import keep_first, keep_first_with, mark_later_copies
 from platewatch.operators.enrichment import fill_coordinates
+from platewatch.operators.evaluation import with_computed_once
 from platewatch.operators.fuzzy import DEFAULT_THRESHOLD
 from platewatch.operators.profiling import column_profile, value_counts
 from platewatch.plans.standardize import (
@@ -128,8 +129,8 @@ def with_drop_reason(raw: DataFrame, vocabulary: DataFrame, rules: CleaningRules
     delivered_id = F.when(F.isnotnull("inspection_type"), parse_integer(KEY))
     marked = mark_later_copies(raw.withColumn("_id", delivered_id), F.col("_id"), "source_seq")
     matched = with_standard_city(marked, match_cities(raw, vocabulary, rules.city_threshold), SOURCE_ORDER)
-    # As a generated column the reason is worked out once, and not again inside each filter on it.
-    return matched.select(*raw.columns, F.explode(F.array(first_label(_all_drop_conditions(rules)))).alias("reason"))
+    judged = with_computed_once(matched, "reason", first_label(_all_drop_conditions(rules)))
+    return judged.select(*raw.columns, "reason")
 
 
 def _all_drop_conditions(rules: CleaningRules) -> dict[str, Column]:
@@ -157,15 +158,35 @@ def rule_funnel(reasons: DataFrame, total_records: int) -> DataFrame:
     )
 
 
-def run_quarantine(raw: DataFrame, vocabulary: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+def run_quarantine(
+    raw: DataFrame, vocabulary: DataFrame, output: str, rules: CleaningRules = CleaningRules()
+) -> DataFrame:
     """Store the dropped ``records`` whole under ``output``, split by reason, beside the ``funnel`` of the rules."""
     spark = raw.sparkSession
-    dropped = with_drop_reason(raw, vocabulary, rules).where(F.isnotnull("reason"))
-    stored = StoredTable(spark, f"{output}/records").replace(dropped.hint("rebalance", "reason"), partition_by=["reason"])
+    dropped = with_drop_reason(raw, vocabulary, rules).where(F.isnotnull("reason")).hint("rebalance", "reason")
+    stored = StoredTable(spark, f"{output}/records").replace(dropped, partition_by=["reason"])
     StoredTable(spark, f"{output}/funnel").replace(rule_funnel(stored, raw.count()))
     return stored
 
 
+def lost_to_first_copy(raw: DataFrame, vocabulary: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The inspections whose first delivery is dropped although a later one would pass.
+
+    ``first_seq`` and ``reason`` belong to the first delivery, and ``valid_seq`` to the first one that breaks no rule.
+    """
+    matched = with_standard_city(deliveries(raw), match_cities(raw, vocabulary, rules.city_threshold), SOURCE_ORDER)
+    return (
+        matched.withColumn("reason", first_label(rules.drop_conditions()))
+        .groupBy(KEY)
+        .agg(
+            F.min("source_seq").alias("first_seq"),
+            F.min_by("reason", "source_seq").alias("reason"),
+            F.min(F.when(F.isnull("reason"), F.col("source_seq"))).alias("valid_seq"),
+        )
+        .where(F.col("valid_seq") > F.col("first_seq"))
+    )
+
+
 def cleaning_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The city vocabulary and the stored geocoder answers of a data folder."""
     return read_table(spark, data_dir, "city_vocabulary"), read_table(spark, data_dir, "address_geocodes")
@@ -196,3 +217,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, rules: CleaningRules = C
     """How many raw records enter and leave each cleaning rule."""
     raw = read_raw(spark, data_dir)
     return rule_funnel(with_drop_reason(raw, read_table(spark, data_dir, "city_vocabulary"), rules), raw.count())
+
+
+def recoverable_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The inspections that cleaning loses to a bad first delivery, each with the later one that could replace it."""
+    return lost_to_first_copy(read_raw(spark, data_dir), read_table(spark, data_dir, "city_vocabulary"), rules)

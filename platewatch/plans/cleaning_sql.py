@@ -4,6 +4,17 @@ from platewatch.functions import duckdb_sql as sql
 from platewatch.plans.standardize_sql import city_matches
 from platewatch.schemas import PUBLISHED_COLUMNS, SOURCE_FIELDS
 
+_BROKEN_RULE = f"""CASE
+    WHEN license_ IS NULL THEN 'no_license'
+    WHEN {sql.parse_integer("license_")} = 0 THEN 'zero_license'
+    WHEN facility_type IS NULL THEN 'no_facility'
+    WHEN risk IS NULL THEN 'no_risk'
+    WHEN state IS DISTINCT FROM 'IL' THEN 'other_state'
+    WHEN canonical IS NULL THEN 'unknown_city'
+    WHEN zip IS NULL THEN 'no_zip'
+    WHEN results IN ('Out of Business', 'Business Not Located') THEN 'closed'
+END"""
+
 
 def judged(records: str, order: str) -> str:
     """Each record of a relation with its parsed ``id``, its ``canonical`` city and the ``reason`` to drop it."""
@@ -12,14 +23,7 @@ def judged(records: str, order: str) -> str:
         WHEN inspection_type IS NULL THEN 'no_type'
         WHEN id IS NULL THEN 'bad_id'
         WHEN row_number() OVER (PARTITION BY id, inspection_type IS NULL ORDER BY {order}) > 1 THEN 'duplicate'
-        WHEN license_ IS NULL THEN 'no_license'
-        WHEN {sql.parse_integer("license_")} = 0 THEN 'zero_license'
-        WHEN facility_type IS NULL THEN 'no_facility'
-        WHEN risk IS NULL THEN 'no_risk'
-        WHEN state IS DISTINCT FROM 'IL' THEN 'other_state'
-        WHEN canonical IS NULL THEN 'unknown_city'
-        WHEN zip IS NULL THEN 'no_zip'
-        WHEN results IN ('Out of Business', 'Business Not Located') THEN 'closed'
+        ELSE {_BROKEN_RULE}
     END AS reason
     FROM (SELECT *, {sql.parse_integer("inspection_id")} AS id FROM {records})
     LEFT JOIN ({city_matches(records)}) USING (city)
@@ -36,7 +40,8 @@ def cleaned(records: str, order: str) -> str:
                {sql.parse_timestamp_day("inspection_date")} AS inspection_date, inspection_type, results,
                [{sql.parse_double("longitude")}, {sql.parse_double("latitude")}] AS own,
                nullif(violations, '') AS violations, {sql.FACILITY_LABEL} AS facility_type_clean,
-               {sql.VIOLATION_ITEMS} AS violations_list, {sql.violation_codes(sql.VIOLATION_ITEMS)} AS violation_num_list
+               {sql.VIOLATION_ITEMS} AS violations_list,
+               {sql.violation_codes(sql.VIOLATION_ITEMS)} AS violation_num_list
         FROM ({judged(records, order)}) WHERE reason IS NULL
     ), placed AS (
         SELECT typed.*, features[1].coordinates[1:2] AS found,
@@ -61,6 +66,15 @@ DROPPED_RECORDS = f"""
 SELECT source_seq, inspection_id, reason FROM ({judged("raw_inspections", "source_seq")}) WHERE reason IS NOT NULL
 """
 
+LOST_TO_FIRST_COPY = f"""
+WITH records AS ({judged("raw_inspections", "source_seq")}), valid_copies AS (
+    SELECT id, min(source_seq) AS valid_seq FROM records
+    WHERE reason = 'duplicate' AND {_BROKEN_RULE} IS NULL GROUP BY id
+)
+SELECT id AS inspection_id, source_seq AS first_seq, reason, valid_seq
+FROM records JOIN valid_copies USING (id) WHERE reason NOT IN ('no_type', 'duplicate')
+"""
+
 RULE_FUNNEL = f"""
 WITH rules AS (
     SELECT unnest(names) AS rule, CAST(generate_subscripts(names, 1) AS INTEGER) AS step

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.outcomes import is_failure
@@ -19,7 +19,8 @@ from platewatch.sources.workspace import checkpoint
 
 def name_variants(inspections: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The pairs of similar names under one license, with the number of its inspections under each."""
-    spellings = inspections.where(F.isnotnull("license_") & F.isnotnull("dba_name")).groupBy("license_", "dba_name").count()
+    named = inspections.where(F.isnotnull("license_") & F.isnotnull("dba_name"))
+    spellings = named.groupBy("license_", "dba_name").count()
     names = spellings.groupBy("license_", name_key("dba_name").alias("text")).agg(F.sum("count").alias("inspections"))
     pairs = similar_pairs(names.where(F.col("text") != ""), LICENSE, threshold)
     return pairs.withColumnsRenamed({"text_a": "name_a", "text_b": "name_b"}).select(
@@ -36,7 +37,8 @@ def successions(inspections: DataFrame) -> DataFrame:
         .groupBy(*place, "license_")
         .agg(F.min("inspection_date").alias("first_date"), F.max(F.struct(*VISIT_ORDER, "failed")).alias("last"))
     )
-    ordered = along_sequence(tenancies, place, ["first_date", "license_"], before={"previous": F.struct("license_", "last")})
+    earlier = {"previous": F.struct("license_", "last")}
+    ordered = along_sequence(tenancies, place, ["first_date", "license_"], before=earlier)
     return ordered.where(F.isnotnull("previous")).select(
         *place,
         "license_",

@@ -32,7 +32,11 @@ def column_cardinalities(records: DataFrame, columns: Sequence[str]) -> DataFram
         # The sketch skips empty text, so it is given hashes.
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _REGISTER_BITS))
 
-    measures = {"non_null": F.count, "distinct_values": distinct_values, "max_length": lambda text: F.max(F.length(text))}
+    measures = {
+        "non_null": F.count,
+        "distinct_values": distinct_values,
+        "max_length": lambda text: F.max(F.length(text)),
+    }
     return per_column(records, columns, measures)
 
 

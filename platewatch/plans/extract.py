@@ -99,7 +99,10 @@ def _advance(feeds: DataFrame, pages: DataFrame, page_size: int, max_records: in
     stop = F.when(stopped_as.isNotNull(), F.struct(reached.alias("landed"), stopped_as.alias("state")))
     wave = pages.groupBy("feed_id").agg(F.min(stop).alias("stop"), F.max(reached).alias("wave_end"))
     capped = F.when(F.col("wave_end") >= F.lit(max_records), "capped")
-    moved = {"landed": F.coalesce("stop.landed", "wave_end", "landed"), "state": F.coalesce("stop.state", capped, "state")}
+    moved = {
+        "landed": F.coalesce("stop.landed", "wave_end", "landed"),
+        "state": F.coalesce("stop.state", capped, "state"),
+    }
     return feeds.join(wave, "feed_id", "left").withColumns(moved).select(*feeds.columns)
 
 

@@ -47,7 +47,7 @@ FROM feeds
 
 RECORDS_PER_RUN = f"""
 WITH ids AS (SELECT feed_id, count(DISTINCT inspection_id) AS ids FROM ({LANDED_RECORDS}) GROUP BY feed_id)
-SELECT feed_id, least(landed, 20) AS first_run, landed - least(landed, 20) AS second_run, CAST(0 AS BIGINT) AS third_run,
+SELECT feed_id, least(landed, 20) AS first_run, landed - first_run AS second_run, CAST(0 AS BIGINT) AS third_run,
        landed, coalesce(ids, 0) AS distinct_ids, state = 'finished' AS finished
 FROM ({FEED_STATES}) LEFT JOIN ids USING (feed_id)
 """

@@ -58,7 +58,8 @@ def rolling_zip_rates(inspections: DataFrame) -> DataFrame:
 def branch_rates(inspections: DataFrame, min_branches: int = 3) -> DataFrame:
     """Each license of a chain, a name with several licenses, beside the chain's other branches and its median."""
     known = inspections.where(F.isnotnull("dba_name") & F.isnotnull("license_"))
-    branches = checkpoint(fail_counts(known, "dba_name", "license_").withColumn("fail_rate", F.col("fail") / F.col("total")))
+    counts = checkpoint(fail_counts(known, "dba_name", "license_"))
+    branches = counts.withColumn("fail_rate", F.col("fail") / F.col("total"))
     # The exact median needs only a chain's different rates and how often each occurs.
     rates = branches.groupBy("dba_name", "fail_rate").agg(
         F.count("*").alias("ties"), F.sum("total").alias("total"), F.sum("fail").alias("fail")

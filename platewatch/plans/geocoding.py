@@ -14,9 +14,11 @@ from platewatch.schemas import KEY
 from platewatch.sources.geocoder import Geocoder, ask_geocoder
 from platewatch.sources.remote import RequestPolicy
 from platewatch.sources.stored import StoredTable
-from platewatch.sources.tables import read_published, read_table
+from platewatch.sources.tables import empty_table, read_published, read_table
+from platewatch.sources.workspace import checkpoint
 
-UNRESOLVED = ("never_asked", "error", "no_match")
+UNANSWERED = ("never_asked", "error")
+UNRESOLVED = (*UNANSWERED, "no_match")
 
 
 def _answer_status() -> Column:
@@ -45,10 +47,10 @@ def geocode_unresolved(
     """Ask the geocoder about each unresolved address with one of the ``statuses``, and store its answers.
 
     Returns, per address asked, its ``previous_status``, the ``inspections`` waiting, the ``attempts`` made, its new
-    ``status`` and its coordinates. A failed request never erases an earlier answer.
+    ``status`` and its coordinates. A failed request never erases an earlier answer. The first run creates the table.
     """
-    stored = geocodes.read()
-    worklist = unresolved_addresses(inspections, stored).where(F.col("status").isin(list(statuses)))
+    stored = geocodes.read() if geocodes.exists() else empty_table(geocodes.spark, "address_geocodes")
+    worklist = checkpoint(unresolved_addresses(inspections, stored).where(F.col("status").isin(list(statuses))))
     answers = ask_geocoder(worklist, geocoder, policy)
     failed, answered = answers.where(F.isnull("features")), answers.where(F.isnotnull("features"))
     news = answered.unionByName(failed.join(stored, "address_key", "left_anti"))
@@ -60,6 +62,17 @@ def geocode_unresolved(
     )
 
 
+def locate(
+    inspections: DataFrame, geocodes: StoredTable, geocoder: Geocoder, policy: RequestPolicy = RequestPolicy()
+) -> DataFrame:
+    """Fill in missing coordinates, asking the geocoder only about addresses that it has not answered before.
+
+    The inspections are read more than once, so they should be stored.
+    """
+    geocode_unresolved(inspections, geocodes, geocoder, policy, UNANSWERED)
+    return fill_coordinates(inspections, geocodes.read()).select(*inspections.columns)
+
+
 def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of every published inspection, taken from stored geocoder answers where one is missing."""
     filled = fill_coordinates(read_published(spark, data_dir), read_table(spark, data_dir, "address_geocodes"))

@@ -24,8 +24,12 @@ def _violation_counts(rows: str, *other_rules: str) -> str:
     """The rows of a relation that break each key and length constraint."""
     counts = [
         f"SELECT 'key_missing' AS rule, count(*) AS violations FROM {rows} WHERE id IS NULL",
-        f"SELECT 'key_repeated', count(*) FROM {rows} WHERE id IN (SELECT id FROM {rows} GROUP BY id HAVING count(*) > 1)",
-        *(f"SELECT 'length_{name}', count(*) FROM {rows} WHERE length({name}) > {n}" for name, n in MAX_LENGTHS.items()),
+        f"SELECT 'key_repeated', count(*) FROM {rows} "
+        f"WHERE id IN (SELECT id FROM {rows} GROUP BY id HAVING count(*) > 1)",
+        *(
+            f"SELECT 'length_{name}', count(*) FROM {rows} WHERE length({name}) > {limit}"
+            for name, limit in MAX_LENGTHS.items()
+        ),
     ]
     return " UNION ALL ".join([*counts, *other_rules])
 
@@ -38,7 +42,7 @@ _PARSED = {
     "latitude": sql.parse_double("sent.latitude"),
     "longitude": sql.parse_double("sent.longitude"),
     "violations_list": _parsed_list("coalesce(sent.violations_list, '[]')"),
-    "violation_num_list": f"list_transform({_CODE_ITEMS}, lambda code: try_cast({sql.parse_integer('code')} AS INTEGER))",
+    "violation_num_list": f"list_transform({_CODE_ITEMS}, lambda code: try_cast({sql.parse_integer('code')} AS INT))",
 }
 
 FITS_LENGTHS = " AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in MAX_LENGTHS.items())

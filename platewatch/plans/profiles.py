@@ -28,7 +28,8 @@ def ranked_value_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame
     counts = checkpoint(value_counts(records, columns))
     ranks = score_ranks(counts.where(F.isnotnull("value")), "records", ["column_name"])
     rank = F.when(F.isnotnull("value"), F.col("rank_highest"))
-    return join_summary(counts, ranks, ["column_name", "records"], "left").select(*counts.columns, rank.alias("frequency_rank"))
+    ranked = join_summary(counts, ranks, ["column_name", "records"], "left")
+    return ranked.select(*counts.columns, rank.alias("frequency_rank"))
 
 
 def feed_fields(responses: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def feed_fields(responses: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("kind") == "null", 0).otherwise(F.col("values"))).alias("non_null"),
             F.sort_array(F.collect_set("kind")).alias("json_types"),
         )
-        .withColumns({"total_records": tallies.agg(F.sum("records")).scalar(), "kept": F.col("field").isin(*SOURCE_FIELDS)})
+        .withColumn("total_records", tallies.agg(F.sum("records")).scalar())
+        .withColumn("kept", F.col("field").isin(*SOURCE_FIELDS))
         .select("field", "present", "non_null", "total_records", "json_types", "kept")
     )
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from platewatch.operators.changes import differences, upsert
 from platewatch.plans.cleaning import clean, cleaning_lookups, publishable
-from platewatch.plans.load import judge_handoff, read_handoff
+from platewatch.plans.load import judge_handoff
 from platewatch.schemas import KEY, PUBLISHED_COLUMNS
 from platewatch.sources.stored import StoredTable, YearlyTable
-from platewatch.sources.tables import read_published, read_raw
+from platewatch.sources.tables import read_handoff, read_published, read_raw
 from platewatch.sources.workspace import work_folder
 
 COUNT_GROUP = ["zip", "year", "results"]
@@ -66,7 +66,11 @@ def diff_handoff_against_published(spark: SparkSession, data_dir: str) -> DataFr
     """The inspections that loading the hand-off records would add, remove or change, and in which columns."""
     incoming = publishable(judge_handoff(read_handoff(spark, data_dir)))
     return differences(read_published(spark, data_dir), incoming, KEY).select(
-        KEY, "change", "changed_columns", F.col("old.results").alias("old_results"), F.col("new.results").alias("new_results")
+        KEY,
+        "change",
+        "changed_columns",
+        F.col("old.results").alias("old_results"),
+        F.col("new.results").alias("new_results"),
     )
 
 

@@ -9,8 +9,11 @@ from platewatch.functions.labels import first_label
 from platewatch.operators.constraints import length_rules
 from platewatch.plans.cleaning import CleaningRules, clean, cleaning_lookups, publishable
 from platewatch.plans.extract import BROKEN_STATES, RECORDED_PAGE_SIZE, download, recorded_feeds
+from platewatch.plans.geocoding import locate
 from platewatch.sources.feeds import PageSource
+from platewatch.sources.geocoder import Geocoder
 from platewatch.sources.landing import Landing
+from platewatch.sources.remote import RequestPolicy
 from platewatch.sources.stored import StoredTable
 from platewatch.sources.workspace import materialize, work_folder
 
@@ -32,12 +35,17 @@ def refresh(
     fresh_start: bool = False,
     reopen: bool = False,
     require_complete: bool = False,
+    geocoder: Geocoder | None = None,
+    geocoder_policy: RequestPolicy = RequestPolicy(),
 ) -> DataFrame:
     """Run extract, clean and load under ``output``, and return the new table.
 
     The folder gets the ``landing`` files, the state of the ``feeds``, a ``quarantine`` of rows with overlong text
     and the table ``inspections``. A stage that fails stops the run before the table changes, and the next run
     resumes from the landed pages. With ``require_complete``, a feed that broke off counts as such a failure.
+
+    A ``geocoder`` is asked about the addresses that ``geocodes`` cannot place. Its answers are kept in the folder's
+    own ``geocodes``, so that later runs do not ask again.
     """
     spark = vocabulary.sparkSession
     landing = Landing(spark, f"{output}/landing")
@@ -50,7 +58,10 @@ def refresh(
     cleaned = clean(materialize(landing.records()), vocabulary, geocodes, rules, FEED_ORDER)
     checked = materialize(cleaned.withColumn("reason", first_label(length_rules())))
     StoredTable(spark, f"{output}/quarantine").replace(checked.where(F.isnotnull("reason")))
-    return StoredTable(spark, f"{output}/inspections").replace(publishable(checked))
+    accepted = publishable(checked)
+    if geocoder:
+        accepted = locate(accepted, StoredTable(spark, f"{output}/geocodes"), geocoder, geocoder_policy)
+    return StoredTable(spark, f"{output}/inspections").replace(accepted)
 
 
 def refresh_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The dashboard's five reports and the values that its controls offer."""
+"""The dashboard's five reports and the values that its controls offer.
+
+Where a report takes a ``weight``, each row counts as that many inspections. Reports can so be made from shared
+tallies as well as from the inspections themselves.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.outcomes import OUTCOMES, is_failure, rounded_percent, rounded_rate
 from platewatch.functions.places import pad_zip
 from platewatch.functions.text import strip
-from platewatch.operators.enrichment import with_centroids
+from platewatch.operators.enrichment import usable_centroids
 from platewatch.operators.lookups import join_summary
 from platewatch.operators.ranking import score_ranks, top_rows, with_position
 from platewatch.plans.scope import Scope, read_scoped
@@ -31,9 +35,14 @@ PERCENT_COLUMNS = {
 }
 
 
+def _counted(weight: Column | int, condition: Column | None = None) -> Column:
+    """The number of inspections in a group, or of those that meet a condition."""
+    return F.sum(F.lit(weight) if condition is None else F.when(condition, weight).otherwise(0))
+
+
 def _zip_results(inspections: DataFrame) -> DataFrame:
     known = inspections.where(F.isnotnull("zip") & F.isnotnull("results"))
-    return known.select(pad_zip().alias("zip"), F.col("results").alias("result"))
+    return known.withColumns({"zip": pad_zip(), "result": F.col("results")})
 
 
 def zip_result_cells(inspections: DataFrame) -> DataFrame:
@@ -45,39 +54,42 @@ def zip_result_cells(inspections: DataFrame) -> DataFrame:
     results = with_position(counts.select("result").distinct(), ["result"])
     totals = counts.groupBy("zip").agg(F.sum("inspections").alias("total_inspections"))
     slots = totals.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(results.count()).cast("bigint"))))
-    cells = join_summary(slots, results, ["position"]).join(counts, ["zip", "result"], "left").fillna(0, ["inspections"])
-    percent = rounded_percent("inspections", "total_inspections")
-    return cells.select("zip", "result", "inspections", "total_inspections", percent.alias("percent"))
+    cells = join_summary(slots, results, ["position"]).join(counts, ["zip", "result"], "left")
+    percent = rounded_percent("inspections", "total_inspections").alias("percent")
+    return cells.fillna(0, ["inspections"]).select("zip", "result", "inspections", "total_inspections", percent)
 
 
-def zip_result_matrix(inspections: DataFrame, results: Sequence[str] = OUTCOMES) -> DataFrame:
+def zip_result_matrix(inspections: DataFrame, results: Sequence[str] = OUTCOMES, weight: Column | int = 1) -> DataFrame:
     """The ZIP-by-result matrix with one zero-filled count column for each of the given results."""
-    return _zip_results(inspections).groupBy("zip").pivot("result", list(results)).count().fillna(0)
+    return _zip_results(inspections).groupBy("zip").pivot("result", list(results)).agg(_counted(weight)).fillna(0)
 
 
-def zip_result_percentages(inspections: DataFrame) -> DataFrame:
+def zip_result_percentages(inspections: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Each padded ZIP's inspections with a result, and the percentage with each exact outcome or any other result."""
-    result, total = F.col("result"), F.count("*")
+    result, total = F.col("result"), _counted(weight)
     shares = {name: result == outcome for name, outcome in PERCENT_COLUMNS.items()}
     shares["other_pct"] = ~result.isin(*PERCENT_COLUMNS.values())
-    percentages = [rounded_percent(F.count_if(matches), total).alias(name) for name, matches in shares.items()]
+    percentages = [rounded_percent(_counted(weight, matches), total).alias(name) for name, matches in shares.items()]
     return _zip_results(inspections).groupBy("zip").agg(total.alias("total_inspections"), *percentages)
 
 
-def zip_result_map(inspections: DataFrame, centroids: DataFrame) -> DataFrame:
+def zip_result_map(inspections: DataFrame, centroids: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The result percentages of each ZIP that has a centroid, placed at it."""
-    return with_centroids(zip_result_percentages(inspections), centroids)
+    # Both sides have one row per ZIP, so no key is hot and the choice of join can be left to Spark.
+    return zip_result_percentages(inspections, weight).join(usable_centroids(centroids), "zip")
 
 
-def inspections_by_year(inspections: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
+def inspections_by_year(
+    inspections: DataFrame, outcomes: Sequence[str] = OUTCOMES, weight: Column | int = 1
+) -> DataFrame:
     """The number of inspections per calendar year whose result is exactly one of the outcomes."""
     chosen = inspections.where(F.col("results").isin(list(outcomes)) & F.isnotnull("inspection_date"))
-    return chosen.groupBy(F.year("inspection_date").alias("year")).agg(F.count("*").alias("inspections"))
+    return chosen.groupBy(F.year("inspection_date").alias("year")).agg(_counted(weight).alias("inspections"))
 
 
-def fail_counts(inspections: DataFrame, *keys: Column | str) -> DataFrame:
+def fail_counts(inspections: DataFrame, *keys: Column | str, weight: Column | int = 1) -> DataFrame:
     """Per group, its ``total`` of inspections, with or without a result, and how many of them ``fail``."""
-    return inspections.groupBy(*keys).agg(F.count("*").alias("total"), F.count_if(is_failure()).alias("fail"))
+    return inspections.groupBy(*keys).agg(_counted(weight).alias("total"), _counted(weight, is_failure()).alias("fail"))
 
 
 def rated(counts: DataFrame, min_inspections: Column | int) -> DataFrame:
@@ -85,14 +97,16 @@ def rated(counts: DataFrame, min_inspections: Column | int) -> DataFrame:
     return counts.where(F.col("total") >= min_inspections).withColumn("fail_rate", rounded_rate("fail", "total"))
 
 
-def business_fail_counts(inspections: DataFrame) -> DataFrame:
+def business_fail_counts(inspections: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The ``fail_counts`` of each exact business name. Branches that share a name count together."""
-    return fail_counts(inspections.where(F.isnotnull("dba_name")), "dba_name")
+    return fail_counts(inspections.where(F.isnotnull("dba_name")), "dba_name", weight=weight)
 
 
-def fail_rate_ranking(inspections: DataFrame, min_inspections: int = MIN_INSPECTIONS) -> DataFrame:
+def fail_rate_ranking(
+    inspections: DataFrame, min_inspections: int = MIN_INSPECTIONS, weight: Column | int = 1
+) -> DataFrame:
     """All business names with enough inspections, ranked from both ends. Equal rounded rates share a rank."""
-    businesses = rated(business_fail_counts(inspections), min_inspections)
+    businesses = rated(business_fail_counts(inspections, weight), min_inspections)
     # A rate with two decimals has at most 101 values.
     ranks = F.broadcast(score_ranks(businesses, "fail_rate"))
     return businesses.join(ranks, "fail_rate").select(*businesses.columns, "rank_highest", "rank_lowest")
@@ -114,19 +128,24 @@ def threshold_range(inspections: DataFrame) -> DataFrame:
     )
 
 
-def result_distribution(inspections: DataFrame) -> DataFrame:
+def result_distribution(inspections: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The count and unrounded percentage of each exact, non-null result."""
     known = inspections.where(F.isnotnull("results"))
-    counts = known.groupBy(F.col("results").alias("result")).agg(F.count("*").alias("inspections"))
+    counts = known.groupBy(F.col("results").alias("result")).agg(_counted(weight).alias("inspections"))
     return counts.withColumn("percent", 100 * F.col("inspections") / counts.agg(F.sum("inspections")).scalar())
 
 
-def top_inspection_types(inspections: DataFrame, count: int = TOP_TYPES) -> DataFrame:
+def top_inspection_types(inspections: DataFrame, count: int = TOP_TYPES, weight: Column | int = 1) -> DataFrame:
     """The most frequent inspection types, stripped but in their own case. Ties go to the lower text."""
     if count not in TOP_TYPES_RANGE:
         raise ValueError(f"The number of types must be from {TOP_TYPES_RANGE[0]} to {TOP_TYPES_RANGE[-1]}, not {count}")
-    spellings = inspections.where(F.isnotnull("inspection_type")).groupBy("inspection_type").count()
-    types = spellings.groupBy(strip("inspection_type").alias("inspection_type")).agg(F.sum("count").alias("inspections"))
+    types = (
+        inspections.where(F.isnotnull("inspection_type"))
+        .groupBy("inspection_type")
+        .agg(_counted(weight).alias("inspections"))
+        .groupBy(strip("inspection_type").alias("inspection_type"))
+        .agg(F.sum("inspections").alias("inspections"))
+    )
     return top_rows(types, [F.desc("inspections"), "inspection_type"], count)
 
 

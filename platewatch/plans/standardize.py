@@ -20,6 +20,8 @@ from platewatch.sources.stored import StoredTable
 from platewatch.sources.tables import read_raw, read_table
 from platewatch.sources.workspace import checkpoint, work_folder
 
+TRIAL_THRESHOLDS = (70, 75, 80, 85, 90, 95, 100)
+
 _FIELD_PARSERS = {
     "inspection_id": parse_integer,
     "license_": parse_integer,
@@ -79,6 +81,23 @@ def city_counts(city_matches: DataFrame) -> DataFrame:
     return named.groupBy("stage", "city").agg(F.sum("records").alias("records"))
 
 
+def threshold_effects(
+    records: DataFrame, vocabulary: DataFrame, thresholds: Sequence[int] = TRIAL_THRESHOLDS
+) -> DataFrame:
+    """Per ``threshold``, the records whose city matches a name ``exactly``, is ``corrected`` to one or is ``dropped``.
+
+    A city's best match does not depend on the threshold, so matching once at the lowest serves them all.
+    """
+    matches = match_cities(records, vocabulary, min(thresholds))
+    score, threshold = F.coalesce("score", F.lit(0.0)), F.col("threshold")
+    fates = {"exactly": score == 100, "corrected": (score >= threshold) & (score < 100), "dropped": score < threshold}
+    return (
+        matches.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+        .groupBy("threshold")
+        .agg(*(F.sum(F.when(befalls, F.col("records")).otherwise(0)).alias(fate) for fate, befalls in fates.items()))
+    )
+
+
 def fold_rare_spellings(
     records: DataFrame, column: str, min_share: Fraction = Fraction(2, 1000), threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -88,7 +107,8 @@ def fold_rare_spellings(
     A tie goes to the more frequent form.
     """
     filled = records.where(F.isnotnull(column))
-    spellings = checkpoint(filled.groupBy(column).agg(F.count("*").alias("records")).withColumn("text", match_key(column)))
+    counts = filled.groupBy(column).agg(F.count("*").alias("records"))
+    spellings = checkpoint(counts.withColumn("text", match_key(column)))
     total = spellings.agg(F.sum("records")).scalar()
     common = (
         spellings.where(F.col("text") != "")
@@ -126,6 +146,11 @@ def city_counts_before_after(spark: SparkSession, data_dir: str, threshold: floa
     return city_counts(match_cities(read_raw(spark, data_dir), vocabulary, threshold))
 
 
+def city_threshold_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw records each city matching threshold would correct and drop, as a guide to choosing one."""
+    return threshold_effects(read_raw(spark, data_dir), read_table(spark, data_dir, "city_vocabulary"))
+
+
 def standardize_inspection_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of an inspection type with the common type that it resembles."""
     return fold_rare_spellings(read_raw(spark, data_dir), "inspection_type").withColumnRenamed("entry", "standard_type")

@@ -13,13 +13,13 @@ _PARSED = {
 _FAILED = {name: f"raw.{name} IS NOT NULL AND {parsed} IS NULL" for name, parsed in _PARSED.items()}
 
 
-def city_matches(records: str) -> str:
+def city_matches(records: str, threshold: int = 80) -> str:
     """Each spelling of a city in a relation with its best vocabulary name, by scoring it against all of them."""
     return f"""
     SELECT city, canonical, {sql.similarity("form", "entry")} AS score
     FROM (SELECT DISTINCT city, {sql.match_key("city")} AS form FROM {records} WHERE city IS NOT NULL),
          (SELECT *, {sql.match_key("canonical")} AS entry FROM city_vocabulary)
-    QUALIFY row_number() OVER (PARTITION BY city ORDER BY score DESC, ordinal) = 1 AND score >= 80
+    QUALIFY row_number() OVER (PARTITION BY city ORDER BY score DESC, ordinal) = 1 AND score >= {threshold}
     """
 
 
@@ -42,6 +42,14 @@ UNION ALL
 SELECT 'after', city, count(*) FROM ({STANDARD_CITIES}) GROUP BY ALL
 """
 
+THRESHOLD_EFFECTS = f"""
+SELECT CAST(threshold AS INTEGER) AS threshold, count(*) FILTER (score = 100) AS exactly,
+       count(*) FILTER (score >= threshold AND score < 100) AS corrected,
+       count(*) FILTER (score < threshold OR score IS NULL) AS dropped
+FROM raw_inspections LEFT JOIN ({city_matches("raw_inspections", 0)}) USING (city), range(70, 101, 5) trials(threshold)
+GROUP BY ALL
+"""
+
 STANDARD_INSPECTION_TYPES = f"""
 WITH spellings AS (
     SELECT inspection_type, {sql.match_key("inspection_type")} AS form, count(*) AS records

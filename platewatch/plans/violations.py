@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.outcomes import is_failure
 from platewatch.functions.text import ascii_words, is_blank, null_if_empty, strip
-from platewatch.functions.violations import code_set, item_code, item_comment, item_title
+from platewatch.functions.violations import code_set, item_code, item_comment, item_heading, item_title
 from platewatch.operators.dedupe import keep_first
+from platewatch.operators.evaluation import with_computed_once
 from platewatch.operators.itemsets import frequent_sets, items_after
 from platewatch.operators.lookups import join_lookup, join_summary
 from platewatch.operators.ranking import score_ranks, top_per_group
@@ -20,7 +21,7 @@ from platewatch.plans.licenses import LICENSE, VISIT_ORDER, visits
 from platewatch.plans.scope import Scope, read_scoped
 from platewatch.schemas import KEY
 from platewatch.sources.stored import StoredTable
-from platewatch.sources.tables import read_published
+from platewatch.sources.tables import on_all_cores, read_published
 from platewatch.sources.workspace import checkpoint, work_folder
 
 
@@ -43,13 +44,23 @@ def item_details(inspections: DataFrame) -> DataFrame:
 
 def code_titles(inspections: DataFrame) -> DataFrame:
     """Every title that a code was cited with, and when. The one used last ``is_current``."""
-    numbered = listed_items(inspections, "inspection_date").where(F.col("item").rlike(r"^[0-9]+\."))
-    titles = checkpoint(
-        numbered.groupBy(item_code("item").alias("code"), item_title("item").alias("title")).agg(
+    # Headings repeat, so they are counted first and taken apart once each.
+    headings = (
+        listed_items(inspections, "inspection_date")
+        .groupBy(item_heading("item").alias("heading"))
+        .agg(
             F.count("*").alias("citations"),
             F.min("inspection_date").alias("first_date"),
             F.max("inspection_date").alias("last_date"),
         )
+    )
+    code = F.when(F.col("heading").rlike(r"^[0-9]+\."), item_code("heading"))
+    titles = checkpoint(
+        headings.groupBy(code.alias("code"), item_title("heading").alias("title")).agg(
+            F.sum("citations").alias("citations"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     ).dropna(subset=["code", "title"])
     current = keep_first(titles, ["code"], [F.desc_nulls_last("last_date"), F.desc("citations"), "title"])
     flags = current.select("code", "title", F.lit(True).alias("is_current"))
@@ -61,7 +72,6 @@ def code_ranking(inspections: DataFrame) -> DataFrame:
     lists = inspections.select("license_", is_failure().alias("failed"), "violation_num_list")
     codes = checkpoint(
         _occurrences(lists, "violation_num_list", "code")
-        .where(F.isnotnull("code"))
         .groupBy("code")
         .agg(
             F.count("*").alias("citations"),
@@ -82,12 +92,14 @@ def code_ranking(inspections: DataFrame) -> DataFrame:
 
 
 def _occurrences(rows: DataFrame, values: str, name: str) -> DataFrame:
-    """Replace a list column by one row per value, with ``is_first`` true once per different value of a list.
+    """Replace a list column by one row per non-null value, with ``is_first`` true once per list and value.
 
     Counting those counts the lists that have a value, without the shuffle that a distinct count would need.
     """
     others = [column for column in rows.columns if column != values]
-    exploded = rows.withColumn(values, F.sort_array(values)).select("*", F.posexplode(values).alias("_index", name))
+    in_order = rows.withColumn(values, F.sort_array(values))
+    # Ahead of an inner explode Spark would filter out empty lists, computing each list twice more to do so.
+    exploded = in_order.select("*", F.posexplode_outer(values).alias("_index", name)).where(F.isnotnull(name))
     is_first = ~F.col(name).eqNullSafe(F.get(values, F.col("_index") - 1))
     return exploded.select(*others, name, is_first.alias("is_first"))
 
@@ -109,7 +121,8 @@ def code_pairs(inspections: DataFrame) -> DataFrame:
 
     The pairs of an inspection are counted by the task that reads it; only the counts per pair are shuffled.
     """
-    cited = inspections.select(code_set().alias("codes")).select("codes", F.posexplode("codes").alias("index", "code_a"))
+    coded = with_computed_once(inspections, "codes", code_set())
+    cited = coded.select("codes", F.posexplode("codes").alias("index", "code_a"))
     singles = checkpoint(
         cited.groupBy("code_a").agg(F.count("*").alias("with_a"), F.count_if(F.col("index") == 0).alias("leading"))
     )
@@ -175,7 +188,8 @@ def comment_terms(inspections: DataFrame, min_inspections: int = 5) -> DataFrame
 
 def violation_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a detail table with one row per cited violation, and return it."""
-    return StoredTable(spark, work_folder(spark, "violation-items")).replace(item_details(read_published(spark, data_dir)))
+    table = StoredTable(spark, work_folder(spark, "violation-items"))
+    return table.replace(item_details(on_all_cores(read_published(spark, data_dir))))
 
 
 def violation_code_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,4 +224,4 @@ def repeat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words in inspectors' comments go with failing."""
-    return comment_terms(read_published(spark, data_dir))
+    return comment_terms(on_all_cores(read_published(spark, data_dir)))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.list_text import lists_as_text
 from platewatch.schemas import KEY, PUBLISHED_COLUMNS
 from platewatch.session import is_local
+from platewatch.sources.tables import empty_table
 from platewatch.sources.workspace import work_folder
 
 DATABASE_URL = "spark.platewatch.jdbcUrl"
@@ -34,6 +38,7 @@ def configured_database(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder}/data;create=true"
 
 
+@dataclass(frozen=True)
 class DatabaseTable:
     """A database table with the published columns and a primary key on the inspection id.
 
@@ -41,27 +46,34 @@ class DatabaseTable:
     database at once. Lists are stored as JSON text unless the database has ``native_lists``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        name: str = "inspections",
-        options: Mapping[str, str] | None = None,
-        connections: int = 8,
-        native_lists: bool = False,
-    ):
-        self.spark = spark
-        self.url = url
-        self.name = name
-        self.options = dict(options or {})
-        self.connections = connections
-        self.native_lists = native_lists
+    spark: SparkSession
+    url: str = field(repr=False)
+    name: str = "inspections"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+    native_lists: bool = False
 
     def recreate(self) -> None:
         """Drop the table if it exists, and create it empty."""
-        columns = [F.lit(0 if name == KEY else None).cast(kind).alias(name) for name, kind in PUBLISHED_COLUMNS.items()]
-        self._write(self.spark.range(0).select(*columns), "overwrite")
-        self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._quoted(KEY)})")
+        self._create("overwrite")
+
+    def reload(self, inspections: DataFrame) -> None:
+        """Make the inspections the table's whole content, creating it if need be.
+
+        They are first loaded into a staging table beside it and then moved over in one transaction, so a load that
+        fails leaves the old rows, and the table keeps its indexes, grants and views.
+        """
+        if not self._is_readable():
+            self._create("errorifexists")
+        staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}")
+        staging._create("errorifexists")
+        try:
+            staging.append(inspections)
+            columns = ", ".join(map(self._quoted, PUBLISHED_COLUMNS))
+            refill = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}"
+            self._execute(f"DELETE FROM {self.name}", refill)
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
 
     def append(self, inspections: DataFrame) -> None:
         """Add rows, matching columns by name. Rows whose id the table already holds are left as they are.
@@ -99,18 +111,34 @@ class DatabaseTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{"fetchsize": "1000", **self.options}, url=self.url)
 
+    def _is_readable(self) -> bool:
+        try:
+            return bool(self._reader().option("dbtable", self.name).load().columns)
+        except (PySparkException, Py4JJavaError):
+            return False
+
+    def _create(self, mode: str) -> None:
+        # A literal key makes its column NOT NULL, which a primary key has to be.
+        self._write(empty_table(self.spark, "published_inspections").withColumn(KEY, F.lit(0).cast("bigint")), mode)
+        self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._quoted(KEY)})")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows if self.native_lists else lists_as_text(rows)).write.jdbc(self.url, self.name, mode, self.options)
+        (rows if self.native_lists else lists_as_text(rows)).write.jdbc(self.url, self.name, mode, dict(self.options))
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run statements that Spark has no method for, as one transaction."""
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise

@@ -57,7 +57,8 @@ class Landing:
 
     def progress(self) -> DataFrame:
         """Per ``feed_id``, the records ``landed`` and whether it is ``finished``, after checking every file."""
-        last_page_is_short = F.max_by(F.col("record_count") < F.col("page_size"), F.struct("page_offset", "record_count"))
+        is_short = F.col("record_count") < F.col("page_size")
+        last_page_is_short = F.max_by(is_short, F.struct("page_offset", "record_count"))
         feeds = self._pages().groupBy("feed_id").agg(
             F.sum("record_count").alias("landed"),
             F.max(F.col("page_offset") + F.col("record_count")).alias("reached"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewatch.schemas import TABLE_COLUMNS, ddl
+from platewatch.sources.csv_files import split_csv_records
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """The columns of an input table, without rows."""
+    return spark.range(0).select(*(F.lit(None).cast(kind).alias(title) for title, kind in TABLE_COLUMNS[name].items()))
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed source records, all text, in the order of ``source_seq``."""
     return read_table(spark, data_dir, "raw_inspections")
@@ -22,6 +29,11 @@ def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "published_inspections")
 
 
+def read_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records handed to the load job, split into text fields."""
+    return split_csv_records(on_all_cores(read_table(spark, data_dir, "handoff_records")))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of work that costs far more per row than reading.
 

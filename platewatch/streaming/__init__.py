@@ -1 +1,6 @@
-"""Structured Streaming jobs whose stored results do not depend on batch boundaries, arrival order or restarts."""
+"""Structured Streaming jobs that keep tables current while records arrive.
+
+Each module defines its jobs as classes, and then as ready-made queries of ``(spark, data_dir)`` that read an input
+table as a stream. Given an ``output`` folder, such a query goes on where its last run in that folder stopped and
+reads only the files added since.
+"""

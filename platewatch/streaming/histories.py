@@ -97,13 +97,13 @@ class Episodes(StreamingJob):
         )
 
 
-def stream_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the published inspections as a stream, and return the licenses that have failed and not passed since."""
-    job = OpenFailures(spark, work_folder(spark, "stream-open-failures"))
+    job = OpenFailures(spark, output or work_folder(spark, "stream-open-failures"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))
 
 
-def stream_inspection_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inspection_episodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the published inspections as a stream, and return each license's episodes of visits."""
-    job = Episodes(spark, work_folder(spark, "stream-episodes"))
+    job = Episodes(spark, output or work_folder(spark, "stream-episodes"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))

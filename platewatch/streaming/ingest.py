@@ -113,19 +113,19 @@ class Publisher(StreamingJob):
         return publishable(self.table.read())
 
 
-def stream_land_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_feed_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the recorded responses as a stream, and return each page's attempts and landed records."""
-    job = PageLander(spark, work_folder(spark, "stream-landing"), RECORDED_PAGE_SIZE)
+    job = PageLander(spark, output or work_folder(spark, "stream-landing"), RECORDED_PAGE_SIZE)
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
-def stream_dedupe_first_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_first_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the raw records as a stream, and return the table of first deliveries."""
-    job = FirstDeliveries(spark, work_folder(spark, "stream-first-deliveries"))
+    job = FirstDeliveries(spark, output or work_folder(spark, "stream-first-deliveries"))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))
 
 
-def stream_clean_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw records as a stream, and return the published table."""
-    job = Publisher(spark, work_folder(spark, "stream-published"), *cleaning_lookups(spark, data_dir))
+    job = Publisher(spark, output or work_folder(spark, "stream-published"), *cleaning_lookups(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))

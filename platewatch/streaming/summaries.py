@@ -28,7 +28,9 @@ class LiveFailRates(AggregatingJob):
 
     keys = ("dba_name",)
 
-    def __init__(self, spark: SparkSession, output: str, scope: Scope = Scope(), min_inspections: int = MIN_INSPECTIONS):
+    def __init__(
+        self, spark: SparkSession, output: str, scope: Scope = Scope(), min_inspections: int = MIN_INSPECTIONS
+    ):
         super().__init__(spark, output)
         self.scope = scope
         self.min_inspections = min_inspections
@@ -45,7 +47,8 @@ class LiveFailRates(AggregatingJob):
         )
 
     def result(self) -> DataFrame:
-        return rated(self.table.read(), self.min_inspections).select("dba_name", "total", "fail", "fail_rate", "last_date")
+        businesses = rated(self.table.read(), self.min_inspections)
+        return businesses.select("dba_name", "total", "fail", "fail_rate", "last_date")
 
 
 class LiveZipMap(AggregatingJob):
@@ -127,25 +130,25 @@ class WeeklyOutcomes(StreamingJob):
         return rows.groupBy("week_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
 
-def stream_fail_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fail_rate_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the published inspections as a stream, and return the fail-rate table of business names."""
-    job = LiveFailRates(spark, work_folder(spark, "stream-fail-rates"))
+    job = LiveFailRates(spark, output or work_folder(spark, "stream-fail-rates"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))
 
 
-def stream_zip_result_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zip_result_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the published inspections as a stream, and return the map's yearly totals and pass percentages."""
-    job = LiveZipMap(spark, work_folder(spark, "stream-map"), read_table(spark, data_dir, "zip_centroids"))
+    job = LiveZipMap(spark, output or work_folder(spark, "stream-map"), read_table(spark, data_dir, "zip_centroids"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the raw records as a stream, and return their daily fault counts."""
-    job = FeedQuality(spark, work_folder(spark, "stream-quality"))
+    job = FeedQuality(spark, output or work_folder(spark, "stream-quality"))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))
 
 
-def stream_weekly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the raw records as a stream, and return the weekly counts of timely and late ones."""
-    job = WeeklyOutcomes(spark, work_folder(spark, "stream-weeks"))
+    job = WeeklyOutcomes(spark, output or work_folder(spark, "stream-weeks"))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))

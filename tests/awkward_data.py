@@ -26,7 +26,8 @@ _NUMBERS = [None, "", "0", "0.0", "-0.4", "012", " 12", "12.7", "1.2e1", "+5", "
 _TIMES = [None, "", "2020-01-05", "2020-02-30T00:00:00.000", "2020-01-05T24:00:00.0", "2020-01-05T00:00:00.1234567"]
 _TIMES += ["2020-01-05T23:59:59.1", "9999-12-31T00:00:00.000", "2020-01-05T00:00:00.000\n"]
 _ITEMS = ["", " ", "07. FLOORS", "7. FLOORS - Comments: WET floor, wet WALL", "7. OLD FLOORS - Comments:", "2ND NOTE"]
-_ITEMS += [" 5. SPACED", "3. A|B - Comments: naïve \u212aELVIN - Comments: again", "99999999999. HUGE", "１２. WIDE", "4."]
+_ITEMS += [" 5. SPACED", "3. A|B - Comments: naïve \u212aELVIN - Comments: again"]
+_ITEMS += ["99999999999. HUGE", "１２. WIDE", "4."]
 _ITEMS += ["8. 'QUOTED' \"TWICE\" \\x41\t- Comments: two\r\nlines\u00a0", "no code - Comments: dusty shelf"]
 _SPOTS = [(None, None), (40.0, None), (None, -89.0), (0.0, 0.0), (0.0, 5.0), (-89.3, 40.2), (95.0, 10.0), (90.0, 0.0)]
 _SPOTS += [(89.9995, 120.0), (10.0, 179.9995), (10.0, -179.9995), (-0.001, -0.001)]
@@ -141,9 +142,12 @@ def _csv_record(random: Random) -> str:
 
 def _responses(random: Random) -> list[tuple]:
     def page(size: int) -> tuple[int, str]:
-        records = [{name: value for name, value in _record(random).items() if random.random() < 0.97} for _ in range(size)]
+        records = [
+            {name: value for name, value in _record(random).items() if random.random() < 0.97} for _ in range(size)
+        ]
         for record in records[1:3]:
-            record[random.choice(["Zip", "a.b", ":@extra"])] = random.choice([1, -2.5, True, None, [1], {"a": None}, "1"])
+            stray = random.choice([1, -2.5, True, None, [1], {"a": None}, "1"])
+            record[random.choice(["Zip", "a.b", ":@extra"])] = stray
         records[4:5] = [{}] * len(records[4:5])
         return 200, json.dumps(records, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
 

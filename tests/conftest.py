@@ -16,7 +16,8 @@ from tests.support import AS_IF_LARGE, session_with, write_data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is run again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
@@ -25,6 +26,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # The inputs are tiny, so large memory pages and the optimising compiler cost more than they give.
             "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tests open many sessions, which should share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -44,9 +44,11 @@ STATED_QUERIES = {
     cleaning.dedupe_keep_first: cleaning_sql.FIRST_DELIVERIES,
     cleaning.quarantine_dropped_records: cleaning_sql.DROPPED_RECORDS,
     cleaning.cleaning_funnel: cleaning_sql.RULE_FUNNEL,
+    cleaning.recoverable_inspections: cleaning_sql.LOST_TO_FIRST_COPY,
     standardize.type_and_normalize_fields: standardize_sql.TYPED_FIELDS,
     standardize.standardize_cities: standardize_sql.STANDARD_CITIES,
     standardize.city_counts_before_after: standardize_sql.CITY_COUNTS,
+    standardize.city_threshold_effects: standardize_sql.THRESHOLD_EFFECTS,
     standardize.standardize_inspection_types: standardize_sql.STANDARD_INSPECTION_TYPES,
     standardize.classify_facility_types: standardize_sql.FACILITY_CATEGORIES,
     standardize.parse_violation_lists: standardize_sql.VIOLATION_LISTS,

@@ -30,11 +30,13 @@ def test_copies_are_removed_after_the_type_check_and_before_the_other_rules(spar
         {"inspection_id": "8"},
         {"inspection_id": "x"},
     )
-    assert tuples(clean(records, *lookups), "inspection_id", "dba_name", "aka_name") == [(7, "SECOND COPY", "SECOND COPY")]
+    cleaned = clean(records, *lookups)
+    assert tuples(cleaned, "inspection_id", "dba_name", "aka_name") == [(7, "SECOND COPY", "SECOND COPY")]
 
 
 def test_junk_becomes_null_but_only_missing_values_drop_a_record(spark, lookups):
-    junk = {"license_": "abc", "zip": "abc", "inspection_date": "2020-02-30T00:00:00.000", "results": None, "violations": ""}
+    no_day = "2020-02-30T00:00:00.000"
+    junk = {"license_": "abc", "zip": "abc", "inspection_date": no_day, "results": None, "violations": ""}
     missing = [{name: None} for name in ("license_", "zip", "risk", "facility_type", "state", "city")]
     cleaned = clean(raw(spark, junk, *missing, {"state": "il"}, {"results": "Business Not Located"}), *lookups)
     assert tuples(cleaned, *junk, "violations_list", "violation_num_list") == [(None, None, None, None, None, [""], [])]
@@ -73,7 +75,11 @@ def test_the_job_stores_an_export_and_its_reports(spark, lookups, tmp_path):
         ("before", "VELMROA", 1),
     ]
     assert dict(tuples(reports["columns"], "column_name", "nulls"))["results"] == 1
-    assert tuples(reports["values"]) == [("inspection_type", "Canvass", 2), ("results", None, 1), ("results", "Pass", 1)]
+    assert tuples(reports["values"]) == [
+        ("inspection_type", "Canvass", 2),
+        ("results", None, 1),
+        ("results", "Pass", 1),
+    ]
 
 
 def test_every_record_is_either_published_or_quarantined_whole(spark, awkward_dir, tmp_path):

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from platewatch.cli import main, ready_made_queries
+import pytest
+
+from platewatch.catalog import ready_made_queries
+from platewatch.cli import main
+from platewatch.commands import GEOCODER_URL_VARIABLE
 from platewatch.plans.refresh_sql import REFRESHED_INSPECTIONS
 from platewatch.plans.reports_sql import RESULT_DISTRIBUTION
+from platewatch.sources.csv_files import export_csv
+from platewatch.sources.database import DatabaseTable, configured_database
 from platewatch.sources.stored import StoredTable
+from platewatch.streaming.ingest import FirstDeliveries
 from tests.stated_queries import STATED_QUERIES
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import assert_same_rows, published, raw, raw_rows, run_duckdb, tuples, write_data_folder
 
 
 def test_the_stages_can_be_run_one_after_another(spark, sample_dir, tmp_path, capsys):
-    landing, cleaned, loaded, dashboard = (str(tmp_path / name) for name in ("landing", "cleaned", "loaded", "dashboard"))
+    landing, cleaned, loaded, dashboard = (f"{tmp_path}/{name}" for name in ("landing", "cleaned", "loaded", "reports"))
     main(["extract", "--data", sample_dir, "--output", landing])
     main(["clean", "--data", sample_dir, "--landing", landing, "--output", cleaned])
     main(["load", "--csv", f"{cleaned}/csv", "--output", loaded])
@@ -37,3 +44,35 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_pa
     assert "report_result_distribution" in capsys.readouterr().out
     main(["query", "report_result_distribution", "--data", sample_dir, "--output", f"{tmp_path}/answer"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), run_duckdb(sample_dir, RESULT_DISTRIBUTION))
+
+
+def test_a_merging_load_keeps_other_inspections_and_can_be_copied_to_a_database(spark, tmp_path):
+    batches = [published(spark, {}, {}), published(spark, {"inspection_id": 2, "results": "Fail"})]
+    for batch in batches:
+        main(["load", "--merge", "--csv", export_csv(batch, f"{tmp_path}/csv"), "--output", str(tmp_path)])
+    url = configured_database(spark)
+    main(["copy", "--table", f"{tmp_path}/inspections", "--jdbc-url", url, "--into", "served", "--connections", "1"])
+    assert tuples(DatabaseTable(spark, url, "served").read(), "inspection_id", "results") == [(1, "Pass"), (2, "Fail")]
+
+
+def test_cleaning_can_rescue_records_without_a_zip(spark, tmp_path):
+    tables = {
+        "raw_inspections": raw_rows([{"zip": None}, {"zip": None, "address": "2 TEST ST"}]),
+        "city_vocabulary": [(1, "Velmora")],
+        "address_zips": [("1 test st", "09914")],
+    }
+    main(["clean", "--fill-zips", "--data", write_data_folder(tmp_path, tables), "--output", f"{tmp_path}/out"])
+    assert tuples(StoredTable(spark, f"{tmp_path}/out/cleaned").read(), "inspection_id", "zip") == [(1, "9914")]
+
+
+def test_a_stream_goes_on_where_its_last_run_stopped(spark, tmp_path):
+    for number in (1, 2):
+        raw(spark, {"source_seq": number}).write.mode("append").parquet(f"{tmp_path}/raw_inspections.parquet")
+        main(["stream", "stream_dedupe_first_copy", "--data", str(tmp_path), "--output", f"{tmp_path}/job"])
+    assert tuples(FirstDeliveries(spark, f"{tmp_path}/job").result(), "source_seq", "copies") == [(1, 2)]
+
+
+def test_geocoding_without_a_service_stops_before_the_download(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(GEOCODER_URL_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=GEOCODER_URL_VARIABLE):
+        main(["refresh", "--geocode", "--output", str(tmp_path)])

@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from platewatch.plans.cleaning import cleaning_lookups
 from platewatch.plans.extract import download, recorded_feeds
@@ -43,7 +44,18 @@ class Endpoint:
         return sorted(map(int, self.log.read_text().split()))
 
     def source(self, spark) -> HttpPages:
-        return HttpPages(frame(spark, "feed_id bigint, url string", [(1, "https://feed.test/rows?$order=id")]), QUICK, self)
+        endpoints = frame(spark, "feed_id bigint, url string", [(1, "https://feed.test/rows?$order=id")])
+        return HttpPages(endpoints, QUICK, self)
+
+
+class EndpointThatKillsTasks(Endpoint):
+    """Makes each task die the first time it runs, after the endpoint has answered it."""
+
+    def __call__(self, url: str) -> tuple[int | None, str | None]:
+        answer = super().__call__(url)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("crash made up for the test")
+        return answer
 
 
 @pytest.fixture
@@ -86,7 +98,8 @@ def test_a_finished_feed_can_be_asked_for_new_records(spark, tmp_path, landing):
 
 
 def test_passing_faults_are_retried_and_lasting_ones_reported(spark, tmp_path, landing, caplog):
-    endpoint = Endpoint(tmp_path / "log", 25, {0: [(None, None), (200, '[{"cut')], 10: [(503, None)] * 3, 20: [(404, None)]})
+    faults = {0: [(None, None), (200, '[{"cut')], 10: [(503, None)] * 3, 20: [(404, None)]}
+    endpoint = Endpoint(tmp_path / "log", 25, faults)
     assert tuples(download(endpoint.source(spark), landing, 10)) == [(1, 10, 10, "failed_page")]
     assert endpoint.offsets() == [0, 0, 0, 10, 10, 10, 20]
     assert "1 of 1 feeds ended on a failed page" in caplog.text
@@ -94,6 +107,13 @@ def test_passing_faults_are_retried_and_lasting_ones_reported(spark, tmp_path, l
     assert_holds_the_first(landing, 25)
 
 
+def test_tasks_that_are_run_again_land_each_page_once(spark, tmp_path, landing):
+    endpoint = EndpointThatKillsTasks(tmp_path / "log", 15)
+    assert tuples(download(endpoint.source(spark), landing, 10)) == [(1, 15, 15, "finished")]
+    assert endpoint.offsets().count(0) == 2
+    assert_holds_the_first(landing, 15)
+
+
 def test_a_stop_in_mid_write_leaves_no_trace(spark, tmp_path, landing):
     source = Endpoint(tmp_path / "log", 15).source(spark)
     download(source, landing, 10, max_records=1)
@@ -105,7 +125,9 @@ def test_a_stop_in_mid_write_leaves_no_trace(spark, tmp_path, landing):
     assert_holds_the_first(landing, 15)
 
 
-@pytest.mark.parametrize(("content", "problem"), [('{"feed_id":1,"page_off', "cannot be read"), (None, "repeated pages")])
+@pytest.mark.parametrize(
+    ("content", "problem"), [('{"feed_id":1,"page_off', "cannot be read"), (None, "repeated pages")]
+)
 def test_a_damaged_folder_is_reported_and_can_be_set_aside(spark, tmp_path, landing, content, problem):
     source = Endpoint(tmp_path / "log", 5).source(spark)
     download(source, landing, 10)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import sys
 from datetime import date
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -36,7 +37,8 @@ def test_doubles_are_plain_numbers_only(spark):
 
 def test_timestamps_need_a_real_day_a_real_time_and_a_fraction(spark):
     good = dict.fromkeys(["2020-02-29T00:00:00.0", "2020-02-29T23:59:59.999999"], date(2020, 2, 29))
-    bad = ["2020-02-29", "2021-02-29T00:00:00.0", "2020-02-29T24:00:00.0", "2020-02-29T00:00:00", "0000-01-01T00:00:00.0"]
+    bad = ["2020-02-29", "2021-02-29T00:00:00.0", "2020-02-29T24:00:00.0"]
+    bad += ["2020-02-29T00:00:00", "0000-01-01T00:00:00.0"]
     assert_maps(spark, parsing.parse_timestamp_day, {**good, **dict.fromkeys(bad)})
 
 
@@ -54,7 +56,8 @@ def test_strip_removes_all_unicode_white_space(spark):
 
 
 def test_the_alias_wins_even_if_empty(spark):
-    names = frame(spark, "dba_name string, aka_name string", [("Acme", "Joe's"), ("Acme", None), ("Acme", ""), (None, None)])
+    pairs = [("Acme", "Joe's"), ("Acme", None), ("Acme", ""), (None, None)]
+    names = frame(spark, "dba_name string, aka_name string", pairs)
     assert [row[0] for row in names.select(text.business_name()).collect()] == ["JOE'S", "ACME", "", None]
 
 
@@ -63,13 +66,15 @@ def test_words_are_ascii_runs(spark):
 
 
 def test_facility_labels_are_stripped_before_separators_become_spaces(spark):
-    assert_maps(spark, facilities.facility_label, {"\tDollar Store-": "dollar store ", "A / B_c": "a   b c", None: None})
+    cases = {"\tDollar Store-": "dollar store ", "A / B_c": "a   b c", None: None}
+    assert_maps(spark, facilities.facility_label, cases)
 
 
 def test_the_first_matching_facility_rule_wins(spark):
     cases = {"STEAK HOUSE": "coffee shop", "After School": "daycare", "BARBECUE": "tavern/bar", "Ice-Cream": "other"}
     assert_maps(spark, facilities.facility_category, {**cases, None: "unknown"})
-    assert_maps(spark, lambda name: facilities.facility_category(name, [("grill", "steak")]), {"Steak": "grill", "Tea": "other"})
+    with_own_rules = partial(facilities.facility_category, rules=[("grill", "steak")])
+    assert_maps(spark, with_own_rules, {"Steak": "grill", "Tea": "other"})
 
 
 def test_zips_are_padded_but_never_cut(spark):
@@ -92,7 +97,8 @@ def test_rates_are_rounded_like_numpy(spark):
     rates = frame(spark, "part int, whole int", fractions).select(
         outcomes.rounded_rate("part", "whole"), outcomes.rounded_percent("part", "whole")
     )
-    assert rates.collect() == [(np.round(part / whole, 2), np.round(part / whole * 100, 1)) for part, whole in fractions]
+    expected = [(np.round(part / whole, 2), np.round(part / whole * 100, 1)) for part, whole in fractions]
+    assert rates.collect() == expected
 
 
 def test_common_subsequence_equals_the_textbook_algorithm(spark):
@@ -114,7 +120,9 @@ def test_a_swap_of_letters_scores_higher_than_under_levenshtein(spark):
 def test_lists_in_python_and_json_spelling_are_restored(spark):
     random = Random(2)
     pieces = ["a", "'", '"', "\\", "x41", "u0041", "\n", "\r", "\t", "\x00", "\xa0", " ", "🍜", ", ", "]"]
-    lists = [["".join(random.choices(pieces, k=random.randrange(6))) for _ in range(random.randrange(4))] for _ in range(500)]
+    lists = [
+        ["".join(random.choices(pieces, k=random.randrange(6))) for _ in range(random.randrange(4))] for _ in range(500)
+    ]
     lists.append(["it's \\ long\n" * 20_000] + ["many"] * 20_000)
     for spell in (repr, json.dumps):
         assert evaluate(spark, list_text.parse_text_list("text"), map(spell, lists)) == lists
@@ -125,10 +133,14 @@ def test_malformed_lists_are_null_and_missing_ones_empty(spark):
     assert_maps(spark, list_text.parse_text_list, {None: [], "['']": [""], **malformed})
     codes = {None: [], "nan": [], "['3', '07', '3']": [3, 7, 3], "[3,-1,null]": [3, -1, None]}
     assert_maps(spark, list_text.parse_code_list, {**codes, "['3', 'x']": None, "['2147483648']": None})
+    spellings = {"[3,41]": [3, 41], "['2147483647']": [2**31 - 1], '["0000000007"]': [7], "[3,]": None, "['3]": None}
+    assert_maps(spark, list_text.parse_code_list, spellings)
 
 
 def test_only_whole_arrays_of_objects_have_a_record_count(spark):
-    broken = dict.fromkeys([None, "", "null", "{}", "[{}", "[{}] junk", "[{}][{}]", "[1]", "[null]", "[{'a': 1}]", "[{},]"])
+    broken = dict.fromkeys(
+        [None, "", "null", "{}", "[{}", "[{}] junk", "[{}][{}]", "[1]", "[null]", "[{'a': 1}]", "[{},]"]
+    )
     whole = {"[]": 0, ' [{}, {"a": [1], "a": 2}]\n': 2}
     assert_maps(spark, lambda name: record_count(F.lit(200), name), {**whole, **broken, '[{"a": "\n"}]': None})
     assert_maps(spark, lambda name: record_count(F.lit(500), name), {"[]": None})

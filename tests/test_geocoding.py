@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
 import pytest
 
 from platewatch.plans.geocoding import geocode_unresolved, unresolved_addresses
+from platewatch.plans.refresh import refresh
+from platewatch.sources.feeds import RecordedPages
 from platewatch.sources.geocoder import GeocoderUnavailable, GeoJsonGeocoder
 from platewatch.sources.remote import RequestPolicy
 from platewatch.sources.stored import StoredTable
-from tests.support import published, table, tuples
+from tests.support import published, raw_rows, table, tuples
 
 URL = "https://geocoder.test/{query}?token=made-up"
 FOUND = json.dumps({"features": [{"relevance": 1, "geometry": {"coordinates": [-89, 40.5]}}]})
+QUICK = RequestPolicy(tasks=2, requests_per_second=1e6, attempts=2, backoff_seconds=0)
 
 
 class Service:
@@ -42,13 +46,13 @@ def key(street: str) -> str:
 
 def test_each_waiting_address_is_asked_once_and_the_answers_are_merged(spark, tmp_path):
     streets = ["1/2 NEW #3"] * 50 + ["KNOWN", "FLAKY", "NOWHERE", "DOWN", "DOWN AGAIN", None]
-    inspections = published(spark, {"address": "COMPLETE"}, *({"address": street, "latitude": None} for street in streets))
+    waiting = [{"address": street, "latitude": None} for street in streets]
+    inspections = published(spark, {"address": "COMPLETE"}, *waiting)
     geocodes, service = StoredTable(spark, str(tmp_path / "geocodes")), Service(tmp_path / "log")
     earlier = {"KNOWN": [{"relevance": 1.0, "coordinates": [1.0, 2.0]}], "FLAKY": None, "DOWN AGAIN": []}
-    geocodes.replace(table(spark, "address_geocodes", [(key(street), features) for street, features in earlier.items()]))
+    geocodes.replace(table(spark, "address_geocodes", [(key(street), answer) for street, answer in earlier.items()]))
 
-    policy = RequestPolicy(tasks=2, requests_per_second=1e6, attempts=2, backoff_seconds=0)
-    outcome = geocode_unresolved(inspections, geocodes, GeoJsonGeocoder(URL, service), policy)
+    outcome = geocode_unresolved(inspections, geocodes, GeoJsonGeocoder(URL, service), QUICK)
 
     assert tuples(outcome) == [
         (key("1/2 NEW #3"), "never_asked", 50, 1, "resolved", 40.5, -89.0),
@@ -65,6 +69,25 @@ def test_each_waiting_address_is_asked_once_and_the_answers_are_merged(spark, tm
     ]
 
 
+def test_a_refresh_asks_about_an_address_until_it_is_answered(spark, tmp_path):
+    records = raw_rows({"address": street, "latitude": None} for street in ["NEW", "KNOWN", "NOWHERE", "DOWN"])
+    page = (1, 1, 0, datetime(2020, 1, 1, tzinfo=timezone.utc), 200, json.dumps(records, default=str))
+    source, service = RecordedPages(table(spark, "feed_pages", [page])), Service(tmp_path / "log")
+    vocabulary = table(spark, "city_vocabulary", [(1, "Velmora")])
+    geocodes = table(spark, "address_geocodes", [(key("KNOWN"), [{"relevance": 1.0, "coordinates": [1.0, 2.0]}])])
+    live = {"geocoder": GeoJsonGeocoder(URL, service), "geocoder_policy": QUICK}
+
+    for _ in range(2):
+        inspections = refresh(source, vocabulary, geocodes, str(tmp_path / "out"), 10, **live)
+        assert tuples(inspections, "address", "latitude", "longitude") == [
+            ("DOWN", None, None),
+            ("KNOWN", 2.0, 1.0),
+            ("NEW", 40.5, -89.0),
+            ("NOWHERE", None, None),
+        ]
+    assert service.streets() == [*["DOWN"] * 4, "NEW", "NOWHERE"]
+
+
 @pytest.mark.parametrize(
     ("answer", "error"),
     [((401, None), PermissionError), ((None, None), GeocoderUnavailable), ((200, "<html>"), GeocoderUnavailable)],

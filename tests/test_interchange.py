@@ -38,7 +38,8 @@ def test_records_keep_their_place_however_the_file_is_split(spark, tmp_path, ind
 
 
 @pytest.mark.parametrize(
-    "content", ["", "[", "{}", '[\n  {"id": "1"},\n  {"id', '[\n  {"id": "1"},', "[\n  {}\n  {}\n]", "[\n  {}\n]\n  {}\n]", "[1]"]
+    "content",
+    ["", "[", "{}", '[\n  {"id": "1"},\n  {"id', '[\n  {"id": "1"},', "[\n  {}\n  {}\n]", "[\n  {}\n]\n  {}\n]", "[1]"],
 )
 def test_a_corrupt_file_is_reported(spark, tmp_path, content):
     (tmp_path / "good.json").write_text(json.dumps(RECORDS, indent=2))
@@ -81,6 +82,18 @@ def test_an_interrupted_append_is_completed_without_doubling_rows(spark):
     assert table.query("SELECT COUNT(*) AS n FROM inspections").first()[0] == 30
 
 
+def test_a_reload_replaces_all_rows_or_none(spark):
+    table, rows = DatabaseTable(spark, configured_database(spark), connections=1), published(spark, {}, {"zip": None})
+    table.reload(published(spark, {"inspection_id": -1}))
+    with pytest.raises(Exception, match="duplicate key"):
+        table.reload(published(spark, {"inspection_id": 5}, {"inspection_id": 5}))
+    assert tuples(table.read(), "inspection_id") == [(-1,)]
+
+    table.reload(rows)
+    assert_same_rows(table.read(), rows)
+    assert tuples(table.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("INSPECTIONS",)]
+
+
 @pytest.mark.parametrize(("zip_code", "ids"), [("All", [2, 3, 4]), ("69401", [2]), ("x' OR '1'='1", [4])])
 def test_sql_parameters_are_only_ever_values(spark, zip_code, ids):
     rows = published(spark, {"inspection_date": date(2012, 1, 1)}, {}, {"zip": None}, {"zip": "x' OR '1'='1"})

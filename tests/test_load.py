@@ -43,7 +43,8 @@ def stored(spark, tmp_path):
 def test_records_are_kept_or_quarantined_with_their_first_fault(spark, tmp_path, stored, from_file):
     target, quarantine, _ = stored
     (tmp_path / "handoff.csv").write_text("\n".join([",".join(PUBLISHED_COLUMNS), *RECORDS]))
-    load(read_csv_records(spark, str(tmp_path / "handoff.csv")) if from_file else handoff(spark, RECORDS), target, quarantine)
+    fields = read_csv_records(spark, str(tmp_path / "handoff.csv")) if from_file else handoff(spark, RECORDS)
+    load(fields, target, quarantine)
 
     assert tuples(target.read(), "inspection_id", "dba_name", "license_", "violations_list", "violation_num_list") == [
         (1, "NA", 20, [], [7, 7]),
@@ -81,7 +82,8 @@ def test_a_merge_replaces_rows_whole_and_can_be_repeated(spark, tmp_path):
     target.replace(published(spark, {}, {}))
     batch = published(spark, {"inspection_id": 2, "results": None}, {"inspection_id": 3})
     merged = merge_inspections(target, batch)
-    assert tuples(merged, "inspection_id", "results", "origin") == [(1, "Pass", "kept"), (2, None, "replaced"), (3, "Pass", "inserted")]
+    expected = [(1, "Pass", "kept"), (2, None, "replaced"), (3, "Pass", "inserted")]
+    assert tuples(merged, "inspection_id", "results", "origin") == expected
     assert_same_rows(merge_inspections(target, batch).drop("origin"), merged.drop("origin"))
 
 

@@ -59,7 +59,9 @@ def test_without_history_every_visit_gets_even_odds(spark):
     assert tuples(failure_risk.failure_probabilities(visit)) == [(1, False, 0.5)]
 
 
-@pytest.mark.parametrize(("query", "accuracy"), [(labels.impute_facility_type, 0.85), (labels.predict_violation_code, 0.7)])
+@pytest.mark.parametrize(
+    ("query", "accuracy"), [(labels.impute_facility_type, 0.85), (labels.predict_violation_code, 0.7)]
+)
 def test_suggested_labels_are_mostly_right_on_later_rows(spark, sample_dir, query, accuracy):
     checked = [row[-2:] for row in query(spark, sample_dir).collect() if row[-2] is not None]
     assert sum(known == suggested for known, suggested in checked) / len(checked) >= accuracy
@@ -69,7 +71,8 @@ def test_a_facility_type_depends_on_the_names_whatever_their_case(any_scale):
     known = [("Süße Ecke", "Bakery"), ("Hill Academy", "School"), ("Lake Academy", "School")]
     unknown = [("SÜSSE STUBE", None), ("süße stube", " "), (None, None)]
     records = raw(any_scale, *({"dba_name": name, "facility_type": kind} for name, kind in known + unknown))
-    assert tuples(labels.suggest_facility_types(records)) == [(4, None, "bakery"), (5, None, "bakery"), (6, None, "school")]
+    expected = [(4, None, "bakery"), (5, None, "bakery"), (6, None, "school")]
+    assert tuples(labels.suggest_facility_types(records)) == expected
     assert tuples(labels.suggest_facility_types(records.where("source_seq = 4"))) == [(4, None, None)]
 
 
@@ -110,11 +113,13 @@ def mean_log_likelihood(counts: Counter, alpha: float, beta: float) -> float:
 def test_no_prior_on_a_fine_grid_is_more_likely_than_the_fitted_one(spark, true_prior):
     generator = np.random.default_rng(13)
     totals = np.append(generator.integers(1, 9, 300), 50_000)
-    counts = Counter(zip(totals.tolist(), generator.binomial(totals, generator.beta(*true_prior, len(totals))).tolist()))
+    failures = generator.binomial(totals, generator.beta(*true_prior, len(totals)))
+    counts = Counter(zip(totals.tolist(), failures.tolist()))
     fitted = shrinkage.fit_beta_prior(frame(spark, "total bigint, fail bigint", counts.elements()))
     grid = np.geomspace(*shrinkage.PRIOR_RANGE, 80)
     assert all(0.01 <= value <= 1000 for value in fitted)
-    assert mean_log_likelihood(counts, *fitted) >= max(mean_log_likelihood(counts, a, b) for a in grid for b in grid) - 1e-5
+    best_on_grid = max(mean_log_likelihood(counts, a, b) for a in grid for b in grid)
+    assert mean_log_likelihood(counts, *fitted) >= best_on_grid - 1e-5
 
 
 def test_districts_are_occupied_centred_and_compact(spark, sample_dir):
@@ -146,7 +151,10 @@ def test_planted_themes_are_found(spark):
     inspections = published(spark, *(comment(themes[number % 8]) for number in range(800)), {})
     mixes = topics.comment_topics(inspections, topics=16, words_per_topic=6).toArrow().to_pandas()
     leading = mixes.loc[mixes.groupby("inspection_id").weight.idxmax()]
-    hits = [any(word.startswith(themes[(row.inspection_id - 1) % 8]) for word in row.topic_words) for row in leading.itertuples()]
+    hits = [
+        any(word.startswith(themes[(row.inspection_id - 1) % 8]) for word in row.topic_words)
+        for row in leading.itertuples()
+    ]
 
     assert mixes.groupby("inspection_id").weight.sum().tolist() == pytest.approx([1] * 800)
     assert np.mean(hits) >= 0.85

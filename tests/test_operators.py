@@ -53,7 +53,7 @@ def test_broadcasting_depends_on_measured_bytes_not_rows(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_join_equals_a_plain_join(any_scale, how):
-    rows = frame(any_scale, "key bigint, id int", [([1, None, number % 7][number % 3], number) for number in range(900)])
+    rows = frame(any_scale, "key bigint, id int", [([1, None, n % 7][n % 3], n) for n in range(900)])
     lookup = frame(any_scale, "key int, value string", [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e")])
     assert tuples(join_lookup(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
@@ -68,8 +68,8 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 def test_values_are_carried_along_a_sequence_across_blocks(any_scale):
     random = Random(3)
     rows = [
-        (0 if number % 3 else random.randrange(30), random.randrange(4), number, number if random.random() < 0.01 else None)
-        for number in range(1500)
+        (0 if n % 3 else random.randrange(30), random.randrange(4), n, n if random.random() < 0.01 else None)
+        for n in range(1500)
     ]
     expected = []
     for key in {row[0] for row in rows}:
@@ -77,7 +77,8 @@ def test_values_are_carried_along_a_sequence_across_blocks(any_scale):
         for place, row in enumerate(ordered):
             earlier = next((other[3] for other in reversed(ordered[:place]) if other[3] is not None), None)
             later = next((other[3] for other in ordered[place + 1 :] if other[3] is not None), None)
-            expected.append((*row, earlier, later, sum(other[1] for other in ordered[: place + 1]), len(ordered) - place))
+            days = sum(other[1] for other in ordered[: place + 1])
+            expected.append((*row, earlier, later, days, len(ordered) - place))
     carried = along_sequence(
         frame(any_scale, "key int, day int, id int, mark int", rows),
         ["key"],
@@ -117,9 +118,13 @@ def test_the_best_match_is_never_missed(any_scale, threshold):
 @pytest.mark.parametrize("threshold", [50, 80, 90])
 def test_every_similar_pair_is_found_once(any_scale, threshold):
     long_name = "the very long name " * 20
-    groups = {1: random_words(7, 250), 2: random_words(8, 20), 3: sorted([long_name, long_name.replace("very", "vary")])}
+    long_names = sorted([long_name, long_name.replace("very", "vary")])
+    groups = {1: random_words(7, 250), 2: random_words(8, 20), 3: long_names}
     expected = [
-        (key, a, b, score(a, b)) for key, texts in groups.items() for a, b in combinations(texts, 2) if score(a, b) >= threshold
+        (key, a, b, score(a, b))
+        for key, texts in groups.items()
+        for a, b in combinations(texts, 2)
+        if score(a, b) >= threshold
     ]
     texts = frame(any_scale, "key int, text string", [(key, text) for key in groups for text in groups[key]])
     assert tuples(similar_pairs(texts, ["key"], threshold, tile_texts=25)) == expected
@@ -155,7 +160,9 @@ def test_totals_within_a_radius_in_a_crowd_at_the_pole_and_on_the_date_line(any_
     pole = [(90 - random.random() / 300, random.uniform(-180, 180)) for _ in range(40)]
     date_line = [(random.gauss(0, 0.001), random.choice([-1, 1]) * (180 - random.random() / 400)) for _ in range(40)]
     weights = {spot: random.randint(1, 5) for spot in crowd + pole + date_line}
-    expected = [(*spot, sum(n for other, n in weights.items() if metres(spot, other) <= 250)) for spot in sorted(weights)]
+    expected = [
+        (*spot, sum(n for other, n in weights.items() if metres(spot, other) <= 250)) for spot in sorted(weights)
+    ]
     spots = frame(any_scale, "latitude double, longitude double, n bigint", [(*spot, n) for spot, n in weights.items()])
     assert tuples(totals_within(spots, ["n"], 250)) == expected
 
@@ -171,7 +178,7 @@ def test_the_nearest_place_is_found_near_and_far(any_scale, pack_size):
     points, places = spots(200), dict(enumerate(spots(40)))
     found = with_nearest(
         frame(any_scale, "latitude double, longitude double", points),
-        frame(any_scale, "id int, latitude double, longitude double", [(label, *spot) for label, spot in places.items()]),
+        frame(any_scale, "id int, latitude double, longitude double", [(n, *spot) for n, spot in places.items()]),
         "id",
         pack_size,
     )

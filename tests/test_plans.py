@@ -6,11 +6,12 @@ import re
 
 from pyspark.sql import DataFrame
 
-from platewatch.plans import fail_rates, interchange, reports
+from platewatch.operators.changes import upsert
+from platewatch.plans import fail_rates, interchange, reports, violations
 from platewatch.plans.cleaning import clean, cleaning_lookups
 from platewatch.plans.scope import Scope
-from platewatch.sources.tables import read_raw
-from tests.support import plan_of
+from platewatch.sources.tables import read_published, read_raw
+from tests.support import plan_of, published
 
 
 def shuffled_columns(rows: DataFrame) -> list[str]:
@@ -35,6 +36,14 @@ def test_cleaning_shuffles_the_long_text_once_after_dropping_local_copies(any_sc
     assert "computed_region" not in plan_of(cleaned)
 
 
+def test_a_small_batch_is_merged_without_any_shuffle(spark, sample_dir):
+    assert shuffled_columns(upsert(read_published(spark, sample_dir), published(spark, {}), "inspection_id")) == []
+
+
+def test_comments_are_split_into_words_once(spark, sample_dir):
+    assert plan_of(violations.violation_comment_terms(spark, sample_dir)).count("regexp_extract_all") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(fail_rates.worst_businesses_per_zip(spark, sample_dir))
 

@@ -10,7 +10,8 @@ from platewatch.plans import reports
 from platewatch.plans.dashboard import refresh_dashboard
 from platewatch.plans.scope import Scope
 from platewatch.sources.stored import TableSet
-from tests.support import published, table, tuples
+from platewatch.sources.tables import read_published, read_table
+from tests.support import assert_same_rows, published, table, tuples
 
 
 def with_results(name: str | None, *results: str | None) -> list[dict]:
@@ -37,7 +38,9 @@ def test_the_ranking_normalises_results_and_counts_missing_ones(spark):
 
 
 def test_the_matrix_is_zero_filled_and_pads_zips(spark):
-    inspections = published(spark, {"zip": "9914"}, {"zip": "09914"}, {"results": "Fail"}, {"results": None}, {"zip": None})
+    inspections = published(
+        spark, {"zip": "9914"}, {"zip": "09914"}, {"results": "Fail"}, {"results": None}, {"zip": None}
+    )
     matrix = reports.zip_result_matrix(inspections, ["Pass", "Fail"])
     assert matrix.columns == ["zip", "Pass", "Fail"]
     assert tuples(matrix) == [("09914", 2, 0), ("69401", 0, 1)]
@@ -69,3 +72,17 @@ def test_a_rerun_with_another_scope_replaces_the_reports_but_offers_all_zips(spa
     assert tuples(tables["year"]) == [(2020, 1)]
     assert tuples(tables["map"], "zip", "total_inspections", "pass_pct") == [("69401", 1, 100.0)]
     assert tuples(tables["zips"]) == [("69401", 1), ("9914", 2)]
+
+
+def test_the_stored_reports_equal_the_single_ones_under_the_same_settings(spark, awkward_dir, tmp_path):
+    inspections, centroids = read_published(spark, awkward_dir), read_table(spark, awkward_dir, "zip_centroids")
+    scope = Scope(date(2023, 1, 1))
+    scoped = inspections.where(scope.condition())
+    settings = {"outcomes": ["Fail", "No Entry"], "min_inspections": 20, "top_types": 4}
+    tables = refresh_dashboard(inspections, centroids, str(tmp_path), scope, **settings)
+
+    assert_same_rows(tables["map"].drop("passes"), reports.zip_result_map(scoped, centroids))
+    assert_same_rows(tables["year"], reports.inspections_by_year(scoped, ["Fail", "No Entry"]))
+    assert_same_rows(tables["ranking"], reports.fail_rate_ranking(scoped, 20))
+    assert_same_rows(tables["results"], reports.result_distribution(scoped))
+    assert_same_rows(tables["types"], reports.top_inspection_types(scoped, 4))

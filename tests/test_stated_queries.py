@@ -35,7 +35,8 @@ def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     pool, started = ThreadPoolExecutor(6), {}
     for params in selected:
         folder, settings = CASES[params["case"]]
-        started[params["query"], params["case"]] = pool.submit(compare, params["query"], request.getfixturevalue(folder), settings)
+        data_dir = request.getfixturevalue(folder)
+        started[params["query"], params["case"]] = pool.submit(compare, params["query"], data_dir, settings)
     yield started
     pool.shutdown(cancel_futures=True)
 

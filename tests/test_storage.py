@@ -17,7 +17,8 @@ from tests.support import frame, published, tuples
 
 def failing_rows(spark):
     """Rows whose first partitions are written before the last one fails."""
-    return spark.range(0, 8, 1, 4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    number = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("boom"))
+    return spark.range(0, 8, 1, 4).select(number.alias("id"))
 
 
 def test_a_failed_replace_leaves_the_previous_table(spark, tmp_path):
@@ -62,18 +63,22 @@ def test_one_year_is_replaced_without_touching_the_others(spark, tmp_path):
     table.replace(published(spark, *({"inspection_date": day} for day in days)))
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
-    revised = published(spark, {"inspection_id": 9, "inspection_date": days[3]}, {"inspection_date": days[1], "zip": "1"})
+    revised = published(
+        spark, {"inspection_id": 9, "inspection_date": days[3]}, {"inspection_date": days[1], "zip": "1"}
+    )
     table.replace_year(revised, 2024)
     table.replace_year(revised, 2024)
     table.replace_year(revised, 2023)
 
-    assert tuples(table.read(), "inspection_id", "year", "zip") == [(1, 0, "69401"), (2, 2022, "69401"), (9, 2024, "69401")]
+    expected = [(1, 0, "69401"), (2, 2022, "69401"), (9, 2024, "69401")]
+    assert tuples(table.read(), "inspection_id", "year", "zip") == expected
     assert {path: path.stat().st_mtime_ns for path in files} == files
 
 
 def test_a_date_scope_does_not_open_earlier_years(spark, tmp_path):
     table = YearlyTable(spark, str(tmp_path))
-    table.replace(published(spark, *({"inspection_date": date(year, 5, day)} for year in (2022, 2023) for day in (1, 2))))
+    days = [date(year, 5, day) for year in (2022, 2023) for day in (1, 2)]
+    table.replace(published(spark, *({"inspection_date": day} for day in days)))
     for path in tmp_path.glob("*/year=2022/*.parquet"):
         path.write_text("corrupted for the test")
     assert tuples(table.read(after=date(2023, 5, 1)), "inspection_id") == [(4,)]
