@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from datetime import date
@@ -112,6 +113,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="platewatch", description="Food inspection data on Apache Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True)
     subparsers.add_parser("list", help="List the ready-made queries.")
+    _query(subparsers.add_parser("describe", help="Tell what a ready-made query returns."))
     for name, (run, option_groups) in _COMMANDS.items():
         options = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
@@ -127,5 +129,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in ready_made_queries().items():
             print(f"{name:<33}{inspect.getdoc(query).splitlines()[0]}")
+    elif args.command == "describe":
+        query = ready_made_queries()[args.name]
+        print(f"{query.__module__}.{args.name}\n\n{inspect.getdoc(query)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
         args.run(build_session(), args)

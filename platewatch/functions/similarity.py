@@ -80,8 +80,8 @@ def fingerprint(text: Column | str) -> Column:
             seen["thrice"].bitwiseOR(seen["twice"].bitwiseAND(bit)).alias("thrice"),
         )
 
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(F.split(text, ""), F.struct(*(zero.alias(name) for name in ("length", *_REPEATS))), count)
+    nothing = F.struct(F.lit(0.0).alias("length"), *(F.lit(0).cast("bigint").alias(name) for name in _REPEATS))
+    return F.aggregate(F.split(text, ""), nothing, count)
 
 
 def _allowed_edits(summed_lengths: Column, threshold: float) -> Column:
@@ -97,7 +97,8 @@ def fingerprints_may_reach(a: Column | str, b: Column | str, threshold: float) -
     """
     a, b = as_column(a), as_column(b)
     allowed = _allowed_edits(a["length"] + b["length"], threshold)
-    changed_bits = reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in _REPEATS))
+    # This runs in the innermost loop of a join, where sums of doubles need no overflow checks.
+    changed_bits = reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])).cast("double") for name in _REPEATS))
     return (changed_bits <= allowed) & (F.abs(a["length"] - b["length"]) <= allowed)
 
 

@@ -72,7 +72,11 @@ def _settle(locations: DataFrame, centres: list[Centre], count: int) -> list[Cen
 
 
 def cluster_inspection_districts(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
-    """Divide the inspected locations inside the state into districts."""
+    """Divide the inspected locations inside the state into districts.
+
+    One row per different position, with its district and that district's centre. Places that are inspected often
+    pull the centres toward them.
+    """
     in_state = F.col("latitude").between(*STATE_LATITUDES) & F.col("longitude").between(*STATE_LONGITUDES)
     located = read_published(spark, data_dir).where(in_state)
     return districts(located.groupBy(*_POSITION).agg(F.count("*").alias("inspections")), count)

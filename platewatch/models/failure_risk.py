@@ -75,5 +75,9 @@ def failure_probabilities(inspections: DataFrame, cutoff: date = TRAINING_CUTOFF
 
 
 def predict_inspection_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each recent published inspection fails, beside its true outcome."""
+    """The probability that each recent published inspection fails, beside its true outcome.
+
+    One row per inspection with a result from 2023 on. The model learns from earlier years, so these rows also show
+    how well it does.
+    """
     return failure_probabilities(read_published(spark, data_dir))

@@ -43,5 +43,8 @@ def monthly_forecast(inspections: DataFrame, year: int, half_life_months: float
 
 
 def forecast_monthly_inspections(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Forecast a year of monthly inspection volume for every ZIP, and set it beside what happened."""
+    """Forecast a year of monthly inspection volume for every ZIP, and set it beside what happened.
+
+    Twelve rows per ZIP that had inspections before the year. Nothing from the year itself enters the forecast.
+    """
     return monthly_forecast(read_published(spark, data_dir), year)

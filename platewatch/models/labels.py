@@ -96,10 +96,18 @@ def suggest_violation_codes(inspections: DataFrame, cutoff: date = TRAINING_CUTO
 
 
 def impute_facility_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a facility type for the raw records that cleaning drops because they lack one."""
+    """Suggest a facility type for the raw records that cleaning drops because they lack one.
+
+    The model learns from the names on records received before 2023. Later records with a type are returned too,
+    with their ``known_type``, to show its accuracy.
+    """
     return suggest_facility_types(read_raw(spark, data_dir))
 
 
 def predict_violation_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a code for the violation items that lack one."""
+    """Suggest a code for the violation items that lack one.
+
+    The model learns from the comments of inspections before 2023. Later items with a code are returned too, with
+    their ``known_code``, to show its accuracy.
+    """
     return suggest_violation_codes(read_published(spark, data_dir))

@@ -64,5 +64,9 @@ def shrink_fail_rates(counts: DataFrame) -> DataFrame:
 
 
 def shrunk_fail_rates(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The shrunk fail rate of every business name, with no minimum number of inspections."""
+    """The shrunk fail rate of every business name, with no minimum number of inspections.
+
+    One failure in one visit is weak evidence, so each rate is pulled toward that of a typical business. How
+    strongly is learned from the data.
+    """
     return shrink_fail_rates(business_fail_counts(read_scoped(spark, data_dir, scope)))

@@ -59,5 +59,8 @@ def comment_topics(
 
 
 def violation_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes in the published comments beyond the official codes, with their words and each inspection's mix."""
+    """Themes in the published comments beyond the official codes, with their words and each inspection's mix.
+
+    One row per commented inspection and theme, with the theme's weight in that inspection.
+    """
     return comment_topics(read_published(spark, data_dir))

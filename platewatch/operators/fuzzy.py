@@ -77,8 +77,10 @@ def similar_pairs(
     pairs = _candidate_pairs(checkpoint(probes), keys, threshold, tile_texts).repartition(tasks, "_row_a", "_row_b")
     ends = {"a": F.least("_row_a", "_row_b"), "b": F.greatest("_row_a", "_row_b")}
     ordered = pairs.select(*keys, *(row[name].alias(f"{name}_{end}") for name in carried for end, row in ends.items()))
-    close = ordered.where(texts_may_reach("text_a", "text_b", threshold))
-    return with_computed_once(close, "score", similarity("text_a", "text_b")).where(F.col("score") >= threshold)
+    # As a plain filter this check would be pushed into the join, and run for every gram that a pair shares.
+    close = with_computed_once(ordered, "_is_close", texts_may_reach("text_a", "text_b", threshold)).where("_is_close")
+    scored = with_computed_once(close.drop("_is_close"), "score", similarity("text_a", "text_b"))
+    return scored.where(F.col("score") >= threshold)
 
 
 def _rarest_grams(texts: DataFrame, threshold: float) -> DataFrame:

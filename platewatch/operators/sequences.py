@@ -7,11 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.session import hot_key_rows
+from platewatch.session import hot_key_rows, shuffle_partitions
 from platewatch.sources.workspace import checkpoint
 
 # Blocks grow with the input so that all keys together have about this many cuts at most.
 _MAX_CUTS = 10_000
+# Blocks are dealt to tasks by a hash, which evens out only if each task gets several.
+_BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 32
 
 
@@ -78,10 +80,11 @@ def along_sequence(
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The rows with the number of their ``_block`` and whether their key ``_is_cut``; None if no key is hot."""
-    total = rows.count()
-    block_rows = max(hot_key_rows(rows.sparkSession), total // _MAX_CUTS)
-    if total <= block_rows:
+    total, limit = rows.count(), hot_key_rows(rows.sparkSession)
+    if total <= limit:
         return None
+    fair_share = total // (_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    block_rows = max(min(limit, fair_share), total // _MAX_CUTS, 1)
     stride, place = min(_SAMPLES_PER_BLOCK, block_rows), F.struct(*order)
     sample = rows.select(*keys, place.alias("place")).sample(stride / block_rows, seed=0)
     numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy("place")))

@@ -47,7 +47,8 @@ def with_nearest(points: DataFrame, places: DataFrame, label: str, pack_size: in
     packs = places.groupBy(F.pmod(F.hash(label), F.lit(pack_count)).alias("_pack")).agg(
         F.collect_list(F.struct(F.col(label).alias("label"), "latitude", "longitude")).alias("_places")
     )
-    cells = in_cells.select(*cell).distinct().repartition(shuffle_partitions(points.sparkSession), *cell)
+    # A cell takes few bytes and much work, so Spark would gather far too many of them in one task.
+    cells = in_cells.select(*cell).distinct().repartition(shuffle_partitions(points.sparkSession))
     asking = cells.withColumn("_pack", F.explode(F.sequence(F.lit(0), F.lit(pack_count - 1))))
     shortlists = shortlisted(join_lookup(asking, packs, ["_pack"], "inner"))
     if pack_count > 1:

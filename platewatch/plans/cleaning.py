@@ -193,13 +193,21 @@ def cleaning_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def clean_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Run the cleaning job over the raw records, and return the cleaned table."""
+    """Run the cleaning job over the raw records, and return the cleaned table.
+
+    One row per inspection that passes the rules, with the published columns. The job also stores a CSV export and
+    counts of cities, nulls, results and types.
+    """
     output = work_folder(spark, "cleaning")
     return run_cleaning(read_raw(spark, data_dir), *cleaning_lookups(spark, data_dir), output, rules)
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each inspection in source order, unchanged, with the number of its copies."""
+    """The first delivery of each inspection in source order, unchanged, with the number of its copies.
+
+    Ids are compared as numbers, so ``07`` and ``7.0`` are the same inspection. A record without a type or a numeric
+    id is no delivery and is not counted.
+    """
     records = deliveries(read_raw(spark, data_dir).select("source_seq", *SOURCE_FIELDS))
     return keep_first_with(records, [KEY], "source_seq", {"copies": F.count("*")}).select(
         KEY, "source_seq", "copies", *(name for name in SOURCE_FIELDS if name != KEY)
@@ -207,18 +215,29 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_dropped_records(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Quarantine the raw records that cleaning drops, and return each with the first rule it broke."""
+    """Quarantine the raw records that cleaning drops, and return each with the first rule it broke.
+
+    One row per dropped record, with its id as it was sent. Together with the cleaned table these account for the
+    whole input, so nothing disappears unexplained.
+    """
     vocabulary = read_table(spark, data_dir, "city_vocabulary")
     dropped = run_quarantine(read_raw(spark, data_dir), vocabulary, work_folder(spark, "quarantine"), rules)
     return dropped.select("source_seq", KEY, "reason")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """How many raw records enter and leave each cleaning rule."""
+    """How many raw records enter and leave each cleaning rule.
+
+    One row per rule, in the order in which they apply. A sudden rise at one rule points to a change at the source.
+    """
     raw = read_raw(spark, data_dir)
     return rule_funnel(with_drop_reason(raw, read_table(spark, data_dir, "city_vocabulary"), rules), raw.count())
 
 
 def recoverable_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The inspections that cleaning loses to a bad first delivery, each with the later one that could replace it."""
+    """The inspections that cleaning loses to a bad first delivery, each with the later one that could replace it.
+
+    One row per such inspection. This is the price of removing copies before the rules apply, and a list to take
+    back to the source.
+    """
     return lost_to_first_copy(read_raw(spark, data_dir), read_table(spark, data_dir, "city_vocabulary"), rules)

@@ -94,15 +94,26 @@ def _place_key(spelling: Column) -> Column:
 
 
 def business_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-identical spellings of a business name under one license, which split its record in the ranking."""
+    """Near-identical spellings of a business name under one license, which split its record in the ranking.
+
+    One row per license and two of its names that score at least 80, with the number of inspections under each.
+    """
     return name_variants(read_published(spark, data_dir))
 
 
 def address_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The succession of licenses at each address, flagging newcomers whose predecessor ended on a failure."""
+    """The succession of licenses at each address, flagging newcomers whose predecessor ended on a failure.
+
+    One row per license that came to an address after another. A short gap after a failure may be the same business
+    under a new license.
+    """
     return successions(read_published(spark, data_dir))
 
 
 def resolve_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One id per real establishment, across license changes, moves and renamings."""
+    """One id per real establishment, across license changes, moves and renamings.
+
+    One row per inspection. An establishment is known by its lowest inspection id, and comes with its numbers of
+    inspections and licenses.
+    """
     return establishments(read_published(spark, data_dir))

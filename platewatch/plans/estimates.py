@@ -82,21 +82,34 @@ def gap_quantiles(inspections: DataFrame) -> DataFrame:
 
 
 def approx_column_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different values in each raw field, as a cheap profile of a large delivery."""
+    """The estimated number of different values in each raw field, as a cheap profile of a large delivery.
+
+    One row per field. The estimate is good to about 1%; the filled count and the greatest length are exact.
+    """
     return column_cardinalities(read_raw(spark, data_dir), SOURCE_FIELDS)
 
 
 def approx_distinct_licenses(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Store a license sketch per ZIP and year, and estimate the licenses at every level from what was stored."""
+    """Store a license sketch per ZIP and year, and estimate the licenses at every level from what was stored.
+
+    One row per ZIP and year, per ZIP, per year and overall; what a row is summed over is null. Inspections are
+    counted exactly, and licenses to about 1%.
+    """
     table = StoredTable(spark, work_folder(spark, "license-sketches"))
     return license_totals(table.replace(license_sketches(read_scoped(spark, data_dir, scope))))
 
 
 def approx_frequent_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business names on at least half a percent of the raw records."""
+    """The business names on at least half a percent of the raw records.
+
+    The counts are estimates, within 0.1% of all records. A name just under the limit may be listed too.
+    """
     return frequent_values(read_raw(spark, data_dir).select(business_name().alias("business_name")), "business_name")
 
 
 def approx_inspection_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the worst waiting times between inspections for each risk level."""
+    """The typical and the worst waiting times between inspections for each risk level.
+
+    One row per risk level, with estimates of the median and the 90th and 99th percentile in days.
+    """
     return gap_quantiles(read_published(spark, data_dir))

@@ -34,7 +34,8 @@ def download(
     """Land each feed's pages from its count of landed records up to its first short or unanswered page.
 
     Returns one row per ``feed_id`` with the records ``added`` and ``landed`` and the ``state`` in which it stopped:
-    ``finished``, ``capped``, ``failed_page`` (no usable answer) or ``missing_page`` (no answer at all).
+    ``finished``, ``capped``, ``failed_page`` (no usable answer) or ``missing_page`` (no answer at all). This report
+    is also stored as the landing folder's ``status``.
 
     Where a feed ends is not known beforehand, so its pages are asked for in parallel waves that double in length.
     Each wave is landed whole or not at all. ``max_records`` is checked after whole pages, so it can be overshot.
@@ -63,7 +64,8 @@ def download(
 
     for broken in sorted(states.keys() & BROKEN_STATES):
         _log.warning("%d of %d feeds ended on a %s", states[broken], sum(states.values()), broken.replace("_", " "))
-    return feeds.select("feed_id", (F.col("landed") - F.col("resumed_at")).alias("added"), "landed", "state")
+    added = F.col("landed") - F.col("resumed_at")
+    return landing.status.replace(feeds.select("feed_id", added.alias("added"), "landed", "state"))
 
 
 def _wave_length(page_size: int, pages_ahead: int, max_records: int | None) -> Column:
@@ -112,20 +114,33 @@ def recorded_feeds(spark: SparkSession, data_dir: str) -> RecordedPages:
 
 
 def extract_paged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Download every feed to its end, and return the landed records with their place in the feed."""
+    """Download every feed to its end, and return the landed records with their place in the feed.
+
+    A feed is read page by page until one is short or has no usable answer. Each record is one row, repeats
+    included, with the source fields as they were sent. Feeds that broke off are logged and kept in the landing
+    folder's status.
+    """
     landing = Landing(spark, work_folder(spark, "landing"))
     download(recorded_feeds(spark, data_dir), landing, RECORDED_PAGE_SIZE)
     return landing.records()
 
 
 def feed_download_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Download every feed, and tell how many records each gave and why it stopped."""
+    """Download every feed, and tell how many records each gave and why it stopped.
+
+    One row per feed. A feed that did not end as ``finished`` is incomplete, and the next download will try it
+    again.
+    """
     landing = Landing(spark, work_folder(spark, "landing"))
     return download(recorded_feeds(spark, data_dir), landing, RECORDED_PAGE_SIZE).drop("added")
 
 
 def extract_resume_after_stop(spark: SparkSession, data_dir: str, first_run_cap: int = 15) -> DataFrame:
-    """Download the feeds up to a cap, then to their ends, then once more; tell what each run added per feed."""
+    """Download the feeds up to a cap, then to their ends, then once more; tell what each run added per feed.
+
+    One row per feed. Each run finds its starting point in the landing folder, so the three together land what one
+    uninterrupted run would, and the third has nothing left to add.
+    """
     source, landing = recorded_feeds(spark, data_dir), Landing(spark, work_folder(spark, "landing"))
     first = download(source, landing, RECORDED_PAGE_SIZE, max_records=first_run_cap)
     second = download(source, landing, RECORDED_PAGE_SIZE)

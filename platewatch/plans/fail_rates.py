@@ -76,20 +76,34 @@ def branch_rates(inspections: DataFrame, min_branches: int = 3) -> DataFrame:
 
 
 def worst_businesses_per_zip(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The ten business names with the highest fail rate in each ZIP."""
+    """The ten business names with the highest fail rate in each ZIP.
+
+    A name needs five inspections in the ZIP to be listed. ``position`` follows the rounded rate, and then the name.
+    """
     return worst_per_zip(read_scoped(spark, data_dir, scope))
 
 
 def facility_category_fail_rates(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Fail rates of the facility categories, year by year."""
+    """Fail rates of the facility categories, year by year.
+
+    One row per category and year, beside the rate of the calendar year before if that had inspections.
+    """
     return yearly_category_rates(read_scoped(spark, data_dir, scope))
 
 
 def rolling_zip_fail_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly counts and the trailing twelve-month fail rate of each ZIP, without gaps."""
+    """Monthly counts and the trailing twelve-month fail rate of each ZIP, without gaps.
+
+    One row for every month from a ZIP's first inspection to its last. The rate is null after twelve months without
+    any.
+    """
     return rolling_zip_rates(read_published(spark, data_dir))
 
 
 def chain_branch_fail_rates(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The fail rate of each branch of a chain, compared with the rest of the chain."""
+    """The fail rate of each branch of a chain, compared with the rest of the chain.
+
+    A chain is a name with at least three licenses. One row per chain and license, which tells one bad branch from a
+    chain that is bad throughout.
+    """
     return branch_rates(read_scoped(spark, data_dir, scope))

@@ -74,11 +74,19 @@ def locate(
 
 
 def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coordinates of every published inspection, taken from stored geocoder answers where one is missing."""
+    """The coordinates of every published inspection, taken from stored geocoder answers where one is missing.
+
+    ``coordinate_source`` is ``own``, ``geocoded`` or ``missing``. The two coordinates always come from the same
+    source.
+    """
     filled = fill_coordinates(read_published(spark, data_dir), read_table(spark, data_dir, "address_geocodes"))
     return filled.select(KEY, "latitude", "longitude", "coordinate_source")
 
 
 def geocode_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that still need the geocoder, each once."""
+    """The addresses that still need the geocoder, each once.
+
+    ``status`` tells whether an address was ``never_asked`` or ended in an ``error`` or ``no_match``. The number of
+    waiting inspections shows which requests are worth paying for first.
+    """
     return unresolved_addresses(read_published(spark, data_dir), read_table(spark, data_dir, "address_geocodes"))

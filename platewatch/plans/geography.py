@@ -107,20 +107,36 @@ def failing_neighbours(inspections: DataFrame, radius_m: float = 250) -> DataFra
 
 
 def map_grid_fail_rates(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Inspections, failures and licenses per map cell at three zoom levels."""
+    """Inspections, failures and licenses per map cell at three zoom levels.
+
+    One row per level and occupied cell. Inspections with missing, impossible or placeholder coordinates are left
+    out.
+    """
     return grid_fail_rates(read_scoped(spark, data_dir, scope))
 
 
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbouring map cells with above-average fail rates, joined into hotspots."""
+    """Neighbouring map cells with above-average fail rates, joined into hotspots.
+
+    One row per cell with at least three failures and a rate above that of the whole map, with the name and totals
+    of the hotspot it belongs to.
+    """
     return hotspots(read_published(spark, data_dir))
 
 
 def nearest_zip_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each inspection's own and nearest postal centroid, to check ZIPs against coordinates."""
+    """Each inspection's own and nearest postal centroid, to check ZIPs against coordinates.
+
+    One row per located inspection, with both distances in metres. An own centroid that is much further than the
+    nearest suggests a wrong ZIP or position.
+    """
     return centroid_distances(read_published(spark, data_dir), read_table(spark, data_dir, "zip_centroids"))
 
 
 def nearby_failed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses within 250 metres of each license, and how many of them failed their latest inspection."""
+    """The licenses within 250 metres of each license, and how many of them failed their latest inspection.
+
+    One row per license, which stands where it was last inspected. Other licenses at the very same spot are
+    neighbours too.
+    """
     return failing_neighbours(read_published(spark, data_dir))

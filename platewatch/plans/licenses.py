@@ -129,26 +129,45 @@ def license_register(inspections: DataFrame, as_of: date) -> DataFrame:
 
 
 def failed_inspection_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every failed inspection, the next visit and how long the business took to pass."""
+    """For every failed inspection, the next visit and how long the business took to pass.
+
+    A license's visits are ordered by date and id. A pass with conditions counts as a pass, and the columns of a
+    visit that has not happened yet are null.
+    """
     return follow_ups(read_published(spark, data_dir))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that failed several inspections in a row."""
+    """The licenses that failed several inspections in a row.
+
+    One row per run of two or more failures. Any other result ends a run, but a long pause does not.
+    """
     return streaks(read_published(spark, data_dir))
 
 
 def result_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How one inspection's result leads to the next for the same license."""
+    """How one inspection's result leads to the next for the same license.
+
+    One row per two results that follow each other, with the probability of the second given the first and the mean
+    days between them.
+    """
     return transitions(read_published(spark, data_dir))
 
 
 def license_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each license's history of name, address and risk, as versions with validity dates."""
+    """Each license's history of name, address and risk, as versions with validity dates.
+
+    One row per license and version. A change in case or outer white space starts no new version, and the current
+    one has no ``valid_to``.
+    """
     return attribute_versions(read_published(spark, data_dir))
 
 
 def license_current_status(spark: SparkSession, data_dir: str, as_of: date = date(2025, 5, 1)) -> DataFrame:
-    """Store the register of licenses as of a day, and return it."""
+    """Store the register of licenses as of a day, and return it.
+
+    One row per license, with the details of its latest visit up to that day, its numbers of visits and failures,
+    and the days since it was last seen.
+    """
     register = StoredTable(spark, work_folder(spark, "license-register"))
     return register.replace(license_register(read_published(spark, data_dir), as_of))

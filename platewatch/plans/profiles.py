@@ -94,7 +94,10 @@ def unexplained_failures(inspections: DataFrame) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type, null count and filled count of every column of the raw and the published table."""
+    """The type, null count and filled count of every column of the raw and the published table.
+
+    One row per table and column. Only null counts as missing; empty text and empty lists do not.
+    """
     profiles = [
         column_profile(read_table(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
         for table in ("raw_inspections", "published_inspections")
@@ -103,13 +106,20 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values and frequencies of the raw categorical fields, with cities in upper case."""
+    """The values and frequencies of the raw categorical fields, with cities in upper case.
+
+    One row per field and value. Spellings are kept apart, so the rare ones show what cleaning will meet.
+    """
     records = read_raw(spark, data_dir).withColumn("city", F.upper("city"))
     return ranked_value_counts(records, ["city", "risk", "results", "inspection_type"])
 
 
 def profile_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the feeds really send, to catch a change in their schema."""
+    """The fields that the feeds really send, to catch a change in their schema.
+
+    One row per key in any good response, with the kinds of JSON value it came as. ``kept`` is false for the keys
+    that cleaning ignores.
+    """
     return feed_fields(read_table(spark, data_dir, "feed_pages"))
 
 
@@ -119,10 +129,18 @@ def preview_first_records(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 
 def audit_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where repeated deliveries of an inspection disagree, and so what keeping the first one loses."""
+    """Where repeated deliveries of an inspection disagree, and so what keeping the first one loses.
+
+    One row per id that came more than once. Fields are compared as exact text, and the results of the first and the
+    last copy stand side by side.
+    """
     return duplicate_conflicts(read_raw(spark, data_dir))
 
 
 def audit_fail_without_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of failed inspections that record no violation."""
+    """The number of failed inspections that record no violation.
+
+    A single row over the whole table. A failure should cite something, so high counts mean that the source lost
+    text or changed its form.
+    """
     return unexplained_failures(read_published(spark, data_dir))

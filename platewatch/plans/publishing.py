@@ -42,7 +42,11 @@ def update_report_counts(counts: StoredTable, published: DataFrame, batch: DataF
 
 
 def publish_partitioned_by_year(spark: SparkSession, data_dir: str, rewritten_year: int = 2024) -> DataFrame:
-    """Store the published table by year, write one year again, and summarise each stored partition."""
+    """Store the published table by year, write one year again, and summarise each stored partition.
+
+    One row per year, counted from the stored files; undated inspections are in year 0. Rewriting a year neither
+    loses nor doubles rows.
+    """
     inspections, table = read_published(spark, data_dir), YearlyTable(spark, work_folder(spark, "yearly"))
     table.replace(inspections)
     table.replace_year(inspections, rewritten_year)
@@ -56,14 +60,22 @@ def publish_partitioned_by_year(spark: SparkSession, data_dir: str, rewritten_ye
 
 
 def upsert_cleaned_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cleaned raw records into a stored copy of the published table, and return the result."""
+    """Merge the cleaned raw records into a stored copy of the published table, and return the result.
+
+    A cleaned record takes the place of the whole row with its id, or is added. Nothing is removed, and ``origin``
+    tells what happened to each row.
+    """
     table = StoredTable(spark, work_folder(spark, "inspections"))
     table.replace(read_published(spark, data_dir))
     return merge_inspections(table, clean(read_raw(spark, data_dir), *cleaning_lookups(spark, data_dir)))
 
 
 def diff_handoff_against_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections that loading the hand-off records would add, remove or change, and in which columns."""
+    """The inspections that loading the hand-off records would add, remove or change, and in which columns.
+
+    One row per id that differs, to review a reload before it happens. A rejected record counts as absent, so its
+    inspection shows as removed.
+    """
     incoming = publishable(judge_handoff(read_handoff(spark, data_dir)))
     return differences(read_published(spark, data_dir), incoming, KEY).select(
         KEY,
@@ -75,7 +87,11 @@ def diff_handoff_against_published(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def maintain_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the report counts, apply the hand-off records to them as upserts, and show each group before and after."""
+    """Store the report counts, apply the hand-off records to them as upserts, and show each group before and after.
+
+    One row per ZIP, year and result. A revised inspection moves from its old group to its new one, so the outcome
+    equals a recount at the cost of counting only the batch and the rows it replaces.
+    """
     published, counts = read_published(spark, data_dir), StoredTable(spark, work_folder(spark, "report-counts"))
     before = counts.replace(report_counts(published))
     batch = publishable(judge_handoff(read_handoff(spark, data_dir)))

@@ -40,7 +40,7 @@ def refresh(
 ) -> DataFrame:
     """Run extract, clean and load under ``output``, and return the new table.
 
-    The folder gets the ``landing`` files, the state of the ``feeds``, a ``quarantine`` of rows with overlong text
+    The folder gets the ``landing`` files with each feed's status, a ``quarantine`` of rows with overlong text
     and the table ``inspections``. A stage that fails stops the run before the table changes, and the next run
     resumes from the landed pages. With ``require_complete``, a feed that broke off counts as such a failure.
 
@@ -50,9 +50,8 @@ def refresh(
     spark = vocabulary.sparkSession
     landing = Landing(spark, f"{output}/landing")
     feeds = download(source, landing, page_size, fresh_start=fresh_start, reopen=reopen)
-    StoredTable(spark, f"{output}/feeds").replace(feeds)
     if require_complete and not feeds.where(F.col("state").isin(*BROKEN_STATES)).isEmpty():
-        raise IncompleteDownloadError(f"Some feeds broke off; see {output}/feeds")
+        raise IncompleteDownloadError(f"Some feeds broke off; see {landing.status.folder.root}")
 
     # Cleaning makes several passes over a few columns, which JSON could serve only by parsing everything each time.
     cleaned = clean(materialize(landing.records()), vocabulary, geocodes, rules, FEED_ORDER)
@@ -65,6 +64,10 @@ def refresh(
 
 
 def refresh_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Refresh a published table from the recorded feeds, and return it."""
+    """Refresh a published table from the recorded feeds, and return it.
+
+    This is extract, clean and load in one run. Copies are removed across all feeds, in the order of feed and
+    position, and rows with overlong text go to quarantine.
+    """
     source, output = recorded_feeds(spark, data_dir), work_folder(spark, "refresh")
     return refresh(source, *cleaning_lookups(spark, data_dir), output, RECORDED_PAGE_SIZE, rules)

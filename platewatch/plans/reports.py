@@ -156,43 +156,68 @@ def zip_options(inspections: DataFrame) -> DataFrame:
 
 
 def report_zip_result_map(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The map report: result percentages and totals per ZIP, at the ZIP's centroid."""
+    """The map report: result percentages and totals per ZIP, at the ZIP's centroid.
+
+    One row per zero-padded ZIP that has a centroid. Results must be spelt exactly to count as one of the five
+    outcomes; the rest make up ``other_pct``.
+    """
     return zip_result_map(read_scoped(spark, data_dir, scope), read_table(spark, data_dir, "zip_centroids"))
 
 
 def report_inspections_by_year(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), outcomes: Sequence[str] = OUTCOMES
 ) -> DataFrame:
-    """The trend report: inspections per year for the chosen outcomes."""
+    """The trend report: inspections per year for the chosen outcomes.
+
+    Results must equal an outcome exactly. A year without such inspections has no row.
+    """
     return inspections_by_year(read_scoped(spark, data_dir, scope), outcomes)
 
 
 def report_fail_rate_ranking(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), min_inspections: int = MIN_INSPECTIONS
 ) -> DataFrame:
-    """The ranking report: business names by fail rate, in both directions."""
+    """The ranking report: business names by fail rate, in both directions.
+
+    One row per name with enough inspections; the branches of a chain count together. Failures are recognised in any
+    case and spacing, and names with the same rounded rate share a rank.
+    """
     return fail_rate_ranking(read_scoped(spark, data_dir, scope), min_inspections)
 
 
 def report_result_distribution(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The distribution report: count and share of each result."""
+    """The distribution report: count and share of each result.
+
+    Every spelling of a result is a row of its own. Inspections without a result are left out, and the percentages
+    add up to 100.
+    """
     return result_distribution(read_scoped(spark, data_dir, scope))
 
 
 def report_top_inspection_types(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), count: int = TOP_TYPES
 ) -> DataFrame:
-    """The top-types report: the most common inspection types."""
+    """The top-types report: the most common inspection types.
+
+    Types are stripped but keep their case. ``position`` counts from the most frequent, and the text breaks ties.
+    """
     return top_inspection_types(read_scoped(spark, data_dir, scope), count)
 
 
 def zip_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ZIPs that the dashboard offers as filters, from the whole table."""
+    """The ZIPs that the dashboard offers as filters, from the whole table.
+
+    ZIPs stay as they are stored, without padding, and ``position`` follows their order as text.
+    """
     return zip_options(read_published(spark, data_dir))
 
 
 def zip_result_counts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The zero-filled count and percentage of every result in every ZIP."""
+    """The zero-filled count and percentage of every result in every ZIP.
+
+    One row per padded ZIP and result that occur in the scope, whether or not they occur together, ready for a heat
+    map.
+    """
     return zip_result_cells(read_scoped(spark, data_dir, scope))
 
 
@@ -202,5 +227,9 @@ def zip_result_percent(spark: SparkSession, data_dir: str, scope: Scope = Scope(
 
 
 def fail_rate_threshold_range(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The useful settings of the ranking's minimum number of inspections, and the businesses each keeps."""
+    """The useful settings of the ranking's minimum number of inspections, and the businesses each keeps.
+
+    One row per number of inspections that some name has. ``max_total``, the same in all rows, is where the control
+    should end.
+    """
     return threshold_range(read_scoped(spark, data_dir, scope))

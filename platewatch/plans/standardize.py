@@ -121,7 +121,11 @@ def fold_rare_spellings(
 
 
 def type_and_normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record with typed fields and normalised names, and the fields that failed to parse."""
+    """Every raw record with typed fields and normalised names, and the fields that failed to parse.
+
+    No record is dropped. A value that does not parse becomes null, and ``failed_fields`` tells it from one that was
+    never sent.
+    """
     return with_types(read_raw(spark, data_dir)).select(
         "source_seq",
         *_FIELD_PARSERS,
@@ -132,7 +136,11 @@ def type_and_normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_cities(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The raw records whose city resembles a valid name, with that name. Counts before and after are stored."""
+    """The raw records whose city resembles a valid name, with that name. Counts before and after are stored.
+
+    Case and outer white space are ignored, and a score right at the threshold is a match. Records without a match
+    are left out.
+    """
     raw = read_raw(spark, data_dir).select("source_seq", "city")
     matches = match_cities(raw, read_table(spark, data_dir, "city_vocabulary"), threshold)
     StoredTable(spark, work_folder(spark, "city-counts")).replace(city_counts(matches))
@@ -147,29 +155,48 @@ def city_counts_before_after(spark: SparkSession, data_dir: str, threshold: floa
 
 
 def city_threshold_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw records each city matching threshold would correct and drop, as a guide to choosing one."""
+    """How many raw records each city matching threshold would correct and drop, as a guide to choosing one.
+
+    One row per threshold from 70 to 100 in steps of 5. Records without a city are dropped at all of them.
+    """
     return threshold_effects(read_raw(spark, data_dir), read_table(spark, data_dir, "city_vocabulary"))
 
 
 def standardize_inspection_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of an inspection type with the common type that it resembles."""
+    """Each spelling of an inspection type with the common type that it resembles.
+
+    There is no official list of types, so those on at least 0.2% of the records serve as one. A spelling that
+    resembles none of them has a null ``standard_type``.
+    """
     return fold_rare_spellings(read_raw(spark, data_dir), "inspection_type").withColumnRenamed("entry", "standard_type")
 
 
 def classify_facility_types(
     spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str]] = FACILITY_RULES
 ) -> DataFrame:
-    """The category of every raw record's facility type."""
+    """The category of every raw record's facility type.
+
+    The first rule whose pattern occurs in the lower-cased type decides. A missing type is ``unknown``, and one that
+    no rule covers is ``other``.
+    """
     category = facility_category(rules=rules).alias("facility_category")
     return read_raw(spark, data_dir).select("source_seq", "facility_type", category)
 
 
 def parse_violation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violation items and codes of every raw record."""
+    """The violation items and codes of every raw record.
+
+    Items keep their text and order, so joining them restores the original. Only items that begin with a number add
+    a code.
+    """
     return with_violation_lists(read_raw(spark, data_dir)).select("source_seq", "violations_list", "violation_num_list")
 
 
 def backfill_missing_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ZIP of every raw record, looked up by its address where it has none."""
+    """The ZIP of every raw record, looked up by its address where it has none.
+
+    Cleaning drops records without a ZIP, and this can save them. ``zip_source`` is ``own``, ``lookup``,
+    ``ambiguous`` if the list contradicts itself, or ``unknown``.
+    """
     records = read_raw(spark, data_dir).select("source_seq", "address", "zip")
     return fill_zips(records, read_table(spark, data_dir, "address_zips")).drop("address")

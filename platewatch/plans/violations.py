@@ -187,41 +187,70 @@ def comment_terms(inspections: DataFrame, min_inspections: int = 5) -> DataFrame
 
 
 def violation_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a detail table with one row per cited violation, and return it."""
+    """Store a detail table with one row per cited violation, and return it.
+
+    ``item_no`` is the item's place in its inspection's list. Blank items have no row, and a part that an item lacks
+    is null.
+    """
     table = StoredTable(spark, work_folder(spark, "violation-items"))
     return table.replace(item_details(on_all_cores(read_published(spark, data_dir))))
 
 
 def violation_code_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary of violation codes, built from the text, with the time each title was in use."""
+    """The dictionary of violation codes, built from the text, with the time each title was in use.
+
+    One row per code and title. Codes have been given new meanings over the years, and this shows where counts by
+    code stop being comparable.
+    """
     return code_titles(read_published(spark, data_dir))
 
 
 def common_violations(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Violation codes ranked by how many inspections cite them."""
+    """Violation codes ranked by how many inspections cite them.
+
+    One row per code. ``citations`` also counts repeats within an inspection, and ``share`` is taken of all
+    inspections in the scope.
+    """
     return code_ranking(read_scoped(spark, data_dir, scope))
 
 
 def top_violations_by_facility(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The five most cited violation codes for each kind of facility."""
+    """The five most cited violation codes for each kind of facility.
+
+    An inspection counts once for a code however often it cites it, and the lower code wins a tie.
+    """
     return top_codes_by_facility(read_scoped(spark, data_dir, scope))
 
 
 def violation_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which violation codes are cited together, and how much more often than chance."""
+    """Which violation codes are cited together, and how much more often than chance.
+
+    One row per two codes that share an inspection. A ``lift`` of 1 is what independent codes would give.
+    """
     return code_pairs(read_published(spark, data_dir))
 
 
 def frequent_violation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of violation codes that are commonly cited together."""
+    """The combinations of violation codes that are commonly cited together.
+
+    One row per combination of any size that occurs in at least ten inspections and in 0.5% of those with codes.
+    """
     return frequent_code_sets(read_published(spark, data_dir))
 
 
 def repeat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations left uncorrected from one inspection of a license to the next."""
+    """Violations left uncorrected from one inspection of a license to the next.
+
+    One row per inspection that repeats a code of the visit before, with the codes that were repeated, new and
+    cleared.
+    """
     return repeats(read_published(spark, data_dir))
 
 
 def violation_comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which words in inspectors' comments go with failing."""
+    """Which words in inspectors' comments go with failing.
+
+    One row per word of three or more letters that at least five inspections use, with the fail rate of those
+    inspections.
+    """
     return comment_terms(on_all_cores(read_published(spark, data_dir)))

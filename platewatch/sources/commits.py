@@ -7,6 +7,7 @@ that started earlier finish on the data they began with. A folder has one writer
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -15,8 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from platewatch.sources.folders import HadoopFolder
+
 _LABEL = r"[A-Za-z0-9_-]+"
 _MARKER = re.compile(rf"([0-9]+)\.([0-9]+)\.([0-9a-f]+)\.({_LABEL})")
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, order=True)
@@ -34,15 +38,11 @@ class CommitFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._path(f"{self.root}/_commits")
-        self._files = self._markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._markers = HadoopFolder(spark, f"{self.root}/_commits")
 
     def history(self) -> list[Commit]:
         """Every commit ever made, oldest first."""
-        if not self._files.exists(self._markers):
-            return []
-        markers = (_MARKER.fullmatch(status.getPath().getName()) for status in self._files.listStatus(self._markers))
+        markers = map(_MARKER.fullmatch, self._markers.names())
         return sorted(
             Commit(int(number), int(replaces_from), label, f"{self.root}/{number}-{token}")
             for number, replaces_from, token, label in (marker.groups() for marker in markers if marker)
@@ -76,11 +76,12 @@ class CommitFolder:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, hyphens and underscores: {label!r}")
         number, token = self.next_number(), uuid.uuid4().hex[:12]
-        yield f"{self.root}/{number:08d}-{token}"
+        path = f"{self.root}/{number:08d}-{token}"
+        yield path
         if self.next_number() != number:
             raise RuntimeError(f"Another writer committed to {self.root} meanwhile; this write was not published")
-        marker = f"{number:08d}.{replaces_from or number}.{token}.{label}"
-        self._files.create(self._path(self._markers, marker), False).close()
+        self._markers.create_empty(f"{number:08d}.{replaces_from or number}.{token}.{label}")
+        _log.info("Published %s", path)
 
     @contextmanager
     def replace(self, label: str = "write") -> Iterator[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platewatch.schemas import SOURCE_COLUMNS, ddl
 from platewatch.sources.commits import CommitFolder
+from platewatch.sources.stored import StoredTable
 from platewatch.sources.workspace import checkpoint
 
 _PAGE_SCHEMA = (
@@ -30,12 +31,14 @@ class Landing:
     """JSON Lines files with one page per line, so that no file can hold half a page.
 
     A page's records keep their order and all their keys, also those that no job knows yet. Empty pages are kept
-    too, since they tell that a feed has ended.
+    too, since they tell that a feed has ended. The table ``status`` reports how the last download left each feed;
+    it is for people to read, and resuming relies on the pages alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = CommitFolder(spark, path)
+        self.status = StoredTable(spark, f"{self.folder.root}/status")
 
     def append(self, pages: DataFrame, page_size: int) -> None:
         """Add pages with a ``feed_id``, ``page_offset``, ``record_count`` and valid JSON ``body``: all or none."""

@@ -23,6 +23,7 @@ class StoredTable:
         self.folder = CommitFolder(spark, path)
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return bool(self.folder.history())
 
     def read(self) -> DataFrame:
@@ -33,7 +34,11 @@ class StoredTable:
         """Make ``rows``, which may be derived from this very table, its new content; return them from storage."""
         with self.folder.replace(label) as path:
             rows.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+            stored = self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+            if partition_by and not stored.inputFiles():
+                # Without rows there are no partitions, and no file from which a later reader could take the columns.
+                stored.write.mode("append").parquet(path)
+        return stored
 
 
 class TableSet:
@@ -143,6 +148,7 @@ class MergedTable:
         return self.spark.read.parquet(*self._layer_paths())
 
     def read(self) -> DataFrame:
+        """The table over all batches merged so far."""
         paths = self._layer_paths()
         rows = self.spark.read.parquet(*paths)
         return self.combine(rows) if len(paths) > 1 else rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -17,12 +19,19 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="platewatch-")
+        folder = _temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
+def _temporary_folder() -> str:
+    """A new local folder that lasts as long as this process."""
+    made = tempfile.mkdtemp(prefix="platewatch-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/platewatch/{purpose}-{uuid.uuid4().hex}"

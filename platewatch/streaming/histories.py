@@ -98,12 +98,18 @@ class Episodes(StreamingJob):
 
 
 def stream_open_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the published inspections as a stream, and return the licenses that have failed and not passed since."""
+    """Read the published inspections as a stream, and return the licenses that have failed and not passed since.
+
+    One row per such license. Visits count in the order in which they took place, not in which they arrived.
+    """
     job = OpenFailures(spark, output or work_folder(spark, "stream-open-failures"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))
 
 
 def stream_inspection_episodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the published inspections as a stream, and return each license's episodes of visits."""
+    """Read the published inspections as a stream, and return each license's episodes of visits.
+
+    One row per run of visits less than 30 days apart, such as a failure and its re-inspections.
+    """
     job = Episodes(spark, output or work_folder(spark, "stream-episodes"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))

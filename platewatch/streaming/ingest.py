@@ -114,18 +114,29 @@ class Publisher(StreamingJob):
 
 
 def stream_land_feed_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the recorded responses as a stream, and return each page's attempts and landed records."""
+    """Land the recorded responses as a stream, and return each page's attempts and landed records.
+
+    One row per page that was asked for. The usable response with the lowest id is the one landed, in whatever order
+    the responses arrive.
+    """
     job = PageLander(spark, output or work_folder(spark, "stream-landing"), RECORDED_PAGE_SIZE)
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
 def stream_dedupe_first_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the raw records as a stream, and return the table of first deliveries."""
+    """Read the raw records as a stream, and return the table of first deliveries.
+
+    One row per inspection. A copy is recognised however late it comes, and displaces the stored one if it is
+    earlier in source order.
+    """
     job = FirstDeliveries(spark, output or work_folder(spark, "stream-first-deliveries"))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))
 
 
 def stream_clean_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the raw records as a stream, and return the published table."""
+    """Clean the raw records as a stream, and return the published table.
+
+    After every batch the table is what the cleaning job would make of all records so far.
+    """
     job = Publisher(spark, output or work_folder(spark, "stream-published"), *cleaning_lookups(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))

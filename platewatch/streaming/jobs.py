@@ -25,12 +25,15 @@ class UpsertTable:
         self._versions = MergedTable(spark, path, lambda rows: keep_first(rows, keys, [F.desc("_batch_id")]))
 
     def has(self, batch_id: int) -> bool:
+        """Whether the batch was applied before."""
         return self._versions.has(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply a batch that has each key once. Rows of a higher batch id win."""
         self._versions.merge(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def read(self) -> DataFrame:
+        """The newest row of each key."""
         return self._versions.read().drop("_batch_id")
 
 

@@ -131,24 +131,37 @@ class WeeklyOutcomes(StreamingJob):
 
 
 def stream_fail_rate_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the published inspections as a stream, and return the fail-rate table of business names."""
+    """Read the published inspections as a stream, and return the fail-rate table of business names.
+
+    One row per name with at least five inspections in the dashboard's scope, with its rounded rate and latest date.
+    """
     job = LiveFailRates(spark, output or work_folder(spark, "stream-fail-rates"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))
 
 
 def stream_zip_result_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the published inspections as a stream, and return the map's yearly totals and pass percentages."""
+    """Read the published inspections as a stream, and return the map's yearly totals and pass percentages.
+
+    One row per year and padded ZIP that has a centroid. Only the exact result ``Pass`` counts as a pass.
+    """
     job = LiveZipMap(spark, output or work_folder(spark, "stream-map"), read_table(spark, data_dir, "zip_centroids"))
     return job.catch_up(stream_table(spark, data_dir, "published_inspections"))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the raw records as a stream, and return their daily fault counts."""
+    """Read the raw records as a stream, and return their daily fault counts.
+
+    One row per day of arrival. A record with several faults counts under each of them.
+    """
     job = FeedQuality(spark, output or work_folder(spark, "stream-quality"))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))
 
 
 def stream_weekly_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the raw records as a stream, and return the weekly counts of timely and late ones."""
+    """Read the raw records as a stream, and return the weekly counts of timely and late ones.
+
+    One row per week of inspection, from Monday. A record is late if it arrives more than 30 days after its
+    inspection; one without a valid date is ignored.
+    """
     job = WeeklyOutcomes(spark, output or work_folder(spark, "stream-weeks"))
     return job.catch_up(stream_table(spark, data_dir, "raw_inspections"))

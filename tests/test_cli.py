@@ -42,6 +42,8 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_pa
     assert set(STATED_QUERIES) <= set(ready_made_queries().values())
     main(["list"])
     assert "report_result_distribution" in capsys.readouterr().out
+    main(["describe", "report_result_distribution"])
+    assert "percentages add up to 100" in " ".join(capsys.readouterr().out.split())
     main(["query", "report_result_distribution", "--data", sample_dir, "--output", f"{tmp_path}/answer"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), run_duckdb(sample_dir, RESULT_DISTRIBUTION))
 

@@ -103,6 +103,7 @@ def test_passing_faults_are_retried_and_lasting_ones_reported(spark, tmp_path, l
     assert tuples(download(endpoint.source(spark), landing, 10)) == [(1, 10, 10, "failed_page")]
     assert endpoint.offsets() == [0, 0, 0, 10, 10, 10, 20]
     assert "1 of 1 feeds ended on a failed page" in caplog.text
+    assert tuples(landing.status.read(), "feed_id", "state") == [(1, "failed_page")]
     download(endpoint.source(spark), landing, 10)
     assert_holds_the_first(landing, 25)
 
@@ -159,5 +160,5 @@ def test_a_refresh_that_fails_keeps_the_table_and_the_next_one_replaces_it(spark
 
     refresh(source, *lookups, output, 10)
     assert_same_rows(table.read(), run_duckdb(awkward_dir, REFRESHED_INSPECTIONS))
-    assert set(tuples(StoredTable(spark, f"{output}/feeds").read(), "added")) == {(0,)}
+    assert set(tuples(Landing(spark, f"{output}/landing").status.read(), "added")) == {(0,)}
     assert set(tuples(StoredTable(spark, f"{output}/quarantine").read(), "reason")) == {("length_dba_name",)}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch.sources.commits import CommitFolder
+from platewatch.sources.folders import HadoopFolder
 from platewatch.sources.stored import MergedTable, StoredTable, TableSet, YearlyTable
 from platewatch.sources.workspace import shared_folder
 from tests.support import frame, published, tuples
@@ -44,6 +45,20 @@ def test_a_table_that_was_never_published_cannot_be_read(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_a_partitioned_table_without_rows_keeps_its_columns(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(frame(spark, "id int, reason string", []), partition_by=["reason"])
+    assert (table.read().dtypes, table.read().count()) == ([("id", "int"), ("reason", "string")], 0)
+
+
+def test_a_folder_is_listed_whatever_its_path_holds(spark, tmp_path):
+    folder = HadoopFolder(spark, f"{tmp_path}/a, b/食堂 100%")
+    assert folder.names() == HadoopFolder(spark, str(tmp_path)).names() == []
+    for name in ("1.x", "2,y"):
+        folder.create_empty(name)
+    assert sorted(folder.names()) == ["1.x", "2,y"]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Another writer"), CommitFolder(spark, str(tmp_path)).replace():
         StoredTable(spark, str(tmp_path)).replace(spark.range(1))
