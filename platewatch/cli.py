@@ -31,6 +31,10 @@ def _published_table(options: ArgumentParser) -> None:
     options.add_argument("--table", help="a table published by load or refresh, instead of the data folder's")
 
 
+def _catalog_view(options: ArgumentParser) -> None:
+    options.add_argument("--view", help="a catalog view to point at the new version of the table")
+
+
 def _feeds(options: ArgumentParser) -> None:
     options.add_argument("--url", action="append", help="a live endpoint; repeat it in a fixed order for several")
     options.add_argument("--page-size", type=int, help=f"records per request ({commands.LIVE_PAGE_SIZE} if live)")
@@ -99,8 +103,8 @@ def _stream(options: ArgumentParser) -> None:
 _COMMANDS = {
     "extract": (commands.extract_feeds, [_job_output, _feeds, _extract]),
     "clean": (commands.clean_records, [_job_output, _cleaning_rules, _clean]),
-    "load": (commands.load_csv, [_job_output, _load]),
-    "refresh": (commands.refresh_table, [_job_output, _feeds, _cleaning_rules, _refresh]),
+    "load": (commands.load_csv, [_job_output, _catalog_view, _load]),
+    "refresh": (commands.refresh_table, [_job_output, _catalog_view, _feeds, _cleaning_rules, _refresh]),
     "copy": (commands.copy_to_database, [_published_table, _copy]),
     "dashboard": (commands.store_dashboard, [_job_output, _published_table, _dashboard]),
     "sql": (commands.run_statement, [_result_output, _published_table, _sql]),

@@ -69,6 +69,8 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
         merge_inspections(table, loaded)
     else:
         loaded = load(records, table, quarantine)
+    if args.view:
+        table.expose_as(args.view)
     print(f"Loaded {loaded.count()} inspections and rejected {quarantine.read().count()}")
 
 
@@ -77,7 +79,7 @@ def refresh_table(spark: SparkSession, args: Namespace) -> None:
     if args.geocode and GEOCODER_URL_VARIABLE not in os.environ:
         raise SystemExit(f"--geocode needs the service's URL, with {{query}} in it, in {GEOCODER_URL_VARIABLE}")
     source, page_size = _page_source(spark, args)
-    table = refresh(
+    inspections = refresh(
         source,
         *cleaning_lookups(spark, args.data),
         args.output,
@@ -89,7 +91,9 @@ def refresh_table(spark: SparkSession, args: Namespace) -> None:
         geocoder=GeoJsonGeocoder(os.environ[GEOCODER_URL_VARIABLE]) if args.geocode else None,
         geocoder_policy=_policy(args),
     )
-    print(f"Published {table.count()} inspections")
+    if args.view:
+        StoredTable(spark, f"{args.output}/inspections").expose_as(args.view)
+    print(f"Published {inspections.count()} inspections")
 
 
 def copy_to_database(spark: SparkSession, args: Namespace) -> None:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.lookups import fits_broadcast, salted_join
-from platewatch.sources.workspace import checkpoint
+from platewatch.sources.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,14 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     draws the lowest hash, which shrinks the graph by a constant factor whatever its shape. Chains of any length
     therefore take a logarithmic number of steps, and a hub is never gathered in one task.
     """
-    links = checkpoint(_simplified(edges))
+    links = materialize(_simplified(edges))
     steps: list[tuple[DataFrame, bool]] = []
     small = False
     while not links.isEmpty():
-        merges = checkpoint(_merges(links, seed=len(steps)))
+        merges = checkpoint(_merges(links, step=len(steps)))
         small = small or fits_broadcast(merges)
         steps.append((merges, small))
-        links = checkpoint(_simplified(_relabel(_relabel(links, "a", merges, small), "b", merges, small)))
+        links = materialize(_simplified(_relabel(_relabel(links, "a", merges, small), "b", merges, small)))
     if not steps:
         return links.toDF("node", "component")
 
@@ -38,14 +38,18 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest draw among itself and its neighbours."""
+def _merges(links: DataFrame, step: int) -> DataFrame:
+    """For each node, the neighbour with the lowest draw.
 
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+    In even steps a node stays itself if its own draw is lower still, which finishes small components. In odd steps
+    it may not, so that all spokes of a hub fall together at once.
+    """
+    ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    seed = F.lit(step)
+    lowest = F.min_by("neighbour", F.xxhash64(seed, "neighbour"))
+    if step % 2 == 0:
+        lowest = F.when(F.xxhash64(seed, "node") < F.xxhash64(seed, lowest), F.col("node")).otherwise(lowest)
+    return ends.groupBy("node").agg(lowest.alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, small: bool) -> DataFrame:

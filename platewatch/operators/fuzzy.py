@@ -36,8 +36,10 @@ def with_best_match(texts: DataFrame, vocabulary: DataFrame, threshold: float =
     case-folded ``entry``, a ``preference`` of which the lowest wins a tie, and any further columns to return.
     """
     probed = F.when(F.col("text") != "", F.slice(grams("text", threshold), 1, probe_length("text", threshold)))
-    probes = texts.withColumn("_text_print", fingerprint("text")).withColumn(
-        "_gram", F.explode_outer(F.array_distinct(probed))
+    probes = (
+        _spread(texts, "text")
+        .withColumn("_text_print", fingerprint("text"))
+        .withColumn("_gram", F.explode_outer(F.array_distinct(probed)))
     )
     index = vocabulary.select(F.struct("*").alias("_match"), fingerprint("entry").alias("_entry_print")).withColumn(
         "_gram", F.explode(F.array_distinct(grams("_match.entry", threshold)))
@@ -66,15 +68,13 @@ def similar_pairs(
     common, two similar texts must share one of their first few. Texts that do are then sifted by ever costlier
     checks, none of which can reject a similar pair.
     """
-    # These steps cost far more than their bytes suggest, so the number of tasks is not left to adapt to those.
-    tasks = shuffle_partitions(texts.sparkSession)
     carried = ["text", *(name for name in texts.columns if name not in (*keys, "text"))]
     texts = checkpoint(texts)
     rivalled = texts.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    rivals = join_summary(texts, rivalled, keys).repartition(tasks, *keys, "text")
+    rivals = _spread(join_summary(texts, rivalled, keys), *keys, "text")
     probes = _rarest_grams(rivals, threshold).withColumn("_row", F.struct(*carried)).drop(*carried)
 
-    pairs = _candidate_pairs(checkpoint(probes), keys, threshold, tile_texts).repartition(tasks, "_row_a", "_row_b")
+    pairs = _spread(_candidate_pairs(checkpoint(probes), keys, threshold, tile_texts), "_row_a", "_row_b")
     ends = {"a": F.least("_row_a", "_row_b"), "b": F.greatest("_row_a", "_row_b")}
     ordered = pairs.select(*keys, *(row[name].alias(f"{name}_{end}") for name in carried for end, row in ends.items()))
     # As a plain filter this check would be pushed into the join, and run for every gram that a pair shares.
@@ -83,6 +83,11 @@ def similar_pairs(
     return scored.where(F.col("score") >= threshold)
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out to all tasks. Spark sizes tasks by bytes, and comparing texts costs far more than those."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _rarest_grams(texts: DataFrame, threshold: float) -> DataFrame:
     """One row per text and ``_gram`` to look up, with the text's fingerprint and its ``_earlier`` such grams."""
 
@@ -117,12 +122,13 @@ def _candidate_pairs(probes: DataFrame, keys: Sequence[str], threshold: float, t
     own_tile, meeting = F.pmod(F.xxhash64("_row"), "_tiles"), [*holders, "_tile_a", "_tile_b"]
 
     def side(this: str, other: str, other_tiles: Column) -> DataFrame:
-        return tiled.select(
+        copies = tiled.select(
             *holders,
             *(F.col(name).alias(f"{name}_{this}") for name in ("_row", "_print", "_earlier")),
             own_tile.alias(f"_tile_{this}"),
             F.explode(other_tiles).alias(f"_tile_{other}"),
-        ).repartition(shuffle_partitions(probes.sparkSession), *meeting)
+        )
+        return _spread(copies, *meeting)
 
     lower = side("a", "b", F.sequence(own_tile, F.col("_tiles") - 1))
     higher = side("b", "a", F.sequence(F.lit(0), own_tile))

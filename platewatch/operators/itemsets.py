@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.lookups import join_lookup
-from platewatch.sources.workspace import checkpoint
+from platewatch.sources.workspace import materialize
 
 
 def items_after(items: str, index: str) -> Column:
@@ -31,7 +31,7 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
             "items", F.array_append("items", F.col("item"))
         )
         counts = extended.groupBy("items").agg(F.sum("count").alias("count"))
-        found.append(checkpoint(counts.where(F.col("count") >= min_count)))
+        found.append(materialize(counts.where(F.col("count") >= min_count)))
         if found[-1].isEmpty():
             return reduce(DataFrame.unionByName, found)
         survivors = join_lookup(extended, found[-1].select("items"), ["items"], "inner")

@@ -16,6 +16,7 @@ from platewatch.operators.dedupe import keep_first, keep_first_with, mark_later_
 from platewatch.operators.enrichment import fill_coordinates
 from platewatch.operators.evaluation import with_computed_once
 from platewatch.operators.fuzzy import DEFAULT_THRESHOLD
+from platewatch.operators.lookups import join_findings
 from platewatch.operators.profiling import column_profile, value_counts
 from platewatch.plans.standardize import (
     city_counts,
@@ -26,7 +27,7 @@ from platewatch.plans.standardize import (
 )
 from platewatch.schemas import KEY, PUBLISHED_COLUMNS, SOURCE_FIELDS
 from platewatch.sources.csv_files import export_csv
-from platewatch.sources.stored import StoredTable, TableSet
+from platewatch.sources.stored import StoredTable, TableSet, grouped_for_writing
 from platewatch.sources.tables import read_raw, read_table
 from platewatch.sources.workspace import work_folder
 
@@ -124,13 +125,13 @@ def run_cleaning(
     return cleaned
 
 
-def with_drop_reason(raw: DataFrame, vocabulary: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Add to each raw record the first ``reason`` for which cleaning drops it, or null."""
+def drop_reasons(raw: DataFrame, vocabulary: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The ``source_seq`` of each raw record that cleaning drops, with the first ``reason`` to do so."""
     delivered_id = F.when(F.isnotnull("inspection_type"), parse_integer(KEY))
     marked = mark_later_copies(raw.withColumn("_id", delivered_id), F.col("_id"), "source_seq")
     matched = with_standard_city(marked, match_cities(raw, vocabulary, rules.city_threshold), SOURCE_ORDER)
     judged = with_computed_once(matched, "reason", first_label(_all_drop_conditions(rules)))
-    return judged.select(*raw.columns, "reason")
+    return judged.where(F.isnotnull("reason")).select("source_seq", "reason")
 
 
 def _all_drop_conditions(rules: CleaningRules) -> dict[str, Column]:
@@ -163,8 +164,9 @@ def run_quarantine(
 ) -> DataFrame:
     """Store the dropped ``records`` whole under ``output``, split by reason, beside the ``funnel`` of the rules."""
     spark = raw.sparkSession
-    dropped = with_drop_reason(raw, vocabulary, rules).where(F.isnotnull("reason")).hint("rebalance", "reason")
-    stored = StoredTable(spark, f"{output}/records").replace(dropped, partition_by=["reason"])
+    dropped = join_findings(raw, drop_reasons(raw, vocabulary, rules), "source_seq")
+    grouped = grouped_for_writing(dropped, "reason", "source_seq")
+    stored = StoredTable(spark, f"{output}/records").replace(grouped, partition_by=["reason"])
     StoredTable(spark, f"{output}/funnel").replace(rule_funnel(stored, raw.count()))
     return stored
 
@@ -231,7 +233,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, rules: CleaningRules = C
     One row per rule, in the order in which they apply. A sudden rise at one rule points to a change at the source.
     """
     raw = read_raw(spark, data_dir)
-    return rule_funnel(with_drop_reason(raw, read_table(spark, data_dir, "city_vocabulary"), rules), raw.count())
+    return rule_funnel(drop_reasons(raw, read_table(spark, data_dir, "city_vocabulary"), rules), raw.count())
 
 
 def recoverable_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:

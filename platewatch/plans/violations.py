@@ -123,14 +123,18 @@ def code_pairs(inspections: DataFrame) -> DataFrame:
     """
     coded = with_computed_once(inspections, "codes", code_set())
     cited = coded.select("codes", F.posexplode("codes").alias("index", "code_a"))
-    singles = checkpoint(
-        cited.groupBy("code_a").agg(F.count("*").alias("with_a"), F.count_if(F.col("index") == 0).alias("leading"))
+    # Each code is also paired with itself, which counts it alone in the same scan.
+    partners = F.array_prepend(items_after("codes", "index"), F.col("code_a"))
+    counts = checkpoint(
+        cited.withColumn("code_b", F.explode(partners))
+        .groupBy("code_a", "code_b")
+        .agg(F.count("*").alias("together"), F.count_if(F.col("index") == 0).alias("leading"))
     )
+    pairs = counts.where(F.col("code_a") < F.col("code_b"))
+    singles = counts.where(F.col("code_a") == F.col("code_b")).withColumnRenamed("together", "with_a")
     # Every inspection with codes has exactly one lowest code.
     sets = singles.agg(F.sum("leading")).scalar()
-    pairs = cited.select("code_a", F.explode(items_after("codes", "index")).alias("code_b"))
-    counts = checkpoint(pairs.groupBy("code_a", "code_b").agg(F.count("*").alias("together")))
-    with_a = join_lookup(counts, singles.select("code_a", "with_a"), ["code_a"])
+    with_a = join_lookup(pairs, singles.select("code_a", "with_a"), ["code_a"])
     with_both = join_lookup(with_a, singles.select("code_a", "with_a").toDF("code_b", "with_b"), ["code_b"])
     lift = F.col("together").cast("double") * sets / (F.col("with_a").cast("double") * F.col("with_b"))
     return with_both.select("code_a", "code_b", "together", "with_a", "with_b", lift.alias("lift"))

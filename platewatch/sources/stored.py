@@ -11,9 +11,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.schemas import PUBLISHED_COLUMNS, ddl
+from platewatch.schemas import KEY, PUBLISHED_COLUMNS, ddl
 from platewatch.sources.commits import CommitFolder
 
+_LANES_PER_PARTITION = 16
+
+
+def grouped_for_writing(rows: DataFrame, partition: str, row_key: str) -> DataFrame:
+    """Arrange rows for a partitioned write, so that it leaves few files and no partition has a single writer.
+
+    Each partition is dealt into lanes by a unique ``row_key``. Spark then merges small lanes and splits large ones.
+    """
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(row_key), F.lit(_LANES_PER_PARTITION)))
+    return laned.hint("rebalance", partition, "_lane").drop("_lane")
+
 
 class StoredTable:
     """A table that is replaced as a whole."""
@@ -40,6 +51,11 @@ class StoredTable:
                 stored.write.mode("append").parquet(path)
         return stored
 
+    def expose_as(self, view: str) -> None:
+        """Point a view in the session's catalog at the current version, to give SQL users a name that stays."""
+        files = self.folder.current().replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+
 
 class TableSet:
     """Named tables that are replaced together, so that a reader never mixes two runs."""
@@ -104,9 +120,8 @@ class YearlyTable:
 
     @staticmethod
     def _write(inspections: DataFrame, path: str) -> None:
-        # Rebalancing gives a small year one file and spreads a large one over as many tasks as it needs.
-        rows = inspections.select(*PUBLISHED_COLUMNS, inspection_year().alias("year")).hint("rebalance", "year")
-        rows.write.partitionBy("year").parquet(path)
+        rows = inspections.select(*PUBLISHED_COLUMNS, inspection_year().alias("year"))
+        grouped_for_writing(rows, "year", KEY).write.partitionBy("year").parquet(path)
 
 
 class MergedTable:

@@ -44,7 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table. Suits wide rows of which later steps read a few columns."""
+    """Compute the rows once into a Parquet table. Suits wide rows of which later steps read a few columns.
+
+    It is also the way to cut a loop of joins. A checkpoint keeps Spark's size estimate, which each join multiplies,
+    until after a dozen turns that number is too long to compute with. A table has its real size.
+    """
     spark = rows.sparkSession
     path = work_folder(spark, "table")
     rows.write.parquet(path)

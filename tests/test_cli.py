@@ -31,7 +31,8 @@ def test_the_stages_can_be_run_one_after_another(spark, sample_dir, tmp_path, ca
 
 
 def test_a_refreshed_table_can_be_queried_with_sql(spark, sample_dir, tmp_path):
-    main(["refresh", "--data", sample_dir, "--output", str(tmp_path)])
+    main(["refresh", "--data", sample_dir, "--output", str(tmp_path), "--view", "refreshed"])
+    assert_same_rows(spark.table("refreshed"), run_duckdb(sample_dir, REFRESHED_INSPECTIONS))
     statement = ["sql", "SELECT inspection_id FROM inspections WHERE results = :result", "--bind", "result", "Fail"]
     main([*statement, "--table", f"{tmp_path}/inspections", "--output", f"{tmp_path}/answer"])
     expected = run_duckdb(sample_dir, f"SELECT inspection_id FROM ({REFRESHED_INSPECTIONS}) WHERE results = 'Fail'")
@@ -51,7 +52,10 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_pa
 def test_a_merging_load_keeps_other_inspections_and_can_be_copied_to_a_database(spark, tmp_path):
     batches = [published(spark, {}, {}), published(spark, {"inspection_id": 2, "results": "Fail"})]
     for batch in batches:
-        main(["load", "--merge", "--csv", export_csv(batch, f"{tmp_path}/csv"), "--output", str(tmp_path)])
+        files = export_csv(batch, f"{tmp_path}/csv")
+        main(["load", "--merge", "--csv", files, "--output", str(tmp_path), "--view", "merged"])
+    assert tuples(spark.table("merged"), "inspection_id", "results") == [(1, "Pass"), (2, "Fail")]
+
     url = configured_database(spark)
     main(["copy", "--table", f"{tmp_path}/inspections", "--jdbc-url", url, "--into", "served", "--connections", "1"])
     assert tuples(DatabaseTable(spark, url, "served").read(), "inspection_id", "results") == [(1, "Pass"), (2, "Fail")]

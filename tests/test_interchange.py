@@ -12,7 +12,7 @@ import pytest
 
 from platewatch.plans.interchange import SCOPED_INSPECTIONS, run_sql
 from platewatch.schemas import PUBLISHED_COLUMNS
-from platewatch.sources.csv_files import export_csv, read_csv
+from platewatch.sources.csv_files import export_csv, read_csv, read_csv_records
 from platewatch.sources.database import DatabaseTable, configured_database
 from platewatch.sources.json_arrays import CorruptFileError, read_json_arrays, write_json_arrays
 from tests.support import assert_same_rows, frame, published, session_with, tuples
@@ -70,6 +70,23 @@ def test_list_text_that_does_not_parse_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path), {"id": "int", "codes": "array<int>"}).collect()
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    values = {**dict.fromkeys(reversed(PUBLISHED_COLUMNS), ""), "inspection_id": "7", "zip": "69401", "remark": "extra"}
+    (tmp_path / "rows.csv").write_text(f"{','.join(values)}\n{','.join(values.values())}\n")
+    assert read_csv(spark, str(tmp_path)).columns == list(PUBLISHED_COLUMNS)
+    assert tuples(read_csv(spark, str(tmp_path)), "inspection_id", "zip") == [(7, "69401")]
+    assert tuples(read_csv_records(spark, str(tmp_path)), "inspection_id", "well_formed") == [("7", True)]
+
+
+def test_missing_columns_and_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("id,zip\n1,69401\n")
+    (tmp_path / "two.csv").write_text("zip,id\n69402,2\n")
+    with pytest.raises(ValueError, match="lack the columns risk"):
+        read_csv(spark, str(tmp_path), {"id": "int", "risk": "string"})
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), {"id": "int", "zip": "string"}).collect()
+
+
 def test_an_interrupted_append_is_completed_without_doubling_rows(spark):
     rows = published(spark, *({"dba_name": ["", None, "x" * 40_000][number % 3]} for number in range(30)))
     table = DatabaseTable(spark, configured_database(spark), connections=2)

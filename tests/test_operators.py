@@ -144,6 +144,11 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(any_scale):
     assert all(group.component in group.nodes for group in groups)
 
 
+def test_a_chain_that_takes_many_steps_stays_cheap_to_plan(spark):
+    chain = spark.range(30_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert [row["count"] for row in connected_components(chain).groupBy("component").count().collect()] == [30_001]
+
+
 def test_frequent_sets_equal_counting_all_subsets(any_scale):
     random = Random(9)
     baskets = [(sorted(random.sample(range(9), random.randint(1, 7))), random.randint(1, 3)) for _ in range(120)]

@@ -13,7 +13,7 @@ from platewatch.sources.commits import CommitFolder
 from platewatch.sources.folders import HadoopFolder
 from platewatch.sources.stored import MergedTable, StoredTable, TableSet, YearlyTable
 from platewatch.sources.workspace import shared_folder
-from tests.support import frame, published, tuples
+from tests.support import frame, published, session_with, tuples
 
 
 def failing_rows(spark):
@@ -90,6 +90,12 @@ def test_one_year_is_replaced_without_touching_the_others(spark, tmp_path):
     assert {path: path.stat().st_mtime_ns for path in files} == files
 
 
+def test_a_busy_year_is_written_by_several_tasks(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    YearlyTable(session, str(tmp_path)).replace(published(session, *[{}] * 200))
+    assert len(list(tmp_path.glob("*/year=2020/*.parquet"))) >= 4
+
+
 def test_a_date_scope_does_not_open_earlier_years(spark, tmp_path):
     table = YearlyTable(spark, str(tmp_path))
     days = [date(year, 5, day) for year in (2022, 2023) for day in (1, 2)]
