@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Sequence
 from datetime import date
 
@@ -40,7 +40,7 @@ def _feeds(options: ArgumentParser) -> None:
     options.add_argument("--page-size", type=int, help=f"records per request ({commands.LIVE_PAGE_SIZE} if live)")
     options.add_argument("--rate", type=float, default=RequestPolicy.requests_per_second, help="requests per second")
     options.add_argument("--fresh-start", action="store_true", help="set the landed pages aside first")
-    options.add_argument("--reopen", action="store_true", help="ask finished feeds for new records")
+    options.add_argument("--reopen", action=BooleanOptionalAction, help="ask finished feeds again (default: if live)")
 
 
 def _cleaning_rules(options: ArgumentParser) -> None:
@@ -48,6 +48,11 @@ def _cleaning_rules(options: ArgumentParser) -> None:
     options.add_argument("--city-threshold", type=float, default=CleaningRules.city_threshold, help="up to 100")
 
 
+def _scope(options: ArgumentParser) -> None:
+    options.add_argument("--after", type=date.fromisoformat, help=f"count later days only (default: {Scope.after})")
+    options.add_argument("--zip", help="count one ZIP only, written as it is stored")
+
+
 def _extract(options: ArgumentParser) -> None:
     options.add_argument("--max-records", type=int, help="stop a feed once it has landed this many")
 
@@ -78,8 +83,6 @@ def _copy(options: ArgumentParser) -> None:
 
 
 def _dashboard(options: ArgumentParser) -> None:
-    options.add_argument("--after", type=date.fromisoformat, default=Scope.after, help="the day before the scope")
-    options.add_argument("--zip", default=Scope.zip, help="one ZIP as it is stored")
     options.add_argument("--outcomes", nargs="*", default=OUTCOMES, help="the results that the yearly chart counts")
     options.add_argument("--min-inspections", type=int, default=MIN_INSPECTIONS, help="the fewest to be ranked")
     options.add_argument("--top-types", type=int, default=TOP_TYPES, help="inspection types to list, from 3 to 20")
@@ -106,9 +109,9 @@ _COMMANDS = {
     "load": (commands.load_csv, [_job_output, _catalog_view, _load]),
     "refresh": (commands.refresh_table, [_job_output, _catalog_view, _feeds, _cleaning_rules, _refresh]),
     "copy": (commands.copy_to_database, [_published_table, _copy]),
-    "dashboard": (commands.store_dashboard, [_job_output, _published_table, _dashboard]),
+    "dashboard": (commands.store_dashboard, [_job_output, _published_table, _scope, _dashboard]),
     "sql": (commands.run_statement, [_result_output, _published_table, _sql]),
-    "query": (commands.run_query, [_result_output, _query]),
+    "query": (commands.run_query, [_result_output, _scope, _query]),
     "stream": (commands.advance_stream, [_job_output, _stream]),
 }
 

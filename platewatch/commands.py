@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from argparse import Namespace
 
@@ -41,7 +42,7 @@ def extract_feeds(spark: SparkSession, args: Namespace) -> None:
     source, page_size = _page_source(spark, args)
     landing = Landing(spark, args.output)
     feeds = download(
-        source, landing, page_size, max_records=args.max_records, fresh_start=args.fresh_start, reopen=args.reopen
+        source, landing, page_size, max_records=args.max_records, fresh_start=args.fresh_start, reopen=_reopen(args)
     )
     feeds.show()
 
@@ -86,7 +87,7 @@ def refresh_table(spark: SparkSession, args: Namespace) -> None:
         page_size,
         _rules(args),
         fresh_start=args.fresh_start,
-        reopen=args.reopen,
+        reopen=_reopen(args),
         require_complete=args.require_complete,
         geocoder=GeoJsonGeocoder(os.environ[GEOCODER_URL_VARIABLE]) if args.geocode else None,
         geocoder_policy=_policy(args),
@@ -112,7 +113,7 @@ def store_dashboard(spark: SparkSession, args: Namespace) -> None:
         _inspections(spark, args),
         read_table(spark, args.data, "zip_centroids"),
         args.output,
-        Scope(args.after, args.zip),
+        _scope(args),
         outcomes=args.outcomes,
         min_inspections=args.min_inspections,
         top_types=args.top_types,
@@ -127,7 +128,12 @@ def run_statement(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over the data folder."""
-    _deliver(ready_made_queries()[args.name](spark, args.data), args.output)
+    query = ready_made_queries()[args.name]
+    scope = inspect.signature(query).parameters.get("scope")
+    if not scope and (args.after or args.zip):
+        raise SystemExit(f"{args.name} covers its whole input, and takes neither --after nor --zip")
+    settings = {"scope": _scope(args, scope.default)} if scope else {}
+    _deliver(query(spark, args.data, **settings), args.output)
 
 
 def advance_stream(spark: SparkSession, args: Namespace) -> None:
@@ -142,6 +148,15 @@ def _page_source(spark: SparkSession, args: Namespace) -> tuple[PageSource, int]
     return HttpPages(endpoints, _policy(args)), args.page_size or LIVE_PAGE_SIZE
 
 
+def _reopen(args: Namespace) -> bool:
+    """A live feed may have grown since it was finished; a recording cannot."""
+    return bool(args.url) if args.reopen is None else args.reopen
+
+
+def _scope(args: Namespace, default: Scope = Scope()) -> Scope:
+    return Scope(args.after or default.after, args.zip or default.zip)
+
+
 def _policy(args: Namespace) -> RequestPolicy:
     return RequestPolicy(requests_per_second=args.rate)
 

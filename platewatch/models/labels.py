@@ -16,7 +16,7 @@ from platewatch.functions.violations import item_code, item_comment
 from platewatch.operators.lookups import join_lookup
 from platewatch.plans.violations import listed_items
 from platewatch.schemas import KEY
-from platewatch.sources.tables import read_published, read_raw
+from platewatch.sources.tables import on_all_cores, read_published, read_raw
 from platewatch.sources.workspace import checkpoint
 
 TRAINING_CUTOFF = date(2023, 1, 1)
@@ -110,4 +110,4 @@ def predict_violation_code(spark: SparkSession, data_dir: str) -> DataFrame:
     The model learns from the comments of inspections before 2023. Later items with a code are returned too, with
     their ``known_code``, to show its accuracy.
     """
-    return suggest_violation_codes(read_published(spark, data_dir))
+    return suggest_violation_codes(on_all_cores(read_published(spark, data_dir)))

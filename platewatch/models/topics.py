@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platewatch.plans.violations import comment_words
 from platewatch.schemas import KEY
-from platewatch.sources.tables import read_published
+from platewatch.sources.tables import on_all_cores, read_published
 from platewatch.sources.workspace import materialize
 
 _SCHEMA = f"{KEY} bigint, topic int, weight double, topic_words array<string>"
@@ -31,10 +31,7 @@ def comment_topics(
     """
     spark = inspections.sparkSession
     worded = inspections.select(KEY, comment_words().alias("words"))
-    # Inference costs far more per row than reading, so even a table of one file is spread over all cores.
     documents = materialize(worded).where(F.size("words") > 0)
-    if len(documents.inputFiles()) < spark.sparkContext.defaultParallelism:
-        documents = documents.repartition(spark.sparkContext.defaultParallelism, KEY)
     document_count = documents.count()
 
     usage = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
@@ -63,4 +60,4 @@ def violation_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per commented inspection and theme, with the theme's weight in that inspection.
     """
-    return comment_topics(read_published(spark, data_dir))
+    return comment_topics(on_all_cores(read_published(spark, data_dir)))

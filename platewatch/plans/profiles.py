@@ -16,7 +16,7 @@ from platewatch.operators.lookups import join_summary
 from platewatch.operators.profiling import column_profile, first_rows, value_counts
 from platewatch.operators.ranking import score_ranks
 from platewatch.schemas import KEY, SOURCE_FIELDS
-from platewatch.sources.tables import read_published, read_raw, read_table
+from platewatch.sources.tables import on_all_cores, read_published, read_raw, read_table
 from platewatch.sources.workspace import checkpoint
 
 # The kinds of JSON value other than numbers, by the character that their text starts with.
@@ -120,7 +120,7 @@ def profile_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per key in any good response, with the kinds of JSON value it came as. ``kept`` is false for the keys
     that cleaning ignores.
     """
-    return feed_fields(read_table(spark, data_dir, "feed_pages"))
+    return feed_fields(on_all_cores(read_table(spark, data_dir, "feed_pages")))
 
 
 def preview_first_records(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -19,6 +19,10 @@ class RequestPolicy:
     attempts: int = 4
     backoff_seconds: float = 0.5
 
+    def __post_init__(self) -> None:
+        if min(self.tasks, self.requests_per_second, self.attempts) <= 0:
+            raise ValueError(f"The tasks, rate and attempts must all be positive: {self}")
+
 
 class Pacer:
     """Keeps one task to its share of the policy's rate."""

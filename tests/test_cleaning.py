@@ -43,7 +43,7 @@ def test_junk_becomes_null_but_only_missing_values_drop_a_record(spark, lookups)
 
 
 def test_the_threshold_is_inclusive_and_ties_go_to_the_earlier_city(spark, lookups):
-    cities = ["QUARM", "oxel gale", " VELMROA ", "VELMORAVELMORA", ""]
+    cities = ["QUARM", "oxel gale", " VELMROA\u00a0", "VELMORAVELMORA", ""]
     cleaned = clean(raw(spark, *({"city": city} for city in cities)), *lookups)
     assert tuples(cleaned, "inspection_id", "city") == [(1, "Quarn"), (2, "Oxel Vale"), (3, "Velmora")]
 

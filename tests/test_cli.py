@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from platewatch.catalog import ready_made_queries
@@ -14,7 +16,16 @@ from platewatch.sources.database import DatabaseTable, configured_database
 from platewatch.sources.stored import StoredTable
 from platewatch.streaming.ingest import FirstDeliveries
 from tests.stated_queries import STATED_QUERIES
-from tests.support import assert_same_rows, published, raw, raw_rows, run_duckdb, tuples, write_data_folder
+from tests.support import (
+    assert_same_rows,
+    published,
+    published_rows,
+    raw,
+    raw_rows,
+    run_duckdb,
+    tuples,
+    write_data_folder,
+)
 
 
 def test_the_stages_can_be_run_one_after_another(spark, sample_dir, tmp_path, capsys):
@@ -49,6 +60,15 @@ def test_ready_made_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_pa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), run_duckdb(sample_dir, RESULT_DISTRIBUTION))
 
 
+def test_a_query_takes_a_scope_only_if_it_has_one(spark, tmp_path):
+    rows = published_rows([{}, {"zip": "9914"}, {"zip": "9914", "inspection_date": date(2015, 1, 1)}])
+    options = ["--data", write_data_folder(tmp_path, {"published_inspections": rows}), "--after", "2016-01-01"]
+    main(["query", "report_inspections_by_year", *options, "--zip", "9914", "--output", f"{tmp_path}/answer"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [(2020, 1)]
+    with pytest.raises(SystemExit, match="takes neither"):
+        main(["query", "zip_filter_options", *options])
+
+
 def test_a_merging_load_keeps_other_inspections_and_can_be_copied_to_a_database(spark, tmp_path):
     batches = [published(spark, {}, {}), published(spark, {"inspection_id": 2, "results": "Fail"})]
     for batch in batches:

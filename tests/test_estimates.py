@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from platewatch.functions import duckdb_sql as sql
-from platewatch.plans import estimates
-from platewatch.plans.licenses_sql import HISTORY, VISITS
+from platewatch.plans import estimates, estimates_sql
 from tests.support import run_duckdb
 
 
@@ -30,20 +28,13 @@ def test_column_cardinalities(spark, data_dir):
 
 
 def test_distinct_licenses_count_once_in_wider_totals(spark, data_dir):
-    groups = exact(
-        data_dir,
-        f"""
-        SELECT zip, year(inspection_date) AS year, count(*), count(DISTINCT license_) FROM published_inspections
-        WHERE {sql.IN_SCOPE} AND zip IS NOT NULL AND license_ IS NOT NULL GROUP BY CUBE (zip, year) HAVING count(*) > 0
-        """,
-    )
+    groups = exact(data_dir, estimates_sql.EXACT_LICENSE_TOTALS)
     estimated = {row[:2]: row[2:] for row in estimates.approx_distinct_licenses(spark, data_dir).collect()}
     assert estimated == {row[:2]: (row[2], pytest.approx(row[3], rel=0.05)) for row in groups}
 
 
 def test_frequent_businesses(spark, data_dir):
-    names = f"SELECT {sql.BUSINESS_NAME} AS name, count(*) FROM raw_inspections WHERE name IS NOT NULL GROUP BY name"
-    counts = dict(exact(data_dir, names))
+    counts = dict(exact(data_dir, estimates_sql.RECORDS_PER_NAME))
     total, found = sum(counts.values()), estimates.approx_frequent_businesses(spark, data_dir).collect()
     assert {name for name, count in counts.items() if count >= 0.005 * total} <= {row.business_name for row in found}
     for name, records, total_records in found:
@@ -52,9 +43,7 @@ def test_frequent_businesses(spark, data_dir):
 
 
 def test_gap_quantiles(any_scale, data_dir):
-    steps = f"lag(risk) OVER ({HISTORY}) AS earlier, inspection_date - lag(inspection_date) OVER ({HISTORY}) AS gap"
-    gaps = dict(exact(data_dir, f"SELECT earlier, list(gap) FROM (SELECT {steps} FROM {VISITS}) GROUP BY earlier"))
-    gaps.pop(None, None)
+    gaps = dict(exact(data_dir, estimates_sql.GAPS_PER_RISK))
     rows = estimates.approx_inspection_gap_quantiles(any_scale, data_dir).collect()
     assert {row.risk: row.gaps for row in rows} == {risk: len(days) for risk, days in gaps.items()}
     for risk, count, *quantiles in rows:

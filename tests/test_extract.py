@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import TaskContext
 
+from platewatch import commands
+from platewatch.cli import main
 from platewatch.plans.cleaning import cleaning_lookups
 from platewatch.plans.extract import download, recorded_feeds
 from platewatch.plans.refresh import IncompleteDownloadError, refresh
@@ -97,6 +100,19 @@ def test_a_finished_feed_can_be_asked_for_new_records(spark, tmp_path, landing):
     assert_holds_the_first(landing, 18)
 
 
+def test_the_command_asks_a_live_feed_for_new_records_unless_told_not_to(spark, tmp_path, landing, monkeypatch):
+    command = ["extract", "--url", "https://feed.test/rows?$order=id", "--rate", "1e6", "--output", landing.folder.root]
+    for records, switches, landed in [(3, [], 3), (5, ["--no-reopen"], 3), (5, [], 5)]:
+        monkeypatch.setattr(commands, "HttpPages", partial(HttpPages, get=Endpoint(tmp_path / "log", records)))
+        main([*command, *switches])
+        assert_holds_the_first(landing, landed)
+
+
+def test_a_policy_that_allows_no_request_is_refused():
+    with pytest.raises(ValueError, match="must all be positive"):
+        RequestPolicy(requests_per_second=0)
+
+
 def test_passing_faults_are_retried_and_lasting_ones_reported(spark, tmp_path, landing, caplog):
     faults = {0: [(None, None), (200, '[{"cut')], 10: [(503, None)] * 3, 20: [(404, None)]}
     endpoint = Endpoint(tmp_path / "log", 25, faults)

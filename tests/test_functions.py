@@ -51,7 +51,7 @@ def test_utc_day_ignores_the_session_time_zone(spark):
 def test_strip_removes_all_unicode_white_space(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
-    assert_maps(spark, text.strip, {f"{spaces}a b{spaces}": "a b", spaces: "", "​a": "​a", None: None})
+    assert_maps(spark, text.strip, {f"{spaces}a b{spaces}": "a b", spaces: "", "\u200ba": "\u200ba", None: None})
     assert_maps(spark, text.loose_name_key, {f"{spaces}a{spaces}ß": "A SS"})
 
 
@@ -62,7 +62,7 @@ def test_the_alias_wins_even_if_empty(spark):
 
 
 def test_words_are_ascii_runs(spark):
-    assert_maps(spark, text.ascii_words, {"Wet, WET naïve Kelvin at 47F": ["wet", "wet", "elvin"]})
+    assert_maps(spark, text.ascii_words, {"Wet, WET naïve \u212aelvin at 47F": ["wet", "wet", "elvin"]})
 
 
 def test_facility_labels_are_stripped_before_separators_become_spaces(spark):
@@ -119,7 +119,7 @@ def test_a_swap_of_letters_scores_higher_than_under_levenshtein(spark):
 
 def test_lists_in_python_and_json_spelling_are_restored(spark):
     random = Random(2)
-    pieces = ["a", "'", '"', "\\", "x41", "u0041", "\n", "\r", "\t", "\x00", "\xa0", " ", "🍜", ", ", "]"]
+    pieces = ["a", "'", '"', "\\", "x41", "u0041", "\n", "\r", "\t", "\x00", "\xa0", "\u2028", "🍜", ", ", "]"]
     lists = [
         ["".join(random.choices(pieces, k=random.randrange(6))) for _ in range(random.randrange(4))] for _ in range(500)
     ]

@@ -50,7 +50,7 @@ def test_a_corrupt_file_is_reported(spark, tmp_path, content):
 
 def test_an_export_replaces_the_last_and_other_tools_can_read_it(spark, tmp_path):
     random = Random(12)
-    pieces = ["a", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "\x00", "﻿", "#", "NA", "🍜"]
+    pieces = ["a", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "\x00", "\ufeff", "#", "NA", "🍜"]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(1500)]
     rows = published(spark, *({"dba_name": text, "violations_list": [text, ""]} for text in texts))
     export_csv(published(spark, {"inspection_id": -1}), str(tmp_path))

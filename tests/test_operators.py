@@ -91,6 +91,20 @@ def test_values_are_carried_along_a_sequence_across_blocks(any_scale):
     assert tuples(carried) == sorted(expected)
 
 
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark):
+    session = session_with(spark, {**AS_IF_LARGE, **UNMERGED_PARTITIONS})
+    rows = frame(session, "key int, id int", [(number % 2, number) for number in range(1000)])
+    joined = join_lookup(with_position(rows, ["id"]), frame(session, "key int, value int", [(0, 0), (1, 1)]), ["key"])
+    result = along_sequence(joined, ["key"], ["id"], running={"sum": F.col("value")}).select("id", "position", "sum")
+    expected = [(number, number + 1, number % 2 * (number + 1) // 2) for number in range(1000)]
+    assert sorted(result.collect()) == expected
+
+    # This is what Spark does when an executor is lost; a local session has just one.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == expected
+
+
 def test_positions_run_on_across_partitions(spark):
     values = Random(4).sample(range(10_000), 500)
     rows = frame(session_with(spark, UNMERGED_PARTITIONS), "value int", [(value,) for value in values])
