@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from platewatch.operators.lookups import join_lookup
 from platewatch.sources.workspace import materialize
 
+# A step repeats the joins since the growing sets were last stored. A few of those cost less than storing the sets.
+_STEPS_PER_TABLE = 3
+
 
 def items_after(items: str, index: str) -> Column:
     """The part of an array that follows the zero-based ``index``."""
@@ -35,5 +38,7 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
         if found[-1].isEmpty():
             return reduce(DataFrame.unionByName, found)
         survivors = join_lookup(extended, found[-1].select("items"), ["items"], "inner")
-        remainders = survivors.select("items", items_after("later", "index").alias("later"), "count")
-        growing = remainders.where(F.size("later") > 0)
+        unfinished = survivors.where(F.col("index") + 1 < F.size("later"))
+        growing = unfinished.select("items", items_after("later", "index").alias("later"), "count")
+        if len(found) % _STEPS_PER_TABLE == 0:
+            growing = materialize(growing.groupBy("items", "later").agg(F.sum("count").alias("count")))

@@ -111,17 +111,22 @@ class WeeklyOutcomes(StreamingJob):
         self.late = MergedTable(spark, f"{output}/late", lambda records: records)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("inspection_day", parse_timestamp_day("inspection_date"))
+        dated = stream.withColumn("day", parse_timestamp_day("inspection_date")).where(F.isnotnull("day"))
+        late = F.datediff(utc_day("received_at"), "day") > self.days_allowed
+        return dated.select(
+            F.date_sub("day", F.weekday("day")).alias("week_start"),
+            is_failure().alias("failed"),
+            F.when(late, F.struct(*stream.columns)).alias("late_record"),
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        late = F.datediff(utc_day("received_at"), "inspection_day") > self.days_allowed
-        self.late.merge(batch.where(late).drop("inspection_day"), batch_id)
-        counted = (~late, ~late & is_failure(), late, late & is_failure())
-        records = batch.where(F.isnotnull("inspection_day")).select(
-            F.date_sub("inspection_day", F.weekday("inspection_day")).alias("week_start"),
-            *(counts.cast("int").alias(name) for name, counts in zip(self._COUNTS, counted)),
-        )
-        self.weeks.merge(self._add_up(records), batch_id)
+        # Each use of a batch reads all columns of its files again, although only the late records are needed whole.
+        records = checkpoint(batch)
+        late, failed = F.isnotnull("late_record"), F.col("failed")
+        self.late.merge(records.where(late).select("late_record.*"), batch_id)
+        counted = zip(self._COUNTS, (~late, ~late & failed, late, late & failed))
+        flags = records.select("week_start", *(counts.cast("int").alias(name) for name, counts in counted))
+        self.weeks.merge(self._add_up(flags), batch_id)
 
     def result(self) -> DataFrame:
         return self.weeks.read()

@@ -173,6 +173,11 @@ def test_frequent_sets_equal_counting_all_subsets(any_scale):
     assert {tuple(items): count for items, count in found.collect()} == {k: n for k, n in counts.items() if n >= 15}
 
 
+def test_copies_of_one_long_basket_give_all_its_subsets(spark):
+    baskets = frame(spark, "items array<int>, count bigint", [(list(range(15)), 10), (list(range(60)), 1)])
+    assert tuples(frequent_sets(baskets, 10).groupBy("count").agg(F.count_distinct("items"))) == [(11, 2**15 - 1)]
+
+
 def test_totals_within_a_radius_in_a_crowd_at_the_pole_and_on_the_date_line(any_scale):
     random = Random(10)
     crowd = [(40 + random.gauss(0, 0.0015), -89 + random.gauss(0, 0.0015)) for _ in range(700)]

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 
 from platewatch.operators.changes import upsert
-from platewatch.plans import fail_rates, interchange, reports, violations
+from platewatch.plans import establishments, fail_rates, interchange, reports, violations
 from platewatch.plans.cleaning import clean, cleaning_lookups
 from platewatch.plans.scope import Scope
 from platewatch.sources.tables import read_published, read_raw
@@ -44,6 +44,11 @@ def test_comments_are_split_into_words_once(spark, sample_dir):
     assert plan_of(violations.violation_comment_terms(spark, sample_dir)).count("regexp_extract_all") == 1
 
 
+def test_names_are_compared_only_after_repeated_candidates_are_gone(spark, sample_dir):
+    plan = plan_of(establishments.business_name_variants(spark, sample_dir))
+    assert plan.rindex("arrays_overlap") < plan.index("levenshtein")
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(fail_rates.worst_businesses_per_zip(spark, sample_dir))
 
