@@ -26,7 +26,7 @@ from platewatch.llm.merges import MergeRules
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # The most text whose words share one pair index. It bounds a task's memory and has no effect on the ids.
-_INDEX_BYTES = 36 << 20
+_INDEX_BYTES = 12 << 20
 _LATIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # This byte never occurs in UTF-8, so a word that starts with it can only be a special token.
 _SPECIAL = b"\xff"
@@ -202,11 +202,23 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return encoded.withColumn("decoded_text", decode("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """The result of ``encode_documents`` and then ``decode_documents``, with one Python worker per task, not two."""
+
+    @F.arrow_udf("token_ids array<int>, decoded_text string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for ids in map(Ragged.to_lists, codec.encode(texts)):
+                decoded = pa.concat_arrays(list(codec.decode(ids)))
+                yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded_text"])
+
+    both = docs.withColumn("token_ids", there_and_back("text"))
+    return both.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded_text")})
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens with digests of the ids and the decoded text."""
-    codec = load_codec(vocabulary)
-    decoded = decode_documents(encode_documents(read_documents(spark, data_dir), codec), codec)
-    return decoded.select(
+    return encode_and_decode(read_documents(spark, data_dir), load_codec(vocabulary)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
