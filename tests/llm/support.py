@@ -51,6 +51,15 @@ def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("clash") for name in names})
 
 
+def word_shingles(text: str | None, width: int) -> set[tuple[bytes, ...]]:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
+
+def jaccard(a: set, b: set) -> float:
+    return len(a & b) / len(a | b)
+
+
 def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
