@@ -1,0 +1,53 @@
+"""Binary files that are too large to be one value of a row, listed by Spark and streamed by its tasks."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from platewatch.sources.folders import HadoopFolder
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``length`` in bytes of each file that a folder or glob holds. No content is read."""
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"), "length")
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file on a shared disk, HDFS or an object store, for reading at any place."""
+    store, path = _locate(uri)
+    return store.open_input_file(path)
+
+
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds files, since new ones would be mixed with them or replace them."""
+    if HadoopFolder(spark, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
+
+
+@contextmanager
+def task_file(folder: str, extension: str) -> Iterator[tuple[str, pa.NativeFile]]:
+    """The name and stream of the running task's own file in a folder.
+
+    The file is hidden until it is complete and is named after the partition, so a task that is run again leaves
+    neither a fragment nor a second copy.
+    """
+    task = TaskContext.get()
+    store, path = _locate(folder)
+    name = f"part-{task.partitionId():05d}{extension}"
+    unfinished = f"{path}/.{name}.{task.taskAttemptId()}"
+    store.create_dir(path)
+    with store.open_output_stream(unfinished, compression=None) as stream:
+        yield name, stream
+    store.move(unfinished, f"{path}/{name}")
