@@ -136,9 +136,8 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
     """A column that ``compute`` derives from slices of whole texts, one value per text. A null text counts as empty."""
 
     @F.arrow_udf(returns)
-    def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(compute, text_slices(texts))
+    def from_texts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(compute, text_slices(texts))))
 
     return from_texts(text)
 
