@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from platewatch.llm.arrays import map_texts
 from platewatch.llm.corpus import bounded_sample, read_documents
-from platewatch.llm.pii_forms import KINDS, in_order, made_up_item, pattern_spans
+from platewatch.llm.pii_forms import KINDS, in_order, is_plausible, made_up_item, pattern_spans
 from platewatch.llm.spans import span_report
 from platewatch.llm.tagger import PADDING, Span, Tagger, symbols_of, tags_of
 from platewatch.llm.tagger_training import fit_tagger
