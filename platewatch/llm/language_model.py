@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 from itertools import product
 
 import numpy as np
@@ -21,15 +19,10 @@ _NO_LANGUAGE_LEAD = 2.0
 _LETTERS_PER_STEP = 1 << 14
 
 
-@cache
-def _is_letter() -> np.ndarray:
-    return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-
-
 def _letters(text: str) -> np.ndarray:
     """The lower-case letters' code points with a 0 before and after each word; nothing if there is no letter."""
     codes = np.frombuffer(f"{text.lower()} ".encode("utf-32-le"), np.uint32)
-    is_letter = _is_letter().take(codes)
+    is_letter = np.strings.isalpha(codes.view("U1"))
     kept = (codes * is_letter)[is_letter | np.append(False, is_letter[:-1])]
     return np.append(kept[-1:], kept)
 
