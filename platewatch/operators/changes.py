@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,25 @@ def upsert(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(merged).select(*table.columns, "origin")
 
 
-def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The keys that were ``added``, ``removed`` or ``changed``, with the ``changed_columns``.
+def differences(old: DataFrame, new: DataFrame, key: str, shown: Sequence[str] = ()) -> DataFrame:
+    """The keys whose ``change`` is ``added``, ``removed`` or ``changed``, with the ``changed_columns``.
 
-    The other columns of both versions come as the structs ``old`` and ``new``, which are null where it is absent.
+    Each column to be ``shown`` comes twice, as ``old_`` and ``new_``. Removed rows are found from those and the key
+    alone, and whole rows are compared only for the keys that both versions have.
     """
+    new_keys = checkpoint(new.select(key))
+    new_keys = F.broadcast(new_keys) if fits_broadcast(new_keys) else new_keys
     compared = [name for name in old.columns if name != key]
-    values = F.struct(*compared)
-    versions = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), key, "full")
+    values, none = F.struct(*compared), F.array().cast("array<string>")
+    shared = old.join(new_keys, key, "left_semi").select(key, values.alias("old"))
+    versions = new.select(key, values.alias("new")).join(shared, key, "left")
     differs = {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in compared}
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    changed_columns = F.when(change == "changed", all_labels(differs)).otherwise(F.array().cast("array<string>"))
-    unequal = versions.where(~F.col("old").eqNullSafe(F.col("new")))
-    return unequal.withColumns({"change": change, "changed_columns": changed_columns})
+    added_or_changed = versions.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        key,
+        F.when(F.isnull("old"), "added").otherwise("changed").alias("change"),
+        F.when(F.isnull("old"), none).otherwise(all_labels(differs)).alias("changed_columns"),
+        *(F.col(version)[name].alias(f"{version}_{name}") for name in shown for version in ("old", "new")),
+    )
+    removed = old.select(key, *(F.col(name).alias(f"old_{name}") for name in shown)).join(new_keys, key, "left_anti")
+    removed = removed.withColumns({"change": F.lit("removed"), "changed_columns": none})
+    return added_or_changed.unionByName(removed, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewatch.operators.changes import differences, upsert
 from platewatch.plans.cleaning import clean, cleaning_lookups, publishable
 from platewatch.plans.load import judge_handoff
-from platewatch.schemas import KEY, PUBLISHED_COLUMNS
+from platewatch.schemas import KEY
 from platewatch.sources.stored import StoredTable, YearlyTable
 from platewatch.sources.tables import read_handoff, read_published, read_raw
 from platewatch.sources.workspace import work_folder
@@ -17,8 +17,12 @@ COUNT_GROUP = ["zip", "year", "results"]
 
 
 def merge_inspections(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """Add or replace the batch's inspections in a stored table; ``origin`` records what this merge did to each."""
-    return table.replace(upsert(table.read().select(*PUBLISHED_COLUMNS), batch, KEY))
+    """Add or replace the batch's inspections in a stored table, computing and writing only the batch, once.
+
+    Returns the merged table from its files, with an ``origin`` that is not stored: what this merge did to each row.
+    """
+    before = table.read()
+    return upsert(before, table.upsert(batch, KEY), KEY)
 
 
 def report_counts(inspections: DataFrame) -> DataFrame:
@@ -77,13 +81,7 @@ def diff_handoff_against_published(spark: SparkSession, data_dir: str) -> DataFr
     inspection shows as removed.
     """
     incoming = publishable(judge_handoff(read_handoff(spark, data_dir)))
-    return differences(read_published(spark, data_dir), incoming, KEY).select(
-        KEY,
-        "change",
-        "changed_columns",
-        F.col("old.results").alias("old_results"),
-        F.col("new.results").alias("new_results"),
-    )
+    return differences(read_published(spark, data_dir), incoming, KEY, shown=["results"])
 
 
 def maintain_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,6 +20,7 @@ from platewatch.sources.folders import HadoopFolder
 
 _LABEL = r"[A-Za-z0-9_-]+"
 _MARKER = re.compile(rf"([0-9]+)\.([0-9]+)\.([0-9a-f]+)\.({_LABEL})")
+_KIND = "kind."
 _log = logging.getLogger(__name__)
 
 
@@ -33,16 +34,51 @@ class Commit:
     path: str
 
 
+class TableKindError(ValueError):
+    """A folder holds another kind of table than was asked for, whose files would give wrong rows."""
+
+
+def live_commits(history: Sequence[Commit]) -> list[Commit]:
+    """The commits that nothing has replaced, oldest first."""
+    live: list[Commit] = []
+    for commit in history:
+        while live and live[-1].number >= commit.replaces_from:
+            live.pop()
+        live.append(commit)
+    return live
+
+
+def next_number(history: Sequence[Commit]) -> int:
+    """The number that the next commit will get, counting from 1."""
+    return history[-1].number + 1 if history else 1
+
+
+def stored_kind(spark: SparkSession, root: str) -> str | None:
+    """The kind of table that a folder says it holds."""
+    return _kind_among(HadoopFolder(spark, f"{root.rstrip('/')}/_commits").names())
+
+
+def _kind_among(markers: Sequence[str]) -> str | None:
+    return next((name.removeprefix(_KIND) for name in markers if name.startswith(_KIND)), None)
+
+
 class CommitFolder:
-    """A folder whose content is the subfolders of its live commits."""
+    """A folder whose content is the subfolders of its live commits.
 
-    def __init__(self, spark: SparkSession, root: str):
+    How those add up to a table depends on its ``kind``. The first commit records it, and every reader checks it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str = "table"):
         self.root = root.rstrip("/")
+        self.kind = kind
         self._markers = HadoopFolder(spark, f"{self.root}/_commits")
 
     def history(self) -> list[Commit]:
         """Every commit ever made, oldest first."""
-        markers = map(_MARKER.fullmatch, self._markers.names())
+        names = self._markers.names()
+        if (kind := _kind_among(names)) not in (None, self.kind):
+            raise TableKindError(f"{self.root} holds a table of the kind {kind!r}, not {self.kind!r}")
+        markers = map(_MARKER.fullmatch, names)
         return sorted(
             Commit(int(number), int(replaces_from), label, f"{self.root}/{number}-{token}")
             for number, replaces_from, token, label in (marker.groups() for marker in markers if marker)
@@ -50,11 +86,12 @@ class CommitFolder:
 
     def live(self) -> list[Commit]:
         """The commits that nothing has replaced, oldest first."""
-        live: list[Commit] = []
-        for commit in self.history():
-            while live and live[-1].number >= commit.replaces_from:
-                live.pop()
-            live.append(commit)
+        return live_commits(self.history())
+
+    def published(self) -> list[Commit]:
+        """The live commits, of which there must be at least one."""
+        if not (live := self.live()):
+            raise FileNotFoundError(f"Nothing has been published in {self.root}")
         return live
 
     def superseded(self) -> list[str]:
@@ -66,20 +103,23 @@ class CommitFolder:
         """Whether a write with this label was ever published."""
         return any(commit.label == label for commit in self.history())
 
-    def next_number(self) -> int:
-        """The number that the next commit will get, counting from 1."""
-        return max((commit.number for commit in self.history()), default=0) + 1
-
     @contextmanager
-    def commit(self, label: str = "write", replaces_from: int | None = None) -> Iterator[str]:
-        """Yield a new path to write to, and publish it only if the block succeeds."""
+    def commit(
+        self, label: str = "write", replaces_from: int | None = None, after: Sequence[Commit] | None = None
+    ) -> Iterator[str]:
+        """Yield a new path to write to, and publish it only if the block succeeds.
+
+        ``after`` is the history that the write builds on, if the caller has listed it already.
+        """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, hyphens and underscores: {label!r}")
-        number, token = self.next_number(), uuid.uuid4().hex[:12]
+        number, token = next_number(self.history() if after is None else after), uuid.uuid4().hex[:12]
         path = f"{self.root}/{number:08d}-{token}"
         yield path
-        if self.next_number() != number:
+        if next_number(self.history()) != number:
             raise RuntimeError(f"Another writer committed to {self.root} meanwhile; this write was not published")
+        if number == 1 and not _kind_among(self._markers.names()):
+            self._markers.create_empty(_KIND + self.kind)
         self._markers.create_empty(f"{number:08d}.{replaces_from or number}.{token}.{label}")
         _log.info("Published %s", path)
 
@@ -91,7 +131,4 @@ class CommitFolder:
 
     def current(self) -> str:
         """The path of the newest commit."""
-        history = self.history()
-        if not history:
-            raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        return history[-1].path
+        return self.published()[-1].path

@@ -1,4 +1,4 @@
-"""The two file operations that the jobs need and the DataFrame API lacks, through Hadoop's file system client."""
+"""The few file operations that the jobs need and the DataFrame API lacks, through Hadoop's file system client."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ class HadoopFolder:
         self._path = self._apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self._files.exists(self._path) else []

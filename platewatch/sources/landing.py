@@ -37,7 +37,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = CommitFolder(spark, path)
+        self.folder = CommitFolder(spark, path, "landing")
         self.status = StoredTable(spark, f"{self.folder.root}/status")
 
     def append(self, pages: DataFrame, page_size: int) -> None:

@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.operators.dedupe import keep_first
 from platewatch.schemas import KEY, PUBLISHED_COLUMNS, ddl
-from platewatch.sources.commits import CommitFolder
+from platewatch.sources.commits import Commit, CommitFolder, TableKindError, live_commits, next_number, stored_kind
+from platewatch.sources.folders import HadoopFolder
 
 _LANES_PER_PARTITION = 16
+# So many layers are folded into one.
+_FAN_IN = 8
+_UPSERT, _CHECKED, _ACCEPTED = "upsert-", "checked", "reason=accepted"
 
 
 def grouped_for_writing(rows: DataFrame, partition: str, row_key: str) -> DataFrame:
@@ -27,7 +32,7 @@ def grouped_for_writing(rows: DataFrame, partition: str, row_key: str) -> DataFr
 
 
 class StoredTable:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole, or changed by layers of rows that take the place of those with their key."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -39,7 +44,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame keeps reading this version even if the table is replaced."""
-        return self.spark.read.parquet(self.folder.current())
+        return self.spark.sql(self._select(self.folder.published()))
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), label: str = "write") -> DataFrame:
         """Make ``rows``, which may be derived from this very table, its new content; return them from storage."""
@@ -51,10 +56,48 @@ class StoredTable:
                 stored.write.mode("append").parquet(path)
         return stored
 
+    def replace_checked(self, judged: DataFrame, quarantine: StoredTable) -> DataFrame:
+        """Write rows once, split by their ``reason``. Quarantine those with one, then publish the others' files."""
+        with self.folder.replace(_CHECKED) as path:
+            judged.fillna("accepted", ["reason"]).write.partitionBy("reason").parquet(path)
+            written = self.spark.read.schema(judged.schema).parquet(path)
+            quarantine.replace(written.where(F.col("reason") != "accepted"))
+            if _ACCEPTED not in HadoopFolder(self.spark, path).names():
+                written.drop("reason").limit(0).write.parquet(f"{path}/{_ACCEPTED}")
+        return self.spark.read.schema(judged.drop("reason").schema).parquet(f"{path}/{_ACCEPTED}")
+
+    def upsert(self, batch: DataFrame, key: str) -> DataFrame:
+        """Add or replace the rows with the batch's unique ``key``, and return the batch from storage.
+
+        Only the batch is written. Readers leave its keys out of the older files, and every eighth batch folds the
+        layers into one. Once they are a good part of the table, ``replace(read())`` makes reading cheap again.
+        """
+        base, *layers = self.folder.published()
+        if any(layer.label != _UPSERT + key for layer in layers):
+            raise ValueError(f"Earlier batches were merged into {self.folder.root} by another key than {key}")
+        schema = self.spark.sql(self._select([base])).schema
+        if len(layers) >= _FAN_IN:
+            with self.folder.commit(_UPSERT + key, replaces_from=base.number + 1) as path:
+                self.spark.sql(self._select(layers)).write.parquet(path)
+        with self.folder.commit(_UPSERT + key) as path:
+            batch.select(*schema.names).to(schema).write.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
     def expose_as(self, view: str) -> None:
         """Point a view in the session's catalog at the current version, to give SQL users a name that stays."""
-        files = self.folder.current().replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(self.folder.published())}")
+
+    def _select(self, commits: Sequence[Commit]) -> str:
+        """SQL for the rows of each commit whose key no later one has."""
+        if not all(layer.label.startswith(_UPSERT) for layer in commits[1:]):
+            raise TableKindError(f"The layers of {self.folder.root} belong to another kind of table")
+        paths = (f"{commit.path}/{_ACCEPTED}" if commit.label == _CHECKED else commit.path for commit in commits)
+        files, key = [f"parquet.`{path.replace('`', '``')}`" for path in paths], commits[-1].label.removeprefix(_UPSERT)
+        parts = [f"SELECT * FROM {files[-1]}"]
+        for number, older in enumerate(files[:-1], start=1):
+            later_keys = " UNION ALL ".join(f"SELECT `{key}` AS _newer FROM {later}" for later in files[number:])
+            parts.append(f"SELECT * FROM {older} ANTI JOIN ({later_keys}) ON `{key}` = _newer")
+        return " UNION ALL ".join(parts)
 
 
 class TableSet:
@@ -62,7 +105,7 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = CommitFolder(spark, path)
+        self.folder = CommitFolder(spark, path, "set")
 
     def read(self, *names: str) -> dict[str, DataFrame]:
         """The named tables, all from the same run."""
@@ -91,7 +134,7 @@ class YearlyTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = CommitFolder(spark, path)
+        self.folder = CommitFolder(spark, path, "yearly")
 
     def replace(self, inspections: DataFrame) -> None:
         """Replace all years."""
@@ -107,9 +150,7 @@ class YearlyTable:
 
     def read(self, after: date | None = None) -> DataFrame:
         """The inspections with their ``year``; with ``after``, only later ones, skipping earlier partitions."""
-        commits = self.folder.live()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been published in {self.folder.root}")
+        commits = self.folder.published()
         rewritten = {int(commit.label): commit.path for commit in commits[1:]}
         untouched = self._scan(commits[0].path).where(~F.col("year").isin(list(rewritten)))
         rows = reduce(DataFrame.unionByName, map(self._scan, rewritten.values()), untouched)
@@ -131,14 +172,26 @@ class MergedTable:
     the batches are grouped. A batch is stored as a layer and combined with the others on reading. Every eighth
     batch folds the last eight into one layer, every 64th the last 64, and so on. The number of layers and the
     number of times a row is rewritten both grow only with the logarithm of the number of batches.
-    """
 
-    _FAN_IN = 8
+    Rows that meet ``hidden`` only serve to displace others, and are no part of the table. If they ``expire``, they
+    concern earlier batches alone, and a fold of all batches drops them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        *,
+        hidden: Column | None = None,
+        expire: bool = False,
+        kind: str = "merged",
+    ):
         self.spark = spark
-        self.folder = CommitFolder(spark, path)
+        self.folder = CommitFolder(spark, path, kind)
         self.combine = combine
+        self.visible = F.lit(True) if hidden is None else ~hidden
+        self.expire = expire
 
     def has(self, batch_id: int | str) -> bool:
         """Whether the batch was merged before."""
@@ -146,30 +199,39 @@ class MergedTable:
 
     def merge(self, batch: DataFrame, batch_id: int | str) -> None:
         """Add a batch whose rows are already combined among themselves. A batch id is applied only once."""
-        if self.has(batch_id):
+        history, label = self.folder.history(), f"batch-{batch_id}"
+        if any(commit.label == label for commit in history):
             return
-        number, span = self.folder.next_number(), 1
-        while number % (span * self._FAN_IN) == 0:
-            span *= self._FAN_IN
+        number, span = next_number(history), 1
+        while number % (span * _FAN_IN) == 0:
+            span *= _FAN_IN
         first_folded = number - span + 1
-        folded = [commit.path for commit in self.folder.live() if commit.number >= first_folded]
+        folded = [commit.path for commit in live_commits(history) if commit.number >= first_folded]
         if folded:
             batch = self.combine(batch.unionByName(batch.sparkSession.read.parquet(*folded)))
-        with self.folder.commit(f"batch-{batch_id}", replaces_from=first_folded) as path:
+        if self.expire and first_folded == 1:
+            batch = batch.where(self.visible)
+        with self.folder.commit(label, replaces_from=first_folded, after=history) as path:
             batch.write.parquet(path)
 
     def layers(self) -> DataFrame:
         """The stored rows before they are combined, for readers that first narrow them down."""
-        return self.spark.read.parquet(*self._layer_paths())
+        return self.spark.read.parquet(*(commit.path for commit in self.folder.published()))
 
     def read(self) -> DataFrame:
         """The table over all batches merged so far."""
-        paths = self._layer_paths()
+        paths = [commit.path for commit in self.folder.published()]
         rows = self.spark.read.parquet(*paths)
-        return self.combine(rows) if len(paths) > 1 else rows
+        return (self.combine(rows) if len(paths) > 1 else rows).where(self.visible)
+
+
+def delivery_table(spark: SparkSession, path: str) -> MergedTable:
+    """Each inspection's first delivery in published form. One with a ``reason`` to drop it hides every later copy."""
+    first = partial(keep_first, keys=[KEY], order=["source_seq"])
+    return MergedTable(spark, path, first, hidden=F.isnotnull("reason"), kind="deliveries")
+
 
-    def _layer_paths(self) -> list[str]:
-        paths = [commit.path for commit in self.folder.live()]
-        if not paths:
-            raise FileNotFoundError(f"No batch has been merged into {self.folder.root}")
-        return paths
+def read_inspections(spark: SparkSession, path: str) -> DataFrame:
+    """The whole published table in a folder, whichever job keeps it. Raises ``TableKindError`` for other folders."""
+    opener = {"yearly": YearlyTable, "deliveries": delivery_table}.get(stored_kind(spark, path), StoredTable)
+    return opener(spark, path).read().select(*PUBLISHED_COLUMNS)

@@ -11,7 +11,7 @@ from platewatch.plans.licenses import LICENSE, VISIT_ORDER, visits
 from platewatch.schemas import KEY
 from platewatch.sources.stored import MergedTable
 from platewatch.sources.tables import stream_table
-from platewatch.sources.workspace import work_folder
+from platewatch.sources.workspace import checkpoint, work_folder
 from platewatch.streaming.jobs import StreamingJob, UpsertTable
 
 
@@ -25,7 +25,7 @@ class OpenFailures(StreamingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.evidence = MergedTable(spark, f"{output}/evidence", self._since_latest_pass)
-        self.table = UpsertTable(spark, f"{output}/table", LICENSE)
+        self.table = UpsertTable(spark, f"{output}/table", LICENSE, removal=F.col("open_failures") == 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return visits(stream.where(is_failure() | is_pass()), is_failure().alias("failed"))
@@ -40,11 +40,15 @@ class OpenFailures(StreamingJob):
             F.min(failure)["inspection_date"].alias("open_since"),
             F.max(failure)["inspection_date"].alias("last_failed"),
         )
-        self.table.upsert(licenses, batch_id)
+        licenses = checkpoint(licenses)
+        changes = licenses.where(F.col("open_failures") > 0)
+        if self.table.exists():
+            closed = licenses.where(F.col("open_failures") == 0).join(self.table.read(), LICENSE, "left_semi")
+            changes = changes.unionByName(closed)
+        self.table.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
-        # A license leaves the list by being stored again with no open failure.
-        return self.table.read().where(F.col("open_failures") > 0)
+        return self.table.read()
 
     @staticmethod
     def _since_latest_pass(decided: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,10 +20,15 @@ from platewatch.sources.stored import MergedTable
 
 
 class UpsertTable:
-    """A table in which a batch's row replaces any earlier row with the same key."""
+    """A table in which a batch's row replaces any earlier row with its key, or removes it if it is a ``removal``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._versions = MergedTable(spark, path, lambda rows: keep_first(rows, keys, [F.desc("_batch_id")]))
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], removal: Column | None = None):
+        newest = partial(keep_first, keys=keys, order=[F.desc("_batch_id")])
+        self._versions = MergedTable(spark, path, newest, hidden=removal, expire=True)
+
+    def exists(self) -> bool:
+        """Whether any batch has been applied."""
+        return bool(self._versions.folder.history())
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was applied before."""

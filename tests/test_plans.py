@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from platewatch.operators.changes import upsert
+from platewatch.operators.changes import differences, upsert
 from platewatch.plans import establishments, fail_rates, interchange, reports, violations
 from platewatch.plans.cleaning import clean, cleaning_lookups
 from platewatch.plans.scope import Scope
@@ -40,6 +40,13 @@ def test_a_small_batch_is_merged_without_any_shuffle(spark, sample_dir):
     assert shuffled_columns(upsert(read_published(spark, sample_dir), published(spark, {}), "inspection_id")) == []
 
 
+def test_removed_rows_are_found_without_reading_or_shuffling_their_text(spark, sample_dir):
+    found = differences(read_published(spark, sample_dir), published(spark, {}), "inspection_id", ["results"])
+    removed = found.where("change = 'removed'")
+    assert re.findall("ReadSchema: (.*)", plan_of(removed)) == ["struct<inspection_id:bigint,results:string>"]
+    assert shuffled_columns(removed) == []
+
+
 def test_comments_are_split_into_words_once(spark, sample_dir):
     assert plan_of(violations.violation_comment_terms(spark, sample_dir)).count("regexp_extract_all") == 1
 

@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from platewatch.sources.commits import CommitFolder
+from platewatch.schemas import PUBLISHED_COLUMNS
+from platewatch.sources.commits import CommitFolder, TableKindError
 from platewatch.sources.folders import HadoopFolder
-from platewatch.sources.stored import MergedTable, StoredTable, TableSet, YearlyTable
+from platewatch.sources.stored import MergedTable, StoredTable, TableSet, YearlyTable, read_inspections
 from platewatch.sources.workspace import shared_folder
 from tests.support import frame, published, session_with, tuples
 
@@ -114,6 +115,39 @@ def test_batches_are_merged_once_and_folded_into_few_layers(spark, tmp_path):
     assert all(Path(path).exists() for path in table.folder.superseded())
 
 
+def test_upserted_layers_are_folded_and_the_view_shows_them_all(spark, tmp_path):
+    table, expected = StoredTable(spark, str(tmp_path)), dict.fromkeys(range(4), -1)
+    table.replace(frame(spark, "id int, batch int", expected.items()))
+    for batch in range(10):
+        expected |= (changes := {batch % 3: batch, 10 + batch: batch})
+        table.upsert(frame(spark, "id int, batch int", changes.items()).select("batch", "id"), "id")
+    table.expose_as("layered")
+    assert tuples(table.read()) == tuples(spark.table("layered")) == sorted(expected.items())
+    assert len(table.folder.live()) == 4
+    with pytest.raises(ValueError, match="another key"):
+        table.upsert(table.read(), "batch")
+
+
+@pytest.mark.parametrize("reasons", [[None, "too long", None], ["too long"], []])
+def test_checked_rows_are_split_between_table_and_quarantine(spark, tmp_path, reasons):
+    table, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("table", "quarantine"))
+    table.replace_checked(frame(spark, "id int, reason string", enumerate(reasons)), quarantine)
+    assert tuples(table.read()) == [(number,) for number, reason in enumerate(reasons) if not reason]
+    assert tuples(quarantine.read()) == [(number, reason) for number, reason in enumerate(reasons) if reason]
+
+
+def test_a_table_is_read_whole_by_its_own_kind_or_not_at_all(spark, tmp_path):
+    yearly, rows = YearlyTable(spark, f"{tmp_path}/yearly"), published(spark, {}, {"inspection_date": date(2024, 5, 1)})
+    yearly.replace(rows)
+    yearly.replace_year(rows, 2024)
+    assert tuples(read_inspections(spark, yearly.folder.root)) == tuples(rows, *PUBLISHED_COLUMNS)
+    with pytest.raises(TableKindError, match="yearly"):
+        StoredTable(spark, yearly.folder.root).read()
+    MergedTable(spark, f"{tmp_path}/merged", lambda layers: layers).merge(rows, 0)
+    with pytest.raises(TableKindError, match="merged"):
+        read_inspections(spark, f"{tmp_path}/merged")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
