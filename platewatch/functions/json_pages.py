@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platewatch.functions.binding import bind
 from platewatch.functions.text import as_column
 
+# No text from outside can know this key, so none can close the envelope below early or add to it unnoticed.
+_SEAL = f"seal_{secrets.token_hex(16)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def parse_records(text: Column | str, record_type: str) -> Column:
-    """The records as an array of the given struct type; null unless the whole text is one array of objects."""
+def parse_whole(text: Column | str, data_type: str) -> Column:
+    """The text as a value of the given type; null unless all of it is exactly one JSON value of that type."""
     # Spark's parser stops after the first value, so trailing text would go unnoticed without an envelope.
-    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"records array<{record_type}>, complete boolean, corrupt string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} map<string, {data_type}>, corrupt string", _STRICT_JSON)
+
+    def if_sealed(opened: Column) -> Column:
+        is_sealed = opened["corrupt"].isNull() & (F.map_keys(opened[_SEAL]) == F.lit(["value", _SEAL]))
+        return F.when(is_sealed, opened[_SEAL]["value"])
 
-    def if_whole(page: Column) -> Column:
-        whole = page["complete"] & page["corrupt"].isNull() & F.forall(page["records"], F.isnotnull)
-        return F.when(whole, page["records"])
+    return bind(parsed, if_sealed)
 
-    # Passing the envelope through a lambda parses it once, however many of its fields are read.
-    return F.transform(F.array(parsed), if_whole)[0]
+
+def parse_records(text: Column | str, record_type: str) -> Column:
+    """The records as an array of the given struct type; null unless the whole text is one array of objects."""
+    return bind(parse_whole(text, f"array<{record_type}>"), lambda found: F.when(F.forall(found, F.isnotnull), found))
 
 
 def record_count(http_status: Column | str = "http_status", body: Column | str = "body") -> Column:

@@ -76,13 +76,13 @@ def join_summary(
     return join_lookup(rows, checkpoint(summary), keys, how, spread)
 
 
-def join_findings(rows: DataFrame, findings: DataFrame, row_key: str) -> DataFrame:
+def join_findings(rows: DataFrame, findings: DataFrame, *row_key: str) -> DataFrame:
     """Pick out the wide rows about which something was found from a few of their columns, and add the finding.
 
     ``row_key`` is unique on both sides, so nothing needs salting, and the wide rows are shuffled at most once.
     """
     findings = checkpoint(findings)
-    return rows.join(F.broadcast(findings) if fits_broadcast(findings) else findings.hint("merge"), row_key)
+    return rows.join(F.broadcast(findings) if fits_broadcast(findings) else findings.hint("merge"), list(row_key))
 
 
 def join_lookup_in_place(rows: DataFrame, lookup: DataFrame, key: str, row_key: Sequence[str]) -> DataFrame:

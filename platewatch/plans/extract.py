@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.operators.lookups import join_lookup
-from platewatch.sources.feeds import PAGE, PageSource, RecordedPages, settle_pages
+from platewatch.operators.lookups import join_findings
+from platewatch.sources.feeds import PAGE, PageSource, RecordedPages, page_requests, settle_pages
 from platewatch.sources.landing import Landing
 from platewatch.sources.tables import read_table
 from platewatch.sources.workspace import checkpoint, materialize, work_folder
@@ -18,7 +18,7 @@ RECORDED_PAGE_SIZE = 10
 BROKEN_STATES = ("failed_page", "missing_page")
 
 _MAX_PAGES_AHEAD = 4096
-_REQUESTS_PER_CHUNK = 100_000
+_ATTEMPT = [*PAGE, "response_id"]
 _log = logging.getLogger(__name__)
 
 
@@ -54,12 +54,16 @@ def download(
     )
     pages_ahead = 1
     while "open" in (states := dict(feeds.groupBy("state").count().collect())):
-        requests = _requests(feeds, _wave_length(page_size, pages_ahead, max_records), page_size)
-        settled = settle_pages(source.fetch(requests, page_size), page_size)
-        pages = materialize(requests.join(settled.hint("merge"), PAGE, "left"))
-        feeds = checkpoint(_advance(feeds, pages, page_size, max_records))
-        with_end = join_lookup(pages, feeds.select("feed_id", "landed"), ["feed_id"], "inner", spread=["page_offset"])
-        landing.append(with_end.where(F.col("page_offset") + F.col("record_count") <= F.col("landed")), page_size)
+        length = _wave_length(page_size, pages_ahead, max_records).alias("pages")
+        wave = feeds.where(F.col("state") == "open").select("feed_id", F.col("landed").alias("first_offset"), length)
+        responses = source.fetch(wave, page_size)
+        # Pages are settled without their bodies, which go straight from the responses to the landing folder.
+        settled = settle_pages(responses, page_size).hint("merge")
+        pages = checkpoint(page_requests(wave, page_size).join(settled, PAGE, "left"))
+        feeds = materialize(_advance(feeds, pages, page_size, max_records))
+        with_end = pages.join(feeds.select("feed_id", "landed"), "feed_id")
+        chosen = with_end.where(F.col("page_offset") + F.col("record_count") <= F.col("landed"))
+        landing.append(join_findings(responses, chosen.select(*_ATTEMPT, "record_count"), *_ATTEMPT), page_size)
         pages_ahead = min(2 * pages_ahead, _MAX_PAGES_AHEAD)
 
     for broken in sorted(states.keys() & BROKEN_STATES):
@@ -76,20 +80,6 @@ def _wave_length(page_size: int, pages_ahead: int, max_records: int | None) -> C
     return F.least(pages, F.greatest(F.ceil((max_records - F.col("landed")) / page_size), F.lit(1)))
 
 
-def _requests(feeds: DataFrame, wave_length: Column, page_size: int) -> DataFrame:
-    """The offsets of the next wave. A long feed is listed in chunks, by several tasks."""
-    last_page = F.col("pages") - 1
-    chunks = (
-        feeds.where(F.col("state") == "open")
-        .select("feed_id", "landed", wave_length.alias("pages"))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last_page, F.lit(_REQUESTS_PER_CHUNK))))
-        .repartition(feeds.sparkSession.sparkContext.defaultParallelism)
-    )
-    page = F.explode(F.sequence("chunk", F.least(F.col("chunk") + _REQUESTS_PER_CHUNK - 1, last_page)))
-    offset = F.col("landed") + F.col("page") * page_size
-    return chunks.withColumn("page", page).select("feed_id", offset.alias("page_offset"))
-
-
 def _advance(feeds: DataFrame, pages: DataFrame, page_size: int, max_records: int | None) -> DataFrame:
     """Move each feed to the wave's first page that is not full, or past the wave if all are."""
     reached = F.col("page_offset") + F.coalesce("record_count", F.lit(0))

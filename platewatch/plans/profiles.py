@@ -19,8 +19,11 @@ from platewatch.schemas import KEY, SOURCE_FIELDS
 from platewatch.sources.tables import on_all_cores, read_published, read_raw, read_table
 from platewatch.sources.workspace import checkpoint
 
-# The kinds of JSON value other than numbers, by the character that their text starts with.
-_JSON_KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", '"': "string"}
+# The kinds of JSON value other than numbers, by their first character once strings are emptied.
+_JSON_KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "": "string"}
+# Replacing this by its groups keeps keys, empties other strings and cuts numbers to a digit, so each keeps its kind.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_CONTENT = rf'("{_STRING_BODY}")(?=\s*+:)|("){_STRING_BODY}(")|(?<=[0-9])[0-9.eE+-]++'
 
 
 def ranked_value_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,14 +36,19 @@ def ranked_value_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def feed_fields(responses: DataFrame) -> DataFrame:
-    """Every top-level key in the records of good responses: how often it is sent and filled, and as what."""
-    records = F.from_json(F.when(F.isnotnull(record_count()), F.col("body")), "array<map<string,variant>>")
-    fields = responses.select(F.explode(records).alias("record")).select(
-        F.posexplode_outer("record").alias("index", "field", "value")
+    """Every top-level key in the records of good responses: how often it is sent and filled, and as what.
+
+    A key that a record repeats counts once, with its last value.
+    """
+    outline = F.regexp_replace(F.when(F.isnotnull(record_count()), F.col("body")), _CONTENT, "$1$2$3")
+    records = responses.select(F.explode(F.from_json(outline, "array<map<string,string>>")).alias("record"))
+    backwards = records.select(F.reverse(F.map_keys("record")), F.reverse(F.map_values("record"))).toDF("keys", "all")
+    fields = backwards.select("*", F.posexplode_outer(F.array_distinct("keys")).alias("index", "field")).withColumn(
+        "value", F.get("all", (F.array_position("keys", F.col("field")) - 1).cast("int"))
     )
     # Every record, even an empty one, has exactly one row that is not a later field.
     tallies = checkpoint(
-        fields.groupBy("field", F.substring(F.to_json("value"), 1, 1).alias("initial")).agg(
+        fields.groupBy("field", F.substring("value", 1, 1).alias("initial")).agg(
             F.count("*").alias("values"), F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("records")
         )
     )

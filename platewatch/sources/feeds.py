@@ -17,6 +17,7 @@ from platewatch.sources.workspace import materialize
 
 PAGE = ["feed_id", "page_offset"]
 
+_REQUESTS_PER_CHUNK = 100_000
 _RESPONSE = pa.schema(
     {
         "feed_id": pa.int64(),
@@ -35,8 +36,20 @@ class PageSource(Protocol):
     def feeds(self) -> DataFrame:
         """One row per ``feed_id``, with a guess at its ``expected_pages``. A wrong guess only costs time."""
 
-    def fetch(self, requests: DataFrame, limit: int) -> DataFrame:
-        """Every attempt at each ``feed_id`` and ``page_offset``: its ``response_id``, ``http_status`` and ``body``."""
+    def fetch(self, wave: DataFrame, limit: int) -> DataFrame:
+        """Every attempt at the ``pages`` from each ``feed_id``'s ``first_offset`` on, as stored rows.
+
+        An attempt has its ``feed_id``, ``page_offset``, ``response_id``, ``http_status`` and ``body``.
+        """
+
+
+def page_requests(wave: DataFrame, limit: int) -> DataFrame:
+    """Each ``feed_id`` and ``page_offset`` of a wave. A long feed is listed in chunks, by several tasks."""
+    last_page = F.col("pages") - 1
+    chunks = wave.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_page, F.lit(_REQUESTS_PER_CHUNK))))
+    page = F.explode(F.sequence("chunk", F.least(F.col("chunk") + _REQUESTS_PER_CHUNK - 1, last_page)))
+    pages = chunks.repartition(wave.sparkSession.sparkContext.defaultParallelism).withColumn("page", page)
+    return pages.select("feed_id", (F.col("first_offset") + F.col("page") * limit).alias("page_offset"))
 
 
 class RecordedPages:
@@ -48,9 +61,10 @@ class RecordedPages:
     def feeds(self) -> DataFrame:
         return self.responses.groupBy("feed_id").agg(F.count("*").alias("expected_pages"))
 
-    def fetch(self, requests: DataFrame, limit: int) -> DataFrame:
-        # Requests are generated from a few rows, so Spark would underestimate them and try to broadcast them.
-        return self.responses.join(requests.hint("shuffle_hash"), PAGE, "left_semi").select(*_RESPONSE.names)
+    def fetch(self, wave: DataFrame, limit: int) -> DataFrame:
+        is_asked = (F.col("page_offset") - F.col("first_offset")).between(0, (F.col("pages") - 1) * limit)
+        with_wave = join_lookup(self.responses, wave, ["feed_id"], "inner", spread=["response_id"])
+        return with_wave.where(is_asked).select(*_RESPONSE.names)
 
 
 class HttpPages:
@@ -73,44 +87,54 @@ class HttpPages:
     def feeds(self) -> DataFrame:
         return self.endpoints.select("feed_id", F.lit(0).alias("expected_pages"))
 
-    def fetch(self, requests: DataFrame, limit: int) -> DataFrame:
+    def fetch(self, wave: DataFrame, limit: int) -> DataFrame:
         policy, get = self.policy, self.get
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pacer = Pacer(policy)
+            pacer, ended_feed = Pacer(policy), None
             for request in (request for batch in batches for request in batch.to_pylist()):
+                if request["feed_id"] == ended_feed:
+                    continue
                 for attempt in pacer.attempts():
                     status, body = get(request["url"])
                     response = {**request, "response_id": attempt, "http_status": status, "body": body}
                     yield pa.RecordBatch.from_pylist([response], _RESPONSE)
-                    if not _worth_retrying(status, body):
+                    records = _array_size(body) if status == 200 else None
+                    if records is not None or not _worth_retrying(status):
                         break
+                # A task asks in order of offset, and nothing after a short or failed page would be landed.
+                if records != limit:
+                    ended_feed = request["feed_id"]
 
         joiner = F.when(F.col("url").contains("?"), "&").otherwise("?")
         url = F.concat("url", joiner, F.lit(f"$limit={limit}&$offset="), "page_offset")
-        addressed = join_lookup(requests, self.endpoints, ["feed_id"], "inner").select(*PAGE, url.alias("url"))
+        addressed = join_lookup(page_requests(wave, limit), self.endpoints, ["feed_id"], "inner")
+        dealt = addressed.select(*PAGE, url.alias("url")).repartition(policy.tasks).sortWithinPartitions(*PAGE)
         # A second call may be answered differently, so the answers are stored before anything depends on them.
-        return materialize(addressed.repartition(policy.tasks).mapInArrow(ask, _RESPONSE_DDL))
+        return materialize(dealt.mapInArrow(ask, _RESPONSE_DDL))
 
 
-def _worth_retrying(status: int | None, body: str | None) -> bool:
-    """True after a timeout, throttling, a server error or a body that is no whole array."""
-    if status != 200:
-        return status is None or status in (408, 429) or status >= 500
+def _array_size(body: str | None) -> int | None:
     try:
-        return not isinstance(json.loads(body or ""), list)
+        page = json.loads(body or "")
     except ValueError:
-        return True
+        return None
+    return len(page) if isinstance(page, list) else None
+
+
+def _worth_retrying(status: int | None) -> bool:
+    """Whether a failure may pass: a timeout, a broken body, throttling or a server error."""
+    return status in (None, 200, 408, 429) or status >= 500
 
 
-def settle_pages(responses: DataFrame, page_size: int) -> DataFrame:
+def settle_pages(responses: DataFrame, page_size: int, *carried: str) -> DataFrame:
     """One row per page, with its ``attempts``, its ``failed_attempts`` and its first usable response.
 
     A response is usable if it holds a whole array of at most ``page_size`` objects. ``response_id``,
-    ``record_count`` and ``body`` are null for a page without one.
+    ``record_count`` and the ``carried`` columns are null for a page without one.
     """
     usable = F.col("record_count") <= page_size
-    first_usable = F.min_by(F.struct("response_id", "record_count", "body"), F.when(usable, F.col("response_id")))
+    first_usable = F.min_by(F.struct("response_id", "record_count", *carried), F.when(usable, F.col("response_id")))
     return (
         responses.withColumn("record_count", record_count())
         .groupBy(*PAGE)

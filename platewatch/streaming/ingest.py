@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewatch.operators.dedupe import keep_first, keep_first_with
+from platewatch.operators.dedupe import keep_first_with
 from platewatch.plans.cleaning import (
     SOURCE_ORDER,
     CleaningRules,
@@ -18,7 +18,7 @@ from platewatch.plans.extract import RECORDED_PAGE_SIZE
 from platewatch.plans.standardize import match_cities
 from platewatch.schemas import KEY
 from platewatch.sources.feeds import PAGE, settle_pages
-from platewatch.sources.stored import MergedTable
+from platewatch.sources.stored import MergedTable, delivery_table
 from platewatch.sources.tables import stream_table
 from platewatch.sources.workspace import checkpoint, work_folder
 from platewatch.streaming.jobs import StreamingJob
@@ -31,18 +31,18 @@ class PageLander(StreamingJob):
         super().__init__(spark, output)
         self.page_size = page_size
         self.attempts = MergedTable(spark, f"{output}/attempts", self._add_attempts)
-        self.records = MergedTable(spark, f"{output}/records", self._keep_first_response)
+        # An empty page leaves one hidden row without a place, with which it can displace a later response.
+        self.records = MergedTable(spark, f"{output}/records", self._keep_first_response, hidden=F.isnull("place"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        pages = checkpoint(settle_pages(batch, self.page_size))
-        record_texts = F.posexplode(F.from_json("body", "array<string>")).alias("place", "record")
-        self.records.merge(pages.select(*PAGE, "response_id", record_texts), batch_id)
+        pages = checkpoint(settle_pages(batch, self.page_size, "body"))
+        record_texts = F.posexplode_outer(F.from_json("body", "array<string>")).alias("place", "record")
+        self.records.merge(pages.where(F.isnotnull("body")).select(*PAGE, "response_id", record_texts), batch_id)
         self.attempts.merge(pages.select(*PAGE, "attempts", "failed_attempts", "response_id"), batch_id)
 
     def landed_records(self) -> DataFrame:
         """Each ``record`` as JSON text, with its feed, offset and ``place`` in the page."""
-        # A page whose first usable response turns out to be empty has no record to displace the later ones.
-        return self.records.layers().join(self.attempts.read(), [*PAGE, "response_id"], "left_semi")
+        return self.records.read()
 
     def result(self) -> DataFrame:
         landed = self.landed_records().groupBy(*PAGE).agg(F.count("*").alias("records"))
@@ -103,7 +103,7 @@ class Publisher(StreamingJob):
         self.vocabulary = vocabulary
         self.geocodes = geocodes
         self.rules = rules
-        self.table = MergedTable(spark, f"{output}/table", lambda rows: keep_first(rows, [KEY], SOURCE_ORDER))
+        self.table = delivery_table(spark, f"{output}/table")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         city_matches = match_cities(batch, self.vocabulary, self.rules.city_threshold)

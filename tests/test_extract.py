@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
@@ -17,11 +18,11 @@ from platewatch.plans.extract import download, recorded_feeds
 from platewatch.plans.refresh import IncompleteDownloadError, refresh
 from platewatch.plans.refresh_sql import REFRESHED_INSPECTIONS
 from platewatch.sources import remote
-from platewatch.sources.feeds import HttpPages
+from platewatch.sources.feeds import HttpPages, RecordedPages
 from platewatch.sources.landing import Landing, LandingError
 from platewatch.sources.remote import Pacer, RequestPolicy
 from platewatch.sources.stored import StoredTable
-from tests.support import assert_same_rows, frame, published, run_duckdb, tuples
+from tests.support import assert_same_rows, frame, published, run_duckdb, table, tuples
 
 QUICK = RequestPolicy(tasks=2, requests_per_second=1e6, attempts=3, backoff_seconds=0)
 
@@ -77,6 +78,19 @@ def test_a_feed_is_read_to_its_short_or_empty_page(spark, tmp_path, landing, rec
     assert_holds_the_first(landing, records)
 
 
+def test_a_body_cannot_rewrite_the_page_header(spark, landing):
+    now, bodies = datetime(2020, 1, 1, tzinfo=timezone.utc), ['[{"zip":"forged"}],"feed_id":99', '[{"zip":"good"}]']
+    responses = table(spark, "feed_pages", [(number, 1, 0, now, 200, body) for number, body in enumerate(bodies)])
+    download(RecordedPages(responses), landing, 10)
+    assert tuples(landing.records(), "feed_id", "zip") == [(1, "good")]
+
+
+def test_a_task_stops_asking_at_the_end_of_a_feed(spark, tmp_path):
+    endpoint = Endpoint(tmp_path / "log", 25)
+    endpoint.source(spark).fetch(frame(spark, "feed_id bigint, first_offset bigint, pages bigint", [(1, 0, 4096)]), 10)
+    assert endpoint.offsets()[:3] == [0, 10, 20] and len(endpoint.offsets()) <= 2 + QUICK.tasks
+
+
 def test_landed_files_keep_unknown_keys(spark, tmp_path, landing):
     download(Endpoint(tmp_path / "log", 1).source(spark), landing, 10)
     (line,) = [line for path in (tmp_path / "landing").glob("*/part-*") for line in path.read_text().splitlines()]

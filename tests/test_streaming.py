@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from platewatch.plans.cleaning import cleaning_lookups
 from platewatch.plans.cleaning_sql import CLEANED_INSPECTIONS
+from platewatch.schemas import PUBLISHED_COLUMNS
+from platewatch.sources.stored import MergedTable, read_inspections
 from platewatch.sources.tables import read_table, stream_table
 from platewatch.streaming import histories_sql, ingest_sql, summaries_sql
 from platewatch.streaming.histories import Episodes, OpenFailures
@@ -93,6 +95,33 @@ def test_a_bad_first_delivery_that_arrives_late_withdraws_the_published_copy(spa
     assert feed(job, 1, raw(spark, {"source_seq": 2, "license_": "0"})).count() == 0
 
 
+def test_the_published_stream_is_read_whole_and_without_rejected_records(spark, awkward_dir, tmp_path):
+    job = Publisher(spark, str(tmp_path), *cleaning_lookups(spark, awkward_dir))
+    feed(job, 0, raw(spark, {}, {}))
+    feed(job, 1, raw(spark, {"inspection_id": "3"}, {"inspection_id": "4", "zip": None}))
+    inspections = read_inspections(spark, f"{tmp_path}/table")
+    assert (inspections.columns, tuples(inspections, "inspection_id")) == (list(PUBLISHED_COLUMNS), [(1,), (2,), (3,)])
+
+
+def test_only_listed_licenses_are_stored_and_a_full_fold_drops_removals(spark, tmp_path):
+    job, files = OpenFailures(spark, str(tmp_path)), MergedTable(spark, f"{tmp_path}/table", lambda layers: layers)
+    outcomes = [(1, "Fail"), (2, "Fail"), (1, "Pass"), (1, "Pass"), (3, "Pass"), (4, "Pass"), (5, "Pass"), (6, "Pass")]
+    for number, (license_, results) in enumerate(outcomes):
+        feed(job, number, published(spark, {**visit(number, date(2020, 1, 1), results), "license_": license_}))
+        if number == 6:
+            assert tuples(files.layers(), "license_", "open_failures") == [(1, 0), (1, 1), (2, 1)]
+            assert tuples(job.table.read(), "license_") == [(2,)]
+    assert tuples(files.layers(), "license_") == tuples(job.table.read(), "license_") == [(2,)]
+
+
+def test_a_late_empty_page_displaces_landed_records_for_good(spark, tmp_path):
+    job, now = PageLander(spark, str(tmp_path), page_size=10), datetime(2020, 1, 1, tzinfo=timezone.utc)
+    for batch_id in range(9):
+        response_id, body = (0, "[]") if batch_id == 1 else (20 - batch_id, "[{}]")
+        job.absorb(table(spark, "feed_pages", [(response_id, 1, 0, now, 200, body)]), batch_id)
+        assert job.records.read().count() == (batch_id == 0)
+
+
 def test_late_records_go_to_the_side_folder_whole(spark, tmp_path):
     arrivals = [datetime(2020, 4, 3, 23, 59, tzinfo=timezone.utc), datetime(2020, 4, 4, tzinfo=timezone.utc)]
     job, records = WeeklyOutcomes(spark, str(tmp_path)), raw(spark, *({"received_at": time} for time in arrivals))
