@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch.plans.load import load, load_if_valid
 from platewatch.plans.publishing import merge_inspections, report_counts, update_report_counts
@@ -59,6 +60,25 @@ def test_records_are_kept_or_quarantined_with_their_first_fault(spark, tmp_path,
     ]
 
 
+def test_the_quarantine_does_not_depend_on_two_scans_numbering_alike(spark, stored):
+    target, quarantine, _ = stored
+    differs_each_scan = F.expr("reflect('java.util.UUID', 'randomUUID')")
+    load(handoff(spark, RECORDS).withColumn("record_no", F.struct("record_no", differs_each_scan)), target, quarantine)
+    assert (target.read().count(), quarantine.read().count()) == (2, len(RECORDS) - 2)
+
+
+def test_one_file_is_parsed_by_many_tasks(spark, tmp_path):
+    lines = [",".join(PUBLISHED_COLUMNS), *[record(inspection_id="1")] * 200]
+    (tmp_path / "handoff.csv").write_text("\n".join(lines))
+    assert read_csv_records(spark, str(tmp_path)).select(F.spark_partition_id(), "csv_text").distinct().count() == 8
+
+
+def test_a_bare_null_in_a_list_is_rejected(spark, stored):
+    lists = [{"violation_num_list": "\"['3', null]\""}, {"violations_list": "[null]"}]
+    assert load(handoff(spark, [record(inspection_id="1", **fields) for fields in lists]), *stored[:2]).isEmpty()
+    assert tuples(stored[1].read(), "reason") == [("bad_violation_num_list",), ("bad_violations_list",)]
+
+
 def test_a_load_that_cannot_quarantine_leaves_the_table(spark, tmp_path, stored):
     (tmp_path / "quarantine").write_text("a file where the folder should be")
     with pytest.raises(Exception, match="quarantine"):
@@ -87,6 +107,17 @@ def test_a_merge_replaces_rows_whole_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(merge_inspections(target, batch).drop("origin"), merged.drop("origin"))
 
 
+def test_a_merge_writes_only_its_batch_and_is_all_or_nothing(spark, tmp_path):
+    target = StoredTable(spark, str(tmp_path))
+    target.replace(published(spark, *[{}] * 50))
+    with pytest.raises(Exception, match="boom"):
+        merge_inspections(target, published(spark, {}).withColumn("zip", F.raise_error("boom").cast("string")))
+    merge_inspections(target, published(spark, {"inspection_id": 7, "results": "Fail"}))
+    assert [spark.read.parquet(commit.path).count() for commit in target.folder.history()] == [50, 1]
+    assert target.read().columns == list(PUBLISHED_COLUMNS)
+    assert tuples(target.read().groupBy("results").count()) == [("Fail", 1), ("Pass", 49)]
+
+
 def test_counts_follow_a_batch_once_and_lose_emptied_groups(spark, tmp_path):
     before, counts = published(spark, {"results": "Fail"}, {}), StoredTable(spark, str(tmp_path))
     counts.replace(report_counts(before))
