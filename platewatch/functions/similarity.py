@@ -12,22 +12,74 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platewatch.functions.binding import bind
 from platewatch.functions.text import as_column
 
 # A title-case letter, which therefore occurs in neither lower-cased nor upper-cased text.
 _FILLER = "\u01c5"
 _REPEATS = ("once", "twice", "thrice")
+# A signed 64-bit number has room for these and a carry.
+_WORD_BITS = 62
 
 
 def common_subsequence_length(a: Column | str, b: Column | str) -> Column:
-    """The LCS length, in code points, of two texts that are both lower-cased or both upper-cased.
+    """The LCS length, in code points, of two texts of any length that are both lower-cased or both upper-cased."""
+    a, b = as_column(a), as_column(b)
+    are_long = (F.greatest(F.length(a), F.length(b)) > _WORD_BITS) & (a != "") & (b != "")
+    return F.when(are_long, _by_bit_vectors(a, b)).otherwise(_by_edit_distance(a, b))
+
+
+def _by_bit_vectors(a: Column, b: Column) -> Column:
+    """The bit-parallel LCS (Hyyrö, 2004), with one bit per character of ``a``, in as many words as that takes.
 
-    Spark has no LCS function, but its edit distance can do the work. Put enough filler around every character of
-    the longer text, and each unmatched character of the shorter one can replace a filler that would be deleted
-    anyway. The edit distance then falls short of the padded length by exactly the number of matches. The plain
-    edit distance bounds the unmatched characters, so similar texts need hardly any filler.
+    Adding carries from each word into the next. Each word therefore lags one character of ``b`` behind the word below,
+    and finds that word's carry in the spare bit of the step before.
+    """
+    full = (1 << _WORD_BITS) - 1
+
+    def masks(word: Column) -> Column:
+        return bind(_code_points(F.reverse(F.substr(a, word * _WORD_BITS + 1, F.lit(_WORD_BITS)))), _place_bits)
+
+    def matched(given: Column) -> Column:
+        def advance(words: Column, step: Column) -> Column:
+            def updated(word: Column, number: Column) -> Column:
+                unmatched = word.bitwiseAND(full)
+                places = given["masks"][number][F.get(given["b"], step - number)]
+                hits = unmatched.bitwiseAND(F.coalesce(places, F.lit(0)))
+                carry = F.shiftright(F.coalesce(F.get(words, number - 1), F.lit(0)), _WORD_BITS)
+                return (unmatched + hits + carry).bitwiseOR(unmatched - hits)
+
+            return F.transform(words, updated)
+
+        steps = F.sequence(F.lit(0), F.size(given["b"]) + F.size(given["masks"]) - 2)
+        words = F.aggregate(steps, F.array_repeat(F.lit(full), F.size(given["masks"])), advance)
+        return F.aggregate(words, F.lit(0), lambda total, word: total + _WORD_BITS - F.bit_count(word.bitwiseAND(full)))
+
+    all_masks = F.transform(F.sequence(F.lit(0), ((F.length(a) - 1) / _WORD_BITS).cast("int")), masks)
+    return bind(F.struct(all_masks.alias("masks"), _code_points(b).alias("b")), matched)
+
+
+def _place_bits(characters: Column) -> Column:
+    """A map from each character to the bits of its places, the last place lowest."""
+
+    def places(wanted: Column) -> Column:
+        none = F.lit(0).cast("bigint")
+        return F.aggregate(characters, none, lambda bits, found: 2 * bits + (found == wanted).cast("int"))
+
+    return F.map_from_arrays(F.array_distinct(characters), F.transform(F.array_distinct(characters), places))
+
+
+def _code_points(text: Column) -> Column:
+    return F.transform(F.split(text, ""), lambda character: F.ascii(character))
+
+
+def _by_edit_distance(a: Column, b: Column) -> Column:
+    """The LCS by Spark's own edit distance, which is quicker for short texts but takes cubic time.
+
+    Put enough filler around every character of the longer text, and each unmatched character of the shorter one can
+    replace a filler that would be deleted anyway. The edit distance then falls short of the padded length by exactly
+    the number of matches. The plain edit distance bounds the unmatched characters, and so the filler needed.
     """
-    a, b = as_column(a), as_column(b)
     surplus = F.length(a) - F.length(b)
     longer, shorter = F.when(surplus >= 0, a).otherwise(b), F.when(surplus >= 0, b).otherwise(a)
     gap_length = F.levenshtein(a, b) - F.abs(surplus)
@@ -68,6 +120,12 @@ def probe_length(text: Column | str, threshold: float) -> Column:
     return (F.length(text) + 1 - F.ceil(F.length(text) * float(kept) / (200 - threshold))).cast("int")
 
 
+def length_band(length: Column, threshold: float) -> Column:
+    """A number that differs by at most 1 between texts whose lengths let them reach the threshold."""
+    # The margin keeps a rounding error from setting two such texts further apart.
+    return F.floor(F.log((200 - threshold) / threshold + 0.01, F.greatest(length, F.lit(1))))
+
+
 def fingerprint(text: Column | str) -> Column:
     """The text's ``length``, and which of 64 character classes it has at least ``once``, ``twice`` and ``thrice``."""
 

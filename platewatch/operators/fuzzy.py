@@ -12,6 +12,7 @@ from platewatch.functions.similarity import (
     fingerprint,
     fingerprints_may_reach,
     grams,
+    length_band,
     probe_length,
     similarity,
     texts_may_reach,
@@ -114,24 +115,27 @@ def _candidate_pairs(probes: DataFrame, keys: Sequence[str], threshold: float, t
     """``_row_a`` and ``_row_b`` of the texts that share a probed gram and have close fingerprints, each pair once.
 
     The texts that share a gram are cut into tiles, and each two tiles meet in one task, which spreads a hot group.
+    Only texts in the same or neighbouring bands of length meet at all.
     """
     holders = [*keys, "_gram"]
     crowded = probes.groupBy(*holders).count().where(F.col("count") > tile_texts)
     tile_counts = crowded.select(*holders, F.ceil(F.col("count") / tile_texts).alias("_tiles"))
     tiled = join_summary(probes, tile_counts, holders, "left", spread=["_row"]).fillna(1, ["_tiles"])
-    own_tile, meeting = F.pmod(F.xxhash64("_row"), "_tiles"), [*holders, "_tile_a", "_tile_b"]
+    own_tile, meeting = F.pmod(F.xxhash64("_row"), "_tiles"), [*holders, "_tile_a", "_tile_b", "_band"]
+    band = length_band(F.col("_print.length"), threshold)
 
-    def side(this: str, other: str, other_tiles: Column) -> DataFrame:
+    def side(this: str, other: str, other_tiles: Column, *bands: Column) -> DataFrame:
         copies = tiled.select(
             *holders,
             *(F.col(name).alias(f"{name}_{this}") for name in ("_row", "_print", "_earlier")),
+            F.explode(F.array(*bands)).alias("_band"),
             own_tile.alias(f"_tile_{this}"),
             F.explode(other_tiles).alias(f"_tile_{other}"),
         )
         return _spread(copies, *meeting)
 
-    lower = side("a", "b", F.sequence(own_tile, F.col("_tiles") - 1))
-    higher = side("b", "a", F.sequence(F.lit(0), own_tile))
+    lower = side("a", "b", F.sequence(own_tile, F.col("_tiles") - 1), band - 1, band, band + 1)
+    higher = side("b", "a", F.sequence(F.lit(0), own_tile), band)
     close = lower.join(higher.hint("merge"), meeting).where(fingerprints_may_reach("_print_a", "_print_b", threshold))
     one_way = (F.col("_tile_a") < F.col("_tile_b")) | (F.col("_row_a.text") < F.col("_row_b.text"))
     at_first_shared_gram = ~F.arrays_overlap("_earlier_a", "_earlier_b")

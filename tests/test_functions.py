@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import sys
 from datetime import date
 from functools import partial
@@ -112,6 +113,19 @@ def test_common_subsequence_equals_the_textbook_algorithm(spark):
     assert [row[0] for row in lengths.collect()] == [textbook_lcs(a, b) for a, b in pairs]
 
 
+def test_common_subsequence_carries_across_machine_words_and_takes_very_long_names(spark):
+    random = Random(3)
+    sizes = [(a, b) for a in (1, 61, 62, 63, 124, 125, 190) for b in (1, 62, 63, 130)]
+    pairs = [tuple("".join(random.choices(letters, k=k)) for k in pair) for pair in sizes for letters in ("a", "ab🍜")]
+    # Every tenth character is one that the other name lacks.
+    name = "".join(random.choices("abcdefgh", k=10_000))
+    edited = "".join("食" if place % 10 == 0 else letter for place, letter in enumerate(name))
+    lengths = frame(spark, "a string, b string", [*pairs, (name, edited)]).select(common_subsequence_length("a", "b"))
+    began = time.monotonic()
+    assert [row[0] for row in lengths.collect()] == [*(textbook_lcs(a, b) for a, b in pairs), 9000]
+    assert time.monotonic() - began < 30
+
+
 def test_a_swap_of_letters_scores_higher_than_under_levenshtein(spark):
     scores = evaluate(spark, similarity("text", F.lit("velmora")), ["velmroa", "velmora", "", None])
     assert scores == [pytest.approx(600 / 7), 100, 0, None]
@@ -129,9 +143,10 @@ def test_lists_in_python_and_json_spelling_are_restored(spark):
 
 
 def test_malformed_lists_are_null_and_missing_ones_empty(spark):
-    malformed = dict.fromkeys(["nan", "['cut", "['a'] more", "['a' 'b']", "[a]", "['\\q']", "[['a']]"])
+    malformed = dict.fromkeys(["nan", "['cut", "['a'] more", "['a' 'b']", "[a]", "['\\q']", "[['a']]", "[null]"])
     assert_maps(spark, list_text.parse_text_list, {None: [], "['']": [""], **malformed})
-    codes = {None: [], "nan": [], "['3', '07', '3']": [3, 7, 3], "[3,-1,null]": [3, -1, None]}
+    codes = {None: [], "nan": [], "['3', '07', '3']": [3, 7, 3], "[3,-1]": [3, -1], "['3', null]": None}
+    assert_maps(spark, lambda name: list_text.parse_code_list(name, null_items=True), {"[3,-1,null]": [3, -1, None]})
     assert_maps(spark, list_text.parse_code_list, {**codes, "['3', 'x']": None, "['2147483648']": None})
     spellings = {"[3,41]": [3, 41], "['2147483647']": [2**31 - 1], '["0000000007"]': [7], "[3,]": None, "['3]": None}
     assert_maps(spark, list_text.parse_code_list, spellings)
@@ -144,3 +159,8 @@ def test_only_whole_arrays_of_objects_have_a_record_count(spark):
     whole = {"[]": 0, ' [{}, {"a": [1], "a": 2}]\n': 2}
     assert_maps(spark, lambda name: record_count(F.lit(200), name), {**whole, **broken, '[{"a": "\n"}]': None})
     assert_maps(spark, lambda name: record_count(F.lit(500), name), {"[]": None})
+
+
+def test_nothing_may_follow_the_array(spark):
+    tails = [',"count":1', ',"feed_id":99', ',"value":[]', ',"records":[]', ',"complete":true}', '},"x":{"y":[]', "}}"]
+    assert_maps(spark, lambda name: record_count(F.lit(200), name), {f"[{{}}]{tail}": None for tail in tails})
