@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import shutil
+from collections.abc import Iterator, Mapping
+from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.json_pages import parse_records
-from platewatch.operators.lookups import join_lookup, join_summary
+from platewatch.operators.lookups import join_lookup
 from platewatch.schemas import SOURCE_COLUMNS, ddl
-from platewatch.sources.workspace import checkpoint, materialize
+from platewatch.session import shuffle_partitions
+from platewatch.sources.binary_files import list_files, new_folder, open_file, task_file
+from platewatch.sources.workspace import checkpoint, materialize, work_folder
 
 _EXAMPLES_IN_ERRORS = 10
+_BETWEEN_RECORDS = ",\n"
+_COPY_BYTES = 8 << 20
 
 
 class CorruptFileError(ValueError):
@@ -22,21 +30,35 @@ class CorruptFileError(ValueError):
 def write_json_arrays(records: DataFrame, folder: str, file_column: str, order: str, indent: int = 2) -> None:
     """Write one array file per value of ``file_column`` into a new folder, sorted by the unique column ``order``.
 
-    Each record gets an indented line, without those two columns and without null fields. A file has a single
-    writer, but records stream through it and are never gathered in memory; choose ``file_column`` to keep the
-    files of a workable size.
+    Each record gets an indented line, without those two columns and without null fields. Records are sorted and
+    serialised in ranges by all tasks, so even a huge file leaves to its one writer only the copying of bytes.
     """
+    spark, scratch = records.sparkSession, work_folder(records.sparkSession, "json-pieces")
     fields = [F.col(f"`{name}`") for name in records.columns if name not in (file_column, order)]
-    margin = " " * indent
-    text = F.concat(
-        F.when(F.col(order) == F.col("_first"), f"[\n{margin}").otherwise(margin),
-        F.to_json(F.struct(*fields)),
-        F.when(F.col(order) == F.col("_last"), "\n]").otherwise(","),
-    )
-    ends = records.groupBy(file_column).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
-    lines = join_summary(records, ends, [file_column], spread=[order]).select(file_column, order, text.alias("text"))
-    in_order = lines.repartition(file_column).sortWithinPartitions(file_column, order).drop(order)
-    in_order.write.partitionBy(file_column).option("maxRecordsPerFile", 0).text(folder)
+    in_ranges = records.repartitionByRange(shuffle_partitions(spark), file_column, order)
+    in_order = in_ranges.sortWithinPartitions(file_column, order)
+    lines = in_order.select(file_column, F.concat(F.lit(" " * indent), F.to_json(F.struct(*fields))))
+    with new_folder(spark, folder) as target:
+        lines.write.partitionBy(file_column).options(maxRecordsPerFile=0, lineSep=_BETWEEN_RECORDS).text(scratch)
+        subfolder = F.split_part("path", F.lit("/"), F.lit(-2)).alias("subfolder")
+        pieces = list_files(spark, scratch).groupBy(subfolder).agg(F.collect_list("path").alias("paths"))
+        files = pieces.repartition(shuffle_partitions(spark), "subfolder")
+        files.mapInArrow(partial(_join_pieces, folder=target), files.schema).write.format("noop").mode("append").save()
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Copy each file's pieces, in the order of the tasks that wrote them, between a pair of brackets."""
+    for batch in batches:
+        for subfolder, paths in zip(*batch.to_pydict().values()):
+            paths.sort(key=lambda path: int(path.rpartition("/")[2].split("-")[1]))
+            with task_file(folder, f"{unquote(subfolder)}/part-00000.json") as joined:
+                joined.write(b"[\n")
+                for path in paths:
+                    with open_file(path) as piece:
+                        size = piece.size() - len(_BETWEEN_RECORDS) * (path == paths[-1])
+                        shutil.copyfileobj(piece.get_stream(0, size), joined, _COPY_BYTES)
+                joined.write(b"\n]\n")
+        yield batch
 
 
 def read_json_arrays(
