@@ -1,60 +1,128 @@
-"""Recurring themes in inspectors' comments, by latent Dirichlet allocation."""
+"""Recurring themes in inspectors' comments, by probabilistic latent semantic analysis (Hofmann, 1999).
+
+Every pass reads every word of every comment. The model has a fixed size because words are hashed into buckets, and
+tasks send back only their sums per bucket.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platewatch.functions.violations import item_comment
+from platewatch.operators.lookups import join_lookup
 from platewatch.plans.violations import comment_words
 from platewatch.schemas import KEY
 from platewatch.sources.tables import on_all_cores, read_published
 from platewatch.sources.workspace import materialize
 
-_SCHEMA = f"{KEY} bigint, topic int, weight double, topic_words array<string>"
-_UPDATES = 20
-_DOCUMENTS_PER_UPDATE = 2_000
-# A word in more than this share of the inspections is a turn of phrase, not a theme.
-_MAX_WORD_SHARE = 0.2
+_BUCKETS = 1 << 16
+_PASSES, _MIX_UPDATES = 15, 8
+_INSPECTIONS_PER_STEP = 256
+# Keeps every word possible under every theme.
+_SMOOTHING = 1e-3
 
 
-def comment_topics(
-    inspections: DataFrame, topics: int = 12, words_per_topic: int = 8, vocabulary_size: int = 50_000, seed: int = 0
-) -> DataFrame:
+def comment_topics(inspections: DataFrame, topics: int = 12, words_per_topic: int = 8, seed: int = 0) -> DataFrame:
     """One row per commented inspection and ``topic``, with its ``weight`` there and its leading ``topic_words``.
 
-    An inspection's weights add up to 1. The model is learned online, from mini-batches that together amount to at
-    least one pass over the comments, and then applied to all of them. Its size is fixed by the vocabulary, the
-    most widely used words that are not stop words or turns of phrase. Without such words there are no rows.
+    An inspection's weights add up to 1, and are equal if its comments have no word. No word is left out: each counts
+    by its rarity among inspections, so turns of phrase weigh next to nothing.
     """
-    spark = inspections.sparkSession
-    worded = inspections.select(KEY, comment_words().alias("words"))
-    documents = materialize(worded).where(F.size("words") > 0)
-    document_count = documents.count()
-
-    usage = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = usage.where(
-        F.col("count").between(2, _MAX_WORD_SHARE * document_count)
-        & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    )
-    vocabulary = [row.word for row in telling.orderBy(F.desc("count"), "word").take(vocabulary_size)]
-    if not vocabulary:
-        return spark.createDataFrame([], _SCHEMA)
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    batch_share = min(1.0, max(1 / _UPDATES, _DOCUMENTS_PER_UPDATE / document_count))
-    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(vectors)
-    by_weight = (-model.topicsMatrix().toArray().T).argsort(kind="stable")
-    leading = F.lit([[vocabulary[index] for index in topic[:words_per_topic]] for topic in by_weight])
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("index", "weight")
-    mixes = model.transform(vectors).select(KEY, weights)
-    return mixes.select(
-        KEY, (F.col("index") + 1).alias("topic"), "weight", F.get(leading, "index").alias("topic_words")
+    commented = inspections.where(F.exists("violations_list", lambda item: item_comment(item).isNotNull()))
+    worded = commented.select(KEY, comment_words().alias("words"))
+    documents = materialize(worded.withColumn("buckets", F.transform("words", _bucket)))
+
+    usage = documents.select(F.explode(F.array_distinct("buckets")).alias("bucket")).groupBy("bucket").count().toArrow()
+    used, rarity = usage["bucket"].to_numpy(), np.zeros(_BUCKETS, np.float32)
+    rarity[used] = np.log((documents.count() + 1) / usage["count"].to_numpy())
+    themes = np.zeros((topics, _BUCKETS), np.float32)
+    themes[:, used] = np.random.default_rng(seed).gamma(2, size=themes.shape)[:, used] * usage["count"].to_numpy()
+    for _ in range(_PASSES if len(used) else 0):
+        themes = _reestimated(documents, themes, rarity)
+
+    chances = _chances(themes)
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_steps(batches):
+            mixes = _explain(some["buckets"], chances, rarity)[0].astype(float)
+            columns = [some[KEY].take(np.tile(range(len(some)), topics)), np.arange(topics).repeat(len(some))]
+            yield pa.record_batch([*columns, (mixes / mixes.sum(axis=0)).ravel()], [KEY, "index", "weight"])
+
+    words = json.dumps(_leading_words(documents, themes * rarity, used, words_per_topic))
+    leading, index = F.from_json(F.lit(words), "array<array<string>>"), F.col("index").cast("int")
+    return (
+        documents.select(KEY, "buckets")
+        .mapInArrow(mix, f"{KEY} bigint, index bigint, weight double")
+        .select(KEY, (index + 1).alias("topic"), "weight", F.get(leading, index).alias("topic_words"))
     )
 
 
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_BUCKETS))
+
+
+def _chances(themes: np.ndarray) -> np.ndarray:
+    """The probability of each bucket under each theme."""
+    return themes / np.maximum(themes.sum(axis=1, keepdims=True), _SMOOTHING)
+
+
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, _INSPECTIONS_PER_STEP) for start in range(0, len(batch), _INSPECTIONS_PER_STEP))
+
+
+def _explain(lists: pa.Array, chances: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per theme, its share of each inspection's mix and its part of each word's weight."""
+    buckets, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    of_words, weights, starts = chances[:, buckets], rarity[buckets], (np.cumsum(sizes) - sizes)[sizes > 0]
+    mixes = np.ones((len(chances), len(sizes)), np.float32)
+    for _ in range(_MIX_UPDATES):
+        parts = of_words * mixes.repeat(sizes, axis=1)
+        parts *= weights / parts.sum(axis=0)
+        mixes[:, sizes > 0] = np.add.reduceat(parts, starts, axis=1)
+        mixes = mixes / mixes.sum(axis=0) + _SMOOTHING / len(chances)
+    return mixes, parts
+
+
+def _reestimated(documents: DataFrame, themes: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """One pass: the weight that each theme gets from the words of each bucket."""
+    chances, names = _chances(themes), [f"theme_{number}" for number in range(len(themes))]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(chances.shape)
+        for some in _in_steps(batches):
+            for of_theme, parts in zip(sums, _explain(some["buckets"], chances, rarity)[1].astype(float)):
+                np.add.at(of_theme, some["buckets"].flatten().to_numpy(), parts)
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["bucket", *names])
+
+    partial = documents.select("buckets").mapInArrow(add_up, f"bucket bigint, {' double, '.join(names)} double")
+    buckets, *sums = (column.to_numpy() for column in partial.groupBy("bucket").sum(*names).toArrow().columns)
+    themes = np.zeros_like(themes)
+    themes[:, buckets] = np.array(sums) + _SMOOTHING
+    return themes
+
+
+def _leading_words(documents: DataFrame, scores: np.ndarray, used: np.ndarray, count: int) -> list[list[str]]:
+    """Each theme's best words. A word gets the share of its bucket's score that it has of the bucket's uses."""
+    uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    in_bucket = F.sum("count").over(Window.partitionBy("bucket"))
+    shares = uses.withColumn("bucket", _bucket(F.col("word"))).withColumn("share", F.col("count") / in_bucket)
+    lists = pa.array(scores[:, used].T.tolist(), pa.list_(pa.float32()))
+    by_bucket = documents.sparkSession.createDataFrame(pa.table({"bucket": used, "scores": lists}))
+    each_theme = F.posexplode("scores").alias("theme", "score")
+    scored = join_lookup(shares, by_bucket, ["bucket"], "inner").select("word", "share", each_theme)
+    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc(F.col("score") * F.col("share")), "word"))
+    best = sorted(scored.select("theme", rank.alias("rank"), "word").where(F.col("rank") <= count).collect())
+    return [[row.word for row in best if row.theme == theme] for theme in range(len(scores))]
+
+
 def violation_comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes in the published comments beyond the official codes, with their words and each inspection's mix.
 

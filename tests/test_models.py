@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -29,6 +30,7 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES)
 def test_awkward_tables_get_whole_answers_and_empty_ones_none(spark, awkward_dir, empty_dir, query):
     answers, nothing = query(spark, awkward_dir), query(spark, empty_dir)
+    assert not answers.isEmpty()
     assert all(None not in row for row in answers.drop("known_type", "known_code").collect())
     assert (nothing.dtypes, nothing.collect()) == (answers.dtypes, [])
 
@@ -159,3 +161,27 @@ def test_planted_themes_are_found(spark):
     assert mixes.groupby("inspection_id").weight.sum().tolist() == pytest.approx([1] * 800)
     assert np.mean(hits) >= 0.85
     assert not {"noted", "the", "title"} & set(mixes.topic_words.explode())
+
+
+def topic_mixes(spark, comments: list[str], **options):
+    rows = ({"violations_list": [f"1. TITLE - Comments: {comment}"]} for comment in comments)
+    mixes = topics.comment_topics(published(spark, *rows), **options).toArrow().to_pandas()
+    assert mixes.groupby("inspection_id").weight.sum().tolist() == pytest.approx([1] * len(comments))
+    return mixes.loc[mixes.groupby("inspection_id").weight.idxmax()]
+
+
+def test_a_few_comments_get_mixes_even_without_words(spark):
+    leading = topic_mixes(spark, ["mouse droppings", "warm cooler", "42"], topics=2, words_per_topic=2)
+    assert list(map(set, leading.topic_words[:2])) == [{"mouse", "droppings"}, {"warm", "cooler"}]
+    assert leading.weight.tolist() == pytest.approx([1, 1, 0.5], abs=0.01)
+
+
+def test_themes_on_half_of_all_inspections_keep_their_words(spark):
+    leading = topic_mixes(spark, ["the mouse droppings", "the warm cooler"] * 50, topics=2, words_per_topic=2)
+    assert list(map(set, leading.topic_words)) == [{"mouse", "droppings"}, {"warm", "cooler"}] * 50
+
+
+def test_no_word_is_left_out_of_a_huge_vocabulary(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=4)]
+    leading = topic_mixes(spark, [" ".join(words[first::8]) for first in range(8)], topics=1, words_per_topic=10**5)
+    assert sorted(leading.topic_words.iloc[0]) == words
