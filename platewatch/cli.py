@@ -18,6 +18,8 @@ from platewatch.session import build_session
 from platewatch.sources.database import DatabaseTable
 from platewatch.sources.remote import RequestPolicy
 
+_TABLE_HELP = "the folder of a table that a job has published, instead of the data folder's"
+
 
 def _job_output(options: ArgumentParser) -> None:
     options.add_argument("--output", required=True, help="the folder that the job keeps its tables in")
@@ -28,7 +30,24 @@ def _result_output(options: ArgumentParser) -> None:
 
 
 def _published_table(options: ArgumentParser) -> None:
-    options.add_argument("--table", help="a table published by load or refresh, instead of the data folder's")
+    source = options.add_mutually_exclusive_group()
+    source.add_argument("--table", help=_TABLE_HELP)
+    source.add_argument("--jdbc-url", help="a database to read the inspections from, which every executor can reach")
+
+
+def _database(options: ArgumentParser) -> None:
+    options.add_argument("--jdbc-table", "--into", default=DatabaseTable.name, help="the name of the database table")
+    options.add_argument("--user", help=f"the password is read from {commands.DATABASE_PASSWORD_VARIABLE}")
+    options.add_argument("--connections", type=int, default=DatabaseTable.connections, help="to use at once")
+    options.add_argument("--native-lists", action="store_true", help="the database has lists as arrays, not as JSON")
+
+
+def _rate(options: ArgumentParser) -> None:
+    options.add_argument("--rate", type=float, default=RequestPolicy.requests_per_second, help="requests per second")
+
+
+def _geocode(options: ArgumentParser) -> None:
+    options.add_argument("--geocode", action="store_true", help=f"ask the service in {commands.GEOCODER_URL_VARIABLE}")
 
 
 def _catalog_view(options: ArgumentParser) -> None:
@@ -38,7 +57,6 @@ def _catalog_view(options: ArgumentParser) -> None:
 def _feeds(options: ArgumentParser) -> None:
     options.add_argument("--url", action="append", help="a live endpoint; repeat it in a fixed order for several")
     options.add_argument("--page-size", type=int, help=f"records per request ({commands.LIVE_PAGE_SIZE} if live)")
-    options.add_argument("--rate", type=float, default=RequestPolicy.requests_per_second, help="requests per second")
     options.add_argument("--fresh-start", action="store_true", help="set the landed pages aside first")
     options.add_argument("--reopen", action=BooleanOptionalAction, help="ask finished feeds again (default: if live)")
 
@@ -67,19 +85,16 @@ def _clean(options: ArgumentParser) -> None:
 def _load(options: ArgumentParser) -> None:
     options.add_argument("--csv", required=True, help="an export, or CSV files with a header")
     options.add_argument("--merge", action="store_true", help="keep the inspections that the files do not have")
+    options.add_argument("--compact", action="store_true", help="after merging, rewrite the table without layers")
 
 
 def _refresh(options: ArgumentParser) -> None:
     options.add_argument("--require-complete", action="store_true", help="fail if a feed breaks off")
-    options.add_argument("--geocode", action="store_true", help=f"ask the service in {commands.GEOCODER_URL_VARIABLE}")
 
 
 def _copy(options: ArgumentParser) -> None:
+    options.add_argument("--table", help=_TABLE_HELP)
     options.add_argument("--jdbc-url", required=True, help="a database that every executor can reach")
-    options.add_argument("--into", default=DatabaseTable.name, help="the name of the database table")
-    options.add_argument("--user", help=f"the password is read from {commands.DATABASE_PASSWORD_VARIABLE}")
-    options.add_argument("--connections", type=int, default=DatabaseTable.connections, help="parallel writers")
-    options.add_argument("--native-lists", action="store_true", help="store lists as arrays, not as JSON text")
 
 
 def _dashboard(options: ArgumentParser) -> None:
@@ -104,13 +119,16 @@ def _stream(options: ArgumentParser) -> None:
 
 # What each command runs, and the groups of options it takes.
 _COMMANDS = {
-    "extract": (commands.extract_feeds, [_job_output, _feeds, _extract]),
-    "clean": (commands.clean_records, [_job_output, _cleaning_rules, _clean]),
+    "extract": (commands.extract_feeds, [_job_output, _feeds, _rate, _extract]),
+    "clean": (commands.clean_records, [_job_output, _cleaning_rules, _geocode, _rate, _clean]),
     "load": (commands.load_csv, [_job_output, _catalog_view, _load]),
-    "refresh": (commands.refresh_table, [_job_output, _catalog_view, _feeds, _cleaning_rules, _refresh]),
-    "copy": (commands.copy_to_database, [_published_table, _copy]),
-    "dashboard": (commands.store_dashboard, [_job_output, _published_table, _scope, _dashboard]),
-    "sql": (commands.run_statement, [_result_output, _published_table, _sql]),
+    "refresh": (
+        commands.refresh_table,
+        [_job_output, _catalog_view, _feeds, _rate, _geocode, _cleaning_rules, _refresh],
+    ),
+    "copy": (commands.copy_to_database, [_copy, _database]),
+    "dashboard": (commands.store_dashboard, [_job_output, _published_table, _database, _scope, _dashboard]),
+    "sql": (commands.run_statement, [_result_output, _published_table, _database, _sql]),
     "query": (commands.run_query, [_result_output, _scope, _query]),
     "stream": (commands.advance_stream, [_job_output, _stream]),
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import os
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +14,13 @@ from platewatch.operators.enrichment import fill_zips
 from platewatch.plans.cleaning import SOURCE_ORDER, CleaningRules, cleaning_lookups, run_cleaning
 from platewatch.plans.dashboard import refresh_dashboard
 from platewatch.plans.extract import RECORDED_PAGE_SIZE, download, recorded_feeds
+from platewatch.plans.geocoding import GEOCODER_POLICY
 from platewatch.plans.interchange import run_sql
 from platewatch.plans.load import accept_handoff, load
-from platewatch.plans.publishing import merge_inspections
 from platewatch.plans.refresh import FEED_ORDER, refresh
 from platewatch.plans.reports import in_rank_order
 from platewatch.plans.scope import Scope
-from platewatch.schemas import PUBLISHED_COLUMNS
+from platewatch.schemas import KEY, MAX_LENGTHS
 from platewatch.sources.csv_files import read_csv_records
 from platewatch.sources.database import DatabaseTable
 from platewatch.sources.feeds import HttpPages, PageSource
@@ -27,7 +28,7 @@ from platewatch.sources.geocoder import GeoJsonGeocoder
 from platewatch.sources.json_arrays import read_json_arrays
 from platewatch.sources.landing import Landing
 from platewatch.sources.remote import RequestPolicy
-from platewatch.sources.stored import StoredTable
+from platewatch.sources.stored import StoredTable, read_inspections
 from platewatch.sources.tables import read_published, read_raw, read_table
 
 # Secrets come from the environment, because arguments show in process lists and in Spark's logs.
@@ -49,6 +50,7 @@ def extract_feeds(spark: SparkSession, args: Namespace) -> None:
 
 def clean_records(spark: SparkSession, args: Namespace) -> None:
     """Clean raw records into a table, a CSV export and reports under OUTPUT."""
+    geocoding = {"geocoder": _geocoder(args), "policy": _policy(args, GEOCODER_POLICY)}
     if args.landing:
         raw, order = Landing(spark, args.landing).records(), FEED_ORDER
     elif args.json_arrays:
@@ -57,7 +59,7 @@ def clean_records(spark: SparkSession, args: Namespace) -> None:
         raw, order = read_raw(spark, args.data), SOURCE_ORDER
     if args.fill_zips:
         raw = fill_zips(raw, read_table(spark, args.data, "address_zips"))
-    cleaned = run_cleaning(raw, *cleaning_lookups(spark, args.data), args.output, _rules(args), order)
+    cleaned = run_cleaning(raw, *cleaning_lookups(spark, args.data), args.output, _rules(args), order, **geocoding)
     print(f"Cleaned {cleaned.count()} inspections")
 
 
@@ -66,8 +68,9 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
     table, quarantine = (StoredTable(spark, f"{args.output}/{name}") for name in ("inspections", "quarantine"))
     records = read_csv_records(spark, args.csv)
     if args.merge and table.exists():
-        loaded = accept_handoff(records, quarantine)
-        merge_inspections(table, loaded)
+        loaded = table.upsert(accept_handoff(records, quarantine), KEY)
+        if args.compact:
+            table.replace(table.read())
     else:
         loaded = load(records, table, quarantine)
     if args.view:
@@ -77,8 +80,7 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_table(spark: SparkSession, args: Namespace) -> None:
     """Download, clean and publish in one run; the table is OUTPUT/inspections."""
-    if args.geocode and GEOCODER_URL_VARIABLE not in os.environ:
-        raise SystemExit(f"--geocode needs the service's URL, with {{query}} in it, in {GEOCODER_URL_VARIABLE}")
+    geocoder = _geocoder(args)
     source, page_size = _page_source(spark, args)
     inspections = refresh(
         source,
@@ -89,8 +91,8 @@ def refresh_table(spark: SparkSession, args: Namespace) -> None:
         fresh_start=args.fresh_start,
         reopen=_reopen(args),
         require_complete=args.require_complete,
-        geocoder=GeoJsonGeocoder(os.environ[GEOCODER_URL_VARIABLE]) if args.geocode else None,
-        geocoder_policy=_policy(args),
+        geocoder=geocoder,
+        geocoder_policy=_policy(args, GEOCODER_POLICY),
     )
     if args.view:
         StoredTable(spark, f"{args.output}/inspections").expose_as(args.view)
@@ -98,11 +100,8 @@ def refresh_table(spark: SparkSession, args: Namespace) -> None:
 
 
 def copy_to_database(spark: SparkSession, args: Namespace) -> None:
-    """Replace the rows of a database table by the published inspections, all at once."""
-    login = {"user": args.user, "password": os.environ.get(DATABASE_PASSWORD_VARIABLE)}
-    options = {name: value for name, value in login.items() if value}
-    table = DatabaseTable(spark, args.jdbc_url, args.into, options, args.connections, args.native_lists)
-    inspections = _inspections(spark, args)
+    """Replace the rows of a database table by the published inspections, all at once, if they fit its columns."""
+    table, inspections = _database_table(spark, args), _stored_inspections(spark, args)
     table.reload(inspections)
     print(f"Copied {inspections.count()} inspections into {table.name}")
 
@@ -157,18 +156,34 @@ def _scope(args: Namespace, default: Scope = Scope()) -> Scope:
     return Scope(args.after or default.after, args.zip or default.zip)
 
 
-def _policy(args: Namespace) -> RequestPolicy:
-    return RequestPolicy(requests_per_second=args.rate)
+def _policy(args: Namespace, default: RequestPolicy = RequestPolicy()) -> RequestPolicy:
+    return replace(default, requests_per_second=args.rate)
+
+
+def _geocoder(args: Namespace) -> GeoJsonGeocoder | None:
+    if args.geocode and GEOCODER_URL_VARIABLE not in os.environ:
+        raise SystemExit(f"--geocode needs the service's URL, with {{query}} in it, in {GEOCODER_URL_VARIABLE}")
+    return GeoJsonGeocoder(os.environ[GEOCODER_URL_VARIABLE]) if args.geocode else None
 
 
 def _rules(args: Namespace) -> CleaningRules:
     return CleaningRules(state=args.state, city_threshold=args.city_threshold)
 
 
+def _database_table(spark: SparkSession, args: Namespace) -> DatabaseTable:
+    login = {"user": args.user, "password": os.environ.get(DATABASE_PASSWORD_VARIABLE)}
+    options = {name: value for name, value in login.items() if value}
+    return DatabaseTable(
+        spark, args.jdbc_url, args.jdbc_table, options, args.connections, args.native_lists, MAX_LENGTHS
+    )
+
+
+def _stored_inspections(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_inspections(spark, args.table) if args.table else read_published(spark, args.data)
+
+
 def _inspections(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.table:
-        return StoredTable(spark, args.table).read().select(*PUBLISHED_COLUMNS)
-    return read_published(spark, args.data)
+    return _database_table(spark, args).read() if args.jdbc_url else _stored_inspections(spark, args)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from platewatch.functions.facilities import facility_label
 from platewatch.functions.labels import first_label
 from platewatch.functions.parsing import parse_integer
+from platewatch.functions.places import address_key, lacks_coordinates
 from platewatch.functions.text import business_name, null_if_empty
 from platewatch.operators.dedupe import keep_first, keep_first_with, mark_later_copies
 from platewatch.operators.enrichment import fill_coordinates
 from platewatch.operators.evaluation import with_computed_once
 from platewatch.operators.fuzzy import DEFAULT_THRESHOLD
-from platewatch.operators.lookups import join_findings
+from platewatch.operators.lookups import join_findings, join_lookup_in_place
 from platewatch.operators.profiling import column_profile, value_counts
+from platewatch.plans.geocoding import GEOCODER_POLICY, geocode_unresolved, recorded_geocoder
 from platewatch.plans.standardize import (
     city_counts,
     match_cities,
@@ -27,9 +29,11 @@ from platewatch.plans.standardize import (
 )
 from platewatch.schemas import KEY, PUBLISHED_COLUMNS, SOURCE_FIELDS
 from platewatch.sources.csv_files import export_csv
+from platewatch.sources.geocoder import Geocoder
+from platewatch.sources.remote import RequestPolicy
 from platewatch.sources.stored import StoredTable, TableSet, grouped_for_writing
 from platewatch.sources.tables import read_raw, read_table
-from platewatch.sources.workspace import work_folder
+from platewatch.sources.workspace import materialize, work_folder
 
 SOURCE_ORDER = ("source_seq",)
 
@@ -81,7 +85,7 @@ def judge_first_deliveries(
             **parsed_fields("license_", "zip", "inspection_date", "latitude", "longitude"),
         }
     )
-    return fill_coordinates(typed, geocodes).select(*PUBLISHED_COLUMNS, *order, "reason")
+    return fill_coordinates(typed, geocodes).select(*PUBLISHED_COLUMNS, "coordinate_source", *order, "reason")
 
 
 def publishable(judged: DataFrame) -> DataFrame:
@@ -108,13 +112,22 @@ def run_cleaning(
     output: str,
     rules: CleaningRules = CleaningRules(),
     order: Sequence[str] = SOURCE_ORDER,
+    *,
+    geocoder: Geocoder | None = None,
+    policy: RequestPolicy = GEOCODER_POLICY,
 ) -> DataFrame:
-    """Clean the records into ``output``: the table ``cleaned``, its export ``csv`` and the ``reports`` on both ends."""
+    """Clean the records into ``output``: the table ``cleaned``, its export ``csv`` and the ``reports`` on both ends.
+
+    A ``geocoder`` is asked once about each address that kept records need and no stored answer has a candidate for.
+    Its answers join a copy of the ``geocodes`` in the folder, and ``failed_addresses`` lists those that got none. The
+    table then also has a ``coordinate_source``: ``own``, ``stored``, ``live`` or ``missing``.
+    """
     spark = raw.sparkSession
     city_matches = match_cities(raw, vocabulary, rules.city_threshold)
     judged = judge_first_deliveries(raw, city_matches, geocodes, rules, order)
-    cleaned = StoredTable(spark, f"{output}/cleaned").replace(publishable(judged))
-    export_csv(cleaned, f"{output}/csv")
+    kept = _with_live_coordinates(judged, geocodes, output, geocoder, policy) if geocoder else publishable(judged)
+    cleaned = StoredTable(spark, f"{output}/cleaned").replace(kept)
+    export_csv(cleaned.select(*PUBLISHED_COLUMNS), f"{output}/csv")
     TableSet(spark, f"{output}/reports").replace(
         {
             "cities": city_counts(city_matches),
@@ -125,6 +138,24 @@ def run_cleaning(
     return cleaned
 
 
+def _with_live_coordinates(
+    judged: DataFrame, geocodes: DataFrame, output: str, geocoder: Geocoder, policy: RequestPolicy
+) -> DataFrame:
+    known, failed = (StoredTable(judged.sparkSession, f"{output}/{name}") for name in ("geocodes", "failed_addresses"))
+    if not known.exists():
+        known.replace(geocodes)
+    is_own = (F.col("coordinate_source") == "own").alias("is_own")
+    kept = materialize(judged.where(F.isnull("reason")).select(*PUBLISHED_COLUMNS, is_own))
+    asked = materialize(geocode_unresolved(kept, known, geocoder, policy))
+    failed.replace(asked.where(F.col("status") == "error").select("address_key", "inspections", "attempts"))
+
+    waiting = kept.withColumn("asked", F.when(lacks_coordinates(), address_key()))
+    marks = asked.select(F.col("address_key").alias("asked"), F.lit(True).alias("is_live"))
+    filled = fill_coordinates(join_lookup_in_place(waiting, marks, "asked", [KEY]), known.read())
+    source = F.when(F.col("is_own"), "own").when(lacks_coordinates(), "missing").when(F.col("is_live"), "live")
+    return filled.select(*PUBLISHED_COLUMNS, source.otherwise("stored").alias("coordinate_source"))
+
+
 def drop_reasons(raw: DataFrame, vocabulary: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The ``source_seq`` of each raw record that cleaning drops, with the first ``reason`` to do so."""
     delivered_id = F.when(F.isnotnull("inspection_type"), parse_integer(KEY))
@@ -204,6 +235,19 @@ def clean_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return run_cleaning(read_raw(spark, data_dir), *cleaning_lookups(spark, data_dir), output, rules)
 
 
+def clean_and_geocode_inspections(
+    spark: SparkSession, data_dir: str, geocoder: Geocoder | None = None, policy: RequestPolicy = GEOCODER_POLICY
+) -> DataFrame:
+    """Run the cleaning job with a geocoder for the addresses that stored answers cannot place.
+
+    One row per kept inspection, with the source of its coordinates. A failed request drops no row. Without a
+    ``geocoder``, the responses recorded in the data folder are replayed.
+    """
+    raw, output = read_raw(spark, data_dir), work_folder(spark, "cleaning")
+    geocoder = geocoder or recorded_geocoder(spark, data_dir)
+    return run_cleaning(raw, *cleaning_lookups(spark, data_dir), output, geocoder=geocoder, policy=policy)
+
+
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each inspection in source order, unchanged, with the number of its copies.
 

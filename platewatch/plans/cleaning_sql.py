@@ -1,6 +1,7 @@
 """The results of the cleaning job, stated in DuckDB SQL."""
 
 from platewatch.functions import duckdb_sql as sql
+from platewatch.plans.geocoding_sql import FIRST_GOOD_RESPONSES
 from platewatch.plans.standardize_sql import city_matches
 from platewatch.schemas import PUBLISHED_COLUMNS, SOURCE_FIELDS
 
@@ -30,8 +31,8 @@ def judged(records: str, order: str) -> str:
     """
 
 
-def cleaned(records: str, order: str) -> str:
-    """The published form of the records of a relation."""
+def cleaned(records: str, order: str, *extras: str) -> str:
+    """The published form of the records of a relation, with any ``extras``."""
     return f"""
     WITH typed AS (
         SELECT id AS inspection_id, {sql.BUSINESS_NAME} AS dba_name, {sql.BUSINESS_NAME} AS aka_name,
@@ -49,12 +50,26 @@ def cleaned(records: str, order: str) -> str:
                place[2] AS latitude, place[1] AS longitude
         FROM typed LEFT JOIN address_geocodes ON address_key = {sql.ADDRESS_KEY}
     )
-    SELECT {sql.listed(PUBLISHED_COLUMNS)} FROM placed
+    SELECT {sql.listed([*PUBLISHED_COLUMNS, *extras])} FROM placed
     """
 
 
 CLEANED_INSPECTIONS = cleaned("raw_inspections", "source_seq")
 
+GEOCODED_INSPECTIONS = f"""
+WITH sourced AS (
+    SELECT kept.* EXCLUDE (latitude, longitude),
+           CASE WHEN list_count(own) = 2 THEN 'own' WHEN place IS NOT NULL THEN 'stored'
+                WHEN coalesce(len(features), 0) = 0 AND list_count(pair) = 2 THEN 'live' ELSE 'missing'
+           END AS coordinate_source,
+           CASE WHEN coordinate_source = 'live' THEN pair ELSE place END AS spot,
+           spot[2] AS latitude, spot[1] AS longitude
+    FROM ({cleaned("raw_inspections", "source_seq", "own", "place", f"{sql.ADDRESS_KEY} AS address_key")}) kept
+    LEFT JOIN address_geocodes USING (address_key) LEFT JOIN ({FIRST_GOOD_RESPONSES}) USING (address_key)
+)
+SELECT {sql.listed(PUBLISHED_COLUMNS)}, coordinate_source FROM sourced
+"""
+
 FIRST_DELIVERIES = f"""
 SELECT id AS inspection_id, source_seq, count(*) OVER (PARTITION BY id) AS copies, {sql.listed(SOURCE_FIELDS[1:])}
 FROM (SELECT *, {sql.parse_integer("inspection_id")} AS id FROM raw_inspections)

@@ -8,17 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.places import address_key, lacks_coordinates
-from platewatch.operators.changes import upsert
 from platewatch.operators.enrichment import fill_coordinates, geocoded_points
 from platewatch.schemas import KEY
-from platewatch.sources.geocoder import Geocoder, ask_geocoder
+from platewatch.sources.geocoder import Geocoder, RecordedGeocoder, ask_geocoder
 from platewatch.sources.remote import RequestPolicy
 from platewatch.sources.stored import StoredTable
 from platewatch.sources.tables import empty_table, read_published, read_table
-from platewatch.sources.workspace import checkpoint
+from platewatch.sources.workspace import checkpoint, work_folder
 
 UNANSWERED = ("never_asked", "error")
 UNRESOLVED = (*UNANSWERED, "no_match")
+GEOCODER_POLICY = RequestPolicy(attempts=3)
 
 
 def _answer_status() -> Column:
@@ -41,7 +41,7 @@ def geocode_unresolved(
     inspections: DataFrame,
     geocodes: StoredTable,
     geocoder: Geocoder,
-    policy: RequestPolicy = RequestPolicy(),
+    policy: RequestPolicy = GEOCODER_POLICY,
     statuses: Sequence[str] = UNRESOLVED,
 ) -> DataFrame:
     """Ask the geocoder about each unresolved address with one of the ``statuses``, and store its answers.
@@ -49,12 +49,12 @@ def geocode_unresolved(
     Returns, per address asked, its ``previous_status``, the ``inspections`` waiting, the ``attempts`` made, its new
     ``status`` and its coordinates. A failed request never erases an earlier answer. The first run creates the table.
     """
-    stored = geocodes.read() if geocodes.exists() else empty_table(geocodes.spark, "address_geocodes")
+    stored = geocodes.read() if geocodes.exists() else geocodes.replace(empty_table(geocodes.spark, "address_geocodes"))
     worklist = checkpoint(unresolved_addresses(inspections, stored).where(F.col("status").isin(list(statuses))))
     answers = ask_geocoder(worklist, geocoder, policy)
     failed, answered = answers.where(F.isnull("features")), answers.where(F.isnotnull("features"))
     news = answered.unionByName(failed.join(stored, "address_key", "left_anti"))
-    geocodes.replace(upsert(stored, news, "address_key").drop("origin"))
+    geocodes.upsert(news, "address_key")
     return (
         worklist.select("address_key", F.col("status").alias("previous_status"), "inspections")
         .join(answers.select("address_key", "attempts", _answer_status().alias("status")), "address_key")
@@ -63,7 +63,7 @@ def geocode_unresolved(
 
 
 def locate(
-    inspections: DataFrame, geocodes: StoredTable, geocoder: Geocoder, policy: RequestPolicy = RequestPolicy()
+    inspections: DataFrame, geocodes: StoredTable, geocoder: Geocoder, policy: RequestPolicy = GEOCODER_POLICY
 ) -> DataFrame:
     """Fill in missing coordinates, asking the geocoder only about addresses that it has not answered before.
 
@@ -90,3 +90,22 @@ def geocode_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting inspections shows which requests are worth paying for first.
     """
     return unresolved_addresses(read_published(spark, data_dir), read_table(spark, data_dir, "address_geocodes"))
+
+
+def recorded_geocoder(spark: SparkSession, data_dir: str) -> RecordedGeocoder:
+    """The geocoder whose responses a data folder holds."""
+    return RecordedGeocoder(read_table(spark, data_dir, "geocoder_attempts"))
+
+
+def geocode_with_live_service(
+    spark: SparkSession, data_dir: str, geocoder: Geocoder | None = None, policy: RequestPolicy = GEOCODER_POLICY
+) -> DataFrame:
+    """Ask a geocoder once about each unresolved address, and merge its answers into a stored copy of the geocodes.
+
+    One row per address asked, with its old and new status, the attempts made and its coordinates. Without a
+    ``geocoder``, the responses recorded in the data folder are replayed.
+    """
+    geocodes = StoredTable(spark, work_folder(spark, "geocodes"))
+    geocodes.replace(read_table(spark, data_dir, "address_geocodes"))
+    geocoder = geocoder or recorded_geocoder(spark, data_dir)
+    return geocode_unresolved(read_published(spark, data_dir), geocodes, geocoder, policy)

@@ -25,3 +25,23 @@ FROM published_inspections LEFT JOIN address_geocodes asked ON asked.address_key
 WHERE address IS NOT NULL AND (latitude IS NULL OR longitude IS NULL) AND coalesce(len(features), 0) = 0
 GROUP BY 1, 2
 """
+
+FIRST_GOOD_RESPONSES = """
+SELECT address_key, min(attempt) AS attempts, arg_min(json_array_length(answer, '$.features'), attempt) AS candidates,
+       arg_min([TRY_CAST(CAST(answer -> '$.features[0].geometry.coordinates[0]' AS VARCHAR) AS DOUBLE),
+                TRY_CAST(CAST(answer -> '$.features[0].geometry.coordinates[1]' AS VARCHAR) AS DOUBLE)],
+               attempt) AS pair
+FROM (SELECT address_key, row_number() OVER (PARTITION BY address_key ORDER BY attempt_id) AS attempt,
+             CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS answer
+      FROM geocoder_attempts)
+WHERE attempt <= 3 AND json_type(answer, '$.features') = 'ARRAY'
+GROUP BY address_key
+"""
+
+ASKED_ADDRESSES = f"""
+SELECT address_key, status AS previous_status, inspections, CAST(coalesce(attempts, 3) AS INTEGER) AS attempts,
+       CASE WHEN candidates > 0 THEN 'resolved' WHEN candidates = 0 THEN 'no_match' ELSE 'error' END AS status,
+       CASE WHEN list_count(pair) = 2 THEN pair[2] END AS latitude,
+       CASE WHEN list_count(pair) = 2 THEN pair[1] END AS longitude
+FROM ({UNRESOLVED_ADDRESSES}) LEFT JOIN ({FIRST_GOOD_RESPONSES}) USING (address_key)
+"""

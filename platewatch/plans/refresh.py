@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.labels import first_label
 from platewatch.operators.constraints import length_rules
-from platewatch.plans.cleaning import CleaningRules, clean, cleaning_lookups, publishable
+from platewatch.plans.cleaning import CleaningRules, clean, cleaning_lookups
 from platewatch.plans.extract import BROKEN_STATES, RECORDED_PAGE_SIZE, download, recorded_feeds
-from platewatch.plans.geocoding import locate
+from platewatch.plans.geocoding import GEOCODER_POLICY, locate
 from platewatch.sources.feeds import PageSource
 from platewatch.sources.geocoder import Geocoder
 from platewatch.sources.landing import Landing
@@ -36,7 +36,7 @@ def refresh(
     reopen: bool = False,
     require_complete: bool = False,
     geocoder: Geocoder | None = None,
-    geocoder_policy: RequestPolicy = RequestPolicy(),
+    geocoder_policy: RequestPolicy = GEOCODER_POLICY,
 ) -> DataFrame:
     """Run extract, clean and load under ``output``, and return the new table.
 
@@ -55,12 +55,10 @@ def refresh(
 
     # Cleaning makes several passes over a few columns, which JSON could serve only by parsing everything each time.
     cleaned = clean(materialize(landing.records()), vocabulary, geocodes, rules, FEED_ORDER)
-    checked = materialize(cleaned.withColumn("reason", first_label(length_rules())))
-    StoredTable(spark, f"{output}/quarantine").replace(checked.where(F.isnotnull("reason")))
-    accepted = publishable(checked)
     if geocoder:
-        accepted = locate(accepted, StoredTable(spark, f"{output}/geocodes"), geocoder, geocoder_policy)
-    return StoredTable(spark, f"{output}/inspections").replace(accepted)
+        cleaned = locate(materialize(cleaned), StoredTable(spark, f"{output}/geocodes"), geocoder, geocoder_policy)
+    table, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("inspections", "quarantine"))
+    return table.replace_checked(cleaned.withColumn("reason", first_label(length_rules())), quarantine)
 
 
 def refresh_inspections(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -59,24 +59,27 @@ def zip_result_cells(inspections: DataFrame) -> DataFrame:
     return cells.fillna(0, ["inspections"]).select("zip", "result", "inspections", "total_inspections", percent)
 
 
-def zip_result_matrix(inspections: DataFrame, results: Sequence[str] = OUTCOMES, weight: Column | int = 1) -> DataFrame:
-    """The ZIP-by-result matrix with one zero-filled count column for each of the given results."""
-    return _zip_results(inspections).groupBy("zip").pivot("result", list(results)).agg(_counted(weight)).fillna(0)
+def zip_result_matrix(inspections: DataFrame, results: Sequence[str] | None = OUTCOMES) -> DataFrame:
+    """The ZIP-by-result matrix with one zero-filled count column per result; with None, for each one that occurs."""
+    columns = None if results is None else list(results)
+    return _zip_results(inspections).groupBy("zip").pivot("result", columns).count().fillna(0)
 
 
-def zip_result_percentages(inspections: DataFrame, weight: Column | int = 1) -> DataFrame:
+def zip_result_percentages(inspections: DataFrame, weight: Column | int = 1, *totals: Column) -> DataFrame:
     """Each padded ZIP's inspections with a result, and the percentage with each exact outcome or any other result."""
     result, total = F.col("result"), _counted(weight)
     shares = {name: result == outcome for name, outcome in PERCENT_COLUMNS.items()}
     shares["other_pct"] = ~result.isin(*PERCENT_COLUMNS.values())
     percentages = [rounded_percent(_counted(weight, matches), total).alias(name) for name, matches in shares.items()]
-    return _zip_results(inspections).groupBy("zip").agg(total.alias("total_inspections"), *percentages)
+    return _zip_results(inspections).groupBy("zip").agg(total.alias("total_inspections"), *percentages, *totals)
 
 
-def zip_result_map(inspections: DataFrame, centroids: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """The result percentages of each ZIP that has a centroid, placed at it."""
+def zip_result_map(
+    inspections: DataFrame, centroids: DataFrame, weight: Column | int = 1, *totals: Column
+) -> DataFrame:
+    """The result percentages of each ZIP that has a centroid, placed at it, with any further ``totals``."""
     # Both sides have one row per ZIP, so no key is hot and the choice of join can be left to Spark.
-    return zip_result_percentages(inspections, weight).join(usable_centroids(centroids), "zip")
+    return zip_result_percentages(inspections, weight, *totals).join(usable_centroids(centroids), "zip")
 
 
 def inspections_by_year(

@@ -21,9 +21,12 @@ class Scope:
     zip: str = ALL_ZIPS
 
     def condition(self) -> Column:
-        """Plain comparisons, which Spark pushes down to the files."""
+        """Plain comparisons, which Spark pushes down to the files or the database."""
         recent = F.col("inspection_date") > self.after
-        return recent if self.zip == ALL_ZIPS else recent & (F.col("zip") == self.zip)
+        if self.zip == ALL_ZIPS:
+            return recent
+        # A database may ignore case or trailing spaces, so Spark checks its rows again in a form that is not pushed.
+        return recent & (F.col("zip") == self.zip) & F.array_contains(F.lit([self.zip]), F.col("zip"))
 
 
 def read_scoped(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:

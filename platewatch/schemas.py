@@ -86,6 +86,7 @@ TABLE_COLUMNS = {
         "address_key": "string",
         "features": "array<struct<relevance:double,coordinates:array<double>>>",
     },
+    "geocoder_attempts": {"attempt_id": "bigint", "address_key": "string", "http_status": "int", "body": "string"},
     "address_zips": {"address": "string", "zip": "string"},
     "city_vocabulary": {"ordinal": "bigint", "canonical": "string"},
     "zip_centroids": {"zip": "string", "latitude": "double", "longitude": "double"},

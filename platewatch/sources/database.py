@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.functions.list_text import lists_as_text
+from platewatch.operators.constraints import count_violations, length_rules
 from platewatch.schemas import KEY, PUBLISHED_COLUMNS
 from platewatch.session import is_local
 from platewatch.sources.tables import empty_table
@@ -22,9 +23,14 @@ from platewatch.sources.workspace import work_folder
 DATABASE_URL = "spark.platewatch.jdbcUrl"
 
 _APPEND_ATTEMPTS = 3
+_EXAMPLES_IN_ERRORS = 10
 _log = logging.getLogger(__name__)
 
 
+class ConstraintError(ValueError):
+    """Rows would break the key or a length of a database table."""
+
+
 def configured_database(spark: SparkSession) -> str:
     """The JDBC URL that the session names. A local session without one gets a new embedded database."""
     url = spark.conf.get(DATABASE_URL, None)
@@ -43,7 +49,8 @@ class DatabaseTable:
     """A database table with the published columns and a primary key on the inspection id.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. At most ``connections`` tasks use the
-    database at once. Lists are stored as JSON text unless the database has ``native_lists``.
+    database at once. Lists are stored as JSON text unless the database has ``native_lists``. The columns in
+    ``max_lengths`` are declared as ``VARCHAR`` of that length, and other text is unlimited.
     """
 
     spark: SparkSession
@@ -52,31 +59,42 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     native_lists: bool = False
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
 
     def recreate(self) -> None:
         """Drop the table if it exists, and create it empty."""
         self._create("overwrite")
 
+    def check(self, inspections: DataFrame) -> None:
+        """Raise ``ConstraintError`` if an id is missing or repeated, or a text is longer than its column."""
+        counts = count_violations(inspections, KEY, {"key_missing": F.isnull(KEY), **length_rules(self.max_lengths)})
+        if broken := dict(counts.where(F.col("violations") > 0).collect()):
+            raise ConstraintError(f"So many rows break the constraints of {self.name}: {broken}")
+
     def reload(self, inspections: DataFrame) -> None:
         """Make the inspections the table's whole content, creating it if need be.
 
         They are first loaded into a staging table beside it and then moved over in one transaction, so a load that
-        fails leaves the old rows, and the table keeps its indexes, grants and views.
+        fails leaves the old rows, and the table keeps its indexes, grants and views. If lengths are declared,
+        they and the key are checked before anything is sent.
         """
+        if self.max_lengths:
+            self.check(inspections)
         if not self._is_readable():
             self._create("errorifexists")
-        staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}")
+        staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}", max_lengths={})
         staging._create("errorifexists")
         try:
             staging.append(inspections)
             columns = ", ".join(map(self._quoted, PUBLISHED_COLUMNS))
-            refill = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}"
+            values = ", ".join(map(self._staged_value, PUBLISHED_COLUMNS))
+            refill = f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {staging.name}"
             self._execute(f"DELETE FROM {self.name}", refill)
         finally:
             self._execute(f"DROP TABLE {staging.name}")
 
     def append(self, inspections: DataFrame) -> None:
-        """Add rows, matching columns by name. Rows whose id the table already holds are left as they are.
+        """Add rows, matching columns by name. A row that differs from the one with its id raises ``ConstraintError``.
 
         Each task commits on its own, so one that is run again after losing its executor may meet its own rows.
         The primary key stops it from doubling them, and the load goes on with the rows still missing.
@@ -90,8 +108,16 @@ class DatabaseTable:
             except (PySparkException, Py4JJavaError):
                 if attempt == _APPEND_ATTEMPTS:
                     raise
+                missing = self._lacking(rows)
                 _log.warning("Appending to %s stopped; going on with the rows it lacks", self.name)
-                missing = rows.join(self.read().select(KEY), KEY, "left_anti")
+
+    def _lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is not in the table, after making sure that all others are there with equal values."""
+        whole, stored = F.struct(*PUBLISHED_COLUMNS), self.read()
+        revised = rows.join(stored.select(KEY, whole.alias("stored")), KEY).where(F.col("stored") != whole)
+        if different := [row[KEY] for row in revised.select(KEY).take(_EXAMPLES_IN_ERRORS)]:
+            raise ConstraintError(f"{self.name} already holds other rows with the ids {different}")
+        return rows.join(stored.select(KEY), KEY, "left_anti")
 
     def read(self) -> DataFrame:
         """The table's rows, read in parallel by ranges of the id."""
@@ -105,7 +131,7 @@ class DatabaseTable:
         return rows.withColumns({name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in lists.items()})
 
     def query(self, sql: str) -> DataFrame:
-        """Let the database run a query of its own dialect. The result comes over one connection."""
+        """Let the database run a query of its own dialect. It suits small results, which use one connection."""
         return self._reader().option("query", sql).load()
 
     def _reader(self) -> DataFrameReader:
@@ -119,11 +145,19 @@ class DatabaseTable:
 
     def _create(self, mode: str) -> None:
         # A literal key makes its column NOT NULL, which a primary key has to be.
-        self._write(empty_table(self.spark, "published_inspections").withColumn(KEY, F.lit(0).cast("bigint")), mode)
+        columns = empty_table(self.spark, "published_inspections").withColumn(KEY, F.lit(0).cast("bigint"))
+        types = ", ".join(f"{name} VARCHAR({length})" for name, length in self.max_lengths.items())
+        self._write(columns, mode, **({"createTableColumnTypes": types} if types else {}))
         self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._quoted(KEY)})")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows if self.native_lists else lists_as_text(rows)).write.jdbc(self.url, self.name, mode, dict(self.options))
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows = rows if self.native_lists else lists_as_text(rows)
+        rows.write.jdbc(self.url, self.name, mode, {**self.options, **options})
+
+    def _staged_value(self, column: str) -> str:
+        """Some databases need a cast from unlimited text. Casts cut silently, so it fits any encoding."""
+        name = self._quoted(column)
+        return f"CAST({name} AS VARCHAR({4 * self.max_lengths[column]}))" if column in self.max_lengths else name
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)

@@ -1,4 +1,4 @@
-"""Asking a remote geocoder about addresses, from the executors."""
+"""Asking a remote geocoder about addresses, from the executors, or replaying what it once answered."""
 
 from __future__ import annotations
 
@@ -8,16 +8,14 @@ from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from platewatch.functions.json_pages import parse_whole
 from platewatch.schemas import TABLE_COLUMNS, ddl
 from platewatch.sources.remote import Pacer, RequestPolicy, http_get
 from platewatch.sources.workspace import materialize
 
-# Takes an address key and returns its candidates, best first, each with a ``relevance`` and its ``coordinates``
-# as longitude and latitude. Raises ``GeocoderUnavailable`` if asking again might help.
-Geocoder = Callable[[str], list[dict]]
-
 _FEATURE = pa.struct({"relevance": pa.float64(), "coordinates": pa.list_(pa.float64())})
 _ANSWER = pa.schema({"address_key": pa.string(), "features": pa.list_(_FEATURE), "attempts": pa.int32()})
 
@@ -44,18 +42,53 @@ class GeoJsonGeocoder:
             raise GeocoderUnavailable(f"status {status}")
         try:
             return [
-                {"relevance": feature.get("relevance"), "coordinates": feature["geometry"]["coordinates"]}
-                for feature in json.loads(body)["features"]
+                {"relevance": found.get("relevance"), "coordinates": (found.get("geometry") or {}).get("coordinates")}
+                for found in json.loads(body)["features"]
             ]
-        except (ValueError, KeyError, TypeError) as error:
+        except (ValueError, KeyError, TypeError, AttributeError) as error:
             raise GeocoderUnavailable("the answer is no feature collection") from error
 
 
+class RecordedGeocoder:
+    """Replays a table of recorded responses: an address's nth row by ``attempt_id`` answers its nth request."""
+
+    def __init__(self, responses: DataFrame):
+        self.responses = responses
+
+    def answers(self, addresses: DataFrame, attempts: int) -> DataFrame:
+        """Each address's first good response within so many ``attempts``. A request that was not recorded fails."""
+
+        def candidate(text: Column) -> Column:
+            coordinates = F.from_json(text, "geometry struct<coordinates: array<variant>>")["geometry"]["coordinates"]
+            return F.struct(
+                F.from_json(text, "relevance double")["relevance"].alias("relevance"),
+                F.transform(coordinates, lambda value: F.to_json(value).try_cast("double")).alias("coordinates"),
+            )
+
+        number = F.row_number().over(Window.partitionBy("address_key").orderBy("attempt_id"))
+        made = self.responses.join(addresses, "address_key", "left_semi").withColumn("attempts", number)
+        collection = parse_whole(F.when(F.col("http_status") == 200, F.col("body")), "struct<features: array<string>>")
+        read = made.where(F.col("attempts") <= attempts).withColumn("texts", collection["features"])
+        good_attempt = F.when(F.isnotnull("texts"), F.col("attempts"))
+        first_good = read.groupBy("address_key").agg(
+            F.min_by("texts", good_attempt).alias("texts"), F.min(good_attempt).alias("attempts")
+        )
+        answered = addresses.join(first_good, "address_key", "left").fillna(attempts, ["attempts"])
+        return answered.select("address_key", F.transform("texts", candidate).alias("features"), "attempts")
+
+
+# A live geocoder takes an address key and returns its candidates, best first, each with a ``relevance`` and its
+# ``coordinates`` as longitude and latitude. It raises ``GeocoderUnavailable`` if asking again might help.
+Geocoder = Callable[[str], list[dict]] | RecordedGeocoder
+
+
 def ask_geocoder(addresses: DataFrame, geocoder: Geocoder, policy: RequestPolicy = RequestPolicy()) -> DataFrame:
     """The ``features`` of each ``address_key``, null if all ``attempts`` failed.
 
     The answers are stored at once, so that no later step or retry pays for them again.
     """
+    if isinstance(geocoder, RecordedGeocoder):
+        return materialize(geocoder.answers(addresses.select("address_key"), policy.attempts))
 
     def answer(address_key: str, pacer: Pacer) -> dict:
         for attempt in pacer.attempts():

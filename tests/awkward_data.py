@@ -64,6 +64,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             (4, date(2011, 1, 1), "9914", ["Pass"], "other", 0, 3),
             (5, date(2099, 1, 1), "All", ["Pass"], "Highest", 1, 3),
         ],
+        "geocoder_attempts": _geocoder_attempts(random),
     }
 
 
@@ -180,3 +181,16 @@ def _geocodes(random: Random) -> list[tuple]:
         for address in _ADDRESSES[1:-3]
         for zip_code in ("", "69401", "69466")
     ]
+
+
+def _geocoder_attempts(random: Random) -> list[tuple]:
+    def collection(*geometries: dict | None) -> str:
+        return json.dumps({"query": [1], "features": [{"relevance": 1, "geometry": found} for found in geometries]})
+
+    good = collection({"coordinates": [-88, 41.25, 7]}, {"coordinates": [1, 2]})
+    odd = [collection(), collection(None), collection({"coordinates": [-88.5]}), collection({"coordinates": ["1", 2]})]
+    broken = [good[:-1], f"{good} junk", f'{good},"x":1', "", "{}", '{"features":{}}', f'{{"in":{good}}}', f"[{good}]"]
+    others = [(None, None), (503, good), *((200, body) for body in odd + broken)]
+    keys = [f"{address}, Velmora, IL {code}" for address in _ADDRESSES for code in ("", "69401", "69466", "9914")]
+    asked = random.choices(keys, k=4 * len(keys))
+    return [(number, key, *_often(random, (200, good), others, 0.25)) for number, key in enumerate(asked)]

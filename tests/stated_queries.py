@@ -29,6 +29,8 @@ from platewatch.plans import (
     refresh_sql,
     reports,
     reports_sql,
+    serving,
+    serving_sql,
     standardize,
     standardize_sql,
     violations,
@@ -41,6 +43,7 @@ STATED_QUERIES = {
     extract.extract_resume_after_stop: extract_sql.RECORDS_PER_RUN,
     extract.feed_download_status: extract_sql.FEED_STATES,
     cleaning.clean_inspections: cleaning_sql.CLEANED_INSPECTIONS,
+    cleaning.clean_and_geocode_inspections: cleaning_sql.GEOCODED_INSPECTIONS,
     cleaning.dedupe_keep_first: cleaning_sql.FIRST_DELIVERIES,
     cleaning.quarantine_dropped_records: cleaning_sql.DROPPED_RECORDS,
     cleaning.cleaning_funnel: cleaning_sql.RULE_FUNNEL,
@@ -55,6 +58,7 @@ STATED_QUERIES = {
     standardize.backfill_missing_zips: standardize_sql.FILLED_ZIPS,
     geocoding.backfill_coordinates: geocoding_sql.FILLED_COORDINATES,
     geocoding.geocode_worklist: geocoding_sql.UNRESOLVED_ADDRESSES,
+    geocoding.geocode_with_live_service: geocoding_sql.ASKED_ADDRESSES,
     load.load_handoff_file: load_sql.LOADED_INSPECTIONS,
     load.rejected_handoff_records: load_sql.REJECTED_RECORDS,
     load.validate_before_replace: load_sql.HANDOFF_VIOLATIONS,
@@ -78,6 +82,7 @@ STATED_QUERIES = {
     reports.zip_result_percent: reports_sql.ZIP_RESULT_PERCENTAGES,
     reports.fail_rate_threshold_range: reports_sql.THRESHOLD_RANGE,
     dashboard.dashboard_refresh: dashboard_sql.OVERVIEW,
+    serving.dashboard_from_database: serving_sql.OVERVIEW_PER_ZIP_FILTER,
     dashboard.saved_filter_charts: dashboard_sql.CHARTS_PER_FILTER,
     dashboard.saved_filter_rankings: dashboard_sql.RANKINGS_PER_FILTER,
     dashboard.dashboard_cube: dashboard_sql.COUNT_CUBE,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -13,7 +14,8 @@ from platewatch.plans.refresh_sql import REFRESHED_INSPECTIONS
 from platewatch.plans.reports_sql import RESULT_DISTRIBUTION
 from platewatch.sources.csv_files import export_csv
 from platewatch.sources.database import DatabaseTable, configured_database
-from platewatch.sources.stored import StoredTable
+from platewatch.sources.geocoder import GeoJsonGeocoder
+from platewatch.sources.stored import StoredTable, TableSet
 from platewatch.streaming.ingest import FirstDeliveries
 from tests.stated_queries import STATED_QUERIES
 from tests.support import (
@@ -79,6 +81,26 @@ def test_a_merging_load_keeps_other_inspections_and_can_be_copied_to_a_database(
     url = configured_database(spark)
     main(["copy", "--table", f"{tmp_path}/inspections", "--jdbc-url", url, "--into", "served", "--connections", "1"])
     assert tuples(DatabaseTable(spark, url, "served").read(), "inspection_id", "results") == [(1, "Pass"), (2, "Fail")]
+    assert spark.table("merged").columns == batches[0].columns
+
+    database = ["--jdbc-url", url, "--jdbc-table", "served", "--data", write_data_folder(tmp_path, {})]
+    main(["dashboard", *database, "--zip", "69401", "--output", f"{tmp_path}/reports"])
+    reports = TableSet(spark, f"{tmp_path}/reports").read("year", "zips")
+    assert (tuples(reports["year"]), tuples(reports["zips"], "zip")) == ([(2020, 2)], [("69401",)])
+
+
+def test_the_cleaning_command_can_ask_a_geocoder(spark, tmp_path, monkeypatch):
+    # The service and its answer are made up.
+    answer = '{"features": [{"geometry": {"coordinates": [-89, 41]}}]}'
+    service = partial(GeoJsonGeocoder, get=lambda url: (500, None) if "DOWN" in url else (200, answer))
+    monkeypatch.setenv(GEOCODER_URL_VARIABLE, "https://geocoder.test/{query}")
+    monkeypatch.setattr("platewatch.commands.GeoJsonGeocoder", service)
+    records = raw_rows([{}, {"latitude": None}, {"latitude": None, "address": "DOWN"}])
+    data = write_data_folder(tmp_path, {"raw_inspections": records, "city_vocabulary": [(1, "Velmora")]})
+    main(["clean", "--geocode", "--rate", "1e6", "--data", data, "--output", f"{tmp_path}/out"])
+    cleaned, failed = (StoredTable(spark, f"{tmp_path}/out/{name}").read() for name in ("cleaned", "failed_addresses"))
+    assert tuples(cleaned, "latitude", "coordinate_source") == [(None, "missing"), (40.5, "own"), (41.0, "live")]
+    assert tuples(failed) == [("DOWN, Velmora, IL 69401", 1, 3)]
 
 
 def test_cleaning_can_rescue_records_without_a_zip(spark, tmp_path):

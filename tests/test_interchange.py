@@ -11,11 +11,12 @@ from random import Random
 import pytest
 
 from platewatch.plans.interchange import SCOPED_INSPECTIONS, run_sql
-from platewatch.schemas import PUBLISHED_COLUMNS
+from platewatch.plans.scope import Scope
+from platewatch.schemas import MAX_LENGTHS, PUBLISHED_COLUMNS
 from platewatch.sources.csv_files import export_csv, read_csv, read_csv_records
-from platewatch.sources.database import DatabaseTable, configured_database
+from platewatch.sources.database import ConstraintError, DatabaseTable, configured_database
 from platewatch.sources.json_arrays import CorruptFileError, read_json_arrays, write_json_arrays
-from tests.support import assert_same_rows, frame, published, session_with, tuples
+from tests.support import assert_same_rows, frame, plan_of, published, session_with, tuples
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
 RECORDS = [{"id": str(n), "text": 'a\n  {"b"},\n]', "more": [{"x": n}]} if n % 5 else {} for n in range(41)]
@@ -28,6 +29,15 @@ def test_written_files_are_ordinary_json_arrays(any_scale, tmp_path):
     assert files == {"name=a": [{"text": "x\n"}, {"text": ""}, {}], "name=b": [{"text": "食"}]}
 
 
+def test_a_huge_file_is_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("platewatch.sources.json_arrays.work_folder", lambda *_: str(tmp_path / "shared"))
+    records = spark.range(2000).selectExpr("'a b/%' AS name", "-id AS seq", "id")
+    write_json_arrays(records, str(tmp_path / "out put"), "name", "seq")
+    (file,) = tmp_path.glob("out put/*/part-*")
+    assert json.loads(file.read_text()) == [{"id": number} for number in reversed(range(2000))]
+    assert len(list((tmp_path / "shared").rglob("part-*.txt"))) == 8
+
+
 @pytest.mark.parametrize(("indent", "line_end"), [(2, "\n"), (2, "\r\n"), (4, "\n"), (None, "\n")])
 def test_records_keep_their_place_however_the_file_is_split(spark, tmp_path, indent, line_end):
     (tmp_path / "full.json").write_text(json.dumps(RECORDS, indent=indent) + "\n", newline=line_end)
@@ -99,6 +109,28 @@ def test_an_interrupted_append_is_completed_without_doubling_rows(spark):
     assert table.query("SELECT COUNT(*) AS n FROM inspections").first()[0] == 30
 
 
+def test_an_append_refuses_a_revised_row(spark):
+    table = DatabaseTable(spark, configured_database(spark), connections=1)
+    table.recreate()
+    table.append(published(spark, {"results": None}))
+    with pytest.raises(ConstraintError, match=r"ids \[1\]"):
+        table.append(published(spark, {"results": "Fail"}))
+
+
+def test_declared_lengths_are_checked_and_scopes_compare_text_exactly(spark):
+    table = DatabaseTable(spark, configured_database(spark), connections=1, max_lengths=MAX_LENGTHS)
+    rows = published(spark, {"violations": "x" * 40_000}, {"zip": "69401 "}, {"zip": None, "state": ""}, {"zip": "'--"})
+    table.reload(rows)
+    with pytest.raises(ConstraintError, match="length_state"):
+        table.reload(published(spark, {"state": "ILL"}))
+    assert_same_rows(table.read(), rows)
+    declared = "SELECT CAST(columndatatype AS VARCHAR(40)) AS t FROM sys.syscolumns WHERE columnname = 'zip'"
+    assert tuples(table.query(declared)) == [("VARCHAR(10)",)]
+    for zip_code, ids in [("69401", [(1,)]), ("'--", [(4,)])]:
+        scoped = table.read().where(Scope(zip=zip_code).condition())
+        assert tuples(scoped, "inspection_id") == ids and "EqualTo(zip," in plan_of(scoped)
+
+
 def test_a_reload_replaces_all_rows_or_none(spark):
     table, rows = DatabaseTable(spark, configured_database(spark), connections=1), published(spark, {}, {"zip": None})
     table.reload(published(spark, {"inspection_id": -1}))
