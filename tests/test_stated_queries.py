@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.stated_queries import STATED_QUERIES
 from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_duckdb, session_with
@@ -23,13 +25,32 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+def stored_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """The plan of everything that each session writes or checkpoints, which a query's result no longer shows."""
+    plans = defaultdict(list)
+
+    def recording(store: Callable) -> Callable:
+        def record(rows: DataFrame):
+            plans[rows.sparkSession].append(plan_of(rows))
+            return store(rows)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession, stored_plans) -> Iterator[dict[tuple, Future]]:
     """Starts all selected comparisons side by side, because one small query leaves most cores idle."""
 
     def compare(query: Callable, data_dir: str, settings: dict[str, str]) -> None:
-        rows = query(session_with(spark, settings), data_dir)
+        rows = query(session := session_with(spark, settings), data_dir)
         assert_same_rows(rows, run_duckdb(data_dir, STATED_QUERIES[query]))
-        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
+        plans = [*stored_plans.pop(session, []), plan_of(rows)]
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool, started = ThreadPoolExecutor(6), {}
