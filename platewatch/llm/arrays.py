@@ -35,7 +35,7 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def steps(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut consecutive rows into slices whose sizes add up to at most ``limit``. A larger row gets a slice of its own."""
+    """Cut consecutive rows into slices whose sizes add up to at most ``limit``. A larger row stands alone."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)

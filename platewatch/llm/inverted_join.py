@@ -2,8 +2,8 @@
 
 A *term* is a coordinate with its value. Two filters lose no pair:
 
-- **Prefix** (Chaudhuri, Ganti and Kaushik, 2006). With each document's terms ordered from rare to common, two that share
-  ``matches`` terms share one of their first ``coordinates - matches + 1``. Only those short lists are merged.
+- **Prefix** (Chaudhuri, Ganti and Kaushik, 2006). With each document's terms ordered from rare to common, two that
+  share ``matches`` terms share one of their first ``coordinates - matches + 1``. Only those short lists are merged.
 - **Skip** (Li, Lu and Lu, 2008). The long lists are never read; a pair's collisions there are looked up in its
   signatures. A merge also skips documents that are known to be linked, and pairs that have met in a rarer list.
 
@@ -77,7 +77,7 @@ def with_leaders(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def colliding_partners(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair with different ``label`` and enough equal coordinates, as a ``row`` and its ``partners`` in a ``block``.
+    """Every pair with different ``label`` and enough collisions, as a ``row`` and its ``partners`` in a ``block``.
 
     A list whose documents all have one label is not merged at all. A long one is cut into pieces, and two pieces make
     a tile for one task. Pieces of the list's main label do not meet one another, so a huge group of near copies costs
@@ -133,7 +133,8 @@ def _colliding_pairs(postings: pa.RecordBatch, similarity: Similarity) -> Iterat
     rarer_terms[rarer.owners(), Ragged.from_lists(postings["coordinates"]).values] = rarer.values
     is_rarer = rarer_terms != 0
     previous = np.where(rarer.sizes > 0, np.append(0, rarer.values)[rarer.offsets[1:]], np.arange(len(postings)))
-    side_ends, tile_ends = (np.repeat(ends[1:], np.diff(ends)) for ends in (run_offsets(tiles, sides), run_offsets(tiles)))
+    side_runs, tile_runs = run_offsets(tiles, sides), run_offsets(tiles)
+    side_ends, tile_ends = (np.repeat(runs[1:], np.diff(runs)) for runs in (side_runs, tile_runs))
 
     counts = tile_ends - side_ends
     for some in steps(counts, _PAIRS_PER_STEP):

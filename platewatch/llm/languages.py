@@ -39,7 +39,7 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 4000) -> L
 
 
 def language_guess(text: Column | str, model: LanguageModel, min_score: float = MIN_SCORE) -> Column:
-    """The whole text's likeliest language ``lang_pred``, its calibrated probability ``score``, and if it is ``rejected``.
+    """The whole text's likeliest ``lang_pred``, its calibrated probability ``score``, and if it is ``rejected``.
 
     A guess is rejected if its score is below ``min_score``, as happens to unknown scripts, gibberish and even mixtures.
     A null text, or one without a letter, is ``und`` with score 0 and rejected. A model that knows no language calls

@@ -14,6 +14,7 @@ from xxhash import xxh3_128_digest
 from platewatch.llm.arrays import Ragged, map_texts, matrix_rows, mix
 from platewatch.llm.shingles import SHINGLE_WORDS, shingle_sets
 
+_SKETCH = "n_shingles bigint, digest binary, signature array<bigint>, residues binary"
 _PRODUCTS_PER_STEP = 1 << 17
 
 
@@ -46,7 +47,7 @@ class Similarity:
         A coordinate's value identifies the coordinate and its winning shingle in 64 bits, so unrelated texts do not
         collide in a corpus of any size. The ``residues`` are an eighth of the size and agree wherever the values do.
         """
-        return map_texts(text, self._sketches, "n_shingles bigint, digest binary, signature array<bigint>, residues binary")
+        return map_texts(text, self._sketches, _SKETCH)
 
     def residue_matrix(self, residues: pa.Array) -> np.ndarray:
         return Ragged.from_bytes(residues).values.reshape(-1, self.coordinates)
@@ -60,7 +61,8 @@ class Similarity:
             shingles = sets[row]
             draws, step = (shingles >> 32).astype(np.uint32) | 1, _PRODUCTS_PER_STEP // len(shingles) + 1
             for first in range(0, self.coordinates, step):
-                winners[row, first : first + step] = shingles[(permutations[first : first + step] * draws).argmin(axis=1)]
+                some = slice(first, first + step)
+                winners[row, some] = shingles[(permutations[some] * draws).argmin(axis=1)]
         values = mix(winners ^ seeds)
         columns = {
             "n_shingles": sets.sizes,

@@ -52,7 +52,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with the same id and text one stays, and texts without words all stay.
     """
     groups = _grouped(docs, similarity).where(F.col("n_shingles") > 0)
-    fates = groups.groupBy("key").agg(F.count("*").alias("rows"), F.bool_or(F.col("key") == F.col("first")).alias("stays"))
+    stays = F.bool_or(F.col("key") == F.col("first")).alias("stays")
+    fates = groups.groupBy("key").agg(F.count("*").alias("rows"), stays)
     affected = store(fates.where((F.col("rows") > 1) | ~F.col("stays")))
     keyed = docs.select(_row_key(), F.struct("*").alias("whole"))
     untouched = keyed.join(broadcast_if_small(affected.select("key")), "key", "left_anti")
@@ -83,7 +84,7 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     originals = worded.groupBy("digest").agg(F.min("row").alias("b"), F.count("*").alias("rows")).where("rows > 1")
     equal = join_summary(worded.select(F.col("row").alias("a"), "digest"), originals, ["digest"], spread=["a"])
     copies = store(equal.where("a != b").select("a", "b"))
-    distinct = worded.drop("digest").join(broadcast_if_small(copies.select(F.col("a").alias("row"))), "row", "left_anti")
+    distinct = worded.drop("digest").join(broadcast_if_small(copies.select("a").toDF("row")), "row", "left_anti")
 
     blocks = F.ceil(F.col("leader_weight") * F.pow(2, F.floor(F.log2("n_shingles"))) / BLOCK_SHINGLES)
     led = with_leaders(prefixes(distinct, similarity), similarity)
@@ -110,7 +111,8 @@ def _confirmed(
     visitors = asked.join(labelled.select("row", "key", "label"), "row")
     present = store(visitors.unionByName(members.select("block", "row", "key", "label"), allowMissingColumns=True))
     needed = texts.join(broadcast_if_small(present.select("key")), "key", "left_semi").dropDuplicates(["key"])
-    blocks = present.hint("merge").join(needed, "key").drop("key").repartition("block").sortWithinPartitions("block", "row")
+    with_texts = present.hint("merge").join(needed, "key").drop("key")
+    blocks = with_texts.repartition("block").sortWithinPartitions("block", "row")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "block"):

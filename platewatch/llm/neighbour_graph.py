@@ -67,7 +67,7 @@ def shard_of(nodes: np.ndarray, shards: int) -> np.ndarray:
 def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.15, most_rounds: int = 20) -> NeighbourGraph:
     """Index every usable ``embedding`` with ``degree`` neighbours. Shorter vectors count as filled up with zeros.
 
-    The descent starts from random circles, and ends when a round replaces less than the ``settled`` share of neighbours.
+    The descent starts from random circles, and ends when a round replaces less than a ``settled`` share of links.
     """
     vectors = store(usable_vectors(rows))
     count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
@@ -125,11 +125,12 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
 
 
 def _descend(nodes: DataFrame, circles: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
-    """One round: the improved neighbour lists, best first, each with the number of neighbours that were ``replaced``."""
+    """One round: the improved neighbour lists, best first, each with its number of ``replaced`` neighbours."""
     floors = lists.select("node", F.get("scores", degree - 1).alias("floor"))
     travelling = nodes.select("node", F.col("shard").alias("home"), "code", "scale").join(floors, "node", "left")
     invited = circles.select(F.col("shard").alias("host"), F.explode("circle").alias("node")).distinct()
-    meetings = circles.select("shard", "circle").groupBy("shard").cogroup(invited.join(travelling, "node").groupBy("host"))
+    guests = invited.join(travelling, "node")
+    meetings = circles.select("shard", "circle").groupBy("shard").cogroup(guests.groupBy("host"))
     offers = meetings.applyInArrow(lambda hosted, members: _offers(hosted, members, degree), _LISTS)
     heard = offers.withColumn("is_new", F.lit(True)).union(lists.select(*offers.columns, F.lit(False)))
     return heard.groupBy("shard").applyInArrow(lambda shard: _merged(shard, degree), f"{_LISTS}, replaced bigint")
@@ -141,7 +142,8 @@ def _offers(hosted: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     A score is the inner product divided by the receiver's own scale, which does not change the order of its list.
     """
     circles = Ragged.from_lists(hosted["circle"])
-    seats = as_matrix(Ragged(pc.index_in(circles.values, members["node"]).to_numpy(), circles.offsets), circles.sizes.max(), -1)
+    numbered = Ragged(pc.index_in(circles.values, members["node"]).to_numpy(), circles.offsets)
+    seats = as_matrix(numbered, circles.sizes.max(), filler=-1)
     receivers, offered, scores = map(np.concatenate, zip(*_meet(seats, members)))
     best = _best_offers(receivers, offered, scores, degree)
     heads = members.select(["home", "node"]).take(receivers[best.values[best.offsets[:-1]]])

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewatch.llm.arrays import Ragged, list_column, offsets_of, run_offsets, steps
+from platewatch.llm.arrays import Ragged, list_column, run_offsets, steps
 from platewatch.llm.corpus import read_embeddings
 from platewatch.llm.neighbour_graph import NeighbourGraph, as_matrix, build_graph, shard_of, usable_vectors
 from platewatch.llm.steps import store
@@ -23,6 +23,8 @@ from platewatch.operators.lookups import join_lookup
 
 # A shard that is asked for more scores than this, as that of a hub may be, is copied to several tasks.
 SCORES_PER_TASK = 1 << 24
+# Any shard beyond this many of the busiest has too small a share of the work to need splitting.
+_MAX_SPLIT_SHARDS = 1000
 _LINKS_PER_STEP = 1 << 20
 # The distance is the negated inner product, so that sorting puts the nearest first and ties by id.
 _BEAM = "array<struct<distance: double, node: bigint>>"
@@ -31,9 +33,9 @@ _BEAM = "array<struct<distance: double, node: bigint>>"
 def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, beam: int = 256) -> DataFrame:
     """The ``count`` vectors with the largest inner product found for each usable ``vec_id`` and ``embedding``.
 
-    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id, and a query never
-    finds its own id. Each query keeps the best ``beam`` nodes and follows the links of those that are new, until two
-    rounds in a row leave its answers as they are. A wider beam finds more; ``measure_recall`` tells how much.
+    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id, and a query
+    never finds its own id. Each query keeps the best ``beam`` nodes and follows the links of those that are new, until
+    two rounds in a row leave its answers as they are. A wider beam finds more; ``measure_recall`` tells how much.
     Unusable queries and an empty graph give no rows, repeated rows count once, and other columns are ignored.
     """
     if beam <= count:
@@ -129,19 +131,22 @@ def _scored(graph: NeighbourGraph, visits: DataFrame, beam: int) -> DataFrame:
             distances.append(distance[is_near])
             found.append(nodes[row][is_near])
         items = pa.StructArray.from_arrays([np.concatenate(distances), np.concatenate(found)], ["distance", "node"])
-        return visiting.select(["query_id"]).append_column("found", list_column(items, offsets_of(list(map(len, found[1:])))))
+        ends = np.cumsum([len(some) for some in found])
+        return visiting.select(["query_id"]).append_column("found", list_column(items, ends))
 
     loads = visits.groupBy("shard").agg(F.ceil(F.sum(F.size("nodes")) / SCORES_PER_TASK).alias("pieces"))
-    hottest = loads.where("pieces > 1").orderBy(F.desc("pieces")).take(1000)
+    hottest = loads.where("pieces > 1").orderBy(F.desc("pieces")).take(_MAX_SPLIT_SHARDS)
     by_shard = F.create_map(*(F.lit(number).cast("bigint") for load in hottest or [(0, 1)] for number in load))
     pieces = F.coalesce(by_shard[F.col("shard")], F.lit(1))
     dealt = visits.withColumn("piece", F.pmod(F.hash("query_id"), pieces))
-    copied = graph.nodes.select("shard", "node", "embedding", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+    copied = graph.nodes.drop("links").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     together = dealt.groupBy("shard", "piece").cogroup(copied.groupBy("shard", "piece"))
     return together.applyInArrow(score, f"query_id bigint, found {_BEAM}")
 
 
-def measure_recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, count: int = 20, probes: int = 500) -> float:
+def measure_recall(
+    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, count: int = 20, probes: int = 500
+) -> float:
     """The share of the true answers that were found, by brute force over all vectors for at most ``probes`` queries."""
     probed, dimensions = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(probes).toArrow(), graph.dimensions
     probe_ids, asking = probed["vec_id"].to_numpy(), as_matrix(Ragged.from_lists(probed["embedding"]), dimensions)
@@ -150,11 +155,17 @@ def measure_recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame,
         for batch in (batch.sort_by("vec_id") for batch in batches):
             scores = np.einsum("qd,nd->qn", asking, as_matrix(Ragged.from_lists(batch["embedding"]), dimensions))
             best = np.argsort(-scores, axis=1, kind="stable")[:, : count + 1]
-            columns = [probe_ids.repeat(best.shape[1]), batch["vec_id"].take(best.ravel()), np.take_along_axis(scores, best, 1).ravel()]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+            yield pa.record_batch(
+                {
+                    "query_id": probe_ids.repeat(best.shape[1]),
+                    "vec_id": batch["vec_id"].take(best.ravel()),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                }
+            )
 
     truth = _ranked(graph.vectors.mapInArrow(best_of_batch, "query_id bigint, vec_id bigint, score double"), count)
-    compared = truth.join(found.select("query_id", "vec_id", F.lit(True).alias("is_found")), ["query_id", "vec_id"], "left")
+    pair = ["query_id", "vec_id"]
+    compared = truth.join(found.select(*pair, F.lit(True).alias("is_found")), pair, "left")
     hits, wanted = compared.agg(F.count("is_found"), F.count("*")).first()
     return hits / wanted if wanted else 1.0
 

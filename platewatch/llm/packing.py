@@ -72,8 +72,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, slots: int = 512, dept
     The result does not depend on how the pieces are partitioned.
     """
     spark, capacity = pieces.sparkSession, min(slots, window)
-    whole = F.struct("*").alias("piece")
-    stored = materialize(pieces.drop("sequence_id", "offset").select(whole, F.monotonically_increasing_id().alias("row")))
+    whole, row = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
+    stored = materialize(pieces.drop("sequence_id", "offset").select(whole, row))
     sized = (
         stored.select("row", "piece.doc_id", "piece.start", F.col("piece.length").cast("bigint").alias("length"))
         .where(F.col("length").between(1, window))
@@ -114,7 +114,7 @@ def _runs(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence, as a trainer reads it: its ``token_bytes``, and the ``doc_ids`` that start at ``offsets``."""
+    """One row per sequence, for a trainer: its ``token_bytes``, and the ``doc_ids`` that start at ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_bytes")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
     return sequences.select(

@@ -63,8 +63,9 @@ def train_tagger(
 def _excerpts(text: str | None, labels: list[dict] | None, kinds: Sequence[str]) -> Iterator[np.ndarray]:
     if not text:
         return
-    spans = [Span(label["kind"], label["start"], label["end"]) for label in labels or [] if label]
-    spans = [span for span in spans if None not in span and span.kind in kinds and 0 <= span.start < span.end <= len(text)]
+    given = (Span(label["kind"], label["start"], label["end"]) for label in labels or [] if label)
+    complete = (span for span in given if None not in span and span.kind in kinds)
+    spans = [span for span in complete if 0 <= span.start < span.end <= len(text)]
     draw, tagged = random.Random(text), _tagged(text, spans, kinds)
     anywhere = draw.randrange(len(text))
     yield _around(tagged, anywhere, anywhere + 1, draw)
@@ -86,8 +87,8 @@ def _around(tagged: np.ndarray, start: int, end: int, draw: random.Random) -> np
 
 
 def _made_up_excerpts(real: list[np.ndarray], kinds: Sequence[str], count: int) -> Iterator[np.ndarray]:
-    draw = random.Random(0)
-    prose = [symbols[symbols != PADDING].tobytes().decode("latin-1").split(" ") for symbols, tags in real if not tags.any()]
+    draw, clean = random.Random(0), (symbols[symbols != PADDING] for symbols, tags in real if not tags.any())
+    prose = [symbols.tobytes().decode("latin-1").split(" ") for symbols in clean]
     names = [word for words in prose for word in words if word.isascii() and word.isalpha() and len(word) <= 10]
     for _ in range(count):
         (item, kind), words = made_up_item(draw, names), draw.choice(prose or [[]])
@@ -103,7 +104,7 @@ def _made_up_excerpts(real: list[np.ndarray], kinds: Sequence[str], count: int)
 
 
 def _all_spans(texts: list[str], tagger: Tagger) -> Iterator[list[Span]]:
-    """The pattern matches of each text, and the tagger's plausible spans that touch none of them, as ``likely_`` kinds."""
+    """Each text's pattern matches, and the tagger's plausible spans that touch none of them, as ``likely_`` kinds."""
     for text, tagged in zip(texts, tagger.tag(texts)):
         certain, taken = pattern_spans(text), np.zeros(len(text), bool)
         for _, start, end in certain:

@@ -39,10 +39,11 @@ _TEMPLATES = {
     ),
 }
 _LOOKALIKES = (
-    *("9", "99", "N", "9999", "99999", "999999", "99999999", "(9999)", "9999-9999", "N-N", "N, N, N", "N N", "+N", "N%"),
-    *("9999-99-99", "99.99.9999", "99/99/9999", "99:99", "99:99:99", "9.9", "v9.N.9", "9.9.9", "$9,999.99", "999 999"),
-    *("X" * 8, "X" * 18, "X" * 32, "X" * 40, "K" * 20, "XXXXXXXX-XXXX-XXXX", f'W = "{"X" * 40}"', f"W={'X' * 18}"),
-    *("@U", "W @ W", "W@@@", "U", "H.T", "https://H.T/W/N", "W.W", "W-W", "[W]", "[N]", "(W)", "W at W", "KK-KK 9.9"),
+    *("9", "99", "N", "9999", "99999", "999999", "99999999", "(9999)", "9999-9999", "N-N", "N, N, N", "N N", "+N"),
+    *("N%", "9999-99-99", "99.99.9999", "99/99/9999", "99:99", "99:99:99", "9.9", "v9.N.9", "9.9.9", "$9,999.99"),
+    *("999 999", "X" * 8, "X" * 18, "X" * 32, "X" * 40, "K" * 20, "XXXXXXXX-XXXX-XXXX", f'W = "{"X" * 40}"'),
+    *(f"W={'X' * 18}", "@U", "W @ W", "W@@@", "U", "H.T", "https://H.T/W/N", "W.W", "W-W", "[W]", "[N]"),
+    *("(W)", "W at W", "KK-KK 9.9"),
 )
 
 

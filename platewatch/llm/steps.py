@@ -12,7 +12,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a step's result to the shared folder, and let Spark free the shuffles behind it, which nothing reads again."""
+    """Write a step's result to the shared folder, and let Spark free the shuffles behind it at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")

@@ -89,9 +89,9 @@ class Tagger:
     def tag(self, texts: Sequence[str], stride: int = 320, margin: int = 32) -> list[list[Span]]:
         """The spans of each whole text.
 
-        The network reads windows of ``stride`` characters that overlap by a ``margin`` on both sides, and each character
-        takes its scores from the window where it has that much context. One best path is then found through the whole
-        text, so a span may cross any number of windows and two windows never disagree.
+        The network reads windows of ``stride`` characters that overlap by a ``margin`` on both sides, and each
+        character takes its scores from the window where it has that much context. One best path is then found through
+        the whole text, so a span may cross any number of windows and two windows never disagree.
         """
         counts = np.array([-(-len(text) // stride) for text in texts], np.int64)
         firsts = offsets_of(counts * stride + margin) + margin
@@ -122,7 +122,7 @@ class Tagger:
         return (scores[:, 1:] + best_way_in[:, None]).max(axis=1) - scores[:, OUTSIDE]
 
     def _may_be_inside(self, gains: np.ndarray) -> np.ndarray:
-        """False where every stretch around a character would lose by being inside, so the best path is outside there."""
+        """False where every stretch around a character would lose by being inside, so the best path is outside."""
         best_way_out = self.transitions[1:, OUTSIDE].max() - self.transitions[OUTSIDE, OUTSIDE]
         sums = np.append(0, np.cumsum(gains, dtype=float))
         best_stretch = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])

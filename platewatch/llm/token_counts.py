@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm.arrays import list_column
-from platewatch.llm.files import open_file
 from platewatch.operators.sequences import along_sequence
+from platewatch.sources.binary_files import open_file
 from platewatch.sources.workspace import materialize
 
 _BLOCKS_PER_TASK = 16

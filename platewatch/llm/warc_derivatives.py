@@ -64,11 +64,12 @@ def _derived(raw: bytes) -> list[dict]:
     response = Message.parse(block) if block.startswith(b"HTTP/") else Message("", [], block, {})
     entity = entity_body(response)
     payload, text, decodable = _describe(response, entity)
+    # Crawlers disagree on whether the payload's digest covers the framing of chunks.
+    bodies = entity, response.body
     checks = {
         "truncated": len(block) < length or "warc-truncated" in stated,
         "block digest differs": contradicts(stated.get("warc-block-digest"), block),
-        # Crawlers disagree on whether this digest covers the framing of chunks.
-        "payload digest differs": all(contradicts(stated.get("warc-payload-digest"), x) for x in (entity, response.body)),
+        "payload digest differs": all(contradicts(stated.get("warc-payload-digest"), body) for body in bodies),
         "undecodable body": not decodable,
     }
     problem = next((name for name, failed in checks.items() if failed), None)

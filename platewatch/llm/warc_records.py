@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.llm.arrays import SLICE_BYTES
-from platewatch.llm.files import list_files, open_file, require_unused, task_file
+from platewatch.sources.binary_files import list_files, new_folder, open_file, partition_file_name, task_file
 from platewatch.sources.workspace import materialize
 
 _END_OF_HEAD = re.compile(rb"\n\r?\n")
@@ -103,12 +103,12 @@ def write_warc(records: DataFrame, folder: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
-        with task_file(folder, ".warc.gz") as (name, stream):
+        name, written = partition_file_name(".warc.gz"), 0
+        with task_file(target, name) as stream:
             for batch in batches:
                 stream.write(b"".join(gzip.compress(record.as_py(), 6, mtime=0) for record in batch["record"]))
                 written += len(batch)
         yield pa.record_batch({"file": [name], "records": [written]})
 
-    require_unused(records.sparkSession, folder)
-    return materialize(records.select("record").dropna().mapInArrow(write, "file string, records bigint"))
+    with new_folder(records.sparkSession, folder) as target:
+        return materialize(records.select("record").dropna().mapInArrow(write, "file string, records bigint"))

@@ -65,7 +65,7 @@ def entity_body(response: Message) -> bytes:
 
 
 def body_text(response: Message, entity: bytes) -> str | None:
-    """The entity unpacked and decoded by its declared character set, or else as UTF-8. None if it cannot be unpacked."""
+    """The entity unpacked and decoded by its declared character set, or as UTF-8. None if it will not unpack."""
     coding = response.by_name.get("content-encoding", "").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
         try:

@@ -39,7 +39,8 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
     docs = documents(spark, [prose(30, seed) for seed in range(40)])
     lang = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "hidden").otherwise("aa")
     docs.withColumn("lang", lang).write.parquet(f"{tmp_path}/documents.parquet")
-    assert set(tuples(language_predictions(spark, str(tmp_path)), "held_out", "lang_pred")) == {(False, "aa"), (True, "aa")}
+    guesses = language_predictions(spark, str(tmp_path))
+    assert set(tuples(guesses, "held_out", "lang_pred")) == {(False, "aa"), (True, "aa")}
 
 
 def test_the_whole_text_decides_and_strange_texts_are_rejected(spark, model):

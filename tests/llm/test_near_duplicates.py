@@ -47,7 +47,7 @@ def test_the_match_threshold_follows_from_the_miss_rate():
 
 
 def test_coordinates_collide_independently_as_often_as_sets_overlap():
-    texts = [" ".join(f"w{pair}-{word}" for word in range(first, first + 90)) for pair in range(2000) for first in (0, 10)]
+    texts = [" ".join(f"w{pair}-{first + word}" for word in range(90)) for pair in range(2000) for first in (0, 10)]
     signatures = np.array(Similarity(words=1)._sketches(pa.array(texts)).field("signature").to_pylist())
     collisions = (signatures[::2] == signatures[1::2]).sum(axis=1)
     assert collisions.mean() == pytest.approx(0.8 * 128, abs=0.4)
@@ -58,8 +58,8 @@ def test_the_join_finds_every_colliding_pair_about_once(spark, monkeypatch):
     monkeypatch.setattr(inverted_join, "PIECE_ROWS", 16)
     similarity = Similarity(words=2)
     docs = documents(spark, variants(90, 16, seed=1) + variants(10, 9, seed=2))
-    sketches = store(docs.select(F.col("doc_id").alias("row"), similarity.sketch("text").alias("s")).select("row", "s.*"))
-    labelled = prefixes(sketches, similarity).withColumns({"label": F.greatest("row", F.lit(40)), "block": F.col("row") % 3})
+    sketches = store(docs.withColumn("sketch", similarity.sketch("text")).selectExpr("doc_id AS row", "sketch.*"))
+    labelled = prefixes(sketches, similarity).selectExpr("*", "greatest(row, 40) AS label", "row % 3 AS block")
     asked = colliding_partners(labelled, similarity).collect()
     found = [tuple(sorted((row, partner))) for _, row, partners in asked for partner in partners]
 
@@ -77,8 +77,8 @@ def test_groups_chains_and_borderline_pairs_match_brute_force(any_scale, monkeyp
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 50_000)
     exactly_80 = [" ".join(f"p{pair}w{word}" for word in range(size)) for pair in range(20) for size in (41, 51)]
     just_below = [" ".join(f"q{pair}w{word}" for word in range(size)) for pair in range(20) for size in (41, 52)]
-    texts = [*variants(150, 18, 1), *variants(40, 4, 2, True), *exactly_80, *just_below, *ODD_TEXTS, "A", "a b", "A\tB "]
-    texts += [prose(30, seed=5)] * 120
+    texts = [*variants(150, 18, 1), *variants(40, 4, 2, True), *exactly_80, *just_below, *ODD_TEXTS]
+    texts += ["A", "a b", "A\tB "] + [prose(30, seed=5)] * 120
     random.Random(0).shuffle(texts)
     assert tuples(find_near_duplicates(documents(any_scale, texts), Similarity(words=2))) == brute_force(texts, 2)
 
@@ -98,8 +98,8 @@ def test_a_huge_group_of_near_copies_needs_about_one_comparison_each(spark, monk
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     text, other = prose(200, seed=1), prose(200, seed=2)
-    rows = [(5, text), (5, text), (7, text + " more"), (None, text), (5, other), (None, "x"), (None, "X"), (1, ""), (2, None)]
-    ids, texts = zip(*rows)
+    copies = [(5, text), (5, text), (7, text + " more"), (None, text)]
+    ids, texts = zip(*copies, (5, other), (None, "x"), (None, "X"), (1, ""), (2, None))
     docs = with_clashing(documents(spark, texts, ids), "key", "row", "whole", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

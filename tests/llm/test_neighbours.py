@@ -43,7 +43,8 @@ def test_clusters_hubs_and_a_hot_vector_over_many_shards(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "SHARD_NODES", 300)
     monkeypatch.setattr(neighbours, "SCORES_PER_TASK", 2000)
     draw = np.random.default_rng(0)
-    points = (draw.normal(size=(20, 12))[np.arange(3000) % 20] + draw.normal(0, 0.3, (3000, 12))) * draw.lognormal(0, 0.3, (3000, 1))
+    centres = draw.normal(size=(20, 12))[np.arange(3000) % 20]
+    points = draw.normal(centres, 0.3) * draw.lognormal(0, 0.3, (3000, 1))
     points[::3] = 2 * points[0]
     vectors = dict(enumerate(points.astype(np.float32).tolist()))
     graph = build_graph(frame(spark, VECTORS, vectors.items()), degree=16)
@@ -61,7 +62,8 @@ def test_odd_rows_ties_and_outside_queries(spark):
     vectors = with_clashing(frame(spark, VECTORS, rows), "node", "shard", "score", "rank")
     found = search_graph(build_graph(vectors), vectors.unionByName(frame(spark, VECTORS, [(50, [1, 3])]), True))
     indexed = good | {9: [2, 0]}
-    assert tuples(found) == sorted(brute_force(indexed, list(indexed), 20) + brute_force(indexed | {50: [1, 3]}, [50], 20))
+    from_outside = brute_force(indexed | {50: [1, 3]}, [50], 20)
+    assert tuples(found) == sorted(brute_force(indexed, list(indexed), 20) + from_outside)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

@@ -103,7 +103,7 @@ def test_the_tagger_alone_finds_held_out_data_and_spares_clean_documents(spark,
     texts = [row.text for row in read_documents(spark, sample_dir).where("doc_id >= 500").collect()]
 
     def characters(found: list[list]) -> set[tuple[int, int]]:
-        return {(row, place) for row, spans in enumerate(found) for _, start, end in spans for place in range(start, end)}
+        return {(row, at) for row, spans in enumerate(found) for _, start, end in spans for at in range(start, end)}
 
     tagged, labelled = characters(tagger.tag(texts)), characters([pattern_spans(text, False) for text in texts])
     assert len(tagged & labelled) > 0.97 * len(tagged | labelled) > 0

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from platewatch.llm.files import list_files
 from platewatch.llm.token_counts import count_tokens
+from platewatch.sources.binary_files import list_files
 from tests.llm.support import with_clashing
 from tests.support import frame
 

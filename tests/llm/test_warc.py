@@ -33,7 +33,8 @@ def response(body: bytes, *http_headers: str, **changes: str | None) -> bytes:
         "Block_Digest": digest(block),
         "Payload_Digest": digest(body),
     }
-    return format_record({f"WARC-{name.replace('_', '-')}": value for name, value in (headers | changes).items()}, block)
+    named = {f"WARC-{name.replace('_', '-')}": value for name, value in (headers | changes).items()}
+    return format_record(named, block)
 
 
 def derived(spark: SparkSession, *records: bytes | None) -> list[Row]:
@@ -74,7 +75,7 @@ def test_a_response_gives_two_linked_records(spark):
 
 
 def test_chunks_compression_and_character_sets(spark):
-    packed = gzip.compress(PAGE.encode())
+    packed, in_hex = gzip.compress(PAGE.encode()), f"md5:{hashlib.md5(TEXT.encode()).hexdigest()}"
     chunked = b"a;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:10], len(packed) - 10, packed[10:])
     rows = derived(
         spark,
@@ -83,7 +84,7 @@ def test_chunks_compression_and_character_sets(spark):
         response(PAGE.encode("utf-16"), f"{HTML}; charset=UTF-16"),
         response(b'<meta charset="latin-1">' + PAGE.encode("latin-1"), HTML),
         response(PAGE.encode("utf-8-sig"), f"{HTML}; charset=nonsense"),
-        response(TEXT.encode(), "Content-Type: text/plain", Payload_Digest=f"md5:{hashlib.md5(TEXT.encode()).hexdigest()}"),
+        response(TEXT.encode(), "Content-Type: text/plain", Payload_Digest=in_hex),
     )
     assert [(block_of(row).decode(), row.problem) for row in rows[1::2]] == [(TEXT, None)] * 6
 
