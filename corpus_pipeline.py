@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles, repeated rows once."""
+    """Keep the smallest id of each group that shares 80% of its five-word shingles, and repeated rows once."""
     return drop_near_duplicates(docs)
 
 
