@@ -6,7 +6,8 @@ reached and only their scores come back, so the work depends on the queries and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from platewatch.llm.neighbour_graph import NeighbourGraph, as_matrix, build_grap
 from platewatch.llm.steps import store
 from platewatch.operators.lookups import join_lookup
 
+BEAMS = (256, 1024, 4096)
 # A shard that is asked for more scores than this, as that of a hub may be, is copied to several tasks.
 SCORES_PER_TASK = 1 << 24
 # Any shard beyond this many of the busiest has too small a share of the work to need splitting.
@@ -28,9 +30,10 @@ _MAX_SPLIT_SHARDS = 1000
 _LINKS_PER_STEP = 1 << 20
 # The distance is the negated inner product, so that sorting puts the nearest first and ties by id.
 _BEAM = "array<struct<distance: double, node: bigint>>"
+_log = logging.getLogger(__name__)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, beam: int = 256) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, beam: int = BEAMS[0]) -> DataFrame:
     """The ``count`` vectors with the largest inner product found for each usable ``vec_id`` and ``embedding``.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id, and a query
@@ -145,7 +148,7 @@ def _scored(graph: NeighbourGraph, visits: DataFrame, beam: int) -> DataFrame:
 
 
 def measure_recall(
-    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, count: int = 20, probes: int = 500
+    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, count: int = 20, probes: int = 200
 ) -> float:
     """The share of the true answers that were found, by brute force over all vectors for at most ``probes`` queries."""
     probed, dimensions = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(probes).toArrow(), graph.dimensions
@@ -170,7 +173,22 @@ def measure_recall(
     return hits / wanted if wanted else 1.0
 
 
+def search_with_recall(
+    graph: NeighbourGraph, queries: DataFrame, count: int = 20, beams: Sequence[int] = BEAMS, min_recall: float = 0.92
+) -> DataFrame:
+    """Search with ever wider ``beams`` until the measured recall is reached. Larger graphs need wider ones."""
+    for beam in beams:
+        found = store(search_graph(graph, queries, count, beam))
+        recall = measure_recall(graph, queries, found, count)
+        _log.info("A beam of %d found %.3f of the true neighbours", beam, recall)
+        if recall >= min_recall:
+            break
+    else:
+        _log.warning("Even the widest beam found only %.3f of the true neighbours; try a higher degree", recall)
+    return found
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
     graph = build_graph(read_embeddings(spark, data_dir))
-    return search_graph(graph, graph.vectors.where(F.col("vec_id") % 20 == 0))
+    return search_with_recall(graph, graph.vectors.where(F.col("vec_id") % 20 == 0))
