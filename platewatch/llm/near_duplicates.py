@@ -32,7 +32,7 @@ from platewatch.operators.lookups import join_summary
 
 # A leader's weight is at least the number of its followers, so a block is expected to hold at most so many shingles.
 BLOCK_SHINGLES = 1 << 23
-_PARTNERS_PER_STEP = 128
+_SHINGLES_PER_STEP = 1 << 15
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -132,8 +132,9 @@ def _spanning_links(blocks: pa.RecordBatch, similarity: Similarity) -> Iterator[
         rows, labels = all_rows[start:stop], all_labels[start:stop]
         for asking in np.flatnonzero(asks[start:stop]):
             own, waiting = pa.array(sets[start + asking]), np.searchsorted(rows, partners[start + asking])
+            step = _SHINGLES_PER_STEP // len(own) + 1
             while len(waiting := waiting[labels[waiting] != labels[asking]]):
-                tried, waiting = waiting[:_PARTNERS_PER_STEP], waiting[_PARTNERS_PER_STEP:]
+                tried, waiting = waiting[:step], waiting[step:]
                 theirs = sets.take(start + tried)
                 is_common = pc.is_in(theirs.values, own).to_numpy(zero_copy_only=False)
                 common = np.add.reduceat(is_common, theirs.offsets[:-1], dtype=np.int64)

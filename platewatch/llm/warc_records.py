@@ -72,13 +72,19 @@ def _split_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
         while head[-1].strip():
             head.append(stream.readline())
         if len(head) > 1:
-            length = Message.parse(b"".join(head)).declared_length() or 0
-            block = stream.read(length)
-            yield b"".join([*head, block, b"\r\n\r\n" * (len(block) == length)])
+            # A damaged record may declare any length, so room is made only for what the file holds.
+            missing, block = Message.parse(b"".join(head)).declared_length() or 0, []
+            while missing and (more := stream.read(min(missing, SLICE_BYTES))):
+                block.append(more)
+                missing -= len(more)
+            yield b"".join([*head, *block, b"" if missing else b"\r\n\r\n"])
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``record`` of the plain or gzipped WARC files in a folder or glob. Each file is streamed by one task."""
+    """Every ``record`` of the plain or gzipped WARC files in a folder or glob. Each file is streamed by one task.
+
+    A file whose compression is damaged fails the job, rather than losing the records behind the damage unnoticed.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
