@@ -13,14 +13,19 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 _DRAWS = 1 << 53
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with all the columns it has, as it is stored."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, one text per row, with at least the columns of ``DOCUMENTS``."""
-    return on_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """The corpus, one text per row, with at least the columns of ``DOCUMENTS``. A small one is spread out."""
+    return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
 
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``embedding`` per ``vec_id``."""
-    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return read_corpus_table(spark, data_dir, "embeddings")
 
 
 def bounded_sample(docs: DataFrame, limit: int, balanced_by: str | None = None) -> DataFrame:

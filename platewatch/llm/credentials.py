@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewatch.llm.corpus import read_documents
+from platewatch.llm.corpus import read_corpus_table
 from platewatch.llm.spans import span_report
 from platewatch.sources.workspace import materialize
 
@@ -157,4 +157,5 @@ def _links(parts: DataFrame, reach: int) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets that stand out alone, counted by kind, and all spans with the linked weak parts."""
-    return span_report(find_secrets(read_documents(spark, data_dir)), [rule.kind for rule in RULES if not rule.weak])
+    found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
+    return span_report(found, [rule.kind for rule in RULES if not rule.weak])
