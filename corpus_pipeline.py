@@ -6,6 +6,8 @@ result as Parquet in the shared folder, so a lost executor costs at most part of
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from platewatch.llm.bpe import load_codec
 from platewatch.llm.corpus import read_documents
 from platewatch.llm.languages import language_guess, train_language_model
 from platewatch.llm.near_duplicates import drop_near_duplicates
-from platewatch.llm.packing import cut_documents, place_pieces
+from platewatch.llm.packing import cut_documents, join_sequences, place_pieces
 from platewatch.llm.pii import label_by_patterns, redact_personal_data, train_tagger
 from platewatch.llm.steps import store
+from platewatch.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder to write the sequences to as Parquet")
+    args = parser.parse_args()
+    join_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
