@@ -79,6 +79,7 @@ def _clean(options: ArgumentParser) -> None:
     raw_source = options.add_mutually_exclusive_group()
     raw_source.add_argument("--landing", help="read the raw records from this landing folder")
     raw_source.add_argument("--json-arrays", help="read the raw records from these JSON array files")
+    options.add_argument("--indent", type=int, default=2, help="of the JSON records, at which files are split")
     options.add_argument("--fill-zips", action="store_true", help="look missing ZIPs up by address first")
 
 

@@ -54,7 +54,7 @@ def clean_records(spark: SparkSession, args: Namespace) -> None:
     if args.landing:
         raw, order = Landing(spark, args.landing).records(), FEED_ORDER
     elif args.json_arrays:
-        raw, order = read_json_arrays(spark, args.json_arrays), ("file", "position")
+        raw, order = read_json_arrays(spark, args.json_arrays, indent=args.indent), ("file", "position")
     else:
         raw, order = read_raw(spark, args.data), SOURCE_ORDER
     if args.fill_zips:

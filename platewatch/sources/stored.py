@@ -31,6 +31,11 @@ def grouped_for_writing(rows: DataFrame, partition: str, row_key: str) -> DataFr
     return laned.hint("rebalance", partition, "_lane").drop("_lane")
 
 
+def _files(commit: Commit) -> str:
+    """The folder of a version's rows. A checked version holds its rejected rows too, beside that folder."""
+    return f"{commit.path}/{_ACCEPTED}" if commit.label == _CHECKED else commit.path
+
+
 class StoredTable:
     """A table that is replaced as a whole, or changed by layers of rows that take the place of those with their key."""
 
@@ -44,7 +49,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame keeps reading this version even if the table is replaced."""
-        return self.spark.sql(self._select(self.folder.published()))
+        base, *layers = self.folder.published()
+        return self.spark.sql(self._select([base, *layers])) if layers else self.spark.read.parquet(_files(base))
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), label: str = "write") -> DataFrame:
         """Make ``rows``, which may be derived from this very table, its new content; return them from storage."""
@@ -75,7 +81,7 @@ class StoredTable:
         base, *layers = self.folder.published()
         if any(layer.label != _UPSERT + key for layer in layers):
             raise ValueError(f"Earlier batches were merged into {self.folder.root} by another key than {key}")
-        schema = self.spark.sql(self._select([base])).schema
+        schema = self.spark.read.parquet(_files(base)).schema
         if len(layers) >= _FAN_IN:
             with self.folder.commit(_UPSERT + key, replaces_from=base.number + 1) as path:
                 self.spark.sql(self._select(layers)).write.parquet(path)
@@ -91,9 +97,8 @@ class StoredTable:
         """SQL for the rows of each commit whose key no later one has."""
         if not all(layer.label.startswith(_UPSERT) for layer in commits[1:]):
             raise TableKindError(f"The layers of {self.folder.root} belong to another kind of table")
-        paths = (f"{commit.path}/{_ACCEPTED}" if commit.label == _CHECKED else commit.path for commit in commits)
-        files, key = [f"parquet.`{path.replace('`', '``')}`" for path in paths], commits[-1].label.removeprefix(_UPSERT)
-        parts = [f"SELECT * FROM {files[-1]}"]
+        files = [f"parquet.`{_files(commit).replace('`', '``')}`" for commit in commits]
+        parts, key = [f"SELECT * FROM {files[-1]}"], commits[-1].label.removeprefix(_UPSERT)
         for number, older in enumerate(files[:-1], start=1):
             later_keys = " UNION ALL ".join(f"SELECT `{key}` AS _newer FROM {later}" for later in files[number:])
             parts.append(f"SELECT * FROM {older} ANTI JOIN ({later_keys}) ON `{key}` = _newer")
