@@ -8,6 +8,7 @@ import json
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Row, SparkSession
 
 from platewatch.llm.warc_derivatives import derive_records
@@ -114,6 +115,17 @@ def test_broken_markup_takes_linear_time(piece):
     assert time.process_time() - began < 3
 
 
+def test_a_task_that_is_run_again_writes_each_record_once(spark, tmp_path):
+    def crash_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("crash made up for the test")
+
+    records = frame(spark, "record binary", [(response(b"%d" % number),) for number in range(4)]).coalesce(2)
+    write_warc(records.mapInArrow(crash_at_first, "record binary"), str(tmp_path))
+    assert tuples(read_warc(spark, str(tmp_path))) == tuples(records)
+
+
 def test_files_round_trip(spark, tmp_path):
     text = prose(300_000, seed=1)
     sources = [response(f"<p>{text}".encode(), HTML), response(b"\r\n\r\nWARC/1.1\r\n\r\n", Record_ID="<urn:test:2>")]
