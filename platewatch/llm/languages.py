@@ -30,9 +30,9 @@ def train_language_model(labelled: DataFrame, sample_documents: int = 4000) -> L
         F.substring("text", 1 + F.pmod(F.hash("text", size), F.greatest(F.length("text") - size, F.lit(1))), size)
         for size in map(F.lit, EXCERPT_LENGTHS)
     )
-    sample = bounded_sample(usable, sample_documents, balanced_by="lang").select("lang", F.array(*excerpts))
+    sample = bounded_sample(usable.withColumn("text", F.array(*excerpts)), sample_documents, balanced_by="lang")
     training, calibration, seen = [], [], {}
-    for language, texts in sample.collect():
+    for _, texts, language in sample.collect():
         seen[language] = seen.get(language, 0) + 1
         (training if seen[language] % _CALIBRATE_EVERY else calibration).extend((text, language) for text in texts)
     return fit_language_model(training, calibration)
