@@ -11,56 +11,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.places import EARTH_RADIUS_M, cartesian_m, great_circle_m, grid_cell, point
-from platewatch.operators.evaluation import with_computed_once
-from platewatch.operators.lookups import join_lookup, join_summary
+from platewatch.operators.lookups import join_lookup
 from platewatch.session import shuffle_partitions
-from platewatch.sources.workspace import checkpoint
+from platewatch.sources.workspace import checkpoint, materialize
 
 _SHORTLIST_CELLS_PER_DEGREE = 128
-_PLACES_PER_PACK = 2_000
+_MAP_CELL = ["_row", "_column"]
+# No point of a cell is further from its centre than half the diagonal of a cell at the equator.
+_MAP_CELL_REACH_M = 0.71 * math.radians(1 / _SHORTLIST_CELLS_PER_DEGREE) * EARTH_RADIUS_M
+_RADIUS_GROWTH = 8
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
 _CURVE_BITS = 12
 
 
-def with_nearest(points: DataFrame, places: DataFrame, label: str, pack_size: int = _PLACES_PER_PACK) -> DataFrame:
+def with_nearest(points: DataFrame, places: DataFrame, label: str, first_radius_m: float = 5_000) -> DataFrame:
     """Add ``nearest``: the distance in ``metres`` and the ``label`` of the closest place, however far away.
 
-    Both sides have ``latitude`` and ``longitude``. Ties go to the lowest label. Each occupied grid cell first gets
-    the short list of places that can be closest to some point in it; the points then measure only those.
+    Both sides have ``latitude`` and ``longitude``. Ties go to the lowest label. Each occupied grid cell searches
+    outward until it has the short list of places that can be closest to some point in it, so it meets only the
+    places around it. The points then measure only those on the list.
     """
-    per_degree, cell = _SHORTLIST_CELLS_PER_DEGREE, ["_row", "_column"]
-    # No point of a cell is further from its centre than half the diagonal of a cell at the equator.
-    cell_reach_m = 0.71 * math.radians(1 / per_degree) * EARTH_RADIUS_M
-    centre = point((F.col("_row") + 0.5) / per_degree, (F.col("_column") + 0.5) / per_degree)
+    per_degree = _SHORTLIST_CELLS_PER_DEGREE
     in_cells = points.withColumns(
         {"_row": grid_cell("latitude", per_degree), "_column": grid_cell("longitude", per_degree)}
     )
-
-    def shortlisted(cells: DataFrame) -> DataFrame:
-        closest = F.array_min(F.transform("_places", lambda place: great_circle_m(centre, place)))
-        bounded = with_computed_once(cells, "_bound", closest + 2 * cell_reach_m)
-        near = F.filter("_places", lambda place: great_circle_m(centre, place) <= F.col("_bound"))
-        return bounded.select(*cell, near.alias("_places"))
-
-    pack_count = max(1, math.ceil(places.count() / pack_size))
-    packs = places.groupBy(F.pmod(F.hash(label), F.lit(pack_count)).alias("_pack")).agg(
-        F.collect_list(F.struct(F.col(label).alias("label"), "latitude", "longitude")).alias("_places")
-    )
-    # A cell takes few bytes and much work, so Spark would gather far too many of them in one task.
-    cells = in_cells.select(*cell).distinct().repartition(shuffle_partitions(points.sparkSession))
-    asking = cells.withColumn("_pack", F.explode(F.sequence(F.lit(0), F.lit(pack_count - 1))))
-    shortlists = shortlisted(join_lookup(asking, packs, ["_pack"], "inner"))
-    if pack_count > 1:
-        shortlists = shortlisted(shortlists.groupBy(*cell).agg(F.flatten(F.collect_list("_places")).alias("_places")))
+    place = F.struct(F.col(label).alias("label"), "latitude", "longitude")
+    placed = places.withColumns({"_place": place, **cartesian_m()}).select("_place", *_AXES)
+    waiting, radius_m, found = materialize(in_cells.select(*_MAP_CELL).distinct()), first_radius_m, []
+    while True:
+        found.append(materialize(_shortlists_within(waiting, placed, radius_m)))
+        waiting = waiting.join(found[-1], _MAP_CELL, "left_anti")
+        if radius_m >= math.pi * EARTH_RADIUS_M + 2 * _MAP_CELL_REACH_M or waiting.isEmpty():
+            break
+        radius_m *= _RADIUS_GROWTH
 
     def measured(place: Column) -> Column:
         return F.struct(great_circle_m(point(), place).alias("metres"), place["label"].alias("label"))
 
-    with_shortlist = join_summary(in_cells, shortlists, cell, "left")
+    with_shortlist = join_lookup(in_cells, reduce(DataFrame.union, found), _MAP_CELL)
     return with_shortlist.select(*points.columns, F.array_min(F.transform("_places", measured)).alias("nearest"))
 
 
+def _shortlists_within(cells: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
+    """The short list of ``_places`` of each map cell for which all of it lies within the radius."""
+    centre = point(*((F.col(index) + 0.5) / _SHORTLIST_CELLS_PER_DEGREE for index in _MAP_CELL))
+    # A cell takes few bytes and much work, so Spark would gather far too many of them in one task.
+    asking = cells.repartition(shuffle_partitions(cells.sparkSession), *_MAP_CELL)
+    asking = _in_touched_cubes(asking.withColumns(cartesian_m(centre["latitude"], centre["longitude"])), radius_m)
+    met = join_lookup(asking, _in_own_cube(places, radius_m).drop(*_AXES), _CELL, "inner")
+    measured = met.select(*_MAP_CELL, "_place", great_circle_m(centre, F.col("_place")).alias("_metres"))
+    bounds = measured.groupBy(*_MAP_CELL).agg((F.min("_metres") + 2 * _MAP_CELL_REACH_M).alias("_bound"))
+    near = measured.join(bounds.where(F.col("_bound") <= radius_m), _MAP_CELL).where("_metres <= _bound")
+    return near.groupBy(*_MAP_CELL).agg(F.collect_list("_place").alias("_places"))
+
+
+def _in_own_cube(spots: DataFrame, reach: float) -> DataFrame:
+    """Number the cube of space that holds each spot. A cube's side is twice the reach."""
+    return spots.withColumns({f"cell_{axis}": F.floor(F.col(axis) / (2 * reach)) for axis in _AXES})
+
+
+def _in_touched_cubes(spots: DataFrame, reach: float) -> DataFrame:
+    """Each spot once for every cube within its reach."""
+    for axis in _AXES:
+        ends = (F.floor((F.col(axis) + offset) / (2 * reach)) for offset in (-reach, reach))
+        spots = spots.withColumn(f"cell_{axis}", F.explode(F.sequence(*ends)))
+    return spots
+
+
 def totals_within(spots: DataFrame, weights: Sequence[str], radius_m: float) -> DataFrame:
     """For each spot, the sums of the ``weights`` of all spots within the radius, itself included.
 
@@ -72,19 +90,14 @@ def totals_within(spots: DataFrame, weights: Sequence[str], radius_m: float) ->
         raise ValueError(f"The radius must be positive, not {radius_m}")
     reach = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
     side = 2 * reach
-    placed = checkpoint(
-        spots.withColumns(cartesian_m()).withColumns({f"cell_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
-    )
+    placed = checkpoint(_in_own_cube(spots.withColumns(cartesian_m()), reach))
     crowds = checkpoint(placed.groupBy(*_CELL).agg(F.count("*").alias("crowd")))
     # The leaves of a crowded cell are copied to several tasks, each of which serves a share of the asking spots.
     pieces = F.ceil(F.sqrt("crowd") / 16)
     leaves = _leaves(join_lookup(placed, crowds, _CELL, "inner"), weights, side)
     copies = leaves.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("crowd")
 
-    asking = placed.select("latitude", "longitude", *_AXES)
-    for axis in _AXES:
-        touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
-        asking = asking.withColumn(f"cell_{axis}", F.explode(touched))
+    asking = _in_touched_cubes(placed.select("latitude", "longitude", *_AXES), reach)
     asking = join_lookup(asking, crowds, _CELL, "inner").withColumn("piece", F.pmod(F.xxhash64(*_AXES), pieces))
 
     def in_reach(offsets: list[Column]) -> Column:

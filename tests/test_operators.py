@@ -191,8 +191,8 @@ def test_totals_within_a_radius_in_a_crowd_at_the_pole_and_on_the_date_line(any_
     assert tuples(totals_within(spots, ["n"], 250)) == expected
 
 
-@pytest.mark.parametrize("pack_size", [1000, 7])
-def test_the_nearest_place_is_found_near_and_far(any_scale, pack_size):
+@pytest.mark.parametrize("first_radius_m", [700, 400_000])
+def test_the_nearest_place_is_found_near_and_far(any_scale, first_radius_m):
     random = Random(11)
 
     def spots(count: int) -> list[tuple]:
@@ -204,7 +204,7 @@ def test_the_nearest_place_is_found_near_and_far(any_scale, pack_size):
         frame(any_scale, "latitude double, longitude double", points),
         frame(any_scale, "id int, latitude double, longitude double", [(n, *spot) for n, spot in places.items()]),
         "id",
-        pack_size,
+        first_radius_m,
     )
     expected = [(*point, min((metres(point, spot), label) for label, spot in places.items())[1]) for point in points]
     assert tuples(found, "latitude", "longitude", "nearest.label") == sorted(expected)
