@@ -2,8 +2,9 @@
 
 A node's *circle* is itself, its neighbours, and the closest of those whose neighbour it is. In every round a join
 brings the vectors of each circle together, where neighbours of neighbours meet and are offered to one another, and
-each node keeps the best it has heard of. Nodes are dealt to *shards* of a bounded size by a hash, and a vector travels
-to a shard once per round, however many circles there it belongs to. No task or broadcast holds all vectors.
+each node keeps the best it has heard of. Nodes are dealt to *shards* of a bounded size by a hash, and the joins
+pair up whole shards: all that one shard sends another is one row, a *parcel*, and holds a vector once however many
+circles there it belongs to. No task or broadcast holds all vectors.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from platewatch.llm.arrays import Ragged, matrix_rows, mix, ranges, run_offsets
@@ -26,7 +27,10 @@ _OFFERS_PER_CIRCLE = 4
 _CIRCLES_PER_STEP = 32
 # Random links that stay in the graph, so that a search can leave a cluster that is closed in itself.
 _SHORTCUTS = 4
-_LISTS = "shard bigint, node bigint, neighbours array<bigint>, scores array<float>"
+_LISTS = "shard bigint, node bigint, neighbours array<bigint>, scores array<float>, replaced bigint"
+_PARCELS = "destination bigint, parcel binary"
+_INVITATION = np.dtype([("node", "<i8"), ("host", "<i4")])
+_OFFER = np.dtype([("node", "<i8"), ("neighbour", "<i8"), ("score", "<f4")])
 
 
 @dataclass(frozen=True)
@@ -75,8 +79,9 @@ def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.15, most_r
     nodes = store(_coded(vectors.groupBy("embedding").agg(F.min("vec_id").alias("node")), shards, dimensions))
     circles = random_circles = store(_random_circles(nodes, shards, degree))
     lists = rows.sparkSession.createDataFrame([], _LISTS).limit(0)
+    descent = _Descent(shards, dimensions, degree)
     for _ in range(most_rounds):
-        lists = store(_descend(nodes, circles, lists, degree))
+        lists = store(descent.step(nodes, circles, lists))
         circles = store(_circles(lists, degree))
         replaced, total = lists.agg(F.sum("replaced"), F.sum(F.size("scores"))).first()
         if not total or replaced < settled * total:
@@ -124,36 +129,97 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
     return lists.join(sources, "node", "left").select("shard", "node", circle.alias("circle"))
 
 
-def _descend(nodes: DataFrame, circles: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
-    """One round: the improved neighbour lists, best first, each with its number of ``replaced`` neighbours."""
-    floors = lists.select("node", F.get("scores", degree - 1).alias("floor"))
-    travelling = nodes.select("node", F.col("shard").alias("home"), "code", "scale").join(floors, "node", "left")
-    invited = circles.select(F.col("shard").alias("host"), F.explode("circle").alias("node")).distinct()
-    guests = invited.join(travelling, "node")
-    meetings = circles.select("shard", "circle").groupBy("shard").cogroup(guests.groupBy("host"))
-    offers = meetings.applyInArrow(lambda hosted, members: _offers(hosted, members, degree), _LISTS)
-    heard = offers.withColumn("is_new", F.lit(True)).union(lists.select(*offers.columns, F.lit(False)))
-    return heard.groupBy("shard").applyInArrow(lambda shard: _merged(shard, degree), f"{_LISTS}, replaced bigint")
-
+@dataclass(frozen=True)
+class _Descent:
+    """One round of joins between shards, and what a task does with each pair of shard and parcels."""
 
-def _offers(hosted: pa.Table, members: pa.Table, degree: int) -> pa.Table:
-    """For each member of a shard's circles, the best others it meets there that beat its worst neighbour.
+    shards: int
+    dimensions: int
+    degree: int
+
+    def step(self, nodes: DataFrame, circles: DataFrame, lists: DataFrame) -> DataFrame:
+        """The improved neighbour lists, best first, each with its number of ``replaced`` neighbours."""
+
+        def deliver(parcels: DataFrame, table: DataFrame) -> PandasCogroupedOps:
+            return table.groupBy("shard").cogroup(parcels.groupBy("destination"))
+
+        floors = lists.select("node", F.get("scores", self.degree - 1).alias("floor"))
+        residents = nodes.drop("embedding").join(floors, "node", "left")
+        invitations = circles.groupBy("shard").applyInArrow(lambda hosted: self._invite(hosted), _PARCELS)
+        members = deliver(invitations, residents).applyInArrow(lambda own, got: self._send(own, got), _PARCELS)
+        offers = deliver(members, circles).applyInArrow(lambda own, got: self._introduce(own, got), _PARCELS)
+        return deliver(offers, lists).applyInArrow(lambda own, got: self._choose(own, got), _LISTS)
+
+    @property
+    def _member(self) -> np.dtype:
+        return np.dtype([("node", "<i8"), ("scale", "<f4"), ("floor", "<f4"), ("code", "<f2", (self.dimensions,))])
+
+    def _invite(self, hosted: pa.Table) -> pa.Table:
+        """Ask the home shard of each member of a shard's circles for it."""
+        invited = pc.unique(pc.list_flatten(hosted["circle"])).to_numpy()
+        hosts = np.full(len(invited), hosted["shard"][0].as_py())
+        return _parcels(shard_of(invited, self.shards), [invited, hosts], _INVITATION)
+
+    def _send(self, residents: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Send each invited node's vector, with the ``floor``: the score of its worst neighbour."""
+        invitations = _opened(parcels, _INVITATION)
+        sent = residents.take(pc.index_in(invitations["node"].copy(), residents["node"]))
+        codes = Ragged.from_bytes(sent["code"], np.float16).values.reshape(-1, self.dimensions)
+        fields = [invitations["node"], sent["scale"].to_numpy(), sent["floor"].fill_null(-np.inf).to_numpy(), codes]
+        return _parcels(invitations["host"], fields, self._member)
+
+    def _introduce(self, hosted: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Offer each member of a shard's circles the best others it meets there that beat its floor."""
+        members, circles = _opened(parcels, self._member), Ragged.from_lists(hosted["circle"])
+        names = members["node"].copy()
+        numbered = Ragged(pc.index_in(circles.values, pa.array(names)).to_numpy(), circles.offsets)
+        seats = as_matrix(numbered, circles.sizes.max(), filler=-1)
+        receivers, offered, scores = map(np.concatenate, zip(*_meet(seats, members)))
+        best = _best_offers(receivers, offered, scores, self.degree).values
+        fields = [names[receivers[best]], names[offered[best]], scores[best]]
+        return _parcels(shard_of(fields[0], self.shards), fields, _OFFER)
+
+    def _choose(self, lists: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Let each node keep the best among its neighbours and its offers."""
+        offers, known = _opened(parcels, _OFFER), Ragged.from_lists(lists["neighbours"])
+        nodes = np.append(lists["node"].to_numpy().repeat(known.sizes), offers["node"])
+        neighbours = np.append(known.values, offers["neighbour"])
+        scores = np.append(Ragged.from_lists(lists["scores"]).values, offers["score"])
+        receivers, offered = (pc.index_in(ids, pc.unique(ids).sort()).to_numpy() for ids in (nodes, neighbours))
+        best, pairs = _best_offers(receivers, offered, scores, self.degree), receivers.astype(np.int64) << 32 | offered
+        was_known = pc.is_in(pairs[best.values], pa.array(pairs[: len(known.values)])).to_numpy(zero_copy_only=False)
+        owners = nodes[best.values[best.offsets[:-1]]]
+        return pa.table(
+            {
+                "shard": shard_of(owners, self.shards),
+                "node": owners,
+                "neighbours": Ragged(neighbours[best.values], best.offsets).to_lists(),
+                "scores": Ragged(scores[best.values], best.offsets).to_lists(),
+                "replaced": best.where(~was_known).sizes,
+            }
+        )
+
+
+def _parcels(destinations: np.ndarray, fields: list[np.ndarray], record: np.dtype) -> pa.Table:
+    """One row per destination, with its records end to end."""
+    order = np.argsort(destinations, kind="stable")
+    records, offsets = np.empty(len(order), record), run_offsets(destinations[order])
+    for name, field in zip(record.names, fields):
+        records[name] = field[order]
+    packed = Ragged(records.view(np.uint8), offsets * record.itemsize).to_bytes()
+    return pa.table({"destination": destinations[order[offsets[:-1]]].astype(np.int64), "parcel": packed})
+
+
+def _opened(parcels: pa.Table, record: np.dtype) -> np.ndarray:
+    return Ragged.from_bytes(parcels["parcel"], record).values
+
+
+def _meet(seats: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Score the pairs within each circle, given as a row of members' numbers with -1 for an empty seat.
 
     A score is the inner product divided by the receiver's own scale, which does not change the order of its list.
     """
-    circles = Ragged.from_lists(hosted["circle"])
-    numbered = Ragged(pc.index_in(circles.values, members["node"]).to_numpy(), circles.offsets)
-    seats = as_matrix(numbered, circles.sizes.max(), filler=-1)
-    receivers, offered, scores = map(np.concatenate, zip(*_meet(seats, members)))
-    best = _best_offers(receivers, offered, scores, degree)
-    heads = members.select(["home", "node"]).take(receivers[best.values[best.offsets[:-1]]])
-    return _with_lists(heads.rename_columns(["shard", "node"]), members["node"].to_numpy()[offered], scores, best)
-
-
-def _meet(seats: np.ndarray, members: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Score the pairs within each circle, given as a row of members' numbers with -1 for an empty seat."""
-    codes = Ragged.from_bytes(members["code"], np.float16).values.reshape(len(members), -1).astype(np.float32)
-    scales, floors = members["scale"].to_numpy(), members["floor"].fill_null(-np.inf).to_numpy()
+    codes, scales, floors = (members[name].astype(np.float32) for name in ("code", "scale", "floor"))
     own_seat = np.arange(seats.shape[1])
     for some in np.split(seats, range(_CIRCLES_PER_STEP, len(seats), _CIRCLES_PER_STEP)):
         vectors = codes.take(some, axis=0)
@@ -166,19 +232,6 @@ def _meet(seats: np.ndarray, members: pa.Table) -> Iterator[tuple[np.ndarray, np
             yield some[best > floor], some[circle, best_seat][best > floor], best[best > floor]
 
 
-def _merged(heard: pa.Table, degree: int) -> pa.Table:
-    """Each node's best among its neighbours and its offers."""
-    neighbours, scores = Ragged.from_lists(heard["neighbours"]), Ragged.from_lists(heard["scores"]).values
-    rows = neighbours.owners()
-    receivers = np.unique(heard["node"].to_numpy(), return_inverse=True)[1][rows]
-    offered = pc.index_in(neighbours.values, pc.unique(neighbours.values).sort()).to_numpy()
-    best, pairs = _best_offers(receivers, offered, scores, degree), receivers << 32 | offered
-    was_known = pc.is_in(pairs[best.values], pa.array(pairs[~heard["is_new"].to_numpy()[rows]]))
-    heads = heard.select(["shard", "node"]).take(rows[best.values[best.offsets[:-1]]])
-    replaced = best.where(~was_known.to_numpy(zero_copy_only=False)).sizes
-    return _with_lists(heads, neighbours.values, scores, best).append_column("replaced", pa.array(replaced))
-
-
 def _best_offers(receivers: np.ndarray, offered: np.ndarray, scores: np.ndarray, degree: int) -> Ragged:
     """For each receiver, the positions of its best different offers, best first."""
     pairs = receivers.astype(np.int64) << 32 | offered
@@ -189,9 +242,3 @@ def _best_offers(receivers: np.ndarray, offered: np.ndarray, scores: np.ndarray,
     order = order[np.argsort((receivers[order].astype(np.int64) << 32) + (bits ^ (bits >> 31 & 0x7FFFFFFF)))]
     ranked = Ragged(order, run_offsets(receivers[order]))
     return ranked.where(ranges(np.zeros(len(ranked), np.int64), ranked.sizes) < degree)
-
-
-def _with_lists(heads: pa.Table, neighbours: np.ndarray, scores: np.ndarray, best: Ragged) -> pa.Table:
-    for name, values in (("neighbours", neighbours), ("scores", scores)):
-        heads = heads.append_column(name, Ragged(values[best.values], best.offsets).to_lists())
-    return heads
