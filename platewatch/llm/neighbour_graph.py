@@ -1,6 +1,6 @@
 """A graph of each vector's nearest neighbours by inner product, built by NN-descent (Dong, Charikar and Li, 2011).
 
-A node's *circle* is itself, its neighbours, and the closest of those whose neighbour it is. In every round a join
+A node's *circle* is itself, its neighbours, and the closest of those whose neighbour it is. In every pass a join
 brings the vectors of each circle together, where neighbours of neighbours meet and are offered to one another, and
 each node keeps the best it has heard of. Nodes are dealt to *shards* of a bounded size by a hash, and the joins
 pair up whole shards: all that one shard sends another is one row, a *parcel*, and holds a vector once however many
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from platewatch.llm.arrays import Ragged, matrix_rows, mix, ranges, run_offsets
@@ -25,8 +25,6 @@ SHARD_NODES = 4096
 # Each member of a circle is offered at most its best few there.
 _OFFERS_PER_CIRCLE = 4
 _CIRCLES_PER_STEP = 32
-# Random links that stay in the graph, so that a search can leave a cluster that is closed in itself.
-_SHORTCUTS = 4
 _LISTS = "shard bigint, node bigint, neighbours array<bigint>, scores array<float>, replaced bigint"
 _PARCELS = "destination bigint, parcel binary"
 _INVITATION = np.dtype([("node", "<i8"), ("host", "<i4")])
@@ -68,10 +66,10 @@ def shard_of(nodes: np.ndarray, shards: int) -> np.ndarray:
     return (mix(nodes) % np.uint64(shards)).astype(np.int64)
 
 
-def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.15, most_rounds: int = 20) -> NeighbourGraph:
+def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.15, most_passes: int = 20) -> NeighbourGraph:
     """Index every usable ``embedding`` with ``degree`` neighbours. Shorter vectors count as filled up with zeros.
 
-    The descent starts from random circles, and ends when a round replaces less than a ``settled`` share of links.
+    The descent starts from random circles, and ends when a pass replaces less than a ``settled`` share of links.
     """
     vectors = store(usable_vectors(rows))
     count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
@@ -80,14 +78,14 @@ def build_graph(rows: DataFrame, degree: int = 32, settled: float = 0.15, most_r
     circles = random_circles = store(_random_circles(nodes, shards, degree))
     lists = rows.sparkSession.createDataFrame([], _LISTS).limit(0)
     descent = _Descent(shards, dimensions, degree)
-    for _ in range(most_rounds):
+    for _ in range(most_passes):
         lists = store(descent.step(nodes, circles, lists))
         circles = store(_circles(lists, degree))
         replaced, total = lists.agg(F.sum("replaced"), F.sum(F.size("scores"))).first()
         if not total or replaced < settled * total:
             break
 
-    shortcuts = random_circles.select("node", F.slice("circle", 1, _SHORTCUTS).alias("shortcuts"))
+    shortcuts = random_circles.select("node", "shortcuts")
     linked = nodes.join(shortcuts, "node").join(circles.drop("shard"), "node", "left")
     links = F.array_union(F.coalesce("circle", F.array()), "shortcuts").alias("links")
     return NeighbourGraph(vectors, store(linked.select("node", "shard", "embedding", links)), shards, dimensions)
@@ -111,12 +109,21 @@ def _coded(nodes: DataFrame, shards: int, dimensions: int) -> DataFrame:
 
 
 def _random_circles(nodes: DataFrame, shards: int, degree: int) -> DataFrame:
-    """The nodes that stand around each node in two independent shuffles."""
-    around = []
-    for seed in (F.lit(1), F.lit(2)):
-        shuffled = Window.partitionBy(F.pmod(F.hash(seed, "node"), F.lit(shards))).orderBy(F.xxhash64(seed, "node"))
-        around.append(F.collect_list("node").over(shuffled.rowsBetween(-degree // 2, degree // 2)))
-    return nodes.select("shard", "node", F.array_union(*around).alias("circle"))
+    """The nodes that stand around each node in two independent shuffles.
+
+    Those right beside it stay in the graph as ``shortcuts``. They chain all nodes together, so that a search can leave
+    a cluster that is closed in itself.
+    """
+
+    def within(places: int) -> Column:
+        around = []
+        for seed in (F.lit(1), F.lit(2)):
+            group, draw = F.pmod(F.hash(seed, "node"), F.lit(shards)), F.xxhash64(seed, "node")
+            shuffled = Window.partitionBy(group).orderBy(draw).rowsBetween(-places, places)
+            around.append(F.collect_list("node").over(shuffled))
+        return F.array_union(*around)
+
+    return nodes.select("shard", "node", within(degree // 2).alias("circle"), within(1).alias("shortcuts"))
 
 
 def _circles(lists: DataFrame, degree: int) -> DataFrame:
@@ -131,7 +138,7 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Descent:
-    """One round of joins between shards, and what a task does with each pair of shard and parcels."""
+    """One pass of joins between shards, and what a task does with each pair of shard and parcels."""
 
     shards: int
     dimensions: int

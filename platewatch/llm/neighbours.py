@@ -1,6 +1,6 @@
 """Finding the nearest vectors by greedy search through a neighbour graph, and measuring how many it finds.
 
-All queries walk the graph together, one step per round. A query's vector goes to the shards of the nodes it has
+All queries walk the graph together, step by step. A query's vector goes to the shards of the nodes it has
 reached and only their scores come back, so the work depends on the queries and the beam, not on the graph's size.
 """
 
@@ -38,7 +38,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, bea
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id, and a query
     never finds its own id. Each query keeps the best ``beam`` nodes and follows the links of those that are new, until
-    two rounds in a row leave its answers as they are. A wider beam finds more; ``measure_recall`` tells how much.
+    two steps in a row leave its answers as they are. A wider beam finds more; ``measure_recall`` tells how much.
     Unusable queries and an empty graph give no rows, repeated rows count once, and other columns are ignored.
     """
     if beam <= count:
@@ -46,7 +46,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, bea
     walking, finished = store(_starts(graph, queries)), []
     while not walking.isEmpty():
         stepped = store(_step(graph, walking, count, beam))
-        goes_on = (F.col("idle_rounds") < 2) & (F.size("frontier") > 0)
+        goes_on = (F.col("idle_steps") < 2) & (F.size("frontier") > 0)
         walking = stepped.where(goes_on)
         finished.append(stepped.where(~goes_on))
     for done in finished:
@@ -76,7 +76,7 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
         "embedding",
         F.array().cast(_BEAM).alias("beam"),
         F.array_compact(F.array("own", F.coalesce("entry", any_entry))).alias("frontier"),
-        F.lit(0).alias("idle_rounds"),
+        F.lit(0).alias("idle_steps"),
     )
 
 
@@ -98,7 +98,7 @@ def _step(graph: NeighbourGraph, walking: DataFrame, count: int, beam: int) -> D
         "embedding",
         F.col("best").alias("beam"),
         F.array_except("best.node", F.col("beam.node")).alias("frontier"),
-        F.when(is_idle, F.col("idle_rounds") + 1).otherwise(0).alias("idle_rounds"),
+        F.when(is_idle, F.col("idle_steps") + 1).otherwise(0).alias("idle_steps"),
     )
 
 

@@ -57,13 +57,21 @@ def test_clusters_hubs_and_a_hot_vector_over_many_shards(spark, monkeypatch):
 
 def test_the_beam_is_widened_until_the_measured_recall_suffices(spark, caplog):
     points = np.random.default_rng(1).normal(size=(600, 32)).astype(np.float32).tolist()
-    graph = build_graph(frame(spark, VECTORS, enumerate(points)), degree=4, most_rounds=2)
+    graph = build_graph(frame(spark, VECTORS, enumerate(points)), degree=4, most_passes=2)
     with caplog.at_level("INFO", neighbours.__name__):
         found = search_with_recall(graph, graph.vectors.where("vec_id < 20"), count=3, beams=(4, 400, 500))
     assert [record.args[0] for record in caplog.records] == [4, 400]
     assert recall(tuples(found), brute_force(dict(enumerate(points)), list(range(20)), 3)) >= 0.92
 
 
+def test_closed_clusters_do_not_hide_candidates_from_a_query(spark):
+    axes = np.random.default_rng(2).normal(np.eye(3).repeat(7, axis=0), 0.01)
+    vectors = dict(enumerate(axes.astype(np.float32).tolist()))
+    graph = build_graph(frame(spark, VECTORS, vectors.items()), degree=4)
+    found = tuples(search_graph(graph, graph.vectors), "query_id", "rank", "vec_id")
+    assert found == [row[:3] for row in brute_force(vectors, list(vectors), 20)]
+
+
 def test_odd_rows_ties_and_outside_queries(spark):
     good = {-7: [1, 0], 3: [1, 0], 4: [0, 1], 5: [0.5, 0.5], 6: [-2.0**100, 0], 2**62: [1, 0], 8: [2.0**-140, 0]}
     bad = [None, [], [0, 0], [None, 1], [float("nan"), 1], [float("-inf"), 1]]
