@@ -20,7 +20,7 @@ from platewatch.llm.arrays import Ragged, offsets_of, ranges
 from platewatch.llm.bpe import BytePairCodec, load_codec
 from platewatch.llm.corpus import read_documents
 from platewatch.llm.packing_plan import Pattern, plan_windows
-from platewatch.sources.workspace import materialize
+from platewatch.llm.steps import store
 
 WINDOW = 4096
 END_ID = 2
@@ -73,7 +73,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, slots: int = 512, dept
     """
     spark, capacity = pieces.sparkSession, min(slots, window)
     whole, row = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
-    stored = materialize(pieces.drop("sequence_id", "offset").select(whole, row))
+    stored = store(pieces.drop("sequence_id", "offset").select(whole, row))
     sized = (
         stored.select("row", "piece.doc_id", "piece.start", F.col("piece.length").cast("bigint").alias("length"))
         .where(F.col("length").between(1, window))

@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from platewatch.operators.lookups import fits_broadcast
 from platewatch.sources.workspace import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Once a step is stored, nothing reads its shuffles again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held twice outside the executor's heap, by the JVM and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a step's result to the shared folder, and let Spark free the shuffles behind it at once."""
+    """Write a step's result to the shared folder, using little disk and memory. The session's settings are restored."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
