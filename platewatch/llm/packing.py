@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences with little padding and few cuts.
 
-A document is cut only where it outgrows a window. Spark counts the pieces by size, ``packing_plan`` turns that small
-histogram into window patterns, and each piece finds its window from its number among the pieces of its size. Only
+A document is cut only where it outgrows a window. Spark counts the pieces by length, ``packing_plan`` turns that small
+histogram into window patterns, and each piece finds its window from its number among the pieces of its length. Only
 lengths take part in this; the tokens are stored once and joined to their places at the end.
 """
 
@@ -25,8 +25,8 @@ from platewatch.llm.steps import store
 WINDOW = 4096
 END_ID = 2
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, token_bytes binary"
-# The pieces of one size are numbered in this many groups, because most pieces may have the same size.
-_SALTS = 1024
+# Pieces are numbered in about this many groups. Each length gets its share, because most pieces may have the same.
+_GROUPS = 1 << 14
 
 
 def cut_documents(docs: DataFrame, codec: BytePairCodec, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -67,50 +67,70 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, slots: int = 512, dept
     """Give each piece a ``sequence_id``, counted from 0, and its ``offset`` there. A sequence's pieces leave no gaps.
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``window``; a piece of any other length, or none,
-    gets no place. Other columns pass through, and those named like the results are replaced. The plan divides a
-    window into at most ``slots`` equal parts and rounds lengths up to them, which pads by half a slot per piece.
-    The result does not depend on how the pieces are partitioned.
+    gets no place. Other columns pass through, and those named like the results are replaced. ``plan_windows`` explains
+    ``slots`` and ``depth``. The result does not depend on how the pieces are partitioned.
     """
-    spark, capacity = pieces.sparkSession, min(slots, window)
+    spark = pieces.sparkSession
     whole, row = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
     stored = store(pieces.drop("sequence_id", "offset").select(whole, row))
-    sized = (
-        stored.select("row", "piece.doc_id", "piece.start", F.col("piece.length").cast("bigint").alias("length"))
-        .where(F.col("length").between(1, window))
-        .withColumn("size", F.ceil(F.col("length") * capacity / window))
-        .withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(_SALTS)))
-    )
-    histogram = np.zeros(capacity + 1, np.int64)
-    for size, count in sized.groupBy("size").count().collect():
-        histogram[size] = count
-
-    earlier_salts = F.sum("count").over(Window.partitionBy("size").orderBy("salt")) - F.col("count")
-    before = sized.groupBy("size", "salt").count().select("size", "salt", earlier_salts.alias("before"))
-    within = F.row_number().over(Window.partitionBy("size", "salt").orderBy("doc_id", "start", "row")) - 1
-    numbered = sized.join(before.hint("merge"), ["size", "salt"]).withColumn("number", F.col("before") + within)
-
-    # There are a few runs per size, however many pieces there are.
-    runs = F.broadcast(_runs(spark, plan_windows(histogram, depth)))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "number")
+    lengths = stored.select("row", "piece.doc_id", "piece.start", F.col("piece.length").cast("bigint").alias("length"))
+    lengths = lengths.where(F.col("length").between(1, window))
+    histogram = _histogram(lengths, "length", window + 1)
+
+    salts = np.maximum(histogram * _GROUPS // max(histogram.sum(), 1), 1)
+    groups = _broadcast(spark, {"length": np.arange(window + 1), "first_group": offsets_of(salts)[:-1], "salts": salts})
+    group = F.col("first_group") + F.pmod(F.xxhash64("doc_id", "start"), "salts")
+    grouped = lengths.join(groups, "length").select(*lengths.columns, group.alias("group"))
+    runs = _runs(plan_windows(histogram, depth, slots), _histogram(grouped, "group", salts.sum()))
+
+    in_group = Window.partitionBy("group").orderBy("doc_id", "start", "row")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("group"), "number")
     places = (
-        numbered.join(runs, "size")
+        grouped.withColumn("number", F.row_number().over(in_group) - 1)
+        .join(_broadcast(spark, runs), "group")
         .where(F.col("number").between(F.col("first_number"), F.col("last_number")))
-        .withColumn("sequence_id", F.expr("first_sequence + (number - first_number) div copies"))
+        .withColumn("sequence_id", F.expr("first_sequence + (earlier + number - first_number) div copies"))
         .select("row", "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
     )
     return stored.join(places.hint("shuffle_hash"), "row", "left").select("piece.*", "sequence_id", "offset")
 
 
-def _runs(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
-    """Which consecutive pieces of each size go to which consecutive sequences, and how many ``copies`` to each."""
-    runs, taken, sequences = [], Counter(), 0
-    for pattern in patterns:
-        for size, copies in Counter(pattern.sizes).items():
-            runs.append((size, taken[size], taken[size] + copies * pattern.repeats - 1, copies, sequences))
-            taken[size] += copies * pattern.repeats
-        sequences += pattern.repeats
-    names = ["size", "first_number", "last_number", "copies", "first_sequence"]
-    return spark.createDataFrame(pa.table(list(np.array(runs, np.int64).reshape(-1, len(names)).T), names))
+def _histogram(rows: DataFrame, column: str, values: int) -> np.ndarray:
+    """How many rows have each number below ``values`` in the column."""
+    counted, histogram = rows.groupBy(column).count().toArrow(), np.zeros(values, np.int64)
+    histogram[counted[column].to_numpy()] = counted["count"].to_numpy()
+    return histogram
+
+
+def _broadcast(spark: SparkSession, columns: dict[str, np.ndarray]) -> DataFrame:
+    """A table of the plan. It has a few rows per length and group, however many pieces there are."""
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+
+
+def _runs(patterns: list[Pattern], group_sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """Which consecutive pieces of each group go to which consecutive sequences, and how many ``copies`` to each.
+
+    All pieces stand in one line by length and group, from which each pattern claims a stretch of each of its lengths.
+    A run is the part of a claim that lies in one group, after ``earlier`` pieces of that claim.
+    """
+    first_sequences = offsets_of([pattern.repeats for pattern in patterns])
+    claims = sorted(
+        (length, first_sequence, copies, copies * pattern.repeats)
+        for pattern, first_sequence in zip(patterns, first_sequences)
+        for length, copies in Counter(pattern.lengths).items()
+    )
+    _, first_sequences, copies, claimed = np.array(claims, np.int64).reshape(-1, 4).T
+    claim_starts, group_starts = offsets_of(claimed), offsets_of(group_sizes)
+    cuts = np.union1d(claim_starts, group_starts)
+    claim, group = (np.searchsorted(starts, cuts[:-1], "right") - 1 for starts in (claim_starts, group_starts))
+    return {
+        "group": group,
+        "first_number": cuts[:-1] - group_starts[group],
+        "last_number": cuts[1:] - group_starts[group] - 1,
+        "earlier": cuts[:-1] - claim_starts[claim],
+        "copies": copies[claim],
+        "first_sequence": first_sequences[claim],
+    }
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:

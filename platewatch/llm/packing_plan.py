@@ -1,6 +1,6 @@
-"""Which piece sizes share a window, and how often, worked out from their histogram alone (Krell et al., 2021).
+"""Which piece lengths share a window, and how often, worked out from their histogram alone (Krell et al., 2021).
 
-Sizes and the window's capacity are counted in slots. The work depends on the capacity, not on the number of pieces.
+The work and the size of a plan depend on the window, not on the number of pieces.
 """
 
 from __future__ import annotations
@@ -16,27 +16,32 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Pattern:
-    """``repeats`` windows, each holding one piece of each of these sizes."""
+    """``repeats`` windows, each holding one piece of each of these lengths."""
 
-    sizes: tuple[int, ...]
+    lengths: tuple[int, ...]
     repeats: int
 
 
-def plan_windows(histogram: np.ndarray, depth: int = 3) -> list[Pattern]:
-    """Patterns that hold exactly ``histogram[size]`` pieces of each size; the last size fills a window.
+def plan_windows(histogram: np.ndarray, depth: int = 3, slots: int = 512) -> list[Pattern]:
+    """Patterns that hold exactly ``histogram[length]`` pieces of each length; the last length fills a window.
 
-    Least squares chooses how often to repeat each combination of at most ``depth`` sizes that fills a window. The
-    repeats are rounded and cut down to the pieces there are, and what is left over is packed greedily.
+    For least squares, a window is divided into at most ``slots`` parts, and a piece's *size* is the number it needs.
+    That chooses how often to repeat each combination of at most ``depth`` sizes that fills a window. The repeats are
+    rounded and cut down to the pieces there are, and what is left over is packed greedily by its exact lengths.
     """
-    left = histogram.astype(np.int64)
-    combinations = filling_combinations(left > 0, depth)
+    left, window = histogram.astype(np.int64), len(histogram) - 1
+    capacity = min(slots, window)
+    size_of = -(-np.arange(window + 1) * capacity // window)
+    lengths_of = [np.flatnonzero(size_of == size) for size in range(capacity + 1)]
+    by_size = np.array([left[lengths].sum() for lengths in lengths_of])
+    combinations = filling_combinations(by_size > 0, depth)
     # An error counts by the slots it concerns: short pieces are easy to place afterwards, long ones are not.
-    solution = nonnegative_least_squares(combinations, left, weights=np.sqrt(np.linspace(0, 1, len(left))))
+    solution = nonnegative_least_squares(combinations, by_size, weights=np.sqrt(np.linspace(0, 1, capacity + 1)))
     patterns = []
     for chosen in np.argsort(-solution, kind="stable")[: np.count_nonzero(solution)]:
-        sizes = tuple(size for size in combinations[chosen].tolist() if size)
-        patterns.append(_take(left, sizes, round(solution[chosen])))
-    return [pattern for pattern in [*patterns, *_pack_greedily(left)] if pattern.repeats]
+        choices = [lengths_of[size].tolist() for size in combinations[chosen] if size]
+        patterns += _repeat_combination(left, choices, round(solution[chosen]))
+    return [*patterns, *_pack_greedily(left)]
 
 
 def filling_combinations(present: np.ndarray, depth: int) -> np.ndarray:
@@ -85,23 +90,39 @@ def nonnegative_least_squares(combinations: np.ndarray, histogram: np.ndarray, w
     return np.bincount(used, repeats * scale, len(combinations))
 
 
-def _take(left: np.ndarray, sizes: tuple[int, ...], wanted: int) -> Pattern:
-    """Repeat a combination as often as is wanted and the pieces ``left`` allow, and take its pieces away."""
-    needs = Counter(sizes)
-    repeats = int(min(wanted, *(left[size] // copies for size, copies in needs.items())))
-    for size, copies in needs.items():
-        left[size] -= repeats * copies
-    return Pattern(sizes, repeats)
+def _take(left: np.ndarray, lengths: list[int], wanted: int) -> Pattern:
+    """Repeat these lengths as often as is wanted and the pieces ``left`` allow, and take their pieces away."""
+    needs = Counter(lengths)
+    repeats = int(min(wanted, *(left[length] // copies for length, copies in needs.items())))
+    for length, copies in needs.items():
+        left[length] -= repeats * copies
+    return Pattern(tuple(lengths), repeats)
+
+
+def _repeat_combination(left: np.ndarray, choices: list[list[int]], wanted: int) -> Iterator[Pattern]:
+    """Fill at most ``wanted`` windows, each with the longest piece that is left of each list of ``choices``."""
+    while wanted:
+        lengths = []
+        for choice in choices:
+            available = [length for length in choice if left[length] > lengths.count(length)]
+            if not available:
+                return
+            lengths.append(max(available))
+        pattern = _take(left, lengths, wanted)
+        wanted -= pattern.repeats
+        yield pattern
 
 
 def _pack_greedily(left: np.ndarray) -> Iterator[Pattern]:
     """Start each window with the longest piece, then add the longest that fits, unless two others would fill it."""
     while left.any():
-        spare, gap, sizes = left.copy(), len(left) - 1, []
-        while len(fitting := np.flatnonzero(spare[: gap + 1])):
+        spare, gap, lengths = left.copy(), len(left) - 1, []
+        while len(fitting := np.flatnonzero(spare[: gap + 1] > 0)):
             closing = fitting[(fitting == gap) | (spare[gap - fitting] > (2 * fitting == gap))]
-            size = int(closing[-1] if sizes and len(closing) else fitting[-1])
-            sizes.append(size)
-            spare[size] -= 1
-            gap -= size
-        yield _take(left, tuple(sizes), left.max())
+            length = int(closing[-1] if lengths and len(closing) else fitting[-1])
+            # No two pieces fill a gap of more than twice the longest, so its copies go in together until then.
+            copies = int(max(1, min(spare[length], gap // length - 2)))
+            lengths += [length] * copies
+            spare[length] -= copies
+            gap -= length * copies
+        yield _take(left, lengths, left.max())

@@ -58,16 +58,26 @@ def test_least_squares_finds_the_packing_that_longest_first_misses():
     assert set(plan_windows(histogram)) == {Pattern((5, 3, 2), 1000), Pattern((4, 4, 2), 1000)}
 
 
+@pytest.mark.parametrize("slots", [64, 16, 7])
 @pytest.mark.parametrize("seed", range(20))
-def test_a_plan_holds_every_piece_exactly_once(seed):
+def test_a_plan_holds_every_piece_exactly_once(seed, slots):
     draw = np.random.default_rng(seed)
     histogram = np.append(0, draw.integers(0, 10 ** (seed % 12), 64, endpoint=True) * (draw.random(64) < seed / 19))
     planned = Counter()
-    for pattern in plan_windows(histogram):
-        assert sum(pattern.sizes) <= 64
-        for size in pattern.sizes:
-            planned[size] += pattern.repeats
-    assert [planned[size] for size in range(65)] == histogram.tolist()
+    for pattern in plan_windows(histogram, slots=slots):
+        assert sum(pattern.lengths) <= 64 and pattern.repeats > 0
+        for length in pattern.lengths:
+            planned[length] += pattern.repeats
+    assert [planned[length] for length in range(65)] == histogram.tolist()
+
+
+@pytest.mark.parametrize("typical_length", [10, 100, 800])
+def test_short_and_long_pieces_get_a_small_plan_with_little_padding(typical_length):
+    lengths = np.random.default_rng(0).lognormal(np.log(typical_length), 1, 200_000).astype(int) % 4096 + 1
+    histogram = np.bincount(lengths, minlength=4097) * 100_003
+    patterns = plan_windows(histogram)
+    assert histogram @ np.arange(4097) > 0.997 * 4096 * sum(pattern.repeats for pattern in patterns)
+    assert len(patterns) < 3 * 4096
 
 
 def test_sequences_give_back_every_odd_document(spark):
