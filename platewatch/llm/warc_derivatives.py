@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platewatch.llm.arrays import text_slices
 from platewatch.llm.warc_records import Message, contradicts, digest, format_record
-from platewatch.llm.web_pages import body_text, entity_body, read_page
+from platewatch.llm.web_pages import body_text, entity_body, media_type, read_page
 
 # The columns that repeat a derived record's headers, so that it can be filtered and joined without parsing it.
 _HEADER_COLUMNS = {
@@ -90,11 +90,11 @@ def _derived(raw: bytes) -> list[dict]:
 def _describe(response: Message, entity: bytes) -> tuple[dict, str | None, bool]:
     """The response's metadata, its plain text if it has one, and whether a text could be decoded."""
     payload = {"Status-Line": response.first_line, "HTTP-Headers": response.headers, "Entity-Length": len(entity)}
-    media_type = response.by_name.get("content-type", "").partition(";")[0].strip().lower()
-    if media_type not in (*_HTML_TYPES, "text/plain"):
+    kind = media_type(response, entity)
+    if kind not in (*_HTML_TYPES, "text/plain"):
         return payload, None, True
     text = body_text(response, entity)
-    if text is None or media_type not in _HTML_TYPES:
+    if text is None or kind not in _HTML_TYPES:
         return payload, text, text is not None
     page = read_page(text)
     return payload | {"Title": page.title, "Links": page.links}, page.text, True

@@ -5,18 +5,33 @@ The patterns never look past the next ``<`` or else run to the end once, so brok
 
 from __future__ import annotations
 
+import codecs
 import html
 import re
 import zlib
+from contextlib import suppress
 from dataclasses import dataclass
 
+import pyarrow as pa
+
+from platewatch.llm.arrays import SLICE_BYTES
 from platewatch.llm.warc_records import Message
 
 # A body that unpacks to more than this is reported as undecodable, since a small file can unpack to any size.
 MAX_UNPACKED_BYTES = 256 << 20
 
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+# Browsers read the first two as Windows-1252. The others are Python's own codecs, not character sets.
+_READ_AS = {"ascii": "cp1252", "iso8859-1": "cp1252"} | dict.fromkeys(
+    ("punycode", "unicode-escape", "raw-unicode-escape"), "utf-8"
+)
+
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+_STARTS_AS_HTML = re.compile(rb"\s*+<(?:!doctype html|html|head|body)\b", re.I)
+# Eight digits lie beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
 _INSIDE_TAG = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+"""
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
 _TITLE = re.compile(rf"<title\b{_INSIDE_TAG}>([^<]*)", re.I)
@@ -38,17 +53,21 @@ class Page:
     text: str
 
 
+def _unescaped(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def read_page(markup: str) -> Page:
     """The title, the links and the visible text of an HTML page, with one line per block."""
     markup = " ".join(_HIDDEN.sub("", markup).split())
     title = _TITLE.search(markup)
     links = [
-        {"url": html.unescape(target[target.lastindex]), "text": html.unescape(label).strip()}
+        {"url": _unescaped(target[target.lastindex]), "text": _unescaped(label).strip()}
         for attributes, label in _ANCHOR.findall(markup)
         if (target := _HREF.search(attributes))
     ]
-    lines = html.unescape(_OTHER_TAG.sub("", _BLOCK_TAG.sub("\n", markup))).split("\n")
-    return Page(title and html.unescape(title[1]).strip(), links, "\n".join(filter(None, map(str.strip, lines))))
+    lines = _unescaped(_OTHER_TAG.sub("", _BLOCK_TAG.sub("\n", markup))).split("\n")
+    return Page(title and _unescaped(title[1]).strip(), links, "\n".join(filter(None, map(str.strip, lines))))
 
 
 def entity_body(response: Message) -> bytes:
@@ -64,22 +83,46 @@ def entity_body(response: Message) -> bytes:
     return b"".join(chunks) if chunks else response.body
 
 
+def media_type(response: Message, entity: bytes) -> str:
+    """The declared type in lower case. A body without one is HTML if it starts as such."""
+    declared = response.by_name.get("content-type", "").partition(";")[0].strip().lower()
+    return declared or ("text/html" if _STARTS_AS_HTML.match(entity) else "")
+
+
 def body_text(response: Message, entity: bytes) -> str | None:
-    """The entity unpacked and decoded by its declared character set, or as UTF-8. None if it will not unpack."""
-    coding = response.by_name.get("content-encoding", "").lower()
-    if coding in ("gzip", "x-gzip", "deflate"):
-        try:
-            entity = zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(entity, MAX_UNPACKED_BYTES + 1)
-        except zlib.error:
-            return None
-        if len(entity) > MAX_UNPACKED_BYTES:
-            return None
-    elif coding not in ("", "identity"):
+    """The entity unpacked and decoded; None if it will not unpack.
+
+    A byte order mark decides the character set, then the header, then the page itself. The default is UTF-8.
+    """
+    content = _unpacked(entity, response.by_name.get("content-encoding", "").lower())
+    if content is None:
         return None
+    for mark, encoding in _BYTE_ORDER_MARKS.items():
+        if content.startswith(mark):
+            return content[len(mark) :].decode(encoding, "replace")
     # HTML must declare its character set within its first 1024 bytes.
-    declared = _CHARSET.search(f"{response.by_name.get('content-type', '')};{entity[:1024].decode('latin-1')}")
+    if declared := _CHARSET.search(f"{response.by_name.get('content-type', '')};{content[:1024].decode('latin-1')}"):
+        with suppress(LookupError, ValueError):
+            encoding = codecs.lookup(declared[1]).name
+            return content.decode(_READ_AS.get(encoding, encoding), "replace")
+    return content.decode(errors="replace")
+
+
+def _unpacked(entity: bytes, coding: str) -> bytes | None:
+    if coding in ("", "identity"):
+        return entity
     try:
-        text = entity.decode(declared[1] if declared else "utf-8", "replace")
-    except (LookupError, ValueError):
-        text = entity.decode(errors="replace")
-    return text.removeprefix("\N{BYTE ORDER MARK}")
+        if coding in _ARROW_CODECS:
+            stream, content = pa.CompressedInputStream(pa.BufferReader(entity), _ARROW_CODECS[coding]), bytearray()
+            while len(content) <= MAX_UNPACKED_BYTES and (more := stream.read(SLICE_BYTES)):
+                content += more
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            # Some servers leave out the header of a deflated body, whose two bytes are always a multiple of 31.
+            is_bare = coding == "deflate" and int.from_bytes(entity[:2]) % 31
+            inflater = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else 32 + zlib.MAX_WBITS)
+            content = inflater.decompress(entity, MAX_UNPACKED_BYTES + 1)
+        else:
+            return None
+    except (OSError, zlib.error):
+        return None
+    return bytes(content) if len(content) <= MAX_UNPACKED_BYTES else None

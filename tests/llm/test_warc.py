@@ -6,14 +6,17 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Row, SparkSession
 
+from platewatch.llm import web_pages
 from platewatch.llm.warc_derivatives import derive_records
 from platewatch.llm.warc_records import Message, digest, format_record, read_warc, write_warc
-from platewatch.llm.web_pages import read_page
+from platewatch.llm.web_pages import body_text, read_page
 from tests.llm.support import prose, with_clashing
 from tests.support import frame, plan_of, tuples
 
@@ -86,8 +89,40 @@ def test_chunks_compression_and_character_sets(spark):
         response(b'<meta charset="latin-1">' + PAGE.encode("latin-1"), HTML),
         response(PAGE.encode("utf-8-sig"), f"{HTML}; charset=nonsense"),
         response(TEXT.encode(), "Content-Type: text/plain", Payload_Digest=in_hex),
+        response(PAGE.encode("utf-16"), f"{HTML}; charset=latin-1"),
+        response(PAGE.encode(), f"{HTML}; charset=unicode_escape"),
+        response(PAGE.encode()),
     )
-    assert [(block_of(row).decode(), row.problem) for row in rows[1::2]] == [(TEXT, None)] * 6
+    assert [(block_of(row).decode(), row.problem) for row in rows[1::2]] == [(TEXT, None)] * 9
+
+
+@pytest.mark.parametrize(
+    ("coding", "pack"),
+    [
+        ("gzip", gzip.compress),
+        ("deflate", zlib.compress),
+        ("deflate", lambda content: zlib.compress(content, wbits=-zlib.MAX_WBITS)),
+        ("br", lambda content: pa.compress(content, "brotli", asbytes=True)),
+        ("zstd", lambda content: pa.compress(content, "zstd", asbytes=True)),
+    ],
+)
+def test_each_content_coding_unpacks_within_the_bound(monkeypatch, coding, pack):
+    headers = Message.parse(f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}".encode())
+    assert body_text(headers, pack(PAGE.encode())) == PAGE
+    assert body_text(headers, b"\xff" * 40) is None
+    monkeypatch.setattr(web_pages, "MAX_UNPACKED_BYTES", 100)
+    assert body_text(headers, pack(PAGE.encode())) is None
+
+
+def test_latin_1_is_read_as_browsers_read_it():
+    headers = Message.parse(f"HTTP/1.1 200 OK\r\n{HTML}; charset=ISO-8859-1".encode())
+    assert body_text(headers, "“5 €”".encode("cp1252")) == "“5 €”"
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    page = read_page(f"<title>{huge}</title><a href='{padded}'>{huge}</a>{padded}")
+    assert (page.title, page.links, page.text) == ("\ufffd", [{"url": "A", "text": "\ufffd"}], "\ufffd\n\ufffdA")
 
 
 def test_damaged_and_foreign_records(spark):
