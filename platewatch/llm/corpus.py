@@ -19,8 +19,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, one text per row, with at least the columns of ``DOCUMENTS``. A small one is spread out."""
-    return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    """The corpus, one text per row, with at least the columns of ``DOCUMENTS``. A small one is spread out.
+
+    Bytes that are no UTF-8 become replacement characters. Spark lets them pass, but they would fail a Python task.
+    """
+    return on_all_cores(read_corpus_table(spark, data_dir, "documents")).withColumn("text", F.make_valid_utf8("text"))
 
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

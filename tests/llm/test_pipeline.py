@@ -35,3 +35,12 @@ def test_the_stages_drop_redact_and_pack(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_no_text_are_replaced(spark, tmp_path):
+    # The first text is corrupted on purpose.
+    rows = [(number, prose(150, number).encode() + b" \xff" * (number == 0)) for number in range(20)]
+    docs = frame(spark, "doc_id bigint, raw binary", rows).selectExpr("doc_id", "string(raw) AS text", "'aa' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    piece = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id = 0").first()
+    assert np.frombuffer(piece.token_bytes, "<u2").tolist() == [*library_ids(f"{prose(150, 0)} \ufffd"), 2]
