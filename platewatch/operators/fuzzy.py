@@ -36,15 +36,8 @@ def with_best_match(texts: DataFrame, vocabulary: DataFrame, threshold: float =
     ``texts`` has distinct rows with a case-folded ``text``. ``vocabulary`` is a stored or checkpointed table with a
     case-folded ``entry``, a ``preference`` of which the lowest wins a tie, and any further columns to return.
     """
-    probed = F.when(F.col("text") != "", F.slice(grams("text", threshold), 1, probe_length("text", threshold)))
-    probes = (
-        _spread(texts, "text")
-        .withColumn("_text_print", fingerprint("text"))
-        .withColumn("_gram", F.explode_outer(F.array_distinct(probed)))
-    )
-    index = vocabulary.select(F.struct("*").alias("_match"), fingerprint("entry").alias("_entry_print")).withColumn(
-        "_gram", F.explode(F.array_distinct(grams("_match.entry", threshold)))
-    )
+    probes = _probes(_spread(texts, "text"), threshold)
+    index = _gram_index(vocabulary.select(F.struct("*").alias("_match")), "_match.entry", threshold)
     candidate = F.when(fingerprints_may_reach("_text_print", "_entry_print", threshold), F.col("_match"))
     scored = (
         join_lookup(probes, index, ["_gram"], spread=texts.columns)
@@ -57,6 +50,33 @@ def with_best_match(texts: DataFrame, vocabulary: DataFrame, threshold: float =
     return best.select(*texts.columns, "_best.*")
 
 
+def all_matches(
+    texts: DataFrame, entries: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Each ``text`` with every ``entry`` of the same keys that reaches the threshold, once, and their ``score``.
+
+    Both sides have distinct, case-folded rows, and ``entries`` is stored or checkpointed. Empty texts match nothing.
+    """
+    probes, index = _probes(_spread(texts, *keys, "text"), threshold), _gram_index(entries, "entry", threshold)
+    met = join_lookup(probes, index, [*keys, "_gram"], "inner", spread=["text"])
+    close = met.where(fingerprints_may_reach("_text_print", "_entry_print", threshold))
+    pairs = _spread(close.select(*keys, "text", "entry").distinct(), *keys, "text", "entry")
+    return with_computed_once(pairs, "score", similarity("text", "entry")).where(F.col("score") >= threshold)
+
+
+def _probes(texts: DataFrame, threshold: float) -> DataFrame:
+    """One row per text and ``_gram`` to look up, with the text's fingerprint. An empty text has one null gram."""
+    probed = F.when(F.col("text") != "", F.slice(grams("text", threshold), 1, probe_length("text", threshold)))
+    printed = texts.withColumn("_text_print", fingerprint("text"))
+    return printed.withColumn("_gram", F.explode_outer(F.array_distinct(probed)))
+
+
+def _gram_index(entries: DataFrame, entry: str, threshold: float) -> DataFrame:
+    """One row per entry and ``_gram`` that it holds, with the entry's fingerprint."""
+    printed = entries.withColumn("_entry_print", fingerprint(entry))
+    return printed.withColumn("_gram", F.explode(F.array_distinct(grams(entry, threshold))))
+
+
 def similar_pairs(
     texts: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD, tile_texts: int = _TILE_TEXTS
 ) -> DataFrame:

@@ -1,10 +1,10 @@
-"""The history of each license: follow-ups, streaks, transitions, versions and the current register."""
+"""The history of each license: follow-ups, streaks, transitions, time to failure, versions and the register."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.outcomes import is_failure, is_pass, result_key
@@ -81,6 +81,36 @@ def transitions(inspections: DataFrame) -> DataFrame:
     )
 
 
+def passing_spells(inspections: DataFrame) -> DataFrame:
+    """Each stretch from a pass to the license's next failure: its first ``risk``, its ``days``, and if it ``failed``.
+
+    A spell that no failure has ended is observed until the license's last visit.
+    """
+    outcomes = visits(inspections, "risk", is_pass().alias("passed"), is_failure().alias("failed"))
+    # The visits of one spell are those with the same next failure, from the first pass among them on.
+    ended_by = {"ended_by": F.when(F.col("failed"), F.struct(*VISIT_ORDER))}
+    first_pass = F.min(F.when(F.col("passed"), F.struct(*VISIT_ORDER, "risk")))
+    spells = (
+        along_sequence(outcomes, LICENSE, VISIT_ORDER, after=ended_by)
+        .where(~F.col("failed"))
+        .groupBy("license_", "ended_by")
+        .agg(first_pass.alias("first"), F.max("inspection_date").alias("last_date"))
+        .where(F.isnotnull("first"))
+    )
+    days = F.datediff(F.coalesce("ended_by.inspection_date", "last_date"), "first.inspection_date")
+    return spells.select("license_", "first.risk", days.alias("days"), F.isnotnull("ended_by").alias("failed"))
+
+
+def survival_curves(spells: DataFrame) -> DataFrame:
+    """The Kaplan-Meier curve of each risk. Spells are counted first, so a curve has at most one row per day."""
+    endings = F.count_if("failed").alias("failed"), F.count_if(~F.col("failed")).alias("censored")
+    lengths = spells.where(F.isnotnull("risk")).groupBy("risk", "days").agg(*endings)
+    curve = Window.partitionBy("risk")
+    at_risk = F.sum(F.col("failed") + F.col("censored")).over(curve.orderBy(F.desc("days"))).alias("at_risk")
+    survival = F.product((F.col("at_risk") - F.col("failed")) / F.col("at_risk")).over(curve.orderBy("days"))
+    return lengths.select("risk", "days", at_risk, "failed", "censored").withColumn("survival", survival)
+
+
 def attribute_versions(inspections: DataFrame) -> DataFrame:
     """Each license's name, address and risk as numbered versions, each valid until the next one starts."""
     tracked = ["dba_name", "address", "risk"]
@@ -154,6 +184,15 @@ def result_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions(read_published(spark, data_dir))
 
 
+def time_to_failure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long businesses of each risk level go without failing after a pass, to guide inspection intervals.
+
+    One row per risk and length of spell in ``days``. ``survival`` estimates the share that have not failed by then.
+    Businesses that never failed count as ``at_risk`` until their last visit, where they are ``censored``.
+    """
+    return survival_curves(passing_spells(read_published(spark, data_dir)))
+
+
 def license_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each license's history of name, address and risk, as versions with validity dates.
 

@@ -39,6 +39,23 @@ SELECT from_result, to_result, count(*) AS transitions,
 FROM steps WHERE from_result IS NOT NULL GROUP BY from_result, to_result
 """
 
+SURVIVAL_CURVES = f"""
+WITH numbered AS (
+    SELECT *, {sql.IS_PASS} AS passes, {sql.IS_FAILURE} AS fails,
+           {sql.FAILURES} OVER ({HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_failures
+    FROM {VISITS}
+), spells AS (
+    SELECT first(risk ORDER BY inspection_date, inspection_id) FILTER (passes) AS risk, bool_or(fails) AS ended,
+           CAST(max(inspection_date) - min(inspection_date) FILTER (passes) AS INTEGER) AS days
+    FROM numbered GROUP BY license_, earlier_failures
+), lengths AS (
+    SELECT risk, days, CAST(sum(count(*)) OVER (PARTITION BY risk ORDER BY days DESC) AS BIGINT) AS at_risk,
+           count(*) FILTER (ended) AS failed, count(*) FILTER (NOT ended) AS censored
+    FROM spells WHERE risk IS NOT NULL GROUP BY risk, days
+)
+SELECT *, product((at_risk - failed) / at_risk) OVER (PARTITION BY risk ORDER BY days) AS survival FROM lengths
+"""
+
 ATTRIBUTE_VERSIONS = f"""
 WITH changes AS (
     SELECT license_, inspection_date, inspection_id,

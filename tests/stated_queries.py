@@ -25,6 +25,8 @@ from platewatch.plans import (
     profiles_sql,
     publishing,
     publishing_sql,
+    recovery,
+    recovery_sql,
     refresh,
     refresh_sql,
     reports,
@@ -113,6 +115,8 @@ STATED_QUERIES = {
     licenses.license_current_status: licenses_sql.LICENSE_REGISTER,
     licenses.license_attribute_history: licenses_sql.ATTRIBUTE_VERSIONS,
     licenses.result_transitions: licenses_sql.TRANSITIONS,
+    licenses.time_to_failure_curves: licenses_sql.SURVIVAL_CURVES,
+    recovery.recover_missing_licenses: recovery_sql.RECOVERED_LICENSES,
     establishments.address_turnover: establishments_sql.SUCCESSIONS,
     establishments.business_name_variants: establishments_sql.NAME_VARIANTS,
     establishments.resolve_establishments: establishments_sql.ESTABLISHMENTS,

@@ -18,6 +18,7 @@ from platewatch.plans import (
     licenses,
     profiles,
     publishing,
+    recovery,
     reports,
     standardize,
     violations,
@@ -72,6 +73,51 @@ def test_follow_ups(answer):
     ]
 
 
+def test_spells_end_at_a_failure_or_are_censored_at_the_last_visit(answer):
+    fails_after_4_days = [on(1, risk="A"), on(3, risk="B"), on(5, "Fail"), on(6, "Fail")]
+    seen_for_2_days = [on(7, " pass W/ conditions", risk="A"), on(9, None)]
+    others = [
+        *(on(1, license_=1, risk="A"), on(1, "Fail", license_=1)),
+        *(on(1, "No Entry", license_=2), on(2, license_=2, risk="A"), on(6, license_=2)),
+        *(on(1, license_=3, risk=None), on(2, license_=3, risk="A"), on(3, "Fail", license_=3)),
+    ]
+    assert answer(licenses.time_to_failure_curves, *fails_after_4_days, *seen_for_2_days, *others) == [
+        ("A", 0, 4, 1, 0, 3 / 4),
+        ("A", 2, 3, 0, 1, 3 / 4),
+        ("A", 4, 2, 1, 1, 3 / 8),
+    ]
+
+
+def test_a_missing_license_comes_from_the_nearest_visit_of_a_similar_name(answer):
+    def record(day: int | None, **others: object) -> dict:
+        return {"license_": None, "aka_name": "abcde", "inspection_date": day and f"{jan(day)}T00:00:00.0", **others}
+
+    known = [
+        on(20, dba_name="ABCDX", license_=7),
+        on(10, dba_name="ABCDE", license_=8),
+        on(10, dba_name="ABCDE", license_=9),
+        on(15, dba_name="ABCXX", license_=10),
+        on(15, dba_name="ABCDE", license_=0),
+        on(None, dba_name="ABCDE", license_=11),
+    ]
+    records = [
+        record(15, license_="0.0", address=" 1  test\tst"),
+        record(10, license_="junk", aka_name=None, dba_name="ABCDE"),
+        record(None),
+        record(10, address="2 TEST ST"),
+        record(10, aka_name=" ", dba_name="ABCDE"),
+        record(10, license_="8"),
+    ]
+    unmatched = (None,) * 4
+    assert answer(recovery.recover_missing_licenses, *known, raw_inspections=raw_rows(records)) == [
+        (1, 3, 1, 7, 80.0, 5),
+        (2, 3, 2, 8, 100.0, 0),
+        (3, 3, *unmatched),
+        (4, 0, *unmatched),
+        (5, 0, *unmatched),
+    ]
+
+
 def test_a_visit_without_a_result_ends_a_streak(answer):
     assert answer(licenses.failure_streaks, *HISTORY) == [
         (500, 1, 2, jan(1), jan(1), 2, False),
