@@ -24,7 +24,7 @@ from platewatch.llm.minhash import Similarity
 from platewatch.llm.steps import store
 from platewatch.session import shuffle_partitions
 
-# A list is merged in pieces of about this many documents.
+# A list is merged in pieces of about this many documents at most.
 PIECE_ROWS = 2048
 _PAIRS_PER_STEP = 1 << 16
 
@@ -86,10 +86,12 @@ def colliding_partners(prefixed: DataFrame, similarity: Similarity) -> DataFrame
     postings = prefixed.select("*", F.posexplode("terms").alias("place", "term"))
     by_label = postings.groupBy("term", "label").count()
     total, most = F.sum("count"), F.max("count")
+    # Each piece of the main label gets a copy of the outsiders, so the fewer they are, the finer it can be cut.
+    main_rows = F.least(total - most + PIECE_ROWS // 8, F.lit(PIECE_ROWS))
     lists = by_label.groupBy("term").agg(
         F.max_by("label", "count").alias("main_label"),
         F.ceil((total - most) / PIECE_ROWS).alias("other_pieces"),
-        F.when(total > PIECE_ROWS, F.ceil(most / PIECE_ROWS)).otherwise(0).alias("main_pieces"),
+        F.when(total > PIECE_ROWS, F.ceil(most / main_rows)).otherwise(0).alias("main_pieces"),
     )
     others, mains, draw = F.col("other_pieces"), F.col("main_pieces"), F.xxhash64("row")
     piece = F.when(F.col("is_main") & (mains > 0), others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
