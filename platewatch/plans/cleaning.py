@@ -37,6 +37,8 @@ from platewatch.sources.workspace import materialize, work_folder
 
 SOURCE_ORDER = ("source_seq",)
 
+_COORDINATES = ("latitude", "longitude")
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -73,8 +75,15 @@ def judge_first_deliveries(
 
     Copies are removed before the rules apply, so a bad first copy loses its inspection even if a later one is good.
     """
+    typed = _typed_first_deliveries(raw, city_matches, rules, order)
+    return fill_coordinates(typed, geocodes).select(*PUBLISHED_COLUMNS, "coordinate_source", *order, "reason")
+
+
+def _typed_first_deliveries(
+    raw: DataFrame, city_matches: DataFrame, rules: CleaningRules, order: Sequence[str]
+) -> DataFrame:
     first = keep_first(deliveries(raw.select(*order, *SOURCE_FIELDS)), [KEY], order)
-    typed = with_violation_lists(with_standard_city(first, city_matches, [KEY])).withColumns(
+    return with_violation_lists(with_standard_city(first, city_matches, [KEY])).withColumns(
         {
             "reason": first_label(rules.drop_conditions()),
             "dba_name": business_name(),
@@ -85,7 +94,6 @@ def judge_first_deliveries(
             **parsed_fields("license_", "zip", "inspection_date", "latitude", "longitude"),
         }
     )
-    return fill_coordinates(typed, geocodes).select(*PUBLISHED_COLUMNS, "coordinate_source", *order, "reason")
 
 
 def publishable(judged: DataFrame) -> DataFrame:
@@ -124,8 +132,12 @@ def run_cleaning(
     """
     spark = raw.sparkSession
     city_matches = match_cities(raw, vocabulary, rules.city_threshold)
-    judged = judge_first_deliveries(raw, city_matches, geocodes, rules, order)
-    kept = _with_live_coordinates(judged, geocodes, output, geocoder, policy) if geocoder else publishable(judged)
+    if geocoder:
+        unplaced = judge_first_deliveries(_blank_placed_records(raw), city_matches, geocodes, rules, order)
+        found = _find_coordinates(unplaced, geocodes, output, geocoder, policy)
+        kept = _with_found_coordinates(publishable(_typed_first_deliveries(raw, city_matches, rules, order)), found)
+    else:
+        kept = publishable(judge_first_deliveries(raw, city_matches, geocodes, rules, order))
     cleaned = StoredTable(spark, f"{output}/cleaned").replace(kept)
     export_csv(cleaned.select(*PUBLISHED_COLUMNS), f"{output}/csv")
     TableSet(spark, f"{output}/reports").replace(
@@ -138,22 +150,40 @@ def run_cleaning(
     return cleaned
 
 
-def _with_live_coordinates(
-    judged: DataFrame, geocodes: DataFrame, output: str, geocoder: Geocoder, policy: RequestPolicy
+def _blank_placed_records(raw: DataFrame) -> DataFrame:
+    """Leave a record that has both coordinates only its id and type, with which it still hides its later copies."""
+    marked = raw.withColumn("_is_unplaced", lacks_coordinates(**parsed_fields(*_COORDINATES)))
+    blanked = [name for name in SOURCE_FIELDS if name not in (KEY, "inspection_type")]
+    return marked.withColumns({name: F.when(F.col("_is_unplaced"), F.col(name)) for name in blanked})
+
+
+def _find_coordinates(
+    unplaced: DataFrame, geocodes: DataFrame, output: str, geocoder: Geocoder, policy: RequestPolicy
 ) -> DataFrame:
-    known, failed = (StoredTable(judged.sparkSession, f"{output}/{name}") for name in ("geocodes", "failed_addresses"))
+    """The coordinates and their source, as ``found``, of each kept id that a stored or a new answer can place."""
+    spark = unplaced.sparkSession
+    known, failed = (StoredTable(spark, f"{output}/{name}") for name in ("geocodes", "failed_addresses"))
     if not known.exists():
         known.replace(geocodes)
-    is_own = (F.col("coordinate_source") == "own").alias("is_own")
-    kept = materialize(judged.where(F.isnull("reason")).select(*PUBLISHED_COLUMNS, is_own))
+    needed = (KEY, "address", "city", "state", "zip", "inspection_date", *_COORDINATES)
+    kept = materialize(publishable(unplaced).select(*needed))
     asked = materialize(geocode_unresolved(kept, known, geocoder, policy))
     failed.replace(asked.where(F.col("status") == "error").select("address_key", "inspections", "attempts"))
 
     waiting = kept.withColumn("asked", F.when(lacks_coordinates(), address_key()))
     marks = asked.select(F.col("address_key").alias("asked"), F.lit(True).alias("is_live"))
     filled = fill_coordinates(join_lookup_in_place(waiting, marks, "asked", [KEY]), known.read())
-    source = F.when(F.col("is_own"), "own").when(lacks_coordinates(), "missing").when(F.col("is_live"), "live")
-    return filled.select(*PUBLISHED_COLUMNS, source.otherwise("stored").alias("coordinate_source"))
+    source = F.when(F.col("is_live"), "live").otherwise("stored").alias("source")
+    return filled.where(~lacks_coordinates()).select(KEY, F.struct(*_COORDINATES, source).alias("found"))
+
+
+def _with_found_coordinates(kept: DataFrame, found: DataFrame) -> DataFrame:
+    """Removing copies leaves the rows partitioned and sorted by id, so this join moves only what was found."""
+    is_own = ~lacks_coordinates()
+    filled = {name: F.when(is_own, F.col(name)).otherwise(F.col("found")[name]) for name in _COORDINATES}
+    source = F.when(is_own, "own").otherwise(F.coalesce("found.source", F.lit("missing")))
+    joined = kept.join(found.hint("merge"), KEY, "left")
+    return joined.withColumns({**filled, "coordinate_source": source}).drop("found")
 
 
 def drop_reasons(raw: DataFrame, vocabulary: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

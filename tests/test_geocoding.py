@@ -9,13 +9,14 @@ from urllib.parse import unquote, urlsplit
 
 import pytest
 
+from platewatch.plans.cleaning import run_cleaning
 from platewatch.plans.geocoding import geocode_unresolved, unresolved_addresses
 from platewatch.plans.refresh import refresh
 from platewatch.sources.feeds import RecordedPages
 from platewatch.sources.geocoder import GeocoderUnavailable, GeoJsonGeocoder
 from platewatch.sources.remote import RequestPolicy
 from platewatch.sources.stored import StoredTable
-from tests.support import published, raw_rows, table, tuples
+from tests.support import published, raw, raw_rows, table, tuples
 
 URL = "https://geocoder.test/{query}?token=made-up"
 FOUND = json.dumps({"features": [{"relevance": 1, "geometry": {"coordinates": [-89, 40.5]}}]})
@@ -88,6 +89,34 @@ def test_a_refresh_asks_about_an_address_until_it_is_answered(spark, tmp_path):
     assert service.streets() == [*["DOWN"] * 4, "NEW", "NOWHERE"]
 
 
+def test_cleaning_asks_only_for_the_kept_first_copies_without_coordinates(any_scale, tmp_path):
+    records = raw(
+        any_scale,
+        {"address": "NEW", "latitude": "0", "longitude": "0"},
+        {"inspection_id": "1", "address": "LATER COPY", "latitude": None},
+        {"address": "NEW", "longitude": "NaN"},
+        {"inspection_id": "3"},
+        {"address": "KNOWN", "latitude": None},
+        {"address": "DOWN", "latitude": None},
+        {"address": None, "longitude": None},
+        {"address": "DROPPED", "latitude": None, "license_": "0"},
+    )
+    vocabulary, service = table(any_scale, "city_vocabulary", [(1, "Velmora")]), Service(tmp_path / "log")
+    geocodes = table(any_scale, "address_geocodes", [(key("KNOWN"), [{"relevance": 1.0, "coordinates": [1.0, 2.0]}])])
+    live = {"geocoder": GeoJsonGeocoder(URL, service), "policy": QUICK}
+
+    cleaned = run_cleaning(records, vocabulary, geocodes, str(tmp_path / "out"), **live)
+
+    assert tuples(cleaned, "inspection_id", "latitude", "longitude", "coordinate_source") == [
+        (1, 0.0, 0.0, "own"),
+        (3, 40.5, -89.0, "live"),
+        (5, 2.0, 1.0, "stored"),
+        (6, None, None, "missing"),
+        (7, None, None, "missing"),
+    ]
+    assert service.streets() == ["DOWN", "DOWN", "NEW"]
+
+
 @pytest.mark.parametrize(
     ("answer", "error"),
     [((401, None), PermissionError), ((None, None), GeocoderUnavailable), ((200, "<html>"), GeocoderUnavailable)],

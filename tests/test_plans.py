@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from platewatch.operators.changes import differences, upsert
 from platewatch.plans import establishments, fail_rates, interchange, reports, violations
-from platewatch.plans.cleaning import clean, cleaning_lookups
+from platewatch.plans.cleaning import clean, clean_and_geocode_inspections, cleaning_lookups
 from platewatch.plans.scope import Scope
 from platewatch.sources.tables import read_published, read_raw
-from tests.support import plan_of, published
+from tests.support import plan_of, published, raw_rows, write_data_folder
 
 
 def shuffled_columns(rows: DataFrame) -> list[str]:
@@ -36,6 +36,18 @@ def test_cleaning_shuffles_the_long_text_once_after_dropping_local_copies(any_sc
     assert "computed_region" not in plan_of(cleaned)
 
 
+def test_cleaning_with_a_geocoder_shuffles_and_stores_the_long_text_once(any_scale, tmp_path, monkeypatch):
+    tables = {"raw_inspections": raw_rows([{}, {"latitude": None}]), "city_vocabulary": [(1, "Velmora")]}
+    frame_class, written = type(any_scale.range(0)), []
+    write = frame_class.write.fget
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: written.append(rows) or write(rows)))
+
+    assert clean_and_geocode_inspections(any_scale, write_data_folder(tmp_path, tables)).count() == 2
+    assert sum("violations" in columns for rows in written for columns in shuffled_columns(rows)) == 1
+    table_and_export = [dict(rows.dtypes)["violations_list"] for rows in written if "violations" in rows.columns]
+    assert table_and_export == ["array<string>", "string"]
+
+
 def test_a_small_batch_is_merged_without_any_shuffle(spark, sample_dir):
     assert shuffled_columns(upsert(read_published(spark, sample_dir), published(spark, {}), "inspection_id")) == []
 
