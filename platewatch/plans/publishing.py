@@ -9,7 +9,7 @@ from platewatch.operators.changes import differences, upsert
 from platewatch.plans.cleaning import clean, cleaning_lookups, publishable
 from platewatch.plans.load import judge_handoff
 from platewatch.schemas import KEY
-from platewatch.sources.stored import StoredTable, YearlyTable
+from platewatch.sources.stored import PLACE, StoredTable, YearlyTable, with_places
 from platewatch.sources.tables import read_handoff, read_published, read_raw
 from platewatch.sources.workspace import work_folder
 
@@ -21,8 +21,8 @@ def merge_inspections(table: StoredTable, batch: DataFrame) -> DataFrame:
 
     Returns the merged table from its files, with an ``origin`` that is not stored: what this merge did to each row.
     """
-    before = table.read()
-    return upsert(before, table.upsert(batch, KEY), KEY)
+    before = table.read_with_places()
+    return upsert(before, with_places(table.upsert(batch, KEY)), KEY, PLACE)
 
 
 def report_counts(inspections: DataFrame) -> DataFrame:

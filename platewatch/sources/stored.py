@@ -16,6 +16,9 @@ from platewatch.schemas import KEY, PUBLISHED_COLUMNS, ddl
 from platewatch.sources.commits import Commit, CommitFolder, TableKindError, live_commits, next_number, stored_kind
 from platewatch.sources.folders import HadoopFolder
 
+PLACE = "_place"
+
+_PLACE_SQL = f"struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS number) AS {PLACE}"
 _LANES_PER_PARTITION = 16
 # So many layers are folded into one.
 _FAN_IN = 8
@@ -31,6 +34,11 @@ def grouped_for_writing(rows: DataFrame, partition: str, row_key: str) -> DataFr
     return laned.hint("rebalance", partition, "_lane").drop("_lane")
 
 
+def with_places(scan: DataFrame) -> DataFrame:
+    """Add to a scan of Parquet files each row's ``PLACE``: a hash of its ``file``, and its ``number`` there."""
+    return scan.selectExpr("*", _PLACE_SQL)
+
+
 def _files(commit: Commit) -> str:
     """The folder of a version's rows. A checked version holds its rejected rows too, beside that folder."""
     return f"{commit.path}/{_ACCEPTED}" if commit.label == _CHECKED else commit.path
@@ -52,6 +60,13 @@ class StoredTable:
         base, *layers = self.folder.published()
         return self.spark.sql(self._select([base, *layers])) if layers else self.spark.read.parquet(_files(base))
 
+    def read_with_places(self) -> DataFrame:
+        """Like ``read``, with the ``PLACE`` of each row in the table's files."""
+        base, *layers = self.folder.published()
+        if not layers:
+            return with_places(self.spark.read.parquet(_files(base)))
+        return self.spark.sql(self._select([base, *layers], f"*, {_PLACE_SQL}"))
+
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), label: str = "write") -> DataFrame:
         """Make ``rows``, which may be derived from this very table, its new content; return them from storage."""
         with self.folder.replace(label) as path:
@@ -93,15 +108,15 @@ class StoredTable:
         """Point a view in the session's catalog at the current version, to give SQL users a name that stays."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(self.folder.published())}")
 
-    def _select(self, commits: Sequence[Commit]) -> str:
+    def _select(self, commits: Sequence[Commit], columns: str = "*") -> str:
         """SQL for the rows of each commit whose key no later one has."""
         if not all(layer.label.startswith(_UPSERT) for layer in commits[1:]):
             raise TableKindError(f"The layers of {self.folder.root} belong to another kind of table")
         files = [f"parquet.`{_files(commit).replace('`', '``')}`" for commit in commits]
-        parts, key = [f"SELECT * FROM {files[-1]}"], commits[-1].label.removeprefix(_UPSERT)
+        parts, key = [f"SELECT {columns} FROM {files[-1]}"], commits[-1].label.removeprefix(_UPSERT)
         for number, older in enumerate(files[:-1], start=1):
             later_keys = " UNION ALL ".join(f"SELECT `{key}` AS _newer FROM {later}" for later in files[number:])
-            parts.append(f"SELECT * FROM {older} ANTI JOIN ({later_keys}) ON `{key}` = _newer")
+            parts.append(f"SELECT {columns} FROM {older} ANTI JOIN ({later_keys}) ON `{key}` = _newer")
         return " UNION ALL ".join(parts)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -116,6 +117,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """The columns that enter each shuffle of the physical plan."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+
+
 def textbook_lcs(a: str, b: str) -> int:
     """The length of the longest common subsequence, by dynamic programming."""
     above = [0] * (len(b) + 1)

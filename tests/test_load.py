@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from platewatch.operators.changes import upsert
 from platewatch.plans.load import load, load_if_valid
 from platewatch.plans.publishing import merge_inspections, report_counts, update_report_counts
 from platewatch.schemas import PUBLISHED_COLUMNS
+from platewatch.session import BROADCAST_BYTES
 from platewatch.sources.csv_files import read_csv_records, split_csv_records
 from platewatch.sources.stored import StoredTable
-from tests.support import assert_same_rows, published, table, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, published, session_with, shuffled_columns, table, tuples
 
 
 def record(**fields: str) -> str:
@@ -118,6 +120,30 @@ def test_a_merge_writes_only_its_batch_and_is_all_or_nothing(spark, tmp_path):
     assert tuples(target.read().groupBy("results").count()) == [("Fail", 1), ("Pass", 49)]
 
 
+def test_a_batch_with_too_many_ids_to_broadcast_is_merged_without_shuffling_text(spark, tmp_path):
+    session = session_with(spark, {**AS_IF_LARGE, BROADCAST_BYTES: "2000"})
+    old, new = range(600), [number for number in range(300, 900) if number % 7]
+    target = StoredTable(session, str(tmp_path))
+    target.replace(published(session, *({"inspection_id": number} for number in old)).repartition(3))
+    batch = published(session, *({"inspection_id": number, "results": "Fail"} for number in new)).repartition(2)
+
+    merged = merge_inspections(target, batch)
+
+    assert [columns for columns in shuffled_columns(merged) if "violations" in columns] == []
+    kept = [(number, "Pass", "kept") for number in old if number not in new]
+    changed = [(number, "Fail", "replaced" if number in old else "inserted") for number in new]
+    assert tuples(merged, "inspection_id", "results", "origin") == sorted(kept + changed)
+    assert_same_rows(merged.drop("origin"), target.read())
+
+
+@pytest.mark.parametrize(("old", "new"), [([1, 1, 2], [1, 3]), ([1, 2, 2, None], [1, 1, 3, None])])
+def test_repeated_and_missing_ids_merge_alike_whether_stored_or_not(any_scale, tmp_path, old, new):
+    before, batch = (published(any_scale, *({"inspection_id": number} for number in ids)) for ids in (old, new))
+    target = StoredTable(any_scale, str(tmp_path))
+    target.replace(before)
+    assert_same_rows(merge_inspections(target, batch), upsert(before, batch, "inspection_id"))
+
+
 def test_counts_follow_a_batch_once_and_lose_emptied_groups(spark, tmp_path):
     before, counts = published(spark, {"results": "Fail"}, {}), StoredTable(spark, str(tmp_path))
     counts.replace(report_counts(before))

@@ -4,18 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
-
 from platewatch.operators.changes import differences, upsert
 from platewatch.plans import establishments, fail_rates, interchange, reports, violations
 from platewatch.plans.cleaning import clean, clean_and_geocode_inspections, cleaning_lookups
 from platewatch.plans.scope import Scope
 from platewatch.sources.tables import read_published, read_raw
-from tests.support import plan_of, published, raw_rows, write_data_folder
-
-
-def shuffled_columns(rows: DataFrame) -> list[str]:
-    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+from tests.support import plan_of, published, raw_rows, shuffled_columns, write_data_folder
 
 
 def test_a_scope_reaches_the_files_and_only_needed_columns_are_read(spark, sample_dir):
